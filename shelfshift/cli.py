@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
             else:
                 command.add_argument(flag, default=default, type=type(default), help=f"default: {default}")
-        command.add_argument("--save-to", help="write the returned rows to this new Parquet folder instead of showing some")
+        command.add_argument("--save-to", help="a new Parquet folder for the returned rows; else some are shown")
     return parser
 
 

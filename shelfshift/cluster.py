@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+BROADCAST_ROWS = 50_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
@@ -39,6 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_small(rows: DataFrame) -> DataFrame:
+    """`materialize` for a side of a join that is expected to be small, such as one row per plan.
+
+    Spark's size estimate for it stems from the large table it was aggregated from, so the other
+    side would be shuffled for nothing. Rows that prove to be few get a known size, and are broadcast.
+    """
+    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a step that costs far more than its input's size suggests.
 

@@ -2,8 +2,9 @@
 
 Demand is a piecewise-linear trend times (or plus) a sum of effects: weekdays, a yearly Fourier
 series, and any further regressors, after Taylor and Letham, "Forecasting at Scale" (2018). Trend and
-effects are fitted in turn by ridge regression. The penalties are Gaussian priors weighed against the
-series' own noise, so a clean series is followed closely and a short, noisy one stays near its mean.
+effects are fitted together by Gauss-Newton steps of ridge regression. The penalties are Gaussian priors
+weighed against the series' own noise, so a clean series is followed closely and a short, noisy one
+stays near its mean.
 """
 
 import numpy as np
@@ -14,11 +15,12 @@ from shelfshift.settings import ForecastSettings
 BENDS = np.linspace(0, 0.8, 6)[1:]
 YEARLY_HARMONICS = 3
 DAYS_PER_YEAR = 365.25
-PASSES = 3
+PASSES = 2
 
 # Prior standard deviations, as shares of the series' level. Slopes and bends are per year.
 LEVEL_PRIOR, SLOPE_PRIOR, BEND_PRIOR = 1000, 0.4, 0.3
 WEEKDAY_PRIOR, YEARLY_PRIOR, REGRESSOR_PRIOR = 0.25, 0.2, 0.6
+EVIDENT_DEVIATIONS = 3
 
 # Keeps the penalties above 0, and so the equations solvable, for a series without any noise.
 _LEAST_NOISE = 1e-8
@@ -48,45 +50,57 @@ def fit(
         squares = within_days + (count * (demand - expected) ** 2).sum(axis=1, keepdims=True)
         return np.maximum(squares / np.maximum(total - fitted_terms, 1), _LEAST_NOISE)
 
-    trend_terms, trend_priors = _trend_terms(day, count)
-    effect_terms, effect_priors = _effect_terms(day, count, regressors, settings)
-    trend = np.broadcast_to((count * demand).sum(axis=1, keepdims=True) / total, demand.shape)
+    trend, effect = np.average(demand, axis=1, weights=count, keepdims=True), 0
     noise = noise_around(trend, 1)
+    trend_terms, trend_priors = _trend_terms(day, count, demand, noise)
+    effect_terms, effect_priors = _effect_terms(day, count, regressors, settings)
+    priors = np.hstack([trend_priors, np.tile(effect_priors, (len(day), 1))])
+    root_count = np.sqrt(count)
     multiplies = settings.seasonality == "multiplicative"
     for _ in range(PASSES):
-        effect, effect_freedom = _ridge(effect_terms, effect_priors, trend if multiplies else 1, demand - trend, count, noise)
-        factor, offset = (1 + effect, 0) if multiplies else (1, effect)
-        trend, trend_freedom = _ridge(trend_terms, trend_priors, factor, demand - offset, count, noise)
-        expected = trend * factor + offset
-        noise = noise_around(expected, effect_freedom + trend_freedom)
+        # Near the present fit the model is linear in its weights, with these slopes and this offset.
+        trend_slope, effect_slope, offset = (1 + effect, trend, -trend * effect) if multiplies else (1, 1, 0)
+        blocks = ((trend_terms, trend_slope), (effect_terms, effect_slope))
+        terms = np.dstack([block * (root_count * slope)[..., None] for block, slope in blocks])
+        weights, freedom = _ridge(terms, root_count * (demand - offset), noise / priors**2)
+        trend_weights, effect_weights = np.split(weights, [trend_terms.shape[2]], axis=1)
+        trend, effect = (trend_terms @ trend_weights)[..., 0], (effect_terms @ effect_weights)[..., 0]
+        expected = trend * (1 + effect) if multiplies else trend + effect
+        noise = noise_around(expected, freedom)
     return level * expected, np.broadcast_to(level * np.sqrt(noise), expected.shape)
 
 
-def _ridge(
-    terms: np.ndarray, priors: np.ndarray, factor: np.ndarray | int, target: np.ndarray, count: np.ndarray, noise: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The combination of `terms` that, times `factor`, best explains `target`, and its degrees of freedom."""
+def _ridge(terms: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' weights of `terms` that best explain `target`, and the degrees of freedom they use."""
     transposed = terms.transpose(0, 2, 1)
-    system = transposed @ (terms * (count * factor**2)[..., None])
-    diagonal = np.arange(len(priors))
-    penalty = np.maximum(noise / priors**2, _LEAST_NOISE * system[:, diagonal, diagonal])
+    system = transposed @ terms
+    diagonal = np.arange(terms.shape[2])
+    penalty = np.maximum(penalty, _LEAST_NOISE * system[:, diagonal, diagonal])
     system[:, diagonal, diagonal] += penalty
     inverse = np.linalg.inv(system)
-    weights = inverse @ (transposed @ (count * factor * target)[..., None])
-    return (terms @ weights)[..., 0], (1 - penalty * inverse[:, diagonal, diagonal]).sum(axis=1, keepdims=True)
+    freedom = (1 - penalty * inverse[:, diagonal, diagonal]).sum(axis=1, keepdims=True)
+    return inverse @ (transposed @ target[..., None]), freedom
 
 
-def _trend_terms(day: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _trend_terms(
+    day: np.ndarray, count: np.ndarray, demand: np.ndarray, noise: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The level, the slope and the bends, and each series' priors for them."""
     years = (day - day[:, :1]) / DAYS_PER_YEAR
     span = np.where(count > 0, years, 0).max(axis=1)[:, None, None]
-    bends = np.maximum(years[..., None] - span * BENDS, 0)
-    terms = np.concatenate([np.ones_like(bends[..., :1]), years[..., None] - span / 2, bends], axis=2)
-    return terms, np.array([LEVEL_PRIOR, SLOPE_PRIOR, *[BEND_PRIOR] * len(BENDS)])
+    centred = years - np.average(years, axis=1, weights=count, keepdims=True)
+    terms = np.dstack([np.ones_like(years), centred, np.maximum(years[..., None] - span * BENDS, 0)])
+    # A slope that noise can't explain, such as that of a launch, widens the priors to fit it.
+    leverage = np.maximum((count * centred**2).sum(axis=1, keepdims=True), _LEAST_NOISE)
+    slope = (count * centred * demand).sum(axis=1, keepdims=True) / leverage
+    evident = np.maximum(slope**2 - EVIDENT_DEVIATIONS**2 * noise / leverage, 0)
+    return terms, np.sqrt(np.square([LEVEL_PRIOR, SLOPE_PRIOR, *[BEND_PRIOR] * len(BENDS)]) + evident)
 
 
 def _effect_terms(
     day: np.ndarray, count: np.ndarray, regressors: np.ndarray, settings: ForecastSettings
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The weekdays, the yearly waves and the regressors, and the priors that all series share."""
     days, day_index = np.unique(day, return_inverse=True)
     weekdays = np.arange(7 * settings.weekly)
     harmonics = np.arange(YEARLY_HARMONICS * settings.yearly) + 1
@@ -95,5 +109,5 @@ def _effect_terms(
     # Regressors are measured against their largest observed value, so their unit doesn't matter.
     reach = np.abs(regressors * (count > 0)[..., None]).max(axis=1, keepdims=True)
     terms = np.concatenate([calendar[day_index.reshape(day.shape)], regressors / np.where(reach > 0, reach, 1)], axis=2)
-    yearly = YEARLY_PRIOR / harmonics
-    return terms, np.array([*[WEEKDAY_PRIOR] * len(weekdays), *yearly, *yearly, *[REGRESSOR_PRIOR] * regressors.shape[2]])
+    priors = [[WEEKDAY_PRIOR] * len(weekdays), *[YEARLY_PRIOR / harmonics] * 2, [REGRESSOR_PRIOR] * reach.shape[2]]
+    return terms, np.concatenate(priors)

@@ -11,6 +11,10 @@ from shelfshift.settings import ForecastSettings
 from shelfshift.sources.tables import ITEM
 
 _WEEKDAYS = range(7)
+_WEEKDAY = "pmod(unix_date(ds), 7)"
+
+# Days are counted from 2020-01-01, which keeps their squares small.
+_ORIGIN = 18262
 
 
 def forecast(sales: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
@@ -20,42 +24,37 @@ def forecast(sales: DataFrame, settings: ForecastSettings = ForecastSettings())
         _models(sales, settings.min_observations)
         .selectExpr("*", f"explode(sequence(1, {settings.horizon_days})) AS step")
         .selectExpr("*", "date_add(last_day, step) AS ds")
-        .selectExpr("*", "mean + slope * (unix_date(ds) - mid_day) + effects[weekday(ds)] AS yhat")
+        .selectExpr("*", f"mean + slope * (unix_date(ds) - {_ORIGIN} - mid_day) + effects[{_WEEKDAY}] AS yhat")
         .select(*ITEM, "ds", "yhat", *columns(yhat_lower=f"yhat - {margin}", yhat_upper=f"yhat + {margin}"))
     )
 
 
 def _models(sales: DataFrame, min_observations: int) -> DataFrame:
-    """Per series: a line through (`mid_day`, `mean`), the weekday `effects` and the residuals' `deviation`."""
+    """Per series: a line through (`mid_day`, `mean`), the weekday `effects` and the residuals' `deviation`.
+
+    With x the day and y the quantity, all follow from sums of whole numbers, which doubles hold exactly.
+    """
+    terms = dict(n="1D", x="x", y="y")
     weekday_sums = {
-        f"{name}_{weekday}": f"sum(IF(weekday = {weekday}, {value}, 0))"
-        for weekday in _WEEKDAYS
-        for name, value in (("length", "1"), ("quantity", "quantity"), ("day", "day"))
+        f"{name}{w}": f"sum(IF(weekday = {w}, {term}, 0D))" for name, term in terms.items() for w in _WEEKDAYS
     }
-    effects = ", ".join(
-        f"IF(length_{w} > 0, quantity_{w} / length_{w} - mean - slope * (day_{w} / length_{w} - mid_day), 0)"
-        for w in _WEEKDAYS
-    )
+    sums = {name: " + ".join(f"{name}{w}" for w in _WEEKDAYS) for name in terms}
+    effects = ", ".join(f"IF(n{w} > 0, y{w} / n{w} - mean - slope * (x{w} / n{w} - mid_day), 0)" for w in _WEEKDAYS)
     # What the line leaves unexplained, less what the weekday means explain of that.
-    by_weekday = " + ".join(f"length_{w} * pow(effects[{w}], 2)" for w in _WEEKDAYS)
-    residual_squares = f"length * (quantity_variance - slope * covariance) - ({by_weekday})"
+    around_line = "(n * yy - y * y - slope * (n * xy - x * y)) / n"
+    by_weekday = " + ".join(f"n{w} * pow(effects[{w}], 2)" for w in _WEEKDAYS)
+    slope = "IF(first_day < last_day, (n * xy - x * y) / (n * xx - x * x), 0)"
     return (
         observations(sales)
-        .selectExpr(*ITEM, "quantity", "unix_date(ds) AS day", "weekday(ds) AS weekday")
+        .selectExpr("*", f"double(unix_date(ds) - {_ORIGIN}) AS x", "double(quantity) AS y", f"{_WEEKDAY} AS weekday")
         .groupBy(*ITEM)
         .agg(
-            *columns(
-                length="count(*)",
-                last_day="date_from_unix_date(max(day))",
-                mean="avg(quantity)",
-                mid_day="avg(day)",
-                quantity_variance="var_pop(quantity)",
-                covariance="covar_pop(quantity, day)",
-                slope="IF(min(day) < max(day), covar_pop(quantity, day) / var_pop(day), 0)",
-                **weekday_sums,
-            )
+            *columns(first_day="min(ds)", last_day="max(ds)", xx="sum(x * x)", xy="sum(x * y)", yy="sum(y * y)"),
+            *columns(**weekday_sums),
         )
-        .where(f"length >= {min_observations}")
+        .select("*", *columns(**sums))
+        .where(f"n >= {min_observations}")
+        .select("*", *columns(mean="y / n", mid_day="x / n", slope=slope))
         .select("*", *columns(effects=f"array({effects})"))
-        .select("*", *columns(deviation=f"sqrt(greatest({residual_squares}, 0) / greatest(length - 1, 1))"))
+        .select("*", *columns(deviation=f"sqrt(greatest({around_line} - ({by_weekday}), 0) / greatest(n - 1, 1))"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfshift.forecasting import series
 from shelfshift.forecasting.fitting import fit
-from shelfshift.forecasting.series import DAY, OVER_SERIES
+from shelfshift.forecasting.series import DAY, OVER_SERIES, SERIES
 from shelfshift.functions import columns
 from shelfshift.operators.batches import Arrays, Groups, map_groups
 from shelfshift.operators.sales import latest
@@ -72,7 +72,9 @@ def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings())
     )
 
 
-def _predicted(days: DataFrame, shown: Sequence[str], regressors: Sequence[str], settings: ForecastSettings) -> DataFrame:
+def _predicted(
+    days: DataFrame, shown: Sequence[str], regressors: Sequence[str], settings: ForecastSettings
+) -> DataFrame:
     """Fit each series to its observed days, and predict all its days."""
     kept = days.select(*DAY, *shown).dtypes
     deviations = settings.interval_deviations
@@ -91,7 +93,7 @@ def _predicted(days: DataFrame, shown: Sequence[str], regressors: Sequence[str],
         yield {**{name: batch.table[name].chunk(0) for name, _ in kept}, **interval}
 
     schema = "".join(f"{name} {kind}, " for name, kind in kept) + "yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE"
-    return map_groups(days, ITEM, ["ds"], predict, schema)
+    return map_groups(days, SERIES, ["ds"], predict, schema)
 
 
 def _stacks(batch: Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:

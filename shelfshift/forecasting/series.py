@@ -14,12 +14,16 @@ from shelfshift.settings import ForecastSettings
 from shelfshift.sources.tables import ITEM
 
 DAY = [*ITEM, "ds"]
-OVER_SERIES = "OVER (PARTITION BY store_id, product_id)"
+
+# Product first: it has far more values than the store, which makes sorting by series cheaper.
+SERIES = ["product_id", "store_id"]
+OVER_SERIES = f"OVER (PARTITION BY {', '.join(SERIES)})"
 
 
 def observations(sales: DataFrame) -> DataFrame:
     """The dated sales as `ds` and `quantity`, where an unknown quantity is 0."""
-    return sales.where("sale_date IS NOT NULL").selectExpr(*ITEM, "sale_date AS ds", "coalesce(quantity, 0) AS quantity")
+    dated = sales.where("sale_date IS NOT NULL")
+    return dated.selectExpr(*ITEM, "sale_date AS ds", "coalesce(quantity, 0) AS quantity")
 
 
 def day_sums(quantity: str = "quantity") -> dict[str, str]:
@@ -29,7 +33,7 @@ def day_sums(quantity: str = "quantity") -> dict[str, str]:
 
 def by_series(days: DataFrame) -> DataFrame:
     """Partition by series, once, for all later windows, aggregations and fits."""
-    return days.repartition(task_count(days.sparkSession), *ITEM)
+    return days.repartition(task_count(days.sparkSession), *SERIES)
 
 
 def regressor_names(campaigns: DataFrame | None) -> list[str]:

@@ -56,7 +56,7 @@ class Contest:
     ):
         self.data, self.results, self.positions, self.limits = data, results, positions, limits
         self._progress = None
-        routes = routes_of(data)
+        routes = routes_of(data).loaded()
 
         def plan(planner: Planner) -> DataFrame:
             if planner == RULE_BASED:
@@ -100,9 +100,8 @@ class Contest:
         """
         free = review.flaws(self.transfers).select("plan_id", "zero_cost_transfers")
         compared = review.compared(self.transfers).join(free, "plan_id")
-        comparison = materialize(
-            compared.selectExpr(f"{ALGORITHM} AS algorithm", "*", "is_cheapest AS is_best").drop("plan_id", "is_cheapest")
-        )
+        named = compared.selectExpr(f"{ALGORITHM} AS algorithm", "*", "is_cheapest AS is_best")
+        comparison = materialize(named.drop("plan_id", "is_cheapest"))
         rows = {row.algorithm: row for row in comparison.collect()}
         for row in rows.values():
             if row.zero_cost_transfers:
@@ -155,5 +154,5 @@ class Contest:
             return
         progress = materialize(self._progress.repartition(1).sortWithinPartitions("generation"))
         self.results.write_csv(_PROGRESS, progress)
-        for row in progress.collect():
-            log.info("Generation %d: best fitness %.0f, average %.0f", row.generation, row.best_fitness, row.avg_fitness)
+        for row in progress.select("generation", "best_fitness", "avg_fitness").collect():
+            log.info("Generation %d: best fitness %.0f, average %.0f", *row)

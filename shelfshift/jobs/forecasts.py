@@ -26,7 +26,9 @@ def promotion_holiday_forecast(
     return seasonal.forecast(data.sales, model, data.campaigns, data.holidays)
 
 
-def trend_weekday_forecast(spark: SparkSession, data_dir: str, model: ForecastSettings = ForecastSettings()) -> DataFrame:
+def trend_weekday_forecast(
+    spark: SparkSession, data_dir: str, model: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Forecast each item by a model that anyone can check: a straight trend plus a weekday effect."""
     return linear.forecast(DataFolder(spark, data_dir).sales, model)
 

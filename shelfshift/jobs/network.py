@@ -39,11 +39,13 @@ def graphml_chart_data(spark: SparkSession, data_dir: str, results_dir: str | No
     """Publish the node and edge styles of the GraphML documents in a folder, and return those of the nodes."""
     results = ResultsFolder(spark, results_dir)
     nodes, edges = read_graphml(spark, data_dir)
-    return run_together(
+    flows = edges.select(*network.EDGE, "units_transferred")
+    styled_nodes, _ = run_together(
         spark,
-        partial(results.write_table, "chart_nodes.parquet", network.node_styles(nodes)),
-        partial(results.write_table, "chart_edges.parquet", network.edge_styles(materialize(edges.drop("product_list")))),
-    )[0]
+        lambda: results.write_table("chart_nodes.parquet", network.node_styles(nodes)),
+        lambda: results.write_table("chart_edges.parquet", network.edge_styles(materialize(flows))),
+    )
+    return styled_nodes
 
 
 def transfer_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,8 @@ def network_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how connected each store is in each plan's network, and rank the ten hubs."""
-    return network.roles(_flows(spark, data_dir)).select(*network.NODE, "in_degree", "out_degree", "centrality", "hub_rank")
+    nodes = network.roles(_flows(spark, data_dir))
+    return nodes.select(*network.NODE, "in_degree", "out_degree", "centrality", "hub_rank")
 
 
 def hub_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def candidate_routes(spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits()) -> DataFrame:
     """List every priced way to serve each need, in the order that the rule-based planner tries them."""
     data = DataFolder(spark, data_dir)
-    return greedy.ranked_candidates(gaps_of(data, limits), routes_of(data))
+    return greedy.ranked_candidates(materialize(gaps_of(data, limits)), routes_of(data))
 
 
 def greedy_plan_within_range(

@@ -68,8 +68,8 @@ def full_rebalancing(
     if planners not in _PLANNERS:
         raise SettingError(f"planners must be one of: {', '.join(_PLANNERS)}.")
     _, scores = _rebalance(spark, data_dir, results_dir, limits, search, _PLANNERS[planners])
-    figures = ["transfers", "total_units", "total_cost", "balanced_gain"]
-    return scores.selectExpr(f"{ALGORITHM} AS algorithm", *figures, "points_score AS score", "best_by_points AS is_best")
+    figures = ["transfers", "total_units", "total_cost", "balanced_gain", "points_score AS score"]
+    return scores.selectExpr(f"{ALGORITHM} AS algorithm", *figures, "best_by_points AS is_best")
 
 
 def lowest_cost_rebalancing(
@@ -179,8 +179,8 @@ def _report_null_costs(data: DataFolder) -> None:
 
 
 def _warn_of_stranded_stores(data: DataFolder, items: DataFrame) -> None:
-    gaps = items.where("excess_units > 0 OR needed_units > 0")
-    labelled = gaps.selectExpr(*ITEM, *cover.gap_totals(), "IF(excess_units > 0, 'Excess', 'Needed') AS inventory_status")
+    gaps = items.where("excess_units > 0 OR needed_units > 0").select("store_id", "excess_units", "needed_units")
+    labelled = gaps.selectExpr("*", "IF(excess_units > 0, 'Excess', 'Needed') AS inventory_status")
     stranded = materialize(input_checks.stranded_stores(labelled, data.costs).select("store_id").distinct())
     if count := stranded.count():
         first = [row.store_id for row in stranded.orderBy("store_id").take(_STORES_IN_WARNING)]

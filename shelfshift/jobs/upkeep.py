@@ -56,7 +56,9 @@ def weekly_status_refresh(
     )
 
 
-def follow_sales_metrics(spark: SparkSession, inbox_dir: str, results_dir: str, files_per_batch: int = 1000) -> DataFrame:
+def follow_sales_metrics(
+    spark: SparkSession, inbox_dir: str, results_dir: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Update every item's sales metrics from the sales files that have arrived in the inbox."""
     feed = SalesMetricsFeed(spark, ResultsFolder(spark, results_dir).path_of("sales_metrics"))
     return feed.catch_up(arriving(spark, inbox_dir, SALES, files_per_batch))

@@ -30,9 +30,10 @@ def flows(transfers: DataFrame) -> DataFrame:
 
 def described_edges(transfers: DataFrame, products: DataFrame) -> DataFrame:
     """Edges with units, products by count and name, cost and mean distance."""
+    sums = columns(units="sum(units)", cost="sum(transport_cost)", km="sum(distance_km)", trips="count(distance_km)")
     return (
         transfers.groupBy(*EDGE, "product_id")
-        .agg(*columns(units="sum(units)", cost="sum(transport_cost)", km="sum(distance_km)", trips="count(distance_km)"))
+        .agg(*sums)
         .join(products.select("product_id", "product_name"), "product_id", "left")
         .groupBy(*EDGE)
         .agg(
@@ -79,10 +80,11 @@ def roles(edges: DataFrame) -> DataFrame:
     """Per node of `flows`: units, degrees, flow class, degree centrality and, for hubs, their rank."""
     degree = "in_degree + out_degree"
     rank = f"row_number() OVER (PARTITION BY plan_id ORDER BY {degree} DESC, store_id)"
+    degrees = dict(in_degree="count_if(NOT sends)", out_degree="count_if(sends)")
     return (
         _ends(edges, "units_transferred")
         .groupBy(*NODE)
-        .agg(*columns(**_unit_totals("units_transferred"), in_degree="count_if(NOT sends)", out_degree="count_if(sends)"))
+        .agg(*columns(**_unit_totals("units_transferred"), **degrees))
         .select(
             "*",
             *columns(
@@ -170,7 +172,8 @@ def node_styles(nodes: DataFrame) -> DataFrame:
 
 def _ends(rows: DataFrame, *carried: str) -> DataFrame:
     """Two rows for each: one for the store that `sends` and one for the store that receives."""
-    return rows.selectExpr("plan_id", *carried, "stack(2, from_store_id, true, to_store_id, false) AS (store_id, sends)")
+    ends = "stack(2, from_store_id, true, to_store_id, false) AS (store_id, sends)"
+    return rows.selectExpr("plan_id", *carried, ends)
 
 
 def _unit_totals(units: str) -> dict[str, str]:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshift.cluster import materialize
+from shelfshift.cluster import materialize, materialize_small
 from shelfshift.functions import columns
 
 
@@ -37,7 +37,7 @@ def numbered(
 ) -> DataFrame:
     """Number each group's rows from 1 in `order`, which must not have ties."""
     sliced = _sliced(rows, order, per)
-    placed = sliced.join(_slice_offsets(sliced, "1"), ["_group", "_slice"])
+    placed = sliced.join(materialize_small(_slice_offsets(sliced, "1")), ["_group", "_slice"])
     return placed.select(*rows.columns, *columns(**{name: "_before + _row - _first_row + 1"}))
 
 
@@ -55,7 +55,7 @@ def exact_quantiles(
     holds_rank = " OR ".join(
         f"(ceil({rank}) >= _before AND floor({rank}) < _before + _size)" for rank in ranks.values()
     )
-    wanted = sliced.join(_slice_offsets(sliced, "_weight").where(holds_rank), ["_group", "_slice"])
+    wanted_slices = materialize_small(_slice_offsets(sliced, "_weight").where(holds_rank))
     running = "_before + sum(_weight) OVER (PARTITION BY _group, _slice ORDER BY _row)"
 
     def interpolated(rank: str) -> str:
@@ -64,7 +64,8 @@ def exact_quantiles(
         return f"IF({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})"
 
     return (
-        wanted.select("*", *columns(_through=running))
+        sliced.join(wanted_slices, ["_group", "_slice"])
+        .select("*", *columns(_through=running))
         .groupBy(*per)
         .agg(*columns(**{name: interpolated(rank) for name, rank in ranks.items()}))
     )

@@ -33,8 +33,8 @@ def restate_sales(sales: DataFrame, stores: DataFrame, products: DataFrame, fact
         .join(stores.select("store_id", "city"), "store_id", "left")
         .join(products.select("product_id", "category", "price", "cost"), "product_id", "left")
         .join(factors, ["city", "category"], "left")
-        .select("*", *columns(sale_month="trunc(sale_date, 'MONTH')", restated=f"greatest(1, floor(quantity * ({factor})))"))
-        .groupBy("sale_month", "city", "category")
+        .select("*", *columns(restated=f"greatest(1, floor(quantity * ({factor})))"))
+        .groupBy(*columns(sale_month="trunc(sale_date, 'MONTH')"), "city", "category")
         .agg(
             *columns(
                 actual_units="sum(quantity)",

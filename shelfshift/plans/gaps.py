@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfshift.cluster import task_count
 from shelfshift.functions import columns
 
 
@@ -33,7 +34,9 @@ def tradable(gaps: DataFrame) -> DataFrame:
     """The gaps of products that some store can spare and some other store lacks."""
     product = "OVER (PARTITION BY product_id)"
     both_sides = columns(both_sides=f"min(is_source) {product} != max(is_source) {product}")
-    return gaps.select("*", *both_sides).where("both_sides").drop("both_sides")
+    # Spread here rather than later: a search that reuses this shuffle must not find it coalesced.
+    spread = gaps.repartition(task_count(gaps.sparkSession), "product_id")
+    return spread.select("*", *both_sides).where("both_sides").drop("both_sides")
 
 
 def along_routes(givers: DataFrame, takers: DataFrame, routes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -56,7 +56,11 @@ def greedy_plan_by_coordinates(gaps: DataFrame, stores: DataFrame) -> DataFrame:
 
     located = stores.select("store_id", "latitude", "longitude").dropna()
     moves = map_groups(gaps.join(located, "store_id"), ["product_id"], _GAP_ORDER, plan, _MOVE_SCHEMA)
-    ends = moves.where("units > 0").join(route_end(stores, "from"), "from_store_id").join(route_end(stores, "to"), "to_store_id")
+    ends = (
+        moves.where("units > 0")
+        .join(route_end(stores, "from"), "from_store_id")
+        .join(route_end(stores, "to"), "to_store_id")
+    )
     return with_tariff(ends).select(*_MOVE, "distance_km", *columns(transport_cost="units * cost_per_unit"))
 
 
@@ -67,14 +71,13 @@ def ranked_candidates(gaps: DataFrame, routes: Routes) -> DataFrame:
     def rank(per: list[str], order: list[str]) -> str:
         return f"bigint(row_number() OVER (PARTITION BY {', '.join(per)} ORDER BY {', '.join(order)}))"
 
-    givers = sources(gaps)
-    takers = needs(gaps).repartition(task_count(gaps.sparkSession), *product)
-    takers = takers.select("*", *columns(need_rank=rank(product, _NEED_ORDER)))
+    spread = gaps.repartition(task_count(gaps.sparkSession), *product)
+    givers, takers = sources(spread), needs(spread).select("*", *columns(need_rank=rank(product, _NEED_ORDER)))
     if routes.few_stores:
-        # Nearly all pairs of a small chain have a route, so meeting on the product wastes least.
+        # Among the few stores of a matrix nearly every pair is a route, so meeting on the product wastes least.
         listed = ", ".join(map(str, routes.few_stores))
-        pairs = takers.where(f"to_store_id IN ({listed})").join(givers.where(f"from_store_id IN ({listed})"), product)
-        matched = pairs.join(routes.usable(), ROUTE)
+        givers, takers = givers.where(f"from_store_id IN ({listed})"), takers.where(f"to_store_id IN ({listed})")
+        matched = takers.join(givers.hint("merge"), product).join(routes.usable(), ROUTE)
     else:
         matched = along_routes(givers, takers, routes.usable(), routes.scope)
     return matched.select(

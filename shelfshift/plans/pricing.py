@@ -63,6 +63,11 @@ class Routes:
         )
         return spark.sparkContext.broadcast((stores, distance, cost))
 
+    def loaded(self) -> "Routes":
+        """These routes with their `matrices` already fetched, for planners that run side by side."""
+        _ = self.matrices
+        return self
+
     def attach(self, transfers: DataFrame) -> DataFrame:
         """Give each transfer its route's `distance_km` and `cost_per_unit`, null where unknown."""
         key = [*self.scope, *ROUTE]

@@ -83,4 +83,5 @@ def _before_route_is_spent(requests: DataFrame, group: Sequence[str], order: Seq
     window = f"PARTITION BY {', '.join([*group, *ROUTE])} ORDER BY {', '.join(order)}"
     asked = "least(requested_units, excess, need)"
     earlier = f"try_sum({asked}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return requests.select("*", *columns(earlier=earlier)).where("coalesce(earlier, 0) < least(excess, need)").drop("earlier")
+    counted = requests.select("*", *columns(earlier=earlier))
+    return counted.where("coalesce(earlier, 0) < least(excess, need)").drop("earlier")

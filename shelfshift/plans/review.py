@@ -123,9 +123,11 @@ def with_names(
 ) -> DataFrame:
     """Append the names of the source, the destination and the product; null for unknown ids."""
     source, target, product = names
+    senders = stores.selectExpr("store_id AS from_store_id", f"store_name AS {source}")
+    receivers = stores.selectExpr("store_id AS to_store_id", f"store_name AS {target}")
     return (
-        transfers.join(stores.selectExpr("store_id AS from_store_id", f"store_name AS {source}"), "from_store_id", "left")
-        .join(stores.selectExpr("store_id AS to_store_id", f"store_name AS {target}"), "to_store_id", "left")
+        transfers.join(senders, "from_store_id", "left")
+        .join(receivers, "to_store_id", "left")
         .join(products.selectExpr("product_id", f"product_name AS {product}"), "product_id", "left")
         .select(*transfers.columns, *names)
     )

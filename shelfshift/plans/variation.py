@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshift.cluster import materialize, run_together
+from shelfshift.cluster import materialize_small, run_together
 from shelfshift.functions import columns, draws
 from shelfshift.operators.ranking import numbered
 from shelfshift.plans import pricing
@@ -18,7 +18,7 @@ _MUTANT = ["plan_id", "kind"]
 
 def tournaments(rated: DataFrame, size: int = 3, seed: int = SEED) -> DataFrame:
     """As many tournaments as there are plans, each won by the lowest `fitness` among `size` of them."""
-    plans = materialize(numbered(rated.select("plan_id", "fitness"), ["plan_id"], name="slot"))
+    plans = materialize_small(numbered(rated.select("plan_id", "fitness"), ["plan_id"], name="slot"))
     entrants = f"explode({draws.distinct_up_to(size, 'population', seed, 'slot')})"
     return (
         plans.withColumn("population", _count(plans))
@@ -40,7 +40,7 @@ def crossover(transfers: DataFrame, gaps: DataFrame, seed: int = SEED) -> DataFr
     placed, couples = run_together(
         transfers.sparkSession,
         lambda: numbered(transfers.select("plan_id", *_TRANSFER), ["transfer_id"], per=["plan_id"], name="place"),
-        lambda: materialize(_couples(transfers, seed)),
+        lambda: materialize_small(_couples(transfers, seed)),
     )
     parents = couples.selectExpr("*", "stack(2, parent_a, 1L, parent_b, 2L) AS (plan_id, own_child)")
     child = ["parent_a", "child"]
@@ -57,7 +57,7 @@ def mutants(plans: DataFrame, gaps: DataFrame, routes: Routes, seed: int = SEED)
     A change concerns one product, so only that product's transfers are repaired again; the other
     products contribute their totals.
     """
-    changes = materialize(_changed(_picked(plans, gaps, seed), gaps, seed))
+    changes = materialize_small(_changed(_picked(plans, gaps, seed), gaps, seed))
     changed = changes.selectExpr(*_MUTANT, "product_id AS changed_product", "transfer_id AS changed_id")
     neighbours = plans.join(changed.withColumnRenamed("changed_product", "product_id"), ["plan_id", "product_id"])
     affected = neighbours.where("NOT transfer_id <=> changed_id").select(*changes.columns).union(changes)
@@ -118,7 +118,8 @@ def _changed(picked: DataFrame, gaps: DataFrame, seed: int) -> DataFrame:
     order = f"struct(({is_present}) = ({moves}), {draws.lot(seed, 'plan_id', 'kind', 'store_id')})"
     end = f"min_by(struct(store_id, gap_units), {order})"
     drawn = draws.one_to("least(source.gap_units, target.gap_units)", seed, "'units'", "plan_id", "kind")
-    units = f"CASE WHEN kind IN ('quantity', 'add') THEN {drawn} WHEN kind = 'remove' AND length > 1 THEN 0 ELSE units END"
+    units = f"""CASE WHEN kind IN ('quantity', 'add') THEN {drawn}
+        WHEN kind = 'remove' AND length > 1 THEN 0 ELSE units END"""
     return (
         picked.join(gaps, "product_id")
         .groupBy(*_MUTANT, "length", "transfer_id", "product_id", "units")
@@ -126,6 +127,8 @@ def _changed(picked: DataFrame, gaps: DataFrame, seed: int) -> DataFrame:
         .select(
             *_MUTANT,
             "transfer_id",
-            *columns(from_store_id="source.store_id", to_store_id="target.store_id", product_id="product_id", units=units),
+            *columns(from_store_id="source.store_id", to_store_id="target.store_id"),
+            "product_id",
+            *columns(units=units),
         )
     )

@@ -14,8 +14,8 @@ from shelfshift.sources.tables import InputError
 DOCUMENT = "network.graphml"
 
 NODE_ATTRIBUTES = dict(
-    store_name="string",
     store_id="long",
+    store_name="string",
     total_units_in="long",
     total_units_out="long",
     total_units="long",
@@ -34,9 +34,13 @@ EDGE_ATTRIBUTES = dict(
     weight="long",
 )
 
-# Characters that XML 1.0 can't hold even when escaped. They are shown as U+FFFD, and a store name
-# that has any also gets `store_name_hex`, from which the reader restores it.
+# Characters that XML 1.0 can't hold even when escaped. They are shown as U+FFFD.
 _FORBIDDEN = r"r'[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]'"
+
+# A name that has such characters, or is all white space, which XML readers drop, is also written
+# as `store_name_hex`, from which the reader restores it.
+_EXACT_NAME = rf"IF(store_name RLIKE {_FORBIDDEN} OR store_name RLIKE r'\A\s+\z', hex(store_name), NULL)"
+
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;"), ("\n", "&#10;"))
 
 
@@ -59,15 +63,17 @@ def write_graphml(results: ResultsFolder, name: str, nodes: DataFrame, edges: Da
         ]
     )
     closing = "  </graph>\n</graphml>"
-    frames = nodes.select("plan_id").distinct().selectExpr(
-        "plan_id", f"stack(2, 0, {literal(opening)}, 3, {literal(closing)}) AS (part, line_text)", "0L AS first", "0L AS second"
-    )
-    node_line = f"""concat('    <node id="', store_id, '">', {_data(NODE_ATTRIBUTES)}, '</node>')"""
-    edge_line = f"""concat('    <edge source="', from_store_id, '" target="', to_store_id, '">',
+    frame = f"stack(2, 0, {literal(opening)}, 3, {literal(closing)}) AS (part, line_text)"
+    node = f"""concat('    <node id="', store_id, '">', {_data(NODE_ATTRIBUTES)}, '</node>')"""
+    edge = f"""concat('    <edge source="', from_store_id, '" target="', to_store_id, '">',
         {_data(EDGE_ATTRIBUTES)}, '</edge>')"""
-    exact_name = f"IF(store_name RLIKE {_FORBIDDEN}, hex(store_name), NULL) AS store_name_hex"
-    lines = frames.union(nodes.selectExpr("*", exact_name).selectExpr("plan_id", "1", node_line, "store_id", "0L")).union(
-        edges.selectExpr("plan_id", "2", edge_line, "from_store_id", "to_store_id")
+    nodes = nodes.withColumn("store_name_hex", F.expr(_EXACT_NAME))
+    lines = (
+        nodes.select("plan_id")
+        .distinct()
+        .selectExpr("plan_id", frame, "0L AS first", "0L AS second")
+        .union(nodes.selectExpr("plan_id", "1", node, "store_id", "0"))
+        .union(edges.selectExpr("plan_id", "2", edge, "from_store_id", "to_store_id"))
     )
     results.write_text(name, lines, ["part", "first", "second"], per=["plan_id"])
     folder = results.path_of(name)

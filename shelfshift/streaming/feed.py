@@ -1,14 +1,19 @@
 """What all feeds share: files in, a stored table out, and each batch applied exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfshift.cluster import task_count
 from shelfshift.sources import files
 from shelfshift.sources.stored import Journal, KeyedTable
 from shelfshift.sources.tables import Table
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def arriving(spark: SparkSession, inbox_dir: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """The rows of `table` in the Parquet files that arrive in `inbox_dir`, as a stream."""
@@ -36,7 +41,8 @@ class Feed(ABC):
         trigger = dict(processingTime=every) if every else dict(availableNow=True)
         writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
-        return writer.start(checkpointLocation=checkpoint)
+        with _stream_defaults(self.spark):
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in what has arrived, and return the current table."""
@@ -54,3 +60,25 @@ class Feed(ABC):
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Write one batch's changes under `label`."""
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a starting stream copies, unless the session has its own.
+
+    State has a row per item, so it belongs on disk, not on the heap. Its partitions are fixed for
+    good and never coalesced, so their number should suit the cluster.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -37,6 +37,7 @@ class DailyDemandFeed(Feed):
     """Sales totals by day, city and category. Late rows correct their day; undated ones are quarantined."""
 
     _KEY = ["sale_date", "city", "category"]
+    _TOTALS = ["sales_rows", "units", "revenue"]
     _SCHEMA = "sale_date DATE, city STRING, category STRING, sales_rows BIGINT, units BIGINT, revenue DOUBLE"
 
     def __init__(self, spark: SparkSession, state_dir: str, stores: DataFrame, products: DataFrame):
@@ -49,7 +50,7 @@ class DailyDemandFeed(Feed):
             dated.selectExpr(*self._KEY, "1L AS sales_rows", "quantity AS units", "revenue", "true AS is_new")
             .unionByName(self.table.read(), allowMissingColumns=True)
             .groupBy(*self._KEY)
-            .agg(*columns(**{name: total(name) for name in ("sales_rows", "units", "revenue")}, is_new="bool_or(is_new)"))
+            .agg(*columns(**{name: total(name) for name in self._TOTALS}, is_new="bool_or(is_new)"))
             .where("is_new")
             .drop("is_new")
         )

@@ -85,14 +85,15 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """`result` has the column names, types and rows of a DuckDB statement over `folder`."""
     expected = database(folder).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types)), f"\n{result.dtypes}\n{list(zip(expected.columns, types))}"
+    schema = list(zip(expected.columns, types))
+    assert result.dtypes == schema, f"\n{result.dtypes}\n{schema}"
     assert_same_rows(result.collect(), expected.fetchall())
 
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float | list)]
-    floats = [(0, 0) if value is None else (1, float(f"{value:.6g}")) for value in row if isinstance(value, float | None)]
-    return exact, floats
+    floats = [value for value in row if isinstance(value, float | None)]
+    return exact, [-math.inf if value is None else float(f"{value:.6g}") for value in floats]
 
 
 def _close(got: object, wanted: object) -> bool:
