@@ -2,9 +2,9 @@
 
 Demand is a piecewise-linear trend times (or plus) a sum of effects: weekdays, a yearly Fourier
 series, and any further regressors, after Taylor and Letham, "Forecasting at Scale" (2018). Trend and
-effects are fitted together by Gauss-Newton steps of ridge regression. The penalties are Gaussian priors
-weighed against the series' own noise, so a clean series is followed closely and a short, noisy one
-stays near its mean.
+effects are fitted together by Gauss-Newton steps of ridge regression. The penalties are Gaussian
+priors weighed against the series' own noise, so a clean series is followed closely and a short,
+noisy one stays near its mean.
 """
 
 import numpy as np
@@ -17,13 +17,15 @@ YEARLY_HARMONICS = 3
 DAYS_PER_YEAR = 365.25
 PASSES = 2
 
-# Prior standard deviations, as shares of the series' level. Slopes and bends are per year.
-LEVEL_PRIOR, SLOPE_PRIOR, BEND_PRIOR = 1000, 0.4, 0.3
+# Prior standard deviations around a flat mean, as shares of the series' level. Slopes are per year.
+LEVEL_PRIOR, SLOPE_PRIOR, BEND_PRIOR = 10, 0.4, 0.3
 WEEKDAY_PRIOR, YEARLY_PRIOR, REGRESSOR_PRIOR = 0.25, 0.2, 0.6
-EVIDENT_DEVIATIONS = 3
 
-# Keeps the penalties above 0, and so the equations solvable, for a series without any noise.
-_LEAST_NOISE = 1e-8
+# A slope of more standard errors than this, such as that of a launch, widens the trend's priors.
+EVIDENT_SLOPE = 3
+
+# Keeps the equations solvable for a series without any noise.
+_TINY = 1e-10
 
 
 def fit(
@@ -40,31 +42,30 @@ def fit(
     and `scatter` (the sum of squared deviations) describe a day's observations. Days without any
     take no part in the fit and are only predicted.
     """
-    total = count.sum(axis=1, keepdims=True)
-    level = (count * np.abs(mean)).sum(axis=1, keepdims=True) / total
+    level = np.average(np.abs(mean), axis=1, weights=count, keepdims=True)
     level[level == 0] = 1
     demand = mean / level
-    within_days = scatter.sum(axis=1, keepdims=True) / level**2
+    flat = np.average(demand, axis=1, weights=count, keepdims=True)
 
-    def noise_around(expected: np.ndarray, fitted_terms: np.ndarray | int) -> np.ndarray:
-        squares = within_days + (count * (demand - expected) ** 2).sum(axis=1, keepdims=True)
-        return np.maximum(squares / np.maximum(total - fitted_terms, 1), _LEAST_NOISE)
+    def noise_around(expected: np.ndarray, freedom: np.ndarray | int) -> np.ndarray:
+        squares = (scatter / level**2 + count * (demand - expected) ** 2).sum(axis=1, keepdims=True)
+        return np.maximum(squares / np.maximum(count.sum(axis=1, keepdims=True) - freedom, 1), _TINY)
 
-    trend, effect = np.average(demand, axis=1, weights=count, keepdims=True), 0
-    noise = noise_around(trend, 1)
-    trend_terms, trend_priors = _trend_terms(day, count, demand, noise)
+    trend, effect, noise = flat, 0, noise_around(flat, 1)
+    trend_terms, trend_priors = _trend_terms(day, count, demand - flat, noise)
     effect_terms, effect_priors = _effect_terms(day, count, regressors, settings)
     priors = np.hstack([trend_priors, np.tile(effect_priors, (len(day), 1))])
     root_count = np.sqrt(count)
     multiplies = settings.seasonality == "multiplicative"
     for _ in range(PASSES):
         # Near the present fit the model is linear in its weights, with these slopes and this offset.
-        trend_slope, effect_slope, offset = (1 + effect, trend, -trend * effect) if multiplies else (1, 1, 0)
+        trend_slope, effect_slope = (1 + effect, trend) if multiplies else (1, 1)
+        offset = flat + (flat - trend) * effect if multiplies else flat
         blocks = ((trend_terms, trend_slope), (effect_terms, effect_slope))
         terms = np.dstack([block * (root_count * slope)[..., None] for block, slope in blocks])
         weights, freedom = _ridge(terms, root_count * (demand - offset), noise / priors**2)
         trend_weights, effect_weights = np.split(weights, [trend_terms.shape[2]], axis=1)
-        trend, effect = (trend_terms @ trend_weights)[..., 0], (effect_terms @ effect_weights)[..., 0]
+        trend, effect = flat + (trend_terms @ trend_weights)[..., 0], (effect_terms @ effect_weights)[..., 0]
         expected = trend * (1 + effect) if multiplies else trend + effect
         noise = noise_around(expected, freedom)
     return level * expected, np.broadcast_to(level * np.sqrt(noise), expected.shape)
@@ -75,7 +76,7 @@ def _ridge(terms: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> tuple[
     transposed = terms.transpose(0, 2, 1)
     system = transposed @ terms
     diagonal = np.arange(terms.shape[2])
-    penalty = np.maximum(penalty, _LEAST_NOISE * system[:, diagonal, diagonal])
+    penalty = penalty + _TINY * system[:, diagonal, diagonal]
     system[:, diagonal, diagonal] += penalty
     inverse = np.linalg.inv(system)
     freedom = (1 - penalty * inverse[:, diagonal, diagonal]).sum(axis=1, keepdims=True)
@@ -83,17 +84,16 @@ def _ridge(terms: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> tuple[
 
 
 def _trend_terms(
-    day: np.ndarray, count: np.ndarray, demand: np.ndarray, noise: np.ndarray
+    day: np.ndarray, count: np.ndarray, deviation: np.ndarray, noise: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The level, the slope and the bends, and each series' priors for them."""
     years = (day - day[:, :1]) / DAYS_PER_YEAR
     span = np.where(count > 0, years, 0).max(axis=1)[:, None, None]
     centred = years - np.average(years, axis=1, weights=count, keepdims=True)
     terms = np.dstack([np.ones_like(years), centred, np.maximum(years[..., None] - span * BENDS, 0)])
-    # A slope that noise can't explain, such as that of a launch, widens the priors to fit it.
-    leverage = np.maximum((count * centred**2).sum(axis=1, keepdims=True), _LEAST_NOISE)
-    slope = (count * centred * demand).sum(axis=1, keepdims=True) / leverage
-    evident = np.maximum(slope**2 - EVIDENT_DEVIATIONS**2 * noise / leverage, 0)
+    leverage = np.maximum((count * centred**2).sum(axis=1, keepdims=True), _TINY)
+    slope = (count * centred * deviation).sum(axis=1, keepdims=True) / leverage
+    evident = np.maximum(slope**2 - EVIDENT_SLOPE**2 * noise / leverage, 0)
     return terms, np.sqrt(np.square([LEVEL_PRIOR, SLOPE_PRIOR, *[BEND_PRIOR] * len(BENDS)]) + evident)
 
 
@@ -108,6 +108,6 @@ def _effect_terms(
     calendar = np.hstack([(days[:, None] % 7 == weekdays) - 1 / 7, np.sin(angle), np.cos(angle)])
     # Regressors are measured against their largest observed value, so their unit doesn't matter.
     reach = np.abs(regressors * (count > 0)[..., None]).max(axis=1, keepdims=True)
-    terms = np.concatenate([calendar[day_index.reshape(day.shape)], regressors / np.where(reach > 0, reach, 1)], axis=2)
+    terms = np.dstack([calendar[day_index.reshape(day.shape)], regressors / np.where(reach > 0, reach, 1)])
     priors = [[WEEKDAY_PRIOR] * len(weekdays), *[YEARLY_PRIOR / harmonics] * 2, [REGRESSOR_PRIOR] * reach.shape[2]]
     return terms, np.concatenate(priors)

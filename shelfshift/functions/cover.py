@@ -11,7 +11,7 @@ IDLE_SALES = 0.01
 
 def daily_sales(quantity_sum: str, quantity_count: str) -> str:
     """Mean quantity per sales row, never 0. Days without a sale don't lower it."""
-    return f"coalesce(nullif(try_divide({quantity_sum}, {quantity_count}), 0D), {IDLE_SALES}D)"
+    return f"IF({quantity_sum} != 0, {quantity_sum} / {quantity_count}, {IDLE_SALES}D)"
 
 
 def status(limits: DayLimits, stock: str = "current_stock", sales: str = "avg_daily_sales") -> str:
@@ -22,16 +22,16 @@ def status(limits: DayLimits, stock: str = "current_stock", sales: str = "avg_da
         ELSE 'Balanced' END"""
 
 
-def excess_units(limits: DayLimits) -> str:
+def excess_units(limits: DayLimits, item_status: str = "inventory_status") -> str:
     """Units that an item can give away and still keep `max_days` of cover."""
     kept = f"try_cast({limits.max_days} * avg_daily_sales AS BIGINT)"
-    return f"IF({status(limits)} = 'Excess', current_stock - {kept}, 0L)"
+    return f"IF({item_status} = 'Excess', current_stock - {kept}, 0L)"
 
 
-def needed_units(limits: DayLimits) -> str:
+def needed_units(limits: DayLimits, item_status: str = "inventory_status") -> str:
     """Whole units that an item lacks for `min_days` of cover."""
     missing = f"try_cast({limits.min_days} * avg_daily_sales - current_stock AS BIGINT)"
-    return f"IF({status(limits)} = 'Needed', {missing}, 0L)"
+    return f"IF({item_status} = 'Needed', {missing}, 0L)"
 
 
 def status_counts(item_status: str = "inventory_status") -> dict[str, str]:

@@ -35,10 +35,10 @@ RULE_BASED = Planner(1, "Rule-Based", "rule_based_transfers.csv", "rule_based_im
 GENETIC = Planner(2, "Genetic Algorithm", "genetic_transfers.csv", "genetic_impact.csv")
 BOTH = (RULE_BASED, GENETIC)
 
+# The name of the planner behind a row's `plan_id`.
 ALGORITHM = f"map({', '.join(f'{planner.plan_id}L, {literal(planner.name)}' for planner in BOTH)})[plan_id]"
 
 _BEST_PLAN = "best_transfer_plan.csv"
-_PROGRESS = "genetic_progress.csv"
 
 
 class Contest:
@@ -66,31 +66,34 @@ class Contest:
             return materialize(found.plan)
 
         self.plans = dict(zip(planners, run_together(data.spark, *(partial(plan, planner) for planner in planners))))
-        labelled = (plan.selectExpr(f"{planner.plan_id}L AS plan_id", "*") for planner, plan in self.plans.items())
-        self.transfers = reduce(DataFrame.union, labelled)
+
+    def transfers(self, *planners: Planner) -> DataFrame:
+        """The transfers of the given planners, or else of all, with their `plan_id`."""
+        chosen = planners or self.plans
+        labelled = (self.plans[planner].selectExpr(f"{planner.plan_id}L AS plan_id", "*") for planner in chosen)
+        return reduce(DataFrame.union, labelled)
 
     def named_plan(self, planner: Planner) -> DataFrame:
         """A planner's transfers with the names of their stores and product."""
         return review.with_names(self.plans[planner], self.data.stores, self.data.products)
 
     def publish_by_points(self) -> DataFrame:
-        """Write each plan and its impact, the winner and the summary. Returns the scored impacts."""
+        """Write each non-empty plan and its impact, the winner and the summary. Returns the scored impacts."""
         scores = review.scored(self._impacts(*self.plans))
         rows = {row.plan_id: row for row in scores.collect()}
         summary = reports.result_summary(scores, ALGORITHM)
-        writes = [partial(self.results.write_text, "result_summary.txt", summary, reports.ORDER), self._report_progress]
-        outdated = {_BEST_PLAN}
-        for planner in BOTH:
-            row = rows.get(planner.plan_id)
-            if not row or not row.transfers:
-                outdated |= {planner.plan_output, planner.impact_output}
-                continue
-            writes.append(partial(self.results.write_csv, planner.plan_output, self.named_plan(planner)))
-            writes.append(partial(self._write_impact, planner.impact_output, scores.where(f"plan_id = {row.plan_id}")))
-            if row.best_by_points:
+        writes = [partial(self.results.write_text, "result_summary.txt", summary, reports.ORDER)]
+        if self._progress is not None:
+            writes.append(self._report_progress)
+        for planner in self.plans:
+            row = rows[planner.plan_id]
+            if row.transfers or self.results.has(planner.plan_output):
+                figures = scores.where(f"plan_id = {planner.plan_id}")
+                writes.append(partial(self.results.write_csv, planner.plan_output, self.named_plan(planner)))
+                writes.append(partial(self._write_impact, planner.impact_output, figures))
+            if row.best_by_points and (row.transfers or self.results.has(_BEST_PLAN)):
                 writes.append(partial(self._write_best_plan, planner))
-                outdated.remove(_BEST_PLAN)
-        run_together(self.data.spark, *writes, partial(self.results.withdraw, *outdated))
+        run_together(self.data.spark, *writes)
         return scores
 
     def publish_cheapest(self, run_figures: Mapping[str, int]) -> tuple[DataFrame, Planner | None]:
@@ -98,45 +101,45 @@ class Contest:
 
         Returns the comparison and the winner. If all plans are empty, nothing is written.
         """
-        free = review.flaws(self.transfers).select("plan_id", "zero_cost_transfers")
-        compared = review.compared(self.transfers).join(free, "plan_id")
-        named = compared.selectExpr(f"{ALGORITHM} AS algorithm", "*", "is_cheapest AS is_best")
-        comparison = materialize(named.drop("plan_id", "is_cheapest"))
-        rows = {row.algorithm: row for row in comparison.collect()}
-        for row in rows.values():
+        comparison = self._comparison()
+        winner = None
+        for row in comparison.collect():
             if row.zero_cost_transfers:
                 log.warning("%s: %d transfers cost 0; check the cost matrix", row.algorithm, row.zero_cost_transfers)
-
-        outputs = ("best_plan_impact.csv", "algorithm_comparison.csv", "run_summary.json")
-        winner = next((planner for planner in self.plans if planner.name in rows and rows[planner.name].is_best), None)
+            if row.is_best:
+                winner = next(planner for planner in self.plans if planner.name == row.algorithm)
         if not winner:
-            log.warning("No planner found a transfer to make")
-            self.results.withdraw(_BEST_PLAN, *outputs)
+            log.warning("No planner found a transfer to make, so nothing is written")
             return comparison, None
+
         summary = comparison.where("is_best").select(
             *columns(timestamp="current_timestamp()", best_algorithm="algorithm", total_transfers="transfers"),
             "total_units",
             "total_cost",
             *columns(**{name: f"{value}L" for name, value in run_figures.items()}),
         )
-        impact_output, comparison_output, summary_output = outputs
         run_together(
             self.data.spark,
-            partial(self._report_impact, impact_output, winner),
+            partial(self._report_impact, winner),
             partial(self._write_best_plan, winner),
-            partial(self.results.write_csv, comparison_output, comparison),
-            partial(self.results.write_json, summary_output, summary),
+            partial(self.results.write_csv, "algorithm_comparison.csv", comparison),
+            partial(self.results.write_json, "run_summary.json", summary),
         )
         return comparison, winner
 
+    def _comparison(self) -> DataFrame:
+        free = review.flaws(self.transfers()).select("plan_id", "zero_cost_transfers")
+        compared = review.compared(self.transfers()).join(free, "plan_id")
+        named = compared.selectExpr(f"{ALGORITHM} AS algorithm", "*", "is_cheapest AS is_best")
+        return materialize(named.drop("plan_id", "is_cheapest"))
+
     def _impacts(self, *planners: Planner) -> DataFrame:
         plan_ids = [planner.plan_id for planner in planners]
-        transfers = self.transfers.where(self.transfers.plan_id.isin(plan_ids))
-        return impact.impacts(transfers, self.positions, self.data.products, self.limits, plan_ids)
+        return impact.impacts(self.transfers(*planners), self.positions, self.data.products, self.limits, plan_ids)
 
-    def _report_impact(self, output: str, planner: Planner) -> None:
+    def _report_impact(self, planner: Planner) -> None:
         figures = materialize(self._impacts(planner))
-        self._write_impact(output, figures)
+        self._write_impact("best_plan_impact.csv", figures)
         row = figures.first()
         for name, heading in impact.STAGE_HEADINGS.items():
             log.info("%s plan, %s: %s before, %s after", planner.name, heading, row.before[name], row.after[name])
@@ -149,10 +152,7 @@ class Contest:
         self.results.write_csv(_BEST_PLAN, laid_out.orderBy(*review.costliest_first(*ROUTE, "product_id")))
 
     def _report_progress(self) -> None:
-        if self._progress is None:
-            self.results.withdraw(_PROGRESS)
-            return
         progress = materialize(self._progress.repartition(1).sortWithinPartitions("generation"))
-        self.results.write_csv(_PROGRESS, progress)
+        self.results.write_csv("genetic_progress.csv", progress)
         for row in progress.select("generation", "best_fitness", "avg_fitness").collect():
             log.info("Generation %d: best fitness %.0f, average %.0f", *row)

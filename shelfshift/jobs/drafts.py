@@ -16,6 +16,7 @@ from shelfshift.sources.results import ResultsFolder
 from shelfshift.sources.tables import ITEM
 
 _BEST_PLAN = "best_transfer_plan.csv"
+_RECOMMENDED_PLAN = "recommended_plan.csv"
 
 
 def plan_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +93,9 @@ def best_transfer_plan(
     data = DataFolder(spark, data_dir)
     results = ResultsFolder(spark, results_dir)
     winner = plan_scores(spark, data_dir, limits).where("best_by_points").first()
-    chosen = data.drafts.where(f"plan_id = {winner.plan_id}" if winner else "false")
-    plan = review.names_first(chosen, data.stores, data.products)
-    if winner:
+    plan = review.names_first(_draft(data, winner.plan_id if winner else None), data.stores, data.products)
+    if winner or results.has(_BEST_PLAN):
         results.write_csv(_BEST_PLAN, plan.orderBy(*review.costliest_first("transfer_id")))
-    else:
-        results.withdraw(_BEST_PLAN)
     return plan
 
 
@@ -157,14 +155,17 @@ def _with_headings(work_list: DataFrame, *kept: str) -> DataFrame:
     return work_list.select(*kept, *columns(**{heading: name for name, heading in review.WORK_LIST_HEADINGS.items()}))
 
 
+def _draft(data: DataFolder, plan_id: int | None) -> DataFrame:
+    """One plan's transfers; none without a `plan_id`."""
+    return data.drafts.where(F.col("plan_id") == plan_id)
+
+
 def _publish_recommendation(data: DataFolder, results: ResultsFolder, plan_id: int | None) -> None:
-    list_output, summary_output = outputs = ("recommended_plan.csv", "transfer_summary.txt")
-    if plan_id is None:
-        results.withdraw(*outputs)
+    if plan_id is None and not results.has(_RECOMMENDED_PLAN):
         return
-    work_list = materialize(review.work_lists(data.drafts.where(f"plan_id = {plan_id}"), data.stores, data.products))
+    work_list = materialize(review.work_lists(_draft(data, plan_id), data.stores, data.products))
     run_together(
         data.spark,
-        partial(results.write_csv, list_output, _with_headings(work_list.orderBy("priority"))),
-        partial(results.write_text, summary_output, reports.transfer_summary(work_list), reports.ORDER),
+        partial(results.write_csv, _RECOMMENDED_PLAN, _with_headings(work_list.orderBy("priority"))),
+        partial(results.write_text, "transfer_summary.txt", reports.transfer_summary(work_list), reports.ORDER),
     )

@@ -55,7 +55,8 @@ def rule_based_network(spark: SparkSession, data_dir: str, limits: DayLimits = D
     """Show each store's role in the network of the rule-based plan: its flows, degrees and centrality."""
     data = DataFolder(spark, data_dir)
     plan = greedy.greedy_plan(gaps_of(data, limits), routes_of(data)).selectExpr("1L AS plan_id", "*")
-    return network.with_store_name(network.roles(network.flows(plan)), data.stores).selectExpr(
+    edges = materialize(network.flows(plan).drop("number_of_products"))
+    return network.with_store_name(network.roles(edges), data.stores).selectExpr(
         "store_id",
         "store_name",
         "total_units_in",

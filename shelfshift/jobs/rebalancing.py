@@ -127,7 +127,7 @@ def forecast_rebalancing(
         partial(_warn_of_stranded_stores, data, items),
     )
     _, winner = contest.publish_cheapest({f"forecast_{name}": count for name, count in counts.items()})
-    chosen = contest.transfers.where(f"plan_id = {winner.plan_id}") if winner else contest.transfers
+    chosen = contest.transfers(winner) if winner else contest.transfers()
     return forecast_gaps.join(impact.movements(chosen), ITEM, "left").select(
         *forecast_gaps.columns,
         *columns(

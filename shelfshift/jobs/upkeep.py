@@ -4,12 +4,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.functions import columns, cover
-from shelfshift.operators.stock import with_daily_sales
+from shelfshift.operators.stock import status_changes
 from shelfshift.settings import DayLimits
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import ITEM, SALES, STOCK_COUNTS
+from shelfshift.sources.tables import SALES, STOCK_COUNTS
 from shelfshift.streaming.counts import AlertFeed, InventoryFeed
 from shelfshift.streaming.feed import arriving
 from shelfshift.streaming.sales import DailyDemandFeed, SalesMetricsFeed
@@ -24,36 +23,20 @@ def weekly_status_refresh(
     """Merge the newest week of sales into stored totals, and show which items changed status.
 
     The first run stores the totals of all sales before the last seven days. From then on only sales
-    dated after the last merge are read, so the folder needn't hold the earlier ones any more.
+    dated after the last merge are read, so the folder needn't hold the earlier ones any more. Rows
+    filed late for a week that is already merged are therefore a case for `follow_sales_metrics`.
     """
     data = DataFolder(spark, data_dir)
     totals = SalesTotals(spark, ResultsFolder(spark, results_dir).path_of("sales_totals"))
     latest = data.sales.selectExpr("max(sale_date)").first()[0] or date.min + _WEEK
+    # Each merge is labelled with the last day that it covers.
     if not totals.labels():
-        totals.merge(str(latest - _WEEK), data.sales.where(f"sale_date IS NULL OR sale_date <= DATE'{latest - _WEEK}'"))
+        eve = latest - _WEEK
+        totals.merge(str(eve), data.sales.where(f"sale_date IS NULL OR sale_date <= DATE'{eve}'"))
     merged_through = totals.labels()[-1]
     if str(latest) > merged_through:
         totals.merge(str(latest), data.sales.where(f"sale_date > DATE'{merged_through}'"))
-
-    before = totals.read(as_of=totals.labels()[-2]).selectExpr(*ITEM, "struct(*) AS before")
-    previous_status = cover.status(limits, sales="previous_avg")
-    return (
-        with_daily_sales(data.inventory, totals.read())
-        .join(before, ITEM, "left")
-        .select("*", *columns(previous_avg=cover.daily_sales("before.quantity_sum", "before.quantity_count")))
-        .select(
-            *ITEM,
-            "current_stock",
-            *columns(
-                new_rows="coalesce(sales_rows, 0) - coalesce(before.sales_rows, 0)",
-                previous_avg="previous_avg",
-                avg_daily_sales="avg_daily_sales",
-                previous_status=previous_status,
-                inventory_status=cover.status(limits),
-                status_changed=f"{previous_status} != {cover.status(limits)}",
-            ),
-        )
-    )
+    return status_changes(data.inventory, totals.read(as_of=totals.labels()[-2]), totals.read(), limits)
 
 
 def follow_sales_metrics(

@@ -44,11 +44,12 @@ def sweep(positions: DataFrame, alternatives: Iterable[DayLimits]) -> DataFrame:
     """Items and units by status under each of several limits, all from one pass over the items."""
 
     def outcome(limits: DayLimits) -> str:
+        status = cover.status(limits)
         return struct(
             min_days=f"{limits.min_days}L",
             max_days=f"{limits.max_days}L",
-            **cover.status_counts(cover.status(limits)),
-            **cover.gap_totals(cover.excess_units(limits), cover.needed_units(limits)),
+            **cover.status_counts(status),
+            **cover.gap_totals(cover.excess_units(limits, status), cover.needed_units(limits, status)),
         )
 
     outcomes = f"array({', '.join(map(outcome, alternatives))})"

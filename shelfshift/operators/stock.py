@@ -24,15 +24,9 @@ def with_daily_sales(stock: DataFrame, sold: DataFrame, scope: Sequence[str] = (
 
 def classify(items: DataFrame, limits: DayLimits = DayLimits()) -> DataFrame:
     """Add days of cover, status and gaps to rows with `current_stock` and `avg_daily_sales`."""
-    return items.select(
-        "*",
-        *columns(
-            days_of_inventory="current_stock / avg_daily_sales",
-            inventory_status=cover.status(limits),
-            excess_units=cover.excess_units(limits),
-            needed_units=cover.needed_units(limits),
-        ),
-    )
+    verdict = columns(days_of_inventory="current_stock / avg_daily_sales", inventory_status=cover.status(limits))
+    gaps = columns(excess_units=cover.excess_units(limits), needed_units=cover.needed_units(limits))
+    return items.select("*", *verdict).select("*", *gaps)
 
 
 def positions(
@@ -59,6 +53,25 @@ def full_analysis(measured: DataFrame, stores: DataFrame, products: DataFrame) -
     return labelled.select(*described, "city", "category", "sales_velocity", *_VERDICT)
 
 
+def status_changes(inventory: DataFrame, before: DataFrame, now: DataFrame, limits: DayLimits) -> DataFrame:
+    """Each item's status by two states of its `item_sales`, and the sales rows that came in between."""
+    previous_status, status = cover.status(limits, sales="previous_avg"), cover.status(limits)
+    return (
+        with_daily_sales(inventory, now)
+        .join(before.selectExpr(*ITEM, "struct(*) AS before"), ITEM, "left")
+        .select("*", *columns(previous_avg=cover.daily_sales("before.quantity_sum", "before.quantity_count")))
+        .select(
+            *ITEM,
+            "current_stock",
+            *columns(new_rows="coalesce(sales_rows, 0) - coalesce(before.sales_rows, 0)"),
+            "previous_avg",
+            "avg_daily_sales",
+            *columns(previous_status=previous_status, inventory_status=status),
+        )
+        .select("*", *columns(status_changed="previous_status != inventory_status"))
+    )
+
+
 def with_velocity(items: DataFrame, threshold: Column) -> DataFrame:
     """Add `threshold`, and `sales_velocity`: 'Fast' for items that sell at least that much a day."""
     velocity = "IF(avg_daily_sales >= threshold, 'Fast', 'Slow')"

@@ -73,10 +73,9 @@ def ranked_candidates(gaps: DataFrame, routes: Routes) -> DataFrame:
 
     spread = gaps.repartition(task_count(gaps.sparkSession), *product)
     givers, takers = sources(spread), needs(spread).select("*", *columns(need_rank=rank(product, _NEED_ORDER)))
-    if routes.few_stores:
+    if routes.few_stores is not None:
         # Among the few stores of a matrix nearly every pair is a route, so meeting on the product wastes least.
-        listed = ", ".join(map(str, routes.few_stores))
-        givers, takers = givers.where(f"from_store_id IN ({listed})"), takers.where(f"to_store_id IN ({listed})")
+        givers, takers = givers.where(routes.lists("from_store_id")), takers.where(routes.lists("to_store_id"))
         matched = takers.join(givers.hint("merge"), product).join(routes.usable(), ROUTE)
     else:
         matched = along_routes(givers, takers, routes.usable(), routes.scope)
@@ -144,7 +143,7 @@ def _visits(gaps: DataFrame, routes: Routes, max_distance_km: float | None = Non
         yield {**_moves(products, source, target, units), "distance_km": distance[route], "cost_per_unit": cost[route]}
 
     schema = f"{_MOVE_SCHEMA}, distance_km DOUBLE, cost_per_unit DOUBLE"
-    visits = map_groups(gaps, ["product_id"], _GAP_ORDER, plan, schema)
+    visits = map_groups(gaps.where(routes.lists("store_id")), ["product_id"], _GAP_ORDER, plan, schema)
     return visits.selectExpr(*_MOVE, "nanvl(distance_km, NULL) AS distance_km", "cost_per_unit")
 
 

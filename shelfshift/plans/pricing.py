@@ -63,6 +63,10 @@ class Routes:
         )
         return spark.sparkContext.broadcast((stores, distance, cost))
 
+    def lists(self, store_id: str) -> str:
+        """The condition that a store is among the `few_stores`, which bounds the gaps of any product."""
+        return f"{store_id} IN ({', '.join(map(str, self.few_stores)) or 'NULL'})"
+
     def loaded(self) -> "Routes":
         """These routes with their `matrices` already fetched, for planners that run side by side."""
         _ = self.matrices

@@ -15,6 +15,7 @@ from shelfshift.sources.tables import ROUTE
 
 # Transfers of one product in one plan beyond which they are thinned before one task walks them.
 CROWDED_TRANSFERS = 100_000
+_SALTS_PER_TASK = 8
 
 
 def repair(
@@ -31,7 +32,7 @@ def repair(
     group = [*per, "product_id"]
     requests = with_limits(transfers, gaps)
     if not transfers.groupBy(*group).count().where(f"count > {crowded}").isEmpty():
-        salt = f"pmod(hash({', '.join(order)}), {task_count(transfers.sparkSession)})"
+        salt = f"pmod(hash({', '.join(order)}), {_SALTS_PER_TASK * task_count(transfers.sparkSession)})"
         requests = _before_route_is_spent(_before_route_is_spent(requests, [*group, salt], order), group, order)
     return grant_in_order(requests, group, order).where("units > 0").drop("excess", "need")
 

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift.cluster import run_together
-from shelfshift.functions import columns
 from shelfshift.sources import files, tables
 from shelfshift.sources.csv_files import read_csv
 from shelfshift.sources.matrices import read_square_csv
@@ -53,10 +52,7 @@ class DataFolder:
 
     def read_optional(self, table: Table) -> DataFrame:
         """The rows of `table`; none if the folder lacks it."""
-        if self.locate(table):
-            return self.read(table)
-        blanks = {column: f"CAST(NULL AS {kind})" for column, kind in table.types.items()}
-        return self.spark.range(0).select(*columns(**blanks))
+        return self.read(table) if self.locate(table) else tables.no_rows(self.spark, table.schema)
 
     def require(self, *needed: Table) -> "DataFolder":
         """Raise one `InputError` that names all absent tables, or else an absent column."""

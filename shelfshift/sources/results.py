@@ -30,6 +30,10 @@ class ResultsFolder:
         """Where the output `name` lies."""
         return files.child(self.path, name)
 
+    def has(self, name: str) -> bool:
+        """Whether an earlier run wrote `name`. Even an empty plan must replace it, or it would pass for current."""
+        return files.exists(self.spark, self.path_of(name))
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table, and return it as stored."""
         self._writer(name, rows).parquet(self.path_of(name))
@@ -50,12 +54,6 @@ class ResultsFolder:
         writer = self._writer(name, ordered.select(*per, "line_text"), per)
         writer.option("maxRecordsPerFile", 0).text(self.path_of(name))
 
-    def withdraw(self, *names: str) -> None:
-        """Empty what an earlier run wrote under `names`, so that nobody acts on an outdated plan."""
-        for name in names:
-            if files.exists(self.spark, self.path_of(name)):
-                self._writer(name, self.spark.range(0).selectExpr("'' AS value")).text(self.path_of(name))
-
     def _writer(self, name: str, rows: DataFrame, per: Sequence[str] = ()) -> DataFrameWriter:
         path = self.path_of(name)
         own_prefixes = ("part-", "_", ".", *(f"{column}=" for column in per))

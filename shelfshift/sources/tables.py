@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+
 # An item is one product in one store; a route leads from one store to another.
 ITEM = ["store_id", "product_id"]
 ROUTE = ["from_store_id", "to_store_id"]
@@ -34,6 +36,11 @@ class Table:
         return self.headings.get(column, (column,))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS blank) WHERE false")
+
+
 SALES = Table(
     "sales_history",
     "sales_data.csv",

@@ -53,7 +53,7 @@ class AlertFeed(Feed):
 
     def __init__(self, spark: SparkSession, state_dir: str, sales: DataFrame, limits: DayLimits = DayLimits()):
         verdict = ", ".join(f"{column} {kind}" for column, kind in self._VERDICT.items())
-        super().__init__(spark, state_dir, f"{STOCK_COUNTS.schema}, {verdict}", ["count_id"])
+        super().__init__(spark, state_dir, f"{STOCK_COUNTS.schema}, {verdict}", keys=[])
         self.sold = materialize(item_sales(sales).select(*ITEM, "quantity_sum", "quantity_count"))
         self.limits = limits
 

@@ -3,10 +3,12 @@
 import math
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from shelfshift import ForecastSettings
 from shelfshift.forecasting import seasonal, series
+from shelfshift.forecasting.fitting import fit
 from shelfshift.jobs import forecasts, sql
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.tables import InputError
@@ -132,3 +134,16 @@ def test_sales_without_a_quantity_are_refused(spark, tmp_path):
     sales_of(spark, abs, days=3).drop("quantity").write.parquet(str(tmp_path / "sales_history.parquet"))
     with pytest.raises(InputError, match="lacks the column quantity"):
         forecasts.demand_forecast(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("seasonality", ["additive", "multiplicative"])
+def test_fit_stays_finite_on_erratic_series(seasonality):
+    """Made-up series with gaps of centuries, billions of repeats, huge spikes and sums that cancel."""
+    chance = np.random.default_rng(1)
+    shape = (4000, 12)
+    day = np.cumsum(chance.choice([1, 1, 1, 7, 365, 100_000], shape), axis=1)
+    count = chance.choice([1, 1, 3, 10**9], shape) * (np.arange(12) < chance.integers(1, 12, (shape[0], 1)))
+    mean = chance.choice([0.0, 0.0, 1.0, -1.0, 5.0, 1e12], shape)
+    regressors = chance.choice([0.0, 0.0, 1.0], (*shape, 2))
+    fitted = fit(day, count, mean, np.zeros(shape), regressors, ForecastSettings(seasonality=seasonality))
+    assert np.isfinite(fitted).all()

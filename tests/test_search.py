@@ -159,12 +159,12 @@ def test_a_lone_transfer_survives_every_step(spark, tmp_path):
     assert children == [(7, 7, child, 1, 1, 1, 2, 4, 6, 3) for child in (1, 2)]
 
 
-@pytest.mark.parametrize("slots", [150_000, 40])
-def test_evolution_starts_from_the_repaired_plans_and_never_loses_the_best(spark, chain, tmp_path, monkeypatch, slots):
-    """With 40 slots there are many islands, and the two one-transfer plans have no share in most."""
-    monkeypatch.setattr(evolution, "SLOTS_PER_CALL", slots)
+@pytest.mark.parametrize("size", [150_000, 40])
+def test_evolution_starts_from_the_repaired_plans_and_never_loses_the_best(spark, chain, tmp_path, monkeypatch, size):
+    """At size 40 there are many islands, and the two one-transfer plans have no share in most."""
+    monkeypatch.setattr(evolution, "ISLAND_SIZE", size)
     tables = chains.odd_chain()
-    if slots == 40:
+    if size == 40:
         moves = {move[2]: move[:4] for move in chain.greedy()}
         tables["draft_transfers"] += [(6000 + key, key, *moves[key], None, None) for key in (101, 102)]
     folder = write_folder(tmp_path / "data", **tables)

@@ -40,7 +40,7 @@ def deliver(inbox, table, *batches):
 
 
 def quarantined(spark, folder):
-    return spark.read.parquet(*Journal(spark, str(folder / "quarantine")).entries().values()).collect()
+    return spark.read.parquet(*Journal(spark, str(folder / "quarantine")).entries.values()).collect()
 
 
 def test_updates_apply_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -130,4 +130,4 @@ def test_a_plan_is_booked_once(spark, odd_folder, tmp_path):
     for _ in range(2):
         booked = planning.book_plan_into_inventory(spark, odd_folder, str(tmp_path))
         assert_matches_sql(booked, odd_folder, sql.statement("book_plan_into_inventory"))
-    assert len(Journal(spark, str(tmp_path / "stock_book" / "plans")).entries()) == 1
+    assert len(Journal(spark, str(tmp_path / "stock_book" / "plans")).entries) == 1
