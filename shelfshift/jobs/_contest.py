@@ -1,6 +1,7 @@
 """Run one or both planners on the same gaps, judge their plans, and publish the outcome."""
 
 import logging
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -13,6 +14,7 @@ from shelfshift.jobs._steps import routes_of
 from shelfshift.plans import impact, reports, review
 from shelfshift.plans.genetic import genetic_plan
 from shelfshift.plans.greedy import greedy_plan
+from shelfshift.plans.pricing import Routes
 from shelfshift.settings import DayLimits, SearchSettings
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
@@ -57,15 +59,8 @@ class Contest:
         self.data, self.results, self.positions, self.limits = data, results, positions, limits
         self._progress = None
         routes = routes_of(data).loaded()
-
-        def plan(planner: Planner) -> DataFrame:
-            if planner == RULE_BASED:
-                return materialize(greedy_plan(gaps, routes))
-            found = genetic_plan(gaps, routes, search)
-            self._progress = found.progress
-            return materialize(found.plan)
-
-        self.plans = dict(zip(planners, run_together(data.spark, *(partial(plan, planner) for planner in planners))))
+        runs = (partial(self._run, planner, gaps, routes, search) for planner in planners)
+        self.plans = dict(zip(planners, run_together(data.spark, *runs)))
 
     def transfers(self, *planners: Planner) -> DataFrame:
         """The transfers of the given planners, or else of all, with their `plan_id`."""
@@ -127,6 +122,16 @@ class Contest:
         )
         return comparison, winner
 
+    def _run(self, planner: Planner, gaps: DataFrame, routes: Routes, search: SearchSettings) -> DataFrame:
+        started = time.monotonic()
+        if planner == GENETIC:
+            found = genetic_plan(gaps, routes, search)
+            plan, self._progress = materialize(found.plan), found.progress
+        else:
+            plan = materialize(greedy_plan(gaps, routes))
+        log.info("%s planning took %.1f s", planner.name, time.monotonic() - started)
+        return plan
+
     def _comparison(self) -> DataFrame:
         free = review.flaws(self.transfers()).select("plan_id", "zero_cost_transfers")
         compared = review.compared(self.transfers()).join(free, "plan_id")

@@ -36,7 +36,7 @@ def network_chart_data(spark: SparkSession, data_dir: str, results_dir: str | No
 
 
 def graphml_chart_data(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Publish the node and edge styles of the GraphML documents in a folder, and return those of the nodes."""
+    """Publish the node and edge styles of a GraphML file or a folder of them, and return those of the nodes."""
     results = ResultsFolder(spark, results_dir)
     nodes, edges = read_graphml(spark, data_dir)
     flows = edges.select(*network.EDGE, "units_transferred")

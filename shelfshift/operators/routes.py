@@ -11,7 +11,7 @@ from shelfshift.operators.ranking import exact_quantiles
 from shelfshift.sources.tables import ROUTE
 
 # Stores along each side of a tile of the distance matrix; a tile has at most about a million routes.
-_TILE_STORES = 1000
+TILE_STORES = 1000
 
 
 def route_end(stores: DataFrame, end: str) -> DataFrame:
@@ -34,7 +34,7 @@ def from_coordinates(stores: DataFrame) -> DataFrame:
     The matrix is cut into square tiles that are joined on their number, so the work spreads evenly
     over the cluster and the store list needn't fit in one task.
     """
-    bands = stores.count() // _TILE_STORES + 1
+    bands = stores.count() // TILE_STORES + 1
     tasks = min(bands * bands, task_count(stores.sparkSession))
 
     def tiled(end: str, other_end: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift.functions import columns, fields
-from shelfshift.sources.tables import DRAFTS, PRODUCTS, STORES, InputError, Table
+from shelfshift.sources.tables import DRAFTS, INVENTORY, ITEM, PRODUCTS, STORES, InputError, Table
 
 # Quoted names may hold line breaks. Spark can't split a file that allows them, so the large
 # tables, which hold no names, are read line by line.
@@ -12,6 +12,9 @@ _HOLDS_NAMES = (STORES, PRODUCTS, DRAFTS)
 # A plan file without these ids, such as one that a planning job wrote, is one plan in file order.
 _IMPLIED_IDS = {"plan_id": "1L", "transfer_id": "monotonically_increasing_id()"}
 
+# Sorts the lines of a file source by file name and then as they stand in the file.
+FILE_ORDER = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file, or of a folder of files that share one header."""
@@ -37,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
             values[column] = _IMPLIED_IDS.get(column, f"CAST(NULL AS {kind})")
     schema = ", ".join(f"field_{place} STRING" for place in range(len(header)))
     text = spark.read.csv(path, schema, header=True, escape='"', multiLine=table in _HOLDS_NAMES)
-    return text.select(*columns(**values))
+    return _one_row_per_key(text.select(*columns(**values)), table)
 
 
 def finite_number(text: str) -> str:
@@ -46,6 +49,16 @@ def finite_number(text: str) -> str:
     return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def _one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:
+    """Hand-kept files may repeat a key: lines of stock add up, and in a list the last line counts."""
+    if table is INVENTORY:
+        return rows.groupBy(*ITEM).agg(*columns(current_stock="sum(current_stock)", last_updated="max(last_updated)"))
+    if table in (STORES, PRODUCTS):
+        lines = rows.selectExpr(*table.required, "struct(*) AS line", f"{FILE_ORDER} AS place")
+        return lines.groupBy(*table.required).agg(*columns(line="max_by(line, place)")).select("line.*")
+    return rows
+
+
 def _typed(text: str, column: str, table: Table) -> str:
     kind = table.types[column]
     if column.endswith("_id"):

@@ -83,18 +83,18 @@ def write_graphml(results: ResultsFolder, name: str, nodes: DataFrame, edges: Da
     return folder
 
 
-def read_graphml(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The nodes and the edges of all documents in `folder`.
+def read_graphml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The nodes and the edges of all documents in a folder, or of one `.graphml` file as plan 1.
 
     Attributes are found by their declared names and edges are resolved through their nodes'
     `store_id`, so documents from other tools, with other key and node ids, read just as well.
     """
-    expected = [folder, *(files.child(plan_folder, DOCUMENT) for plan_folder in _plan_folders(spark, folder))]
-    if absent := [path for path in expected if not files.exists(spark, path)]:
+    expected = [path, *(files.child(plan_folder, DOCUMENT) for plan_folder in _plan_folders(spark, path))]
+    if absent := [document for document in expected if not files.exists(spark, document)]:
         raise InputError(f"GraphML not found: {', '.join(absent)}. Export the networks first.")
     names = (
-        _elements(spark, folder, "key", "_id STRING, `_attr.name` STRING")
-        .groupBy("plan_id")
+        _elements(spark, path, "key", "_id STRING, `_attr.name` STRING")
+        .groupBy("document")
         .agg(*columns(names="map_from_entries(collect_list(struct(_id, `_attr.name`)))"))
     )
 
@@ -103,8 +103,8 @@ def read_graphml(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
         values = {name: f"CAST(try_element_at(data, '{name}') AS {kind})" for name, kind in attributes.items()}
         by_name = "map_from_entries(transform(data, datum -> struct(names[datum._key], datum._VALUE)))"
         return (
-            _elements(spark, folder, tag, schema)
-            .join(names, "plan_id")
+            _elements(spark, path, tag, schema)
+            .join(names, "document")
             .select("plan_id", *ids, *columns(data=by_name))
             .select("plan_id", *ids, *columns(**values))
         )
@@ -146,6 +146,9 @@ def _plan_folders(spark: SparkSession, folder: str) -> list[str]:
     return [files.child(folder, name) for name in files.names_in(spark, folder) if name.startswith("plan_id=")]
 
 
-def _elements(spark: SparkSession, folder: str, tag: str, schema: str) -> DataFrame:
-    reader = spark.read.options(rowTag=tag, ignoreSurroundingSpaces=False, mode="FAILFAST", pathGlobFilter=DOCUMENT)
-    return reader.schema(f"{schema}, plan_id BIGINT").format("xml").load(folder)
+def _elements(spark: SparkSession, path: str, tag: str, schema: str) -> DataFrame:
+    reader = spark.read.format("xml").options(rowTag=tag, ignoreSurroundingSpaces=False, mode="FAILFAST")
+    document = "_metadata.file_path AS document"
+    if path.endswith(".graphml"):
+        return reader.schema(schema).load(path).selectExpr("*", "1L AS plan_id", document)
+    return reader.schema(f"{schema}, plan_id BIGINT").load(path, pathGlobFilter=DOCUMENT).selectExpr("*", document)

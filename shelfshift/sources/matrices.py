@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.functions import columns, fields
-from shelfshift.sources.csv_files import finite_number
+from shelfshift.sources.csv_files import FILE_ORDER, finite_number
 from shelfshift.sources.results import ResultsFolder
 from shelfshift.sources.tables import ROUTE
 
@@ -41,12 +41,7 @@ def read_square_csv(spark: SparkSession, path: str, value: str) -> DataFrame:
     text = spark.read.text(path)
     header = text.first()
     lines = (
-        text.select(
-            *columns(
-                fields=fields.split_line("value"),
-                place="struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())",
-            )
-        )
+        text.select(*columns(fields=fields.split_line("value"), place=FILE_ORDER))
         .groupBy(*columns(from_store_id=source_id("fields")))
         .agg(*columns(fields="max_by(fields, place)"))
         .where("from_store_id IS NOT NULL")

@@ -10,13 +10,13 @@ from shelfshift.sources.tables import InputError
 from tests.support import read_csv
 
 # Made up for the test, with the quirks of spreadsheet exports: a byte order mark, other headings,
-# ids written as floats and a figure that is no number.
+# ids written as floats or twice, and a figure that is no number.
 FILES = {
     "sales_data.csv": (
         "﻿store_id,product_id,date,quantity_sold\n1,5,2025-01-02,1.5\n1,5,2025-01-03,2.5\n2,5,2025-01-03,2\n"
     ),
-    "inventory_data.csv": "product_id,store_id,quantity\n5,1.0,62\n5,2.0,n/a\n",
-    "stores.csv": 'store_id,name,city\n1,"Quay, ""Old""\nMill",Port\n2,Hill,Port\n',
+    "inventory_data.csv": "product_id,store_id,quantity\n5,1.0,40\n5,2.0,n/a\n5,1,22\n",
+    "stores.csv": 'store_id,name,city\n1,"Quay, ""Old""\nMill",Port\n2,Old name,\n2,Hill,Port\n',
     "products.csv": "product_id,name,category,cost,price\n5,Kettle,Home Goods,20,30\n",
     "distance_matrix.csv": ",1,2\n1,0.0,12.5\n2,13.0,0.0\n",
     "transport_cost_matrix.csv": ",2,1\n1,1e3,\n2,,1100\n",

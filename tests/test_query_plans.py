@@ -5,6 +5,8 @@ import re
 import pytest
 
 from shelfshift.jobs import drafts, forecasts, network, planning, sales, search, stock
+from shelfshift.operators.scenarios import restate_sales
+from shelfshift.sources.folder import DataFolder
 
 
 @pytest.fixture
@@ -52,3 +54,20 @@ def test_shuffle_budget(plan_of, job, shuffles):
 def test_search_keeps_all_its_tasks_on_a_small_input(spark, odd_folder):
     plans = search.random_feasible_plans(spark, odd_folder)
     assert plans.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_hot_product_is_split_when_the_catalogue_is_too_large_to_broadcast(spark, odd_folder, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 30)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    data = DataFolder(session, odd_folder)
+    sold = session.range(9000).selectExpr(
+        "DATE'2025-01-01' AS sale_date", "id AS store_id", "IF(id % 3 = 0, 101, id) AS product_id", "id AS quantity"
+    )
+    restated = restate_sales(sold, data.stores, data.products, data.demand_factors)
+    assert sum(row.actual_units for row in restated.collect()) == sum(range(9000))
+    restated.explain()
+    assert "SortMergeJoin(skew=true) [product_id" in capsys.readouterr().out

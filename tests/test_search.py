@@ -183,20 +183,22 @@ def test_evolution_starts_from_the_repaired_plans_and_never_loses_the_best(spark
 
 
 def test_stopped_evolution_resumes_to_the_same_result(spark, odd_folder, shuffled_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(evolution, "ISLAND_SIZE", 100)
     settings = SearchSettings(generations=12)
     unbroken = search.evolution_history(spark, shuffled_folder, search=settings, save_every=12).collect()
 
     saved, add = [], Journal.add
 
     def stop_at_second_save(journal, label, rows):
-        saved.append(label)
-        if len(saved) == 2:
+        if len(saved) == 1:
+            saved.append("stop")
             raise KeyboardInterrupt
-        return add(journal, label, rows)
+        if add(journal, label, rows):
+            saved.append(label)
 
     monkeypatch.setattr(Journal, "add", stop_at_second_save)
     with pytest.raises(KeyboardInterrupt):
         search.evolution_history(spark, odd_folder, str(tmp_path), search=settings, save_every=5)
     resumed = search.evolution_history(spark, odd_folder, str(tmp_path), search=settings, save_every=5).collect()
-    assert saved == ["generation-5", "generation-10", "generation-10", "generation-12"]
+    assert saved == ["generations-0-to-5", "stop", "generations-6-to-10", "generations-11-to-12"]
     assert sorted(resumed) == sorted(unbroken)

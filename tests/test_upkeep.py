@@ -131,3 +131,10 @@ def test_a_plan_is_booked_once(spark, odd_folder, tmp_path):
         booked = planning.book_plan_into_inventory(spark, odd_folder, str(tmp_path))
         assert_matches_sql(booked, odd_folder, sql.statement("book_plan_into_inventory"))
     assert len(Journal(spark, str(tmp_path / "stock_book" / "plans")).entries) == 1
+
+
+def test_a_feed_refuses_to_start_without_the_checkpoint_of_its_table(spark, small_folder, tmp_path):
+    Journal(spark, str(tmp_path / "daily_demand" / "table")).add("batch-0", spark.range(1))
+    inbox = deliver(tmp_path / "inbox", "sales_history", [])
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        upkeep.follow_daily_demand(spark, small_folder, inbox, str(tmp_path))
