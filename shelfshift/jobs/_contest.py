@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from shelfshift.cluster import materialize, run_together
 from shelfshift.functions import columns, literal
-from shelfshift.jobs._steps import routes_of
 from shelfshift.plans import impact, reports, review
 from shelfshift.plans.genetic import genetic_plan
 from shelfshift.plans.greedy import greedy_plan
@@ -44,23 +43,17 @@ _BEST_PLAN = "best_transfer_plan.csv"
 
 
 class Contest:
-    """The plans that `planners` make for `gaps`. `positions` are what the plans are measured against."""
-
-    def __init__(
-        self,
-        data: DataFolder,
-        results: ResultsFolder,
-        positions: DataFrame,
-        gaps: DataFrame,
-        limits: DayLimits,
-        search: SearchSettings,
-        planners: Sequence[Planner] = BOTH,
-    ):
+    """The plans of some planners for the same gaps, measured against the same stock `positions`."""
+
+    def __init__(self, data: DataFolder, results: ResultsFolder, positions: DataFrame, limits: DayLimits):
         self.data, self.results, self.positions, self.limits = data, results, positions, limits
-        self._progress = None
-        routes = routes_of(data).loaded()
+        self.plans: dict[Planner, DataFrame] = {}
+        self._progress: DataFrame | None = None
+
+    def plan(self, planners: Sequence[Planner], gaps: DataFrame, routes: Routes, search: SearchSettings) -> None:
+        """Run the planners side by side."""
         runs = (partial(self._run, planner, gaps, routes, search) for planner in planners)
-        self.plans = dict(zip(planners, run_together(data.spark, *runs)))
+        self.plans = dict(zip(planners, run_together(self.data.spark, *runs)))
 
     def transfers(self, *planners: Planner) -> DataFrame:
         """The transfers of the given planners, or else of all, with their `plan_id`."""
@@ -150,7 +143,7 @@ class Contest:
             log.info("%s plan, %s: %s before, %s after", planner.name, heading, row.before[name], row.after[name])
 
     def _write_impact(self, output: str, figures: DataFrame) -> None:
-        self.results.write_csv(output, impact.sections(figures).drop("plan_id", "line_no"))
+        self.results.write_csv(output, impact.by_stage(figures).drop("plan_id"))
 
     def _write_best_plan(self, planner: Planner) -> None:
         laid_out = review.names_first(self.plans[planner], self.data.stores, self.data.products)

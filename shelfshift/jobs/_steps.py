@@ -32,6 +32,12 @@ def routes_of(data: DataFolder) -> Routes:
     return Routes(data.distances, data.costs)
 
 
+def with_routes(data: DataFolder, items: DataFrame) -> tuple[DataFrame, Routes]:
+    """Compute `items` once, and meanwhile get the folder's routes ready for a planner."""
+    items, routes = run_together(data.spark, partial(materialize, items), routes_of(data).loaded)
+    return items, routes
+
+
 def publish_analysis(data: DataFolder, measured: DataFrame, results: ResultsFolder) -> DataFrame:
     """Complete the analysis; write it, its Excess rows, its Needed rows and its totals."""
     stores, products = (data.read_optional(table) for table in (tables.STORES, tables.PRODUCTS))

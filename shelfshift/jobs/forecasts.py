@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.cluster import materialize
 from shelfshift.forecasting import demand, linear, seasonal, series
-from shelfshift.functions import literal
-from shelfshift.jobs._steps import positions_of, routes_of
+from shelfshift.functions import columns, literal
+from shelfshift.jobs._steps import positions_of, with_routes
 from shelfshift.plans.gaps import open_gaps
 from shelfshift.plans.greedy import greedy_plan
 from shelfshift.settings import DayLimits, ForecastSettings
@@ -56,7 +55,7 @@ def forecast_greedy_plan(
 ) -> DataFrame:
     """Make the rule-based plan for the forecast gaps, or for days of cover if those lack excess or need."""
     data = DataFolder(spark, data_dir)
-    source, items = "forecast", materialize(forecast_gaps(spark, data_dir, model))
-    if not all(demand.gap_counts(items).values()):
-        source, items = "analysis", positions_of(data, limits)
-    return greedy_plan(open_gaps(items), routes_of(data)).selectExpr("*", f"{literal(source)} AS demand_source")
+    gaps, routes = with_routes(data, forecast_gaps(spark, data_dir, model))
+    has_both_sides = all(demand.gap_counts(gaps).values())
+    source, items = ("forecast", gaps) if has_both_sides else ("analysis", positions_of(data, limits))
+    return greedy_plan(open_gaps(items), routes).select("*", *columns(demand_source=literal(source)))

@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.cluster import materialize
-from shelfshift.jobs._steps import gaps_of, positions_of, routes_of
+from shelfshift.cluster import materialize, run_together
+from shelfshift.jobs._steps import gaps_of, positions_of, routes_of, with_routes
 from shelfshift.operators import network
 from shelfshift.plans import greedy, impact
 from shelfshift.plans.booking import StockBook
@@ -28,7 +28,7 @@ def greedy_plan_within_range(
 ) -> DataFrame:
     """Make the rule-based plan over routes of a known length of at most `max_distance_km`."""
     data = DataFolder(spark, data_dir)
-    return greedy.greedy_plan(gaps_of(data, limits), routes_of(data), max_distance_km)
+    return greedy.greedy_plan(*with_routes(data, gaps_of(data, limits)), max_distance_km)
 
 
 def greedy_plan_from_coordinates(spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits()) -> DataFrame:
@@ -40,21 +40,21 @@ def greedy_plan_from_coordinates(spark: SparkSession, data_dir: str, limits: Day
 def unmet_needs(spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits()) -> DataFrame:
     """List the shortages that the rule-based plan leaves, and why, so that they can be bought in."""
     data = DataFolder(spark, data_dir)
-    return greedy.unmet(materialize(gaps_of(data, limits)), routes_of(data))
+    return greedy.unmet(*with_routes(data, gaps_of(data, limits)))
 
 
 def rule_based_impact(spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits()) -> DataFrame:
     """Measure the whole inventory before and after the rule-based plan."""
     data = DataFolder(spark, data_dir)
-    positions = materialize(positions_of(data, limits))
-    plan = greedy.greedy_plan(open_gaps(positions), routes_of(data)).selectExpr("1L AS plan_id", "*")
+    positions, routes = with_routes(data, positions_of(data, limits))
+    plan = greedy.greedy_plan(open_gaps(positions), routes).selectExpr("1L AS plan_id", "*")
     return impact.by_stage(impact.impacts(plan, positions, data.products, limits, plan_ids=[1])).drop("plan_id")
 
 
 def rule_based_network(spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits()) -> DataFrame:
     """Show each store's role in the network of the rule-based plan: its flows, degrees and centrality."""
     data = DataFolder(spark, data_dir)
-    plan = greedy.greedy_plan(gaps_of(data, limits), routes_of(data)).selectExpr("1L AS plan_id", "*")
+    plan = _plan(data, limits).selectExpr("1L AS plan_id", "*")
     edges = materialize(network.flows(plan).drop("number_of_products"))
     return network.with_store_name(network.roles(edges), data.stores).selectExpr(
         "store_id",
@@ -75,7 +75,11 @@ def book_plan_into_inventory(
     """Book the rule-based plan into a stored copy of the inventory, once however often it is run."""
     data = DataFolder(spark, data_dir)
     book = StockBook(spark, ResultsFolder(spark, results_dir).path_of("stock_book"))
-    book.open(data.inventory)
-    if not book.book(materialize(greedy.greedy_plan(gaps_of(data, limits), routes_of(data)))):
+    plan, _ = run_together(spark, lambda: materialize(_plan(data, limits)), lambda: book.open(data.inventory))
+    if not book.book(plan):
         log.info("This plan was booked before; the inventory is unchanged")
     return book.inventory()
+
+
+def _plan(data: DataFolder, limits: DayLimits) -> DataFrame:
+    return greedy.greedy_plan(*with_routes(data, gaps_of(data, limits)))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift.cluster import materialize, run_together
 from shelfshift.forecasting import demand, seasonal
-from shelfshift.functions import columns, cover, literal
+from shelfshift.functions import columns, literal
 from shelfshift.jobs._contest import ALGORITHM, BOTH, GENETIC, RULE_BASED, Contest, Planner
-from shelfshift.jobs._steps import positions_of, publish_analysis
-from shelfshift.operators import input_checks, stock
+from shelfshift.jobs._steps import positions_of, publish_analysis, with_routes
+from shelfshift.operators import imbalance, input_checks, stock
 from shelfshift.plans import impact
 from shelfshift.plans.gaps import open_gaps
 from shelfshift.settings import DayLimits, ForecastSettings, SearchSettings, SettingError
@@ -84,13 +84,13 @@ def lowest_cost_rebalancing(
     Returns the comparison, with the chain's excess and need beside each plan.
     """
     data = _checked_inputs(spark, data_dir)
-    positions = materialize(positions_of(data, limits))
-    counts = cover.status_counts()
-    totals = columns(excess_items=counts["excess_items"], needed_items=counts["needed_items"], **cover.gap_totals())
-    contest, figures, *_ = run_together(
+    positions, routes = with_routes(data, positions_of(data, limits))
+    contest = Contest(data, ResultsFolder(spark, results_dir), positions, limits)
+    totals = imbalance.summary(positions).select("excess_items", "needed_items", "excess_units", "needed_units")
+    figures, *_ = run_together(
         spark,
-        partial(Contest, data, ResultsFolder(spark, results_dir), positions, open_gaps(positions), limits, search),
-        lambda: positions.agg(*totals).first().asDict(),
+        lambda: totals.first().asDict(),
+        partial(contest.plan, BOTH, open_gaps(positions), routes, search),
         partial(_report_row_counts, data),
         partial(_report_null_costs, data),
     )
@@ -113,17 +113,18 @@ def forecast_rebalancing(
     """
     data = _checked_inputs(spark, data_dir)
     future = seasonal.forecast(data.sales, model).where("is_future")
-    forecast_gaps, positions, _ = run_together(
+    forecast_gaps, (positions, routes), _ = run_together(
         spark,
         partial(materialize, demand.against_stock(demand.horizon_demand(future), data.inventory)),
-        partial(materialize, positions_of(data, limits)),
+        partial(with_routes, data, positions_of(data, limits)),
         partial(_report_null_costs, data),
     )
     counts = demand.gap_counts(forecast_gaps)
     source, items = ("forecast", forecast_gaps) if all(counts.values()) else ("analysis", positions)
-    contest, _ = run_together(
+    contest = Contest(data, ResultsFolder(spark, results_dir), positions, limits)
+    run_together(
         spark,
-        partial(Contest, data, ResultsFolder(spark, results_dir), positions, open_gaps(items), limits, search),
+        partial(contest.plan, BOTH, open_gaps(items), routes, search),
         partial(_warn_of_stranded_stores, data, items),
     )
     _, winner = contest.publish_cheapest({f"forecast_{name}": count for name, count in counts.items()})
@@ -150,13 +151,15 @@ def _rebalance(
     """Analyse once; then publish the analysis while the planners work."""
     data = DataFolder(spark, data_dir).require(*PLANNING_INPUTS)
     results = ResultsFolder(spark, results_dir)
-    measured = materialize(stock.measured_positions(data.sales, data.inventory, limits))
+    measured, routes = with_routes(data, stock.measured_positions(data.sales, data.inventory, limits))
+    contest = Contest(data, results, measured, limits)
 
-    def plan() -> tuple[Contest, DataFrame]:
-        contest = Contest(data, results, measured, open_gaps(measured), limits, search, planners)
-        return contest, contest.publish_by_points()
+    def plan_and_publish() -> DataFrame:
+        contest.plan(planners, open_gaps(measured), routes, search)
+        return contest.publish_by_points()
 
-    return run_together(spark, plan, partial(publish_analysis, data, measured, results))[0]
+    scores, _ = run_together(spark, plan_and_publish, partial(publish_analysis, data, measured, results))
+    return contest, scores
 
 
 def _checked_inputs(spark: SparkSession, data_dir: str) -> DataFolder:

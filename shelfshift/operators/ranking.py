@@ -71,11 +71,6 @@ def exact_quantiles(
     )
 
 
-def first_by(rows: DataFrame, value: str, order: Sequence[str]) -> Column:
-    """A scalar subquery for `value` in the row that comes first by the ascending expressions `order`."""
-    return rows.agg(F.expr(f"min_by({value}, struct({', '.join(order)}))")).scalar()
-
-
 def _sliced(rows: DataFrame, order: Sequence[str | Column], per: Sequence[str]) -> DataFrame:
     # Range boundaries come from a sample, so the slices must be fixed before they are read twice.
     ordered = rows.repartitionByRange(*per, *order).sortWithinPartitions(*per, *order)

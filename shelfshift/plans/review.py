@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.cluster import materialize
 from shelfshift.functions import columns, ratio_or_zero, total
-from shelfshift.operators.ranking import exact_quantiles, first_by, numbered, top
+from shelfshift.operators.ranking import exact_quantiles, numbered, top
 from shelfshift.plans.impact import movements
 from shelfshift.sources.tables import ITEM, ROUTE
 
@@ -33,18 +33,16 @@ WORK_LIST_HEADINGS = dict(
 
 def scored(outcomes: DataFrame) -> DataFrame:
     """Add both scores to each plan's outcome, and mark the winner of each; the lowest id wins a tie."""
-    plans = materialize(outcomes.select("*", *columns(points_score=_POINTS, composite_score=_COMPOSITE)))
-    return plans.withColumns(
-        {
-            "best_by_points": _is_first(plans, "-points_score"),
-            "best_by_composite": _is_first(plans, "composite_score IS NULL", "-composite_score"),
-        }
+    return _with_winners(
+        outcomes.select("*", *columns(points_score=_POINTS, composite_score=_COMPOSITE)),
+        best_by_points="-points_score",
+        best_by_composite="composite_score IS NULL, -composite_score",
     )
 
 
 def compared(transfers: DataFrame) -> DataFrame:
     """Each plan's size, cost and reach, with the cheapest marked; the lowest id wins a tie."""
-    plans = materialize(
+    plans = (
         movements(transfers)
         .groupBy("plan_id")
         .agg(
@@ -58,7 +56,7 @@ def compared(transfers: DataFrame) -> DataFrame:
             )
         )
     )
-    return plans.withColumn("is_cheapest", _is_first(plans, "total_cost"))
+    return _with_winners(plans, is_cheapest="total_cost")
 
 
 def statistics(transfers: DataFrame) -> DataFrame:
@@ -153,5 +151,9 @@ def work_lists(transfers: DataFrame, stores: DataFrame, products: DataFrame) ->
     return named.select("plan_id", priority, "transfer_id", *details)
 
 
-def _is_first(plans: DataFrame, *order: str) -> Column:
-    return plans.plan_id == first_by(plans, "plan_id", [*order, "plan_id"])
+def _with_winners(plans: DataFrame, **orders: str) -> DataFrame:
+    """Add a flag for each ascending order, true for the plan that comes first in it."""
+    plans = materialize(plans)
+    firsts = {flag: f"min_by(plan_id, struct({order}, plan_id))" for flag, order in orders.items()}
+    winners = plans.agg(*columns(**firsts)).first()
+    return plans.withColumns({flag: F.col("plan_id") == winners[flag] for flag in orders})

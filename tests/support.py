@@ -10,9 +10,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfshift import DayLimits
+from shelfshift.operators.stock import positions
+from shelfshift.plans.gaps import open_gaps
+from shelfshift.plans.pricing import Routes
 from shelfshift.sources import tables
+from shelfshift.sources.folder import DataFolder
 
 TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
 
@@ -40,6 +45,12 @@ def write_folder(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def gaps_and_routes(spark: SparkSession, folder: str, limits=DayLimits(), **options) -> tuple[DataFrame, Routes]:
+    """What a planner needs of a data folder. `options` are those of `Routes`."""
+    data = DataFolder(spark, folder)
+    return open_gaps(positions(data.sales, data.inventory, limits)), Routes(data.distances, data.costs, **options)
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()

@@ -5,23 +5,14 @@ import random
 import pytest
 
 from shelfshift import DayLimits
-from shelfshift.operators.stock import positions
 from shelfshift.plans import greedy, pricing
-from shelfshift.plans.gaps import open_gaps
-from shelfshift.plans.pricing import Routes
 from shelfshift.plans.repair import repair
-from shelfshift.sources.folder import DataFolder
 from tests.brute_force import Chain
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, gaps_and_routes
 
 TRANSFERS = "transfer_id LONG, plan_id LONG, from_store_id LONG, to_store_id LONG, product_id LONG, units LONG"
 
 
-def gaps_and_routes(spark, folder, limits=DayLimits(), **options):
-    data = DataFolder(spark, folder)
-    return open_gaps(positions(data.sales, data.inventory, limits)), Routes(data.distances, data.costs, **options)
-
-
 def test_worked_example_costs_72000(spark, small_folder):
     plan = greedy.greedy_plan(*gaps_and_routes(spark, small_folder))
     expected = [(1, 3, 5, 12, 25.0, 30_000.0), (2, 4, 6, 10, 30.0, 30_000.0), (1, 4, 5, 8, 15.0, 12_000.0)]

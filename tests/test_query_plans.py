@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from shelfshift.jobs import drafts, forecasts, network, planning, sales, search, stock
+from shelfshift.jobs import drafts, forecasts, network, sales, search, stock
 from shelfshift.operators.scenarios import restate_sales
+from shelfshift.plans.greedy import greedy_plan
 from shelfshift.sources.folder import DataFolder
+from tests.support import gaps_and_routes
 
 
 @pytest.fixture
@@ -18,6 +20,10 @@ def plan_of(spark, odd_folder, many_partitions, capsys):
     return explain
 
 
+def rule_based_plan(spark, folder):
+    return greedy_plan(*gaps_and_routes(spark, folder))
+
+
 def count(operator, plan):
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -40,7 +46,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
     [
         (forecasts.trend_weekday_forecast, 1),
         (forecasts.demand_forecast, 2),
-        (planning.greedy_plan_within_range, 3),
+        (rule_based_plan, 3),
         (search.random_feasible_plans, 3),
         (network.store_centrality, 3),
     ],

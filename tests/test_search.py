@@ -9,13 +9,12 @@ import pytest
 from shelfshift import SearchSettings
 from shelfshift.jobs import search, sql
 from shelfshift.plans import evolution
-from shelfshift.plans.genetic import genetic_plan
+from shelfshift.plans.genetic import genetic_plan, starting_plans
 from shelfshift.plans.variation import tournaments
 from shelfshift.sources.stored import Journal
 from tests import chains
 from tests.brute_force import Chain, moves_of
-from tests.support import assert_same_rows, fetch, read_csv, write_folder
-from tests.test_greedy_and_repair import gaps_and_routes
+from tests.support import assert_same_rows, fetch, gaps_and_routes, read_csv, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +69,17 @@ def test_random_plans_differ_and_every_need_gets_to_be_first(starting_rows, chai
     assert len(first) >= 0.95 * len(served)
 
 
+def test_first_moves_are_drawn_evenly(spark):
+    gaps = spark.range(400).selectExpr(
+        "id DIV 5 AS product_id", "id % 5 AS store_id", "id % 5 < 3 AS is_source", "4L AS gap_units"
+    )
+    first_moves = starting_plans(gaps).where("position = 1").groupBy("from_store_id", "to_store_id", "units").count()
+    counts = [row["count"] for row in first_moves.collect()]
+    expected = 80 * 50 / 24
+    # With 23 degrees of freedom, chance exceeds 50 less than once in a thousand times.
+    assert len(counts) == 24 and sum((count - expected) ** 2 / expected for count in counts) < 50
+
+
 def test_evolved_plan_is_feasible_and_beats_every_starting_plan(spark, odd_folder, chain, starting_rows):
     found = genetic_plan(*gaps_and_routes(spark, odd_folder))
     moves, progress = moves_of(found.plan.collect()), sorted(found.progress.collect())
@@ -177,6 +187,9 @@ def test_evolution_starts_from_the_repaired_plans_and_never_loses_the_best(spark
     assert [row[:2] for row in history] == [(generation, len(plans)) for generation in range(51)]
     assert all(later.best_fitness <= earlier.best_fitness for earlier, later in pairwise(history))
     assert all(row.best_fitness <= row.avg_fitness and row.best_transfers >= 1 for row in history)
+    for save in tmp_path.glob("evolution/*/*"):
+        members = grouped(spark.read.parquet(str(save)).where("generation IS NULL").collect(), "member")
+        assert len(members) == len(plans) and all(chain.is_feasible(moves_of(rows)) for rows in members.values())
     best = moves_of(read_csv(tmp_path / "evolved_plan.csv"))
     assert chain.is_feasible(best)
     assert history[0].best_fitness > history[-1].best_fitness == pytest.approx(chain.fitness(best))
