@@ -68,7 +68,9 @@ def fit(
         trend, effect = flat + (trend_terms @ trend_weights)[..., 0], (effect_terms @ effect_weights)[..., 0]
         expected = trend * (1 + effect) if multiplies else trend + effect
         noise = noise_around(expected, freedom)
-    return level * expected, np.broadcast_to(level * np.sqrt(noise), expected.shape)
+    # A falling trend must not run on into returns that the series has never had.
+    floor = np.where(count > 0, demand, 0).min(axis=1, keepdims=True, initial=0)
+    return level * np.maximum(expected, floor), np.broadcast_to(level * np.sqrt(noise), expected.shape)
 
 
 def _ridge(terms: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,16 +1,17 @@
 """Feeds of shelf counts, which may arrive late, twice or out of order.
 
-Both compare a batch with their stored table instead of keeping streaming state, so a repeat is
-recognised after any delay and no state grows in the executors.
+Their stored tables take the place of streaming state, so a repeat is recognised after any delay
+and nothing piles up in the executors.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfshift.cluster import materialize, run_together
-from shelfshift.functions import columns
+from shelfshift.cluster import materialize
 from shelfshift.operators.sales import item_sales
 from shelfshift.operators.stock import classify, with_daily_sales
 from shelfshift.settings import DayLimits
+from shelfshift.sources.stored import AggregatedTable, StoredTable
 from shelfshift.sources.tables import INVENTORY, ITEM, STOCK_COUNTS
 from shelfshift.streaming.feed import Feed
 
@@ -19,25 +20,19 @@ class InventoryFeed(Feed):
     """A copy of the inventory in which each item shows its newest count. Failed counts are quarantined."""
 
     def __init__(self, spark: SparkSession, state_dir: str, inventory: DataFrame):
-        super().__init__(spark, state_dir, f"{INVENTORY.schema}, count_id BIGINT", ITEM)
-        self.table.update("opening", inventory.selectExpr(*INVENTORY.types, "CAST(NULL AS BIGINT) AS count_id"))
+        super().__init__(spark, state_dir)
+        self.table.update("opening", inventory.selectExpr("*", "CAST(NULL AS BIGINT) AS count_id"))
 
-    def apply(self, batch: DataFrame, label: str) -> None:
+    def open_table(self, path: str) -> StoredTable:
         # Nulls sort first, so an undated row is the oldest and a count beats the opening row of its day.
-        age = "struct(last_updated, count_id)"
-        newer = (
-            batch.where("current_stock IS NOT NULL")
-            .groupBy(*ITEM)
-            .agg(*columns(current_stock=f"max_by(current_stock, {age})", counted=f"max({age})"))
-            .join(self.table.read().selectExpr(*ITEM, f"{age} AS stored"), ITEM, "left")
-            .where("stored IS NULL OR counted > stored")
-            .select(*ITEM, "current_stock", "counted.*")
-        )
-        run_together(
-            self.spark,
-            lambda: self.table.update(label, newer),
-            lambda: self.quarantine.add(label, batch.where("current_stock IS NULL").hint("rebalance")),
-        )
+        newest = {
+            column: f"max_by({column}, struct(last_updated, count_id))"
+            for column in ("current_stock", "last_updated", "count_id")
+        }
+        return AggregatedTable(self.spark, path, f"{INVENTORY.schema}, count_id BIGINT", ITEM, **newest)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        self._store(label, batch.where("current_stock IS NOT NULL"), batch.where("current_stock IS NULL"))
 
 
 class AlertFeed(Feed):
@@ -52,13 +47,18 @@ class AlertFeed(Feed):
     )
 
     def __init__(self, spark: SparkSession, state_dir: str, sales: DataFrame, limits: DayLimits = DayLimits()):
-        verdict = ", ".join(f"{column} {kind}" for column, kind in self._VERDICT.items())
-        super().__init__(spark, state_dir, f"{STOCK_COUNTS.schema}, {verdict}", keys=[])
+        super().__init__(spark, state_dir)
         self.sold = materialize(item_sales(sales).select(*ITEM, "quantity_sum", "quantity_count"))
         self.limits = limits
 
+    def open_table(self, path: str) -> StoredTable:
+        verdict = ", ".join(f"{column} {kind}" for column, kind in self._VERDICT.items())
+        return StoredTable(self.spark, path, f"{STOCK_COUNTS.schema}, {verdict}")
+
     def apply(self, batch: DataFrame, label: str) -> None:
         counts = batch.where("current_stock IS NOT NULL").distinct()
         alerts = classify(with_daily_sales(counts, self.sold), self.limits).where("inventory_status != 'Balanced'")
-        unseen = alerts.join(self.table.read(), "count_id", "left_anti")
+        # Ids rise with time, so the scan can skip the files of all alerts older than the batch.
+        oldest = batch.agg(F.min("count_id")).first()[0]
+        unseen = alerts.join(self.table.read().where(F.col("count_id") >= oldest), "count_id", "left_anti")
         self.table.update(label, unseen.select(*STOCK_COUNTS.types, *self._VERDICT))

@@ -7,9 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfshift.cluster import task_count
+from shelfshift.cluster import run_together, task_count
 from shelfshift.sources import files
-from shelfshift.sources.stored import Journal, KeyedTable
+from shelfshift.sources.stored import Journal, StoredTable
 from shelfshift.sources.tables import Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,10 +27,10 @@ class Feed(ABC):
     once. A batch that is replayed after a stop therefore neither gets lost nor counts twice.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, schema: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir
-        self.table = KeyedTable(spark, files.child(state_dir, "table"), schema, keys)
+        self.table = self.open_table(files.child(state_dir, "table"))
         self.quarantine = Journal(spark, files.child(state_dir, "quarantine"))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -57,10 +57,21 @@ class Feed(ABC):
         """The stream whose batches `apply` receives."""
         return stream
 
+    @abstractmethod
+    def open_table(self, path: str) -> StoredTable:
+        """The table that the feed keeps at `path`."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Write one batch's changes under `label`."""
 
+    def _store(self, label: str, accepted: DataFrame, refused: DataFrame) -> None:
+        run_together(
+            self.spark,
+            lambda: self.table.update(label, accepted),
+            lambda: self.quarantine.add(label, refused.hint("rebalance")),
+        )
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:

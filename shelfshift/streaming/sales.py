@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.cluster import run_together
-from shelfshift.functions import columns, total
+from shelfshift.functions import total
 from shelfshift.operators.sales import item_sales, latest, with_city_and_category, with_recency
+from shelfshift.sources.stored import AggregatedTable, KeyedTable, StoredTable
 from shelfshift.sources.tables import ITEM
 from shelfshift.streaming.feed import Feed
 
@@ -16,8 +16,8 @@ class SalesMetricsFeed(Feed):
         quantity_std DOUBLE, quantity_count BIGINT, revenue_sum DOUBLE, revenue_mean DOUBLE,
         quantity_cv DOUBLE, last_sale_date DATE, sales_rows BIGINT"""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        super().__init__(spark, state_dir, self._SCHEMA, ITEM)
+    def open_table(self, path: str) -> StoredTable:
+        return KeyedTable(self.spark, path, self._SCHEMA, ITEM)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return item_sales(stream)
@@ -36,26 +36,16 @@ class SalesMetricsFeed(Feed):
 class DailyDemandFeed(Feed):
     """Sales totals by day, city and category. Late rows correct their day; undated ones are quarantined."""
 
-    _KEY = ["sale_date", "city", "category"]
-    _TOTALS = ["sales_rows", "units", "revenue"]
     _SCHEMA = "sale_date DATE, city STRING, category STRING, sales_rows BIGINT, units BIGINT, revenue DOUBLE"
 
     def __init__(self, spark: SparkSession, state_dir: str, stores: DataFrame, products: DataFrame):
-        super().__init__(spark, state_dir, self._SCHEMA, self._KEY)
+        super().__init__(spark, state_dir)
         self.stores, self.products = stores, products
 
+    def open_table(self, path: str) -> StoredTable:
+        sums = {name: total(name) for name in ("sales_rows", "units", "revenue")}
+        return AggregatedTable(self.spark, path, self._SCHEMA, ["sale_date", "city", "category"], **sums)
+
     def apply(self, batch: DataFrame, label: str) -> None:
-        dated = with_city_and_category(batch.where("sale_date IS NOT NULL"), self.stores, self.products)
-        changed = (
-            dated.selectExpr(*self._KEY, "1L AS sales_rows", "quantity AS units", "revenue", "true AS is_new")
-            .unionByName(self.table.read(), allowMissingColumns=True)
-            .groupBy(*self._KEY)
-            .agg(*columns(**{name: total(name) for name in self._TOTALS}, is_new="bool_or(is_new)"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        run_together(
-            self.spark,
-            lambda: self.table.update(label, changed),
-            lambda: self.quarantine.add(label, batch.where("sale_date IS NULL").hint("rebalance")),
-        )
+        dated = batch.where("sale_date IS NOT NULL").selectExpr("*", "1L AS sales_rows", "quantity AS units")
+        self._store(label, with_city_and_category(dated, self.stores, self.products), batch.where("sale_date IS NULL"))

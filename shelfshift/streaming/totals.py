@@ -2,23 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.functions import columns
 from shelfshift.operators.sales import item_sales
-from shelfshift.sources.stored import KeyedTable
+from shelfshift.sources.stored import AggregatedTable
 from shelfshift.sources.tables import ITEM
 
-_TOTALS = dict(quantity_sum="DOUBLE", quantity_count="BIGINT", sales_rows="BIGINT")
+_SCHEMA = "store_id BIGINT, product_id BIGINT, quantity_sum DOUBLE, quantity_count BIGINT, sales_rows BIGINT"
+_SUMS = dict(
+    quantity_sum="sum(double(quantity_sum))", quantity_count="sum(quantity_count)", sales_rows="sum(sales_rows)"
+)
 
 
-class SalesTotals(KeyedTable):
+class SalesTotals(AggregatedTable):
     """Each item's `quantity_sum`, `quantity_count` and `sales_rows` over all merged deliveries."""
 
     def __init__(self, spark: SparkSession, path: str):
-        totals = ", ".join(f"{column} {kind}" for column, kind in _TOTALS.items())
-        super().__init__(spark, path, f"store_id BIGINT, product_id BIGINT, {totals}", ITEM)
+        super().__init__(spark, path, _SCHEMA, ITEM, **_SUMS)
 
     def merge(self, label: str, sales: DataFrame) -> bool:
         """Add a delivery of sales, unless one of this `label` was added before."""
-        stored = self.read().selectExpr(*ITEM, f"struct({', '.join(_TOTALS)}) AS stored")
-        sums = {name: f"CAST({name} + coalesce(stored.{name}, 0) AS {kind})" for name, kind in _TOTALS.items()}
-        return self.update(label, item_sales(sales).join(stored, ITEM, "left").select(*ITEM, *columns(**sums)))
+        return self.update(label, item_sales(sales))

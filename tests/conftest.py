@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.default.parallelism", 2)
         .config("spark.sql.shuffle.partitions", 2)
         .config("spark.sql.codegen.cache.maxEntries", 5000)
+        .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")

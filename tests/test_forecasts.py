@@ -57,6 +57,12 @@ def test_known_patterns_are_continued(spark, seasonality, pattern):
     assert future_of(rows) == pytest.approx([pattern(day) for day in range(800, 814)], rel=0.02)
 
 
+def test_a_launch_keeps_rising_and_a_fading_item_stops_at_zero(spark):
+    rows = seasonal.forecast(sales_of(spark, lambda day: 5 + day, lambda day: 64 - day, days=60)).collect()
+    assert future_of(rows, 0) == pytest.approx(range(65, 79), rel=0.02)
+    assert future_of(rows, 1) == pytest.approx([4, 3, 2, 1, *[0] * 10], abs=0.2)
+
+
 def test_planned_campaigns_and_holidays_show_in_the_forecast(spark):
     def pattern(day):
         return 10 * (1 + (day % 11 == 3) - 0.5 * (day % 27 == 0))

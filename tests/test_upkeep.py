@@ -1,10 +1,12 @@
 """Stored tables and the feeds that update them apply every change once, through stops and replays."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from shelfshift.jobs import planning, sql, upkeep
-from shelfshift.sources.stored import Journal, KeyedTable
+from shelfshift.sources.stored import AggregatedTable, Journal, KeyedTable, StoredTable
 from tests import chains
 from tests.chains import TODAY, days_ago
 from tests.support import assert_matches_sql, assert_same_rows, write_folder, write_table
@@ -15,7 +17,7 @@ PAIRS = "name STRING, amount BIGINT"
 @pytest.fixture(params=["before", "after"])
 def stopped_once(request, monkeypatch):
     """Run a job so that it dies just before or just after storing its second batch; then run it again."""
-    update = KeyedTable.update
+    update = StoredTable.update
 
     def failing(table, label, rows):
         applied = (label != "batch-1" or request.param == "after") and update(table, label, rows)
@@ -25,7 +27,7 @@ def stopped_once(request, monkeypatch):
 
     def run(job, *arguments):
         with monkeypatch.context() as patch:
-            patch.setattr(KeyedTable, "update", failing)
+            patch.setattr(StoredTable, "update", failing)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 job(*arguments, files_per_batch=1)
         return job(*arguments, files_per_batch=1)
@@ -57,12 +59,13 @@ def test_updates_apply_once_and_a_failed_one_not_at_all(spark, tmp_path):
     assert dict(table.read(as_of="first").collect()) == {"a": 1, "b": 2, None: 3}
 
 
-def test_a_much_updated_table_is_rewritten_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "REWRITE_AFTER", 2)
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
+@pytest.mark.parametrize(("kind", "shared"), [(KeyedTable, 6), (partial(AggregatedTable, amount="sum(amount)"), 21)])
+def test_a_much_updated_table_is_rewritten_whole(spark, tmp_path, monkeypatch, kind, shared):
+    monkeypatch.setattr(StoredTable, "REWRITE_AFTER", 2)
+    table = kind(spark, str(tmp_path), PAIRS, ["name"])
     for step in range(7):
         table.update(f"step-{step}", spark.createDataFrame([(f"only {step}", step), ("shared", step)], PAIRS))
-    assert sorted(table.read().collect()) == [*((f"only {step}", step) for step in range(7)), ("shared", 6)]
+    assert sorted(table.read().collect()) == [*((f"only {step}", step) for step in range(7)), ("shared", shared)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 3
     assert not table.update("step-0", spark.createDataFrame([("shared", 0)], PAIRS))
 
