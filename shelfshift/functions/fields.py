@@ -1,8 +1,11 @@
-"""Fields of hand-made CSV lines, read strictly: text that isn't of the wanted kind gives null."""
+"""Fields of CSV lines. They are read strictly: text that isn't of the wanted kind gives null."""
 
 # A quoted field with doubled quotes inside, or anything up to the next comma.
 _FIELD = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 
+# A number format with room for every digit of the smallest double.
+_ALL_DIGITS = "'0.0' || repeat('#', 339)"
+
 
 def split_line(line: str) -> str:
     """The raw fields of one RFC 4180 record of any width."""
@@ -41,3 +44,8 @@ def as_date(text: str) -> str:
 def as_text(text: str) -> str:
     """The text itself, or null if it is empty."""
     return f"nullif({text}, '')"
+
+
+def plain_number(number: str) -> str:
+    """A double as text that `as_number` and people can read: all its digits, and no exponent."""
+    return f"IF(contains(string({number}), 'E'), format_number({number}, {_ALL_DIGITS}), string({number}))"

@@ -70,6 +70,11 @@ def hub_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.around_hubs(_flows(spark, data_dir))
 
 
+def hub_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each plan's hubs and the stores next to them, with how much each exchanges with the hubs."""
+    return network.hub_neighbours(hub_subgraph(spark, data_dir))
+
+
 def network_top_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each plan's busiest stores and heaviest routes."""
     return network.top_flows(_flows(spark, data_dir))

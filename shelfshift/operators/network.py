@@ -141,6 +141,23 @@ def around_hubs(edges: DataFrame) -> DataFrame:
     return _scaled(kept, edge_width=charts.stretched("units_transferred", "low", "high", 0.5, 4, if_flat=2))
 
 
+def hub_neighbours(hub_edges: DataFrame) -> DataFrame:
+    """The nodes of `around_hubs`: whether each is a hub, and its links to other hubs and units over them."""
+    ends = """stack(2, from_store_id, from_is_hub, to_store_id, to_is_hub, to_store_id, to_is_hub, from_store_id,
+        from_is_hub) AS (store_id, is_hub, partner_id, partner_is_hub)"""
+    with_hub = "partner_is_hub AND partner_id != store_id"
+    return (
+        hub_edges.selectExpr("plan_id", "units_transferred", ends)
+        .groupBy(*NODE, "is_hub")
+        .agg(
+            *columns(
+                linked_hubs=f"count(DISTINCT IF({with_hub}, partner_id, NULL))",
+                units_with_hubs=f"sum(IF({with_hub}, units_transferred, 0))",
+            )
+        )
+    )
+
+
 def edge_styles(edges: DataFrame) -> DataFrame:
     """Widths and shades of each edge, relative to the other edges of its plan."""
     return _scaled(

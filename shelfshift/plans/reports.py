@@ -139,7 +139,7 @@ def network_summary(edges: DataFrame, stores: DataFrame) -> DataFrame:
     entries = _lines(
         named,
         f"""lpad(position, 2) || '. ' || concat_ws(' -> ', {source}, {target}) || ': ' || format_number(units, 0)
-            || ' units' || coalesce(' of ' || number_of_products || ' products', '')""",
+            || ' units' || coalesce(', products: ' || number_of_products, '')""",
         plan_id="plan_id",
         part=f"array_position(array({', '.join(map(literal, boards))}), board)",
         entry="position",

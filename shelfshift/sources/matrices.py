@@ -8,9 +8,6 @@ from shelfshift.sources.csv_files import FILE_ORDER, finite_number
 from shelfshift.sources.results import ResultsFolder
 from shelfshift.sources.tables import ROUTE
 
-# A number format with room for every digit of the smallest double.
-_ALL_DIGITS = "0.0" + "#" * 339
-
 
 def destination_ids(header_line: str) -> str:
     """The store of each column after the first; null if its label is no id or came before."""
@@ -54,11 +51,9 @@ def read_square_csv(spark: SparkSession, path: str, value: str) -> DataFrame:
 def write_square_csv(results: ResultsFolder, name: str, square: DataFrame) -> None:
     """Write rows of `from_store_id`, `to_store_ids` and `cells` as a square CSV.
 
-    Each line is built as one string, which spares Spark a plan with a column per store. Numbers have
-    no exponent, so the file can also be handed in as part of an upload.
+    Each line is built as one string, which spares Spark a plan with a column per store.
     """
     labels = square.select("to_store_ids").first()
     header = "," + ",".join(map(str, labels[0] if labels else []))
-    plain = f"IF(contains(string(cell), 'E'), format_number(cell, '{_ALL_DIGITS}'), string(cell))"
-    line = f"concat(from_store_id, ',', array_join(transform(cells, cell -> {plain}), ',', ''))"
+    line = f"concat(from_store_id, ',', array_join(transform(cells, cell -> {fields.plain_number('cell')}), ',', ''))"
     results.write_csv(name, square.orderBy("from_store_id").select(*columns(**{header: line})), sep="\t")

@@ -4,8 +4,10 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from shelfshift.cluster import new_folder
+from shelfshift.functions.fields import plain_number
 from shelfshift.sources import files
 
 log = logging.getLogger(__name__)
@@ -41,7 +43,9 @@ class ResultsFolder:
 
     def write_csv(self, name: str, rows: DataFrame, per: Sequence[str] = (), sep: str = ",") -> None:
         """Write CSV with a header, in a subfolder for each value of the columns `per`."""
-        self._writer(name, rows, per).csv(self.path_of(name), sep=sep, **_CSV_OPTIONS)
+        doubles = [column for column, kind in rows.dtypes if kind == "double"]
+        plain = rows.withColumns({column: F.expr(plain_number(f"`{column}`")) for column in doubles})
+        self._writer(name, plain, per).csv(self.path_of(name), sep=sep, **_CSV_OPTIONS)
 
     def write_json(self, name: str, rows: DataFrame) -> None:
         """Write one JSON object per row."""
