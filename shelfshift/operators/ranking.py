@@ -37,6 +37,9 @@ def numbered(
 ) -> DataFrame:
     """Number each group's rows from 1 in `order`, which must not have ties."""
     sliced = _sliced(rows, order, per)
+    if _is_one_slice(sliced):
+        position = "bigint(row_number() OVER (PARTITION BY _group ORDER BY _row))"
+        return sliced.select(*rows.columns, *columns(**{name: position}))
     placed = sliced.join(materialize_small(_slice_offsets(sliced, "1")), ["_group", "_slice"])
     return placed.select(*rows.columns, *columns(**{name: "_before + _row - _first_row + 1"}))
 
@@ -51,6 +54,10 @@ def exact_quantiles(
     """
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*per, value).agg(*columns(_weight="count(*)"))
     sliced = _sliced(counts, [value], per)
+    if _is_one_slice(sliced):
+        percentiles = {name: f"percentile({value}, {fraction}D, _weight)" for name, fraction in fractions.items()}
+        return sliced.groupBy(*per).agg(*columns(**percentiles))
+
     ranks = {name: f"({fraction}D * (_total - 1))" for name, fraction in fractions.items()}
     holds_rank = " OR ".join(
         f"(ceil({rank}) >= _before AND floor({rank}) < _before + _size)" for rank in ranks.values()
@@ -82,6 +89,11 @@ def _sliced(rows: DataFrame, order: Sequence[str | Column], per: Sequence[str])
     return materialize(ordered.select("*", *marks))
 
 
+def _is_one_slice(sliced: DataFrame) -> bool:
+    """Whether adaptive execution found the rows few enough for one task, which makes offsets needless."""
+    return sliced.rdd.getNumPartitions() <= 1
+
+
 def _slice_offsets(sliced: DataFrame, weight: str) -> DataFrame:
     """Per group and slice: its weight, the weight before it and the group's total."""
     return (

@@ -9,7 +9,7 @@ from shelfshift.operators.ranking import numbered
 from shelfshift.plans import pricing
 from shelfshift.plans.pricing import Routes
 from shelfshift.plans.repair import grant_in_order, repair, with_limits
-from shelfshift.settings import SEED
+from shelfshift.settings import SEED, SettingError
 from shelfshift.sources.tables import ROUTE
 
 _TRANSFER = ["transfer_id", *ROUTE, "product_id", "units"]
@@ -18,7 +18,9 @@ _MUTANT = ["plan_id", "kind"]
 
 def tournaments(rated: DataFrame, size: int = 3, seed: int = SEED) -> DataFrame:
     """As many tournaments as there are plans, each won by the lowest `fitness` among `size` of them."""
-    plans = materialize_small(numbered(rated.select("plan_id", "fitness"), ["plan_id"], name="slot"))
+    if size < 1:
+        raise SettingError("A tournament needs at least one entrant.")
+    plans = numbered(rated.select("plan_id", "fitness"), ["plan_id"], name="slot")
     entrants = f"explode({draws.distinct_up_to(size, 'population', seed, 'slot')})"
     return (
         plans.withColumn("population", _count(plans))

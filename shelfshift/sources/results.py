@@ -15,6 +15,9 @@ log = logging.getLogger(__name__)
 # RFC 4180 quoting, with the spaces around names kept.
 _CSV_OPTIONS = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
+# Lists the names that jobs have written in a results folder. Nothing else is ever replaced.
+_CLAIMS = "_outputs"
+
 
 class ResultsFolder:
     """Each output is a folder of part files, written in parallel; a rerun replaces it.
@@ -59,9 +62,16 @@ class ResultsFolder:
         writer.option("maxRecordsPerFile", 0).text(self.path_of(name))
 
     def _writer(self, name: str, rows: DataFrame, per: Sequence[str] = ()) -> DataFrameWriter:
-        path = self.path_of(name)
-        own_prefixes = ("part-", "_", ".", *(f"{column}=" for column in per))
-        if not all(entry.startswith(own_prefixes) for entry in files.names_in(self.spark, path)):
-            raise FileExistsError(f"{path} exists and isn't an earlier output; choose another results folder.")
+        self._claim(name, per)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         return writer.partitionBy(*per) if per else writer
+
+    def _claim(self, name: str, per: Sequence[str]) -> None:
+        """Record `name` as an output. Whatever lies there already must be one, with nothing added to it."""
+        record = self.path_of(f"{_CLAIMS}/{name}")
+        present = files.names_in(self.spark, self.path_of(name))
+        own_prefixes = ("part-", "_", ".", *(f"{column}=" for column in per))
+        is_output = files.exists(self.spark, record) and all(entry.startswith(own_prefixes) for entry in present)
+        if present and not is_output:
+            raise FileExistsError(f"{self.path_of(name)} isn't an earlier output; choose another results folder.")
+        files.make_folder(self.spark, record)
