@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshift.cluster import materialize, task_count
+from shelfshift.cluster import materialize, materialize_small, task_count
 from shelfshift.functions import columns, geo, literal
 from shelfshift.operators.ranking import exact_quantiles
 from shelfshift.sources.tables import ROUTE
@@ -59,7 +59,7 @@ def as_cells(distances: DataFrame, costs: DataFrame) -> DataFrame:
 def squared(cells: DataFrame) -> DataFrame:
     """One row per matrix and store, with all `to_store_ids` and the `cells` that lead to them."""
     labels = _labels(cells)
-    places = labels.selectExpr("matrix", "posexplode(to_store_ids) AS (place, to_store_id)")
+    places = materialize_small(labels.selectExpr("matrix", "posexplode(to_store_ids) AS (place, to_store_id)"))
     lines = (
         cells.join(places, ["matrix", "to_store_id"])
         .groupBy("matrix", "from_store_id")
