@@ -10,13 +10,19 @@ from shelfshift.plans import reports
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.graphml import read_graphml, write_graphml
 from shelfshift.sources.results import ResultsFolder
+from shelfshift.sources.tables import DRAFTS
 
 _NETWORKS = "networks"
 
 
-def network_export(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Publish each plan's network as a GraphML document and a text summary, and return the edges."""
-    data = DataFolder(spark, data_dir)
+def network_export(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, plans_path: str | None = None
+) -> DataFrame:
+    """Publish each plan's network as a GraphML document and a text summary, and return the edges.
+
+    `plans_path` names a table or CSV file to take instead of the drafts, such as a published best plan.
+    """
+    data = DataFolder(spark, data_dir, {DRAFTS: plans_path})
     results = ResultsFolder(spark, results_dir)
     nodes, edges = _graphs(data)
     summary = reports.network_summary(edges, data.stores)
@@ -28,10 +34,12 @@ def network_export(spark: SparkSession, data_dir: str, results_dir: str | None =
     return edges
 
 
-def network_chart_data(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def network_chart_data(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, plans_path: str | None = None
+) -> DataFrame:
     """Export the networks, then derive what their charts show from the GraphML documents alone."""
     results = ResultsFolder(spark, results_dir)
-    documents = write_graphml(results, _NETWORKS, *_graphs(DataFolder(spark, data_dir)))
+    documents = write_graphml(results, _NETWORKS, *_graphs(DataFolder(spark, data_dir, {DRAFTS: plans_path})))
     return graphml_chart_data(spark, documents, results.path)
 
 

@@ -1,5 +1,6 @@
 """A folder of input tables."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ class DataFolder:
     """Reads each table from `<table name>.parquet` or, failing that, from its usual CSV file.
 
     Schemas are declared, never inferred. Either form may be a single file or a folder of files.
+    `elsewhere` gives the paths of tables that lie outside the folder or go by another name.
     """
 
     sales = _input(tables.SALES)
@@ -34,15 +36,15 @@ class DataFolder:
     demand_factors = _input(tables.DEMAND_FACTORS)
     upload_lines = _input(tables.UPLOAD_LINES)
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, elsewhere: Mapping[Table, str | None] | None = None):
         self.spark = spark
         self.path = path
+        self._elsewhere = {table: str(other) for table, other in (elsewhere or {}).items() if other}
         self._opened: dict[Table, DataFrame] = {}
 
     def locate(self, table: Table) -> str | None:
         """The path that holds `table`, if there is one."""
-        paths = (files.child(self.path, name) for name in (f"{table.name}.parquet", table.csv_name))
-        return next((path for path in paths if files.exists(self.spark, path)), None)
+        return next((path for path in self._candidates(table) if files.exists(self.spark, path)), None)
 
     def read(self, table: Table) -> DataFrame:
         """The rows of `table`."""
@@ -62,6 +64,11 @@ class DataFolder:
         run_together(self.spark, *(partial(self._check_columns, *entry) for entry in paths.items()))
         return self
 
+    def _candidates(self, table: Table) -> list[str]:
+        if table in self._elsewhere:
+            return [self._elsewhere[table].rstrip("/")]
+        return [files.child(self.path, name) for name in (f"{table.name}.parquet", table.csv_name)]
+
     def _open(self, table: Table) -> DataFrame:
         path = self.locate(table)
         if not path:
@@ -78,5 +85,5 @@ class DataFolder:
             raise InputError(f"{path} lacks the column {', '.join(absent)}.")
 
     def _missing(self, *absent: Table) -> InputError:
-        names = "; ".join(f"{table.name}.parquet or {table.csv_name}" for table in absent)
-        return InputError(f"Required input not found in {self.path}: {names}.")
+        paths = "; ".join(" or ".join(self._candidates(table)) for table in absent)
+        return InputError(f"Required input not found: {paths}.")

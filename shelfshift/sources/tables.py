@@ -30,9 +30,11 @@ class Table:
 
     @property
     def schema(self) -> str:
+        """The declared schema, as DDL."""
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
     def headings_of(self, column: str) -> tuple[str, ...]:
+        """What a CSV header may call `column`, best first."""
         return self.headings.get(column, (column,))
 
 

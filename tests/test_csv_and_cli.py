@@ -32,11 +32,14 @@ def folder(tmp_path):
     return tmp_path / "data"
 
 
-def test_command_plans_a_csv_folder(spark, folder, tmp_path):
+def test_a_csv_folder_becomes_a_plan_and_the_plan_a_network(spark, folder, tmp_path):
     assert main(["rule_based_rebalancing", f"--data-dir={folder}", f"--results-dir={tmp_path}", "--min-days=5"]) == 0
     (transfer,) = read_csv(tmp_path / "rule_based_transfers.csv")
     assert list(transfer.values()) == ["1", "2", "5", "10", "12.5", "10000.0", 'Quay, "Old"\nMill', "Hill", "Kettle"]
 
+    edges = network.network_export(spark, str(folder), plans_path=str(tmp_path / "best_transfer_plan.csv"))
+    assert edges.collect() == [(1, 1, 2, 10, 1, "Kettle", 10_000.0, 12.5, 10)]
+
 
 def test_command_saves_the_returned_rows(spark, folder, tmp_path):
     assert main(["sales_metrics", f"--data-dir={folder}", f"--save-to={tmp_path / 'metrics'}"]) == 0

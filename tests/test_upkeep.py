@@ -7,6 +7,9 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from shelfshift.jobs import planning, sql, upkeep
 from shelfshift.sources.stored import AggregatedTable, Journal, KeyedTable, StoredTable
+from shelfshift.sources.tables import SALES
+from shelfshift.streaming.feed import arriving
+from shelfshift.streaming.sales import SalesMetricsFeed
 from tests import chains
 from tests.chains import TODAY, days_ago
 from tests.support import assert_matches_sql, assert_same_rows, write_folder, write_table
@@ -141,3 +144,17 @@ def test_a_feed_refuses_to_start_without_the_checkpoint_of_its_table(spark, smal
     inbox = deliver(tmp_path / "inbox", "sales_history", [])
     with pytest.raises(RuntimeError, match="checkpoint is gone"):
         upkeep.follow_daily_demand(spark, small_folder, inbox, str(tmp_path))
+
+
+def test_a_running_feed_takes_in_files_as_they_arrive(spark, tmp_path):
+    inbox = deliver(tmp_path / "inbox", "sales_history", [(days_ago(9), 1, 5, 2, None, None)])
+    feed = SalesMetricsFeed(spark, str(tmp_path / "state"))
+    running = feed.start(arriving(spark, inbox, SALES), every="1 second")
+    try:
+        running.processAllAvailable()
+        spark.createDataFrame([(TODAY, 2, 5, 4, None, None)], SALES.schema).write.mode("append").parquet(inbox)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert {row.store_id: row.days_since_last_sale for row in feed.current().collect()} == {1: 9, 2: 0}
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
