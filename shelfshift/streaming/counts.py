@@ -19,6 +19,8 @@ from shelfshift.streaming.feed import Feed
 class InventoryFeed(Feed):
     """A copy of the inventory in which each item shows its newest count. Failed counts are quarantined."""
 
+    SOURCE = STOCK_COUNTS
+
     def __init__(self, spark: SparkSession, state_dir: str, inventory: DataFrame):
         super().__init__(spark, state_dir)
         self.table.update("opening", inventory.selectExpr("*", "CAST(NULL AS BIGINT) AS count_id"))
@@ -38,6 +40,7 @@ class InventoryFeed(Feed):
 class AlertFeed(Feed):
     """One alert for each count that shows a shortage or an excess, judged by the given sales history."""
 
+    SOURCE = STOCK_COUNTS
     _VERDICT = dict(
         avg_daily_sales="DOUBLE",
         days_of_inventory="DOUBLE",

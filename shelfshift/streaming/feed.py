@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfshift.cluster import run_together, task_count
 from shelfshift.sources import files
-from shelfshift.sources.stored import Journal, StoredTable
+from shelfshift.sources.stored import StoredTable
 from shelfshift.sources.tables import Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,13 +25,16 @@ class Feed(ABC):
 
     Spark's checkpoint fixes which rows make up a batch, and the table takes a batch's number only
     once. A batch that is replayed after a stop therefore neither gets lost nor counts twice.
+    Rows of `SOURCE` that the feed can't use go to the table `quarantine`.
     """
 
+    SOURCE: Table
+
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir
         self.table = self.open_table(files.child(state_dir, "table"))
-        self.quarantine = Journal(spark, files.child(state_dir, "quarantine"))
+        self.quarantine = StoredTable(spark, files.child(state_dir, "quarantine"), self.SOURCE.schema)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in what has arrived and then stop; with `every`, such as '5 minutes', keep running."""
@@ -69,7 +72,7 @@ class Feed(ABC):
         run_together(
             self.spark,
             lambda: self.table.update(label, accepted),
-            lambda: self.quarantine.add(label, refused.hint("rebalance")),
+            lambda: self.quarantine.update(label, refused.hint("rebalance")),
         )
 
 

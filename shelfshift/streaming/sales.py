@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfshift.functions import total
 from shelfshift.operators.sales import item_sales, latest, with_city_and_category, with_recency
 from shelfshift.sources.stored import AggregatedTable, KeyedTable, StoredTable
-from shelfshift.sources.tables import ITEM
+from shelfshift.sources.tables import ITEM, SALES
 from shelfshift.streaming.feed import Feed
 
 
 class SalesMetricsFeed(Feed):
     """Every item's sales metrics. Spark's state store holds the running sums, one row per item."""
 
+    SOURCE = SALES
     _SCHEMA = """store_id BIGINT, product_id BIGINT, quantity_sum BIGINT, quantity_mean DOUBLE,
         quantity_std DOUBLE, quantity_count BIGINT, revenue_sum DOUBLE, revenue_mean DOUBLE,
         quantity_cv DOUBLE, last_sale_date DATE, sales_rows BIGINT"""
@@ -36,6 +37,7 @@ class SalesMetricsFeed(Feed):
 class DailyDemandFeed(Feed):
     """Sales totals by day, city and category. Late rows correct their day; undated ones are quarantined."""
 
+    SOURCE = SALES
     _SCHEMA = "sale_date DATE, city STRING, category STRING, sales_rows BIGINT, units BIGINT, revenue DOUBLE"
 
     def __init__(self, spark: SparkSession, state_dir: str, stores: DataFrame, products: DataFrame):

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from shelfshift.jobs import planning, sql, upkeep
 from shelfshift.sources.stored import AggregatedTable, Journal, KeyedTable, StoredTable
-from shelfshift.sources.tables import SALES
+from shelfshift.sources.tables import SALES, STOCK_COUNTS
 from shelfshift.streaming.feed import arriving
 from shelfshift.streaming.sales import SalesMetricsFeed
 from tests import chains
@@ -44,8 +44,8 @@ def deliver(inbox, table, *batches):
     return str(inbox)
 
 
-def quarantined(spark, folder):
-    return spark.read.parquet(*Journal(spark, str(folder / "quarantine")).entries.values()).collect()
+def quarantined(spark, folder, source):
+    return StoredTable(spark, str(folder / "quarantine"), source.schema).read().collect()
 
 
 def test_updates_apply_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -88,7 +88,7 @@ def test_late_sales_correct_their_own_day(spark, small_folder, tmp_path, stopped
     result = stopped_once(upkeep.follow_daily_demand, spark, small_folder, inbox, str(tmp_path))
     expected = [(TODAY, "Harbour", "Home Goods", 3, 3, 16.0), (days_ago(400), None, "Home Goods", 2, 0, 0.0)]
     assert_same_rows(result.collect(), expected)
-    assert quarantined(spark, tmp_path / "daily_demand") == [undated]
+    assert quarantined(spark, tmp_path / "daily_demand", SALES) == [undated]
 
 
 def test_newest_count_wins_whenever_it_arrives(spark, tmp_path, stopped_once):
@@ -105,7 +105,7 @@ def test_newest_count_wins_whenever_it_arrives(spark, tmp_path, stopped_once):
     result = stopped_once(upkeep.follow_inventory, spark, folder, inbox, str(tmp_path))
     expected = [(1, 1, 15, TODAY, 5), (1, 2, 20, TODAY, None), (1, 3, -1, days_ago(9), 7), (1, 4, None, None, None)]
     assert_same_rows(result.collect(), [*expected, (2, 1, 33, TODAY, 3)])
-    assert quarantined(spark, tmp_path / "counted_inventory") == [failed]
+    assert quarantined(spark, tmp_path / "counted_inventory", STOCK_COUNTS) == [failed]
 
 
 def test_each_count_raises_at_most_one_alert(spark, small_folder, tmp_path, stopped_once):
