@@ -36,7 +36,9 @@ def _models(sales: DataFrame, min_observations: int) -> DataFrame:
     """
     terms = dict(n="1D", x="x", y="y")
     weekday_sums = {
-        f"{name}{w}": f"sum(IF(weekday = {w}, {term}, 0D))" for name, term in terms.items() for w in _WEEKDAYS
+        f"{name}{w}": f"coalesce(sum({term}) FILTER (WHERE weekday = {w}), 0)"
+        for name, term in terms.items()
+        for w in _WEEKDAYS
     }
     sums = {name: " + ".join(f"{name}{w}" for w in _WEEKDAYS) for name in terms}
     effects = ", ".join(f"IF(n{w} > 0, y{w} / n{w} - mean - slope * (x{w} / n{w} - mid_day), 0)" for w in _WEEKDAYS)
