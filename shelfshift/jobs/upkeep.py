@@ -1,5 +1,6 @@
 """Jobs that keep stored tables current. Run them again with the same results folder to catch up."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from shelfshift.streaming.feed import arriving
 from shelfshift.streaming.sales import DailyDemandFeed, SalesMetricsFeed
 from shelfshift.streaming.totals import SalesTotals
 
+log = logging.getLogger(__name__)
+
 _WEEK = timedelta(days=7)
 
 
@@ -30,12 +33,15 @@ def weekly_status_refresh(
     totals = SalesTotals(spark, ResultsFolder(spark, results_dir).path_of("sales_totals"))
     latest = data.sales.selectExpr("max(sale_date)").first()[0] or date.min + _WEEK
     # Each merge is labelled with the last day that it covers.
-    if not totals.labels():
+    is_first_run = not totals.labels()
+    if is_first_run:
         eve = latest - _WEEK
         totals.merge(str(eve), data.sales.where(f"sale_date IS NULL OR sale_date <= DATE'{eve}'"))
     merged_through = totals.labels()[-1]
     if str(latest) > merged_through:
         totals.merge(str(latest), data.sales.where(f"sale_date > DATE'{merged_through}'"))
+    if not is_first_run and (missed := data.sales.count() - totals.merged_rows()) > 0:
+        log.warning("At least %d sales rows came too late for their week and aren't in the totals", missed)
     return status_changes(data.inventory, totals.read(as_of=totals.labels()[-2]), totals.read(), limits)
 
 

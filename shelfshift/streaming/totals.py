@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfshift.functions import total
 from shelfshift.operators.sales import item_sales
 from shelfshift.sources.stored import AggregatedTable
 from shelfshift.sources.tables import ITEM
@@ -21,3 +22,7 @@ class SalesTotals(AggregatedTable):
     def merge(self, label: str, sales: DataFrame) -> bool:
         """Add a delivery of sales, unless one of this `label` was added before."""
         return self.update(label, item_sales(sales))
+
+    def merged_rows(self) -> int:
+        """How many sales rows the totals stand for."""
+        return self.read().selectExpr(total("sales_rows")).first()[0]

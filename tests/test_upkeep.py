@@ -132,6 +132,14 @@ def test_weekly_refresh_needs_only_the_new_week(spark, odd_folder, tmp_path):
     assert not refreshed.where("status_changed").isEmpty()
 
 
+def test_weekly_refresh_warns_of_rows_that_came_too_late(spark, small_folder, tmp_path, caplog):
+    tables = chains.four_stores()
+    tables["sales_history"].append((days_ago(30), 1, 5, 2, 8.0, 5.0))
+    for folder, warns in ((small_folder, False), (write_folder(tmp_path / "later", **tables), True)):
+        upkeep.weekly_status_refresh(spark, folder, str(tmp_path / "results"))
+        assert ("At least 1 sales rows came too late" in caplog.text) == warns
+
+
 def test_a_plan_is_booked_once(spark, odd_folder, tmp_path):
     for _ in range(2):
         booked = planning.book_plan_into_inventory(spark, odd_folder, str(tmp_path))
