@@ -46,11 +46,13 @@ def map_groups(
     function: Callable[[Groups], Iterable[Arrays]],
     schema: str,
     rows_per_call: int = 20_000,
+    group_count: int | None = None,
 ) -> DataFrame:
     """Apply `function` to about `rows_per_call` rows at a time, never parting a group.
 
     Keys must not be null, and a single group must fit in memory; callers aggregate first so that
     it is bounded by the number of stores or of days. Columns that a result leaves out are null.
+    A known `group_count` spares starting Python for far more tasks than there are groups.
     """
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
@@ -62,7 +64,8 @@ def map_groups(
                 filled = [arrays.get(name, absent) for name in arrow_schema.names]
                 yield pa.record_batch(filled, names=arrow_schema.names).cast(arrow_schema)
 
-    spread = rows.repartition(task_count(rows.sparkSession), *keys)
+    tasks = task_count(rows.sparkSession)
+    spread = rows.repartition(min(tasks, 4 * group_count) if group_count else tasks, *keys)
     return spread.sortWithinPartitions(*keys, *map(F.expr, order)).mapInArrow(apply, result)
 
 
