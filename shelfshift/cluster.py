@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_ROWS = 50_000
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
@@ -41,6 +43,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """`materialize` for large frames: as Parquet, so that readers prune and filter, and Spark knows the size.
+
+    The shuffle files behind the table are released as soon as it is written. That takes a setting of
+    the session, so don't stage while other threads run queries in it.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_small(rows: DataFrame) -> DataFrame:
     """`materialize` for a side of a join that is expected to be small, such as one row per plan.
 
