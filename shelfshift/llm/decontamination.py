@@ -189,7 +189,7 @@ def _search(texts: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFr
                 document = {name: batch[name].take(text) for name in ("doc", "version", "doc_id")}
                 yield make_batch(**document, item_id=item_ids.take(item), start=start, stop=stop, similarity=similarity)
 
-    return texts.mapInArrow(search, _LEAKS)
+    return texts.mapInArrow(search, _LEAKS).distinct()
 
 
 def _plain_words(texts: Sequence[str]) -> Words:
