@@ -89,10 +89,11 @@ def keep_good(docs: DataFrame, model: Forest, min_score: float) -> DataFrame:
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of `STATISTICS` for each text."""
     found = _byte_statistics(texts) | _word_statistics(texts)
-    lines = pc.split_pattern(texts.cast(pa.large_binary()).fill_null(b""), b"\n")
-    line_ids, line_bounds = lines.flatten().dictionary_encode().indices.to_numpy(), lines.offsets.to_numpy()
-    found["words_per_line"] = found["words"] / np.diff(line_bounds)
-    found["distinct_line_share"], found["top_line_share"] = _variety(line_ids, np.diff(line_bounds))
+    split = pc.split_pattern(texts.cast(pa.large_binary()).fill_null(b""), b"\n")
+    filled = pc.binary_length(split.flatten()).to_numpy() > 0
+    lines, counts = split.flatten().filter(filled), run_sums(filled, split.offsets.to_numpy())
+    found["words_per_line"] = found["words"] / np.maximum(counts, 1)
+    found["distinct_line_share"], found["top_line_share"] = _variety(lines.dictionary_encode().indices.to_numpy(), counts)
     return np.column_stack([found[name] for name in STATISTICS])
 
 
