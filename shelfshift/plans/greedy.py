@@ -73,13 +73,7 @@ def ranked_candidates(gaps: DataFrame, routes: Routes) -> DataFrame:
 
     spread = gaps.repartition(task_count(gaps.sparkSession), *product)
     givers, takers = sources(spread), needs(spread).select("*", *columns(need_rank=rank(product, _NEED_ORDER)))
-    if routes.few_stores is not None:
-        # Among the few stores of a matrix nearly every pair is a route, so meeting on the product wastes least.
-        givers, takers = givers.where(routes.lists("from_store_id")), takers.where(routes.lists("to_store_id"))
-        matched = takers.join(givers.hint("merge"), product).join(routes.usable(), ROUTE)
-    else:
-        matched = along_routes(givers, takers, routes.usable(), routes.scope)
-    return matched.select(
+    return along_routes(givers, takers, routes.usable(), routes.scope).select(
         *product,
         *ROUTE,
         "distance_km",

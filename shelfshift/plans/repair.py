@@ -1,8 +1,9 @@
 """Make plans feasible: no store sends more than its excess or receives more than its need."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfshift.cluster import task_count
 from shelfshift.functions import columns
+from shelfshift.operators.batches import run_starts
 from shelfshift.plans.gaps import needs, sources
 from shelfshift.sources.tables import ROUTE
 
@@ -17,6 +19,9 @@ from shelfshift.sources.tables import ROUTE
 CROWDED_TRANSFERS = 100_000
 _SALTS_PER_TASK = 8
 
+# A sample in which a crowded product has about this many rows tells whether there is one.
+_SAMPLED_ROWS = 100
+
 
 def repair(
     transfers: DataFrame,
@@ -31,7 +36,8 @@ def repair(
     """
     group = [*per, "product_id"]
     requests = with_limits(transfers, gaps)
-    if not transfers.groupBy(*group).count().where(f"count > {crowded}").isEmpty():
+    sample = transfers.select(*group).sample(min(_SAMPLED_ROWS / crowded, 1.0), seed=0)
+    if not sample.groupBy(*group).count().where(f"count > {min(_SAMPLED_ROWS, crowded)}").isEmpty():
         salt = f"pmod(hash({', '.join(order)}), {_SALTS_PER_TASK * task_count(transfers.sparkSession)})"
         requests = _before_route_is_spent(_before_route_is_spent(requests, [*group, salt], order), group, order)
     return grant_in_order(requests, group, order).where("units > 0").drop("excess", "need")
@@ -50,30 +56,75 @@ def with_limits(transfers: DataFrame, gaps: DataFrame) -> DataFrame:
 def grant_in_order(requests: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `units`: as much of `requested_units` as earlier rows left of the `excess` and the `need`.
 
-    Each grant lowers two remainders that later rows depend on, which no window can express. Rows
-    stream past in order, so a task holds two numbers per store, however many rows a group has.
+    Each grant lowers two remainders that later rows depend on, which no window can express. Batches of
+    rows stream past in order, so between them a task holds one number per store of the unfinished group.
     """
 
     def grant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, sent, received = None, defaultdict(int), defaultdict(int)
+        unfinished, carried = None, pd.Series([], dtype=np.int64)
         for batch in batches:
-            names = [*ROUTE, "requested_units", "excess", "need", *group]
-            rows = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
-            granted = []
-            for source, target, requested, excess, need, *key in rows:
-                if key != current:
-                    current, sent, received = key, defaultdict(int), defaultdict(int)
-                units = min(requested, excess - sent[source], need - received[target])
-                sent[source] += units
-                received[target] += units
-                granted.append(units)
-            yield batch.append_column("units", pa.array(granted, pa.int64()))
+            starts = run_starts(*(batch[name].to_numpy(zero_copy_only=False) for name in group))
+            of_row = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(batch)))
+            store, stores = pd.factorize(np.concatenate([batch[end] for end in ROUTE]))
+            slot, slots = pd.factorize(np.tile(of_row, 2) * len(stores) + store)
+            of_slot, store_of_slot = slots // len(stores), stores[slots % len(stores)]
+            left = np.empty(len(slots), np.int64)
+            left[slot] = np.concatenate([batch["excess"], batch["need"]])
+
+            first, last = batch.select(group).take([0, len(batch) - 1]).to_pylist()
+            if first == unfinished:
+                continued = (of_slot == 0) & np.isin(store_of_slot, carried.index)
+                left[continued] = carried.loc[store_of_slot[continued]]
+            units = clip_in_order(*slot.reshape(2, -1), batch["requested_units"].to_numpy(), left)
+            is_last = of_slot == len(starts) - 1
+            remainders = pd.Series(left[is_last], store_of_slot[is_last])
+            if last == unfinished:
+                remainders = pd.concat([carried.drop(remainders.index, errors="ignore"), remainders])
+            unfinished, carried = last, remainders
+            yield batch.append_column("units", pa.array(units))
 
     spread = requests.repartition(task_count(requests.sparkSession), *group)
     ordered = spread.sortWithinPartitions(*group, *map(F.expr, order))
     return ordered.mapInArrow(grant, StructType([*requests.schema, StructField("units", LongType())]))
 
 
+def clip_in_order(source: np.ndarray, target: np.ndarray, requested: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """What each request gets if, one after the other, they draw on `left[source]` and `left[target]`.
+
+    A request is sure to be met if both its ends could meet it and all that wait before it. Each round
+    settles all of those at once. Only a store that runs out calls for another, so the rounds are bounded
+    by the stores of one product, not by its requests.
+    """
+    granted, waiting = np.zeros(len(requested), np.int64), np.arange(len(requested))
+    while True:
+        asked = np.minimum(requested[waiting], np.minimum(left[source[waiting]], left[target[waiting]]))
+        waiting, asked = waiting[asked > 0], asked[asked > 0]
+        if not len(waiting):
+            return granted
+        sure = _fits(source[waiting], asked, left) & _fits(target[waiting], asked, left)
+        granted[waiting[sure]] = asked[sure]
+        np.subtract.at(left, source[waiting[sure]], asked[sure])
+        np.subtract.at(left, target[waiting[sure]], asked[sure])
+        waiting = waiting[~sure]
+
+
+def _fits(store: np.ndarray, asked: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Whether a store has enough left for a request and for all its earlier ones."""
+    order = np.argsort(store, kind="stable")
+    starts = run_starts(store[order])
+    first = np.repeat(starts, np.diff(starts, append=len(order)))
+
+    def running(values: np.ndarray) -> np.ndarray:
+        totals = np.cumsum(values)
+        return totals - (totals - values)[first]
+
+    # Huge requests may overflow a running total, but only after the first that doesn't fit.
+    overdraws = left[store[order]] - running(asked[order]) < 0
+    fits = np.empty(len(order), bool)
+    fits[order] = running(overdraws.astype(np.int64)) == 0
+    return fits
+
+
 def _before_route_is_spent(requests: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Leave out requests that are certain to get nothing.
 

@@ -2,15 +2,28 @@
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from shelfshift import DayLimits
 from shelfshift.plans import greedy, pricing
-from shelfshift.plans.repair import repair
+from shelfshift.plans.gaps import along_routes, needs, sources
+from shelfshift.plans.repair import clip_in_order, repair
 from tests.brute_force import Chain
 from tests.support import assert_same_rows, gaps_and_routes
 
 TRANSFERS = "transfer_id LONG, plan_id LONG, from_store_id LONG, to_store_id LONG, product_id LONG, units LONG"
+UNITS = st.sampled_from([1, 2, 5, 9, 2**62, 2**63 - 1])
+
+
+@pytest.fixture
+def small_batches(spark):
+    """Make groups of rows reach Python in several batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_worked_example_costs_72000(spark, small_folder):
@@ -50,7 +63,7 @@ def test_repair_clips_the_worked_example_to_42000(spark, small_folder):
 
 
 @pytest.mark.parametrize("crowded", [100_000, 10])
-def test_repair_of_a_hot_route_equals_the_serial_rule(spark, odd_folder, many_partitions, crowded):
+def test_repair_of_a_hot_route_equals_the_serial_rule(spark, odd_folder, many_partitions, small_batches, crowded):
     chain, chance = Chain.of(odd_folder), random.Random(5)
     routes = [(source, *item) for source, product in chain.excess for item in chain.need if item[1] == product]
     moves = [(*chance.choice([routes[0], chance.choice(routes)]), chance.randint(-1, 4)) for _ in range(3000)]
@@ -61,3 +74,29 @@ def test_repair_of_a_hot_route_equals_the_serial_rule(spark, odd_folder, many_pa
     expected = [(number, 1, *moves[number][:3], units) for number, units in enumerate(chain.granted(moves)) if units]
     assert_same_rows(repaired.collect(), expected)
     assert_same_rows(repair(repaired, gaps).select(*plan.columns).collect(), expected)
+
+
+@given(st.lists(UNITS, min_size=6, max_size=6), st.lists(st.tuples(st.integers(0, 2), st.integers(3, 5), UNITS)))
+def test_settling_in_rounds_equals_the_serial_rule(limits, requests):
+    gaps = {(store, 1): units for store, units in enumerate(limits)}
+    expected = Chain(gaps, gaps, {}, {}).granted((source, target, 1, units) for source, target, units in requests)
+    assert clip_in_order(*np.array(requests, np.int64).reshape(-1, 3).T, np.array(limits)).tolist() == expected
+
+
+def test_joined_rows_follow_the_candidates_on_a_dense_matrix(spark, many_partitions):
+    """200 products each have 2 sources and 3 needs among 300 stores. Needs times stores would be 180,000 rows."""
+    gaps = spark.range(1000).selectExpr(
+        "id DIV 5 AS product_id", "id * 7 % 300 AS store_id", "id % 5 < 2 AS is_source", "4L AS gap_units"
+    )
+    matrix = spark.range(90_000).selectExpr("id DIV 300 AS from_store_id", "id % 300 AS to_store_id")
+    offers = along_routes(sources(gaps), needs(gaps), matrix)
+    assert len(offers.collect()) == 1200
+
+    def joined_rows(node):
+        if "Join" in node.nodeName():
+            yield node.metrics().apply("numOutputRows").value()
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+            yield from joined_rows(child)
+
+    assert max(joined_rows(offers._jdf.queryExecution().executedPlan().executedPlan())) == 1200
