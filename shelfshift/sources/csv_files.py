@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfshift.functions import columns, fields
 from shelfshift.sources.tables import DRAFTS, INVENTORY, ITEM, PRODUCTS, STORES, InputError, Table
 
-# Quoted names may hold line breaks. Spark can't split a file that allows them, so the large
-# tables, which hold no names, are read line by line.
+# Quoted names may hold line breaks. Spark can't split a file that allows them, so they are allowed
+# only in these tables, and only if a first look finds a line that ends inside quotes.
 _HOLDS_NAMES = (STORES, PRODUCTS, DRAFTS)
 
 # A plan file without these ids, such as one that a planning job wrote, is one plan in file order.
@@ -16,13 +16,13 @@ _IMPLIED_IDS = {"plan_id": "1L", "transfer_id": "monotonically_increasing_id()"}
 FILE_ORDER = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
+def read_header(spark: SparkSession, path: str | list[str]) -> list[str]:
     """The column names of a CSV file, or of a folder of files that share one header."""
     first = spark.read.text(path).selectExpr(fields.header_names("value")).first()
     return first[0] if first else []
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], table: Table) -> DataFrame:
     """Read `table` from CSV, whatever the order of its columns.
 
     Absent optional columns and unreadable measures are null. An unreadable id stops the job,
@@ -35,11 +35,16 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
         if heading:
             values[column] = _typed(f"field_{header.index(heading)}", column, table)
         elif column in table.required:
-            raise InputError(f"{path} lacks the column {' or '.join(table.headings_of(column))}.")
+            raise InputError(f"{table.csv_name} lacks the column {' or '.join(table.headings_of(column))}.")
         else:
             values[column] = _IMPLIED_IDS.get(column, f"CAST(NULL AS {kind})")
+    if table.open_ended:
+        declared = {heading for column in table.types for heading in table.headings_of(column)}
+        further = [name for name in header if name and name not in declared]
+        values |= {name: finite_number(f"field_{header.index(name)}") for name in further}
     schema = ", ".join(f"field_{place} STRING" for place in range(len(header)))
-    text = spark.read.csv(path, schema, header=True, escape='"', multiLine=table in _HOLDS_NAMES)
+    spans_lines = table in _HOLDS_NAMES and _has_open_quote(spark, path)
+    text = spark.read.csv(path, schema, header=True, escape='"', multiLine=spans_lines)
     return _one_row_per_key(text.select(*columns(**values)), table)
 
 
@@ -49,6 +54,11 @@ def finite_number(text: str) -> str:
     return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def _has_open_quote(spark: SparkSession, path: str | list[str]) -> bool:
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+
+
 def _one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:
     """Hand-kept files may repeat a key: lines of stock add up, and in a list the last line counts."""
     if table is INVENTORY:

@@ -1,5 +1,8 @@
 """File metadata through Hadoop's file system API, so that any path Spark can read works."""
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,14 +34,58 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def folders_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The sorted names of the subfolders in which there is a file `name`."""
+    escaped = "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in str(folder))
+    system, pattern = _open(spark, child(escaped, f"*/{name}"))
+    return sorted(entry.getPath().getParent().getName() for entry in system.globStatus(pattern) or ())
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of a Parquet file or folder, from one file's footer and path; None if there is no file.
+
+    Spark would run a job for it, which takes longer than many of the queries.
+    """
+    system, location = _open(spark, path)
+    root, listing = system.makeQualified(location).toString(), system.listFiles(location, True)
+    while listing.hasNext():
+        file = listing.next()
+        steps = file.getPath().toString().removeprefix(root).split("/")
+        if not any(step.startswith(("_", ".")) for step in steps):
+            opener = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+            with closing(reader.open(opener.fromStatus(file, spark._jsc.hadoopConfiguration()))) as opened:
+                stored = [field.getName() for field in opened.getFileMetaData().getSchema().getFields().toArray()]
+            return stored + [step.partition("=")[0] for step in steps[:-1] if "=" in step]
+    return None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they don't exist."""
     system, location = _open(spark, path)
     system.mkdirs(location)
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name."""
+def join_parts(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Make one file of the part files that a job has just written, which are gone afterwards.
+
+    Stores such as HDFS only relink their blocks. Elsewhere the bytes are streamed, without being parsed.
+    """
     system, location = _open(spark, path)
-    if not system.rename(location, _path(spark, new_path)):
-        raise OSError(f"Could not rename {path} to {new_path}.")
+    sources = [_path(spark, part) for part in parts]
+    joined = sources[0].suffix(".joined")
+    if len(sources) == 1:
+        joined = sources[0]
+    elif system.hasPathCapability(location, "fs.capability.paths.concat"):
+        listed = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(sources))
+        listed[:] = sources
+        system.create(joined, False).close()
+        system.concat(joined, listed)
+    else:
+        with closing(system.create(joined, False)) as output:
+            for source in sources:
+                with closing(system.open(source)) as part:
+                    part.transferTo(output)
+                system.delete(source, False)
+    if not system.rename(joined, location):
+        raise OSError(f"Could not rename {joined.toString()} to {path}.")

@@ -1,16 +1,20 @@
 """A folder of input tables."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from shelfshift.cluster import run_together
 from shelfshift.sources import files, tables
-from shelfshift.sources.csv_files import read_csv
+from shelfshift.sources.csv_files import read_csv, read_header
 from shelfshift.sources.matrices import read_square_csv
 from shelfshift.sources.tables import InputError, Table
 
+log = logging.getLogger(__name__)
+
 
 def _input(table: Table) -> property:
     return property(lambda folder: folder.read(table), doc=f"The table {table.name}.")
@@ -19,7 +23,8 @@ def _input(table: Table) -> property:
 class DataFolder:
     """Reads each table from `<table name>.parquet` or, failing that, from its usual CSV file.
 
-    Schemas are declared, never inferred. Either form may be a single file or a folder of files.
+    Schemas are declared, and a table that lacks a required column is refused when it is opened.
+    Either form may be a single file or a folder of files.
     `elsewhere` gives the paths of tables that lie outside the folder or go by another name.
     """
 
@@ -56,12 +61,37 @@ class DataFolder:
         """The rows of `table`; none if the folder lacks it."""
         return self.read(table) if self.locate(table) else tables.no_rows(self.spark, table.schema)
 
+    def read_given(self, table: Table) -> DataFrame:
+        """The rows of `table`, without those optional columns that its files don't have."""
+        rows, path = self.read(table), self._path_of(table)
+        stored = files.parquet_columns(self.spark, path) if path.endswith(".parquet") else read_header(self.spark, path)
+        given = {name.lower() for name in stored or table.types}
+        return rows.drop(*(name for name in table.types if given.isdisjoint((name, *table.headings_of(name)))))
+
+    def files_of(self, table: Table) -> DataFrame:
+        """The `path`, `length` and time `modified` of each file of `table`. None of them is opened."""
+        listed = self.spark.read.format("binaryFile").load(self._path_of(table), recursiveFileLookup=True)
+        return listed.selectExpr("path", "length", "modificationTime AS modified")
+
+    def read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the files of `table`."""
+        root = self._path_of(table)
+        if not root.endswith(".parquet"):
+            return read_csv(self.spark, list(paths), table)
+        for path in {paths[0], paths[-1]}:
+            stored = [name.lower() for name in files.parquet_columns(self.spark, path) or table.required]
+            if absent := [name for name in table.required if name not in stored and f"/{name}=" not in path]:
+                raise InputError(f"{path} lacks the column {', '.join(absent)}.")
+        further = self._further_numbers(table, root) if table.open_ended else []
+        reader = self.spark.read.schema(", ".join([table.schema, *further]))
+        is_inside = not paths[0].endswith(root.rpartition("/")[2])
+        return (reader.option("basePath", root) if is_inside else reader).parquet(*paths)
+
     def require(self, *needed: Table) -> "DataFolder":
         """Raise one `InputError` that names all absent tables, or else an absent column."""
-        paths = {table: self.locate(table) for table in needed}
-        if absent := [table for table, path in paths.items() if not path]:
+        if absent := [table for table in needed if not self.locate(table)]:
             raise self._missing(*absent)
-        run_together(self.spark, *(partial(self._check_columns, *entry) for entry in paths.items()))
+        run_together(self.spark, *(partial(self.read, table) for table in needed))
         return self
 
     def _candidates(self, table: Table) -> list[str]:
@@ -69,20 +99,23 @@ class DataFolder:
             return [self._elsewhere[table].rstrip("/")]
         return [files.child(self.path, name) for name in (f"{table.name}.parquet", table.csv_name)]
 
+    def _path_of(self, table: Table) -> str:
+        if path := self.locate(table):
+            return path
+        raise self._missing(table)
+
     def _open(self, table: Table) -> DataFrame:
-        path = self.locate(table)
-        if not path:
-            raise self._missing(table)
-        if path.endswith(".parquet"):
-            return self.spark.read.schema(table.schema).parquet(path)
-        if cell := dict(tables.MATRICES.values()).get(table):
+        path, cell = self._path_of(table), dict(tables.MATRICES.values()).get(table)
+        if cell and not path.endswith(".parquet"):
             return read_square_csv(self.spark, path, cell)
-        return read_csv(self.spark, path, table)
-
-    def _check_columns(self, table: Table, path: str) -> None:
-        stored = self.spark.read.parquet(path) if path.endswith(".parquet") else self.read(table)
-        if absent := sorted(set(table.required) - {column.lower() for column in stored.columns}):
-            raise InputError(f"{path} lacks the column {', '.join(absent)}.")
+        return self.read_files(table, [path])
+
+    def _further_numbers(self, table: Table, path: str) -> list[str]:
+        stored = self.spark.read.parquet(path).schema if files.parquet_columns(self.spark, path) else []
+        further = [field for field in stored if field.name.lower() not in table.types]
+        if others := [field.name for field in further if not isinstance(field.dataType, NumericType)]:
+            log.warning("%s: left out, because not numeric: %s", path, ", ".join(others))
+        return [f"`{field.name}` {field.dataType.simpleString()}" for field in further if field.name not in others]
 
     def _missing(self, *absent: Table) -> InputError:
         paths = "; ".join(" or ".join(self._candidates(table)) for table in absent)

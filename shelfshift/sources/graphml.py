@@ -1,8 +1,9 @@
 """Transfer networks as GraphML: one document per plan, at `plan_id=<id>/network.graphml`."""
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.cluster import materialize
@@ -43,11 +44,22 @@ _EXACT_NAME = rf"IF(store_name RLIKE {_FORBIDDEN} OR store_name RLIKE r'\A\s+\z'
 
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;"), ("\n", "&#10;"))
 
+_TAGS = ("key", "node", "edge")
+_ELEMENT = """_id STRING, `_attr.name` STRING, _source STRING, _target STRING,
+    data ARRAY<STRUCT<_key STRING, _VALUE STRING>>"""
+
+# The tag of a line that is one whole element, or what else it is. Null if it needs its neighbours.
+_LINE_KIND = r"""CASE
+    WHEN value RLIKE r'\A *<key [^<>]*/>\z' THEN 'key'
+    WHEN value RLIKE r'\A *<(node|edge) [^<>]*>(?:<data [^<>]*>[^<]*+</data>)*+</\1>\z' THEN substr(ltrim(value), 2, 4)
+    WHEN value RLIKE r'\A *<(\?xml [^<>]*"UTF-8"\?|graph(ml)? [^<>]*|/graph)>\z' THEN 'frame'
+    WHEN value = '</graphml>' THEN 'end' END"""
+
 
 def write_graphml(results: ResultsFolder, name: str, nodes: DataFrame, edges: DataFrame) -> str:
     """Write each plan's nodes and edges as a directed graph, and return the folder of the documents.
 
-    Elements are rendered in parallel; only writing a document's lines in order is left to one task.
+    Many tasks render, sort and write a document, one element to a line.
     """
     keys = [
         f'  <key id="{attribute}" for="{element}" attr.name="{attribute}" attr.type="{kind}"/>'
@@ -75,12 +87,8 @@ def write_graphml(results: ResultsFolder, name: str, nodes: DataFrame, edges: Da
         .union(nodes.selectExpr("plan_id", "1", node, "store_id", "0"))
         .union(edges.selectExpr("plan_id", "2", edge, "from_store_id", "to_store_id"))
     )
-    results.write_text(name, lines, ["part", "first", "second"], per=["plan_id"])
-    folder = results.path_of(name)
-    for plan_folder in _plan_folders(results.spark, folder):
-        (part,) = (entry for entry in files.names_in(results.spark, plan_folder) if entry.startswith("part-"))
-        files.rename(results.spark, files.child(plan_folder, part), files.child(plan_folder, DOCUMENT))
-    return folder
+    results.write_documents(name, lines, ["part", "first", "second"], "plan_id", DOCUMENT)
+    return results.path_of(name)
 
 
 def read_graphml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -88,22 +96,23 @@ def read_graphml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
     Attributes are found by their declared names and edges are resolved through their nodes'
     `store_id`, so documents from other tools, with other key and node ids, read just as well.
+    Documents with one element to a line are read once and by many tasks, others by a task each.
     """
     expected = [path, *(files.child(plan_folder, DOCUMENT) for plan_folder in _plan_folders(spark, path))]
     if absent := [document for document in expected if not files.exists(spark, document)]:
         raise InputError(f"GraphML not found: {', '.join(absent)}. Export the networks first.")
+    elements = _elements(spark, path)
     names = (
-        _elements(spark, path, "key", "_id STRING, `_attr.name` STRING")
+        elements.where("tag = 'key'")
         .groupBy("document")
         .agg(*columns(names="map_from_entries(collect_list(struct(_id, `_attr.name`)))"))
     )
 
     def with_attributes(tag: str, ids: list[str], attributes: Mapping[str, str]) -> DataFrame:
-        schema = "".join(f"{name} STRING, " for name in ids) + "data ARRAY<STRUCT<_key STRING, _VALUE STRING>>"
         values = {name: f"CAST(try_element_at(data, '{name}') AS {kind})" for name, kind in attributes.items()}
         by_name = "map_from_entries(transform(data, datum -> struct(names[datum._key], datum._VALUE)))"
         return (
-            _elements(spark, path, tag, schema)
+            elements.where(elements.tag == tag)
             .join(names, "document")
             .select("plan_id", *ids, *columns(data=by_name))
             .select("plan_id", *ids, *columns(**values))
@@ -146,9 +155,21 @@ def _plan_folders(spark: SparkSession, folder: str) -> list[str]:
     return [files.child(folder, name) for name in files.names_in(spark, folder) if name.startswith("plan_id=")]
 
 
-def _elements(spark: SparkSession, path: str, tag: str, schema: str) -> DataFrame:
-    reader = spark.read.format("xml").options(rowTag=tag, ignoreSurroundingSpaces=False, mode="FAILFAST")
-    document = "_metadata.file_path AS document"
-    if path.endswith(".graphml"):
-        return reader.schema(schema).load(path).selectExpr("*", "1L AS plan_id", document)
-    return reader.schema(f"{schema}, plan_id BIGINT").load(path, pathGlobFilter=DOCUMENT).selectExpr("*", document)
+def _elements(spark: SparkSession, path: str) -> DataFrame:
+    """The keys, nodes and edges of the documents, with their `tag`, `plan_id` and `document`."""
+
+    def load(reader: DataFrameReader, schema: str) -> DataFrame:
+        document = "_metadata.file_path AS document"
+        if path.endswith(".graphml"):
+            return reader.schema(schema).load(path).selectExpr("*", "1L AS plan_id", document)
+        return reader.schema(f"{schema}, plan_id BIGINT").load(path, pathGlobFilter=DOCUMENT).selectExpr("*", document)
+
+    options = dict(ignoreSurroundingSpaces="false", mode="FAILFAST")
+    lines = load(spark.read.format("text"), "value STRING").select("*", *columns(tag=_LINE_KIND))
+    element = F.when(F.col("tag").isin(*_TAGS), F.from_xml("value", _ELEMENT, options))
+    parsed = materialize(lines.select("tag", "plan_id", "document", element.alias("element")))
+    is_linewise = "count(tag) = count(*) AND count_if(tag = 'end') = count(DISTINCT document)"
+    if parsed.selectExpr(is_linewise).first()[0]:
+        return parsed.select("element.*", "plan_id", "document", "tag")
+    by_tag = {tag: load(spark.read.format("xml").options(rowTag=tag, **options), _ELEMENT) for tag in _TAGS}
+    return reduce(DataFrame.union, (elements.withColumn("tag", F.lit(tag)) for tag, elements in by_tag.items()))

@@ -1,7 +1,6 @@
 """Square matrices, the file form of route tables: destinations across, one line per source."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfshift.functions import columns, fields
 from shelfshift.sources.csv_files import FILE_ORDER, finite_number
@@ -36,14 +35,14 @@ def unfold(lines: DataFrame, *carried: str) -> DataFrame:
 def read_square_csv(spark: SparkSession, path: str, value: str) -> DataFrame:
     """Read a square CSV of any width as one row per route. Of a store's lines the last counts."""
     text = spark.read.text(path)
-    header = text.first()
+    header = text.limit(1).select(*columns(ids=destination_ids("value"))).first()
+    ids = ", ".join("NULL" if store is None else f"{store}L" for store in (header.ids if header else []))
     lines = (
         text.select(*columns(fields=fields.split_line("value"), place=FILE_ORDER))
         .groupBy(*columns(from_store_id=source_id("fields")))
         .agg(*columns(fields="max_by(fields, place)"))
         .where("from_store_id IS NOT NULL")
-        .withColumn("header", F.lit(header.value if header else ""))
-        .select("*", *columns(destinations=destination_ids("header")))
+        .select("*", *columns(destinations=f"CAST(array({ids}) AS ARRAY<BIGINT>)"))
     )
     return unfold(lines).select(*ROUTE, *columns(**{value: finite_number("cell")}))
 

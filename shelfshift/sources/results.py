@@ -50,6 +50,11 @@ class ResultsFolder:
         plain = rows.withColumns({column: F.expr(plain_number(f"`{column}`")) for column in doubles})
         self._writer(name, plain, per).csv(self.path_of(name), sep=sep, **_CSV_OPTIONS)
 
+    def write_unless_empty(self, name: str, rows: DataFrame) -> None:
+        """`write_csv` for rows that are worth a file only if there are any."""
+        if self.has(name) or not rows.isEmpty():
+            self.write_csv(name, rows)
+
     def write_json(self, name: str, rows: DataFrame) -> None:
         """Write one JSON object per row."""
         self._writer(name, rows).json(self.path_of(name), ignoreNullFields=False)
@@ -61,6 +66,18 @@ class ResultsFolder:
         writer = self._writer(name, ordered.select(*per, "line_text"), per)
         writer.option("maxRecordsPerFile", 0).text(self.path_of(name))
 
+    def write_documents(self, name: str, lines: DataFrame, order: Sequence[str], per: str, file_name: str) -> None:
+        """`write_text` for long documents: many tasks sort and write ranges of lines, and their parts are joined."""
+        ordered = lines.repartitionByRange(per, *order).sortWithinPartitions(per, *order)
+        writer = self._writer(name, ordered.select(per, "line_text"), [per])
+        writer.option("maxRecordsPerFile", 0).text(self.path_of(name))
+        for entry in files.names_in(self.spark, self.path_of(name)):
+            if entry.startswith(f"{per}="):
+                folder = self.path_of(f"{name}/{entry}")
+                parts = [part for part in files.names_in(self.spark, folder) if part.startswith("part-")]
+                paths = [files.child(folder, part) for part in sorted(parts, key=lambda part: int(part.split("-")[1]))]
+                files.join_parts(self.spark, paths, files.child(folder, file_name))
+
     def _writer(self, name: str, rows: DataFrame, per: Sequence[str] = ()) -> DataFrameWriter:
         self._claim(name, per)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -20,6 +20,7 @@ class Table:
 
     `types` maps its columns to Spark types, and `required` names those that it is useless without.
     `headings` lists, best first, what a CSV header may call a column, if not by its own name.
+    An `open_ended` table also has whatever further numeric columns its files hold.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Table:
     types: Mapping[str, str]
     required: tuple[str, ...]
     headings: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    open_ended: bool = False
 
     @property
     def schema(self) -> str:
@@ -117,6 +119,7 @@ CAMPAIGNS = Table(
     dict(ds="DATE", store_id="BIGINT", product_id="BIGINT", promotion="DOUBLE", discount="DOUBLE"),
     required=("ds", *ITEM),
     headings={"ds": ("ds", "date")},
+    open_ended=True,
 )
 HOLIDAYS = Table("holidays", "holidays.csv", dict(ds="DATE", holiday="STRING"), required=("ds", "holiday"))
 DEMAND_FACTORS = Table(

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from shelfshift.cli import main
 from shelfshift.jobs import network, stock
+from shelfshift.sources import csv_files
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.tables import InputError
 from tests.support import read_csv
@@ -73,3 +74,32 @@ def test_missing_columns_and_unreadable_ids_stop_the_job(spark, folder):
         stock.inventory_analysis(spark, str(folder))
     with pytest.raises(PySparkException, match="unreadable store_id: S-17"):
         DataFolder(spark, str(folder)).stores.collect()
+
+
+def test_every_job_refuses_parquet_without_a_required_column(spark, small_folder, tmp_path):
+    data = DataFolder(spark, small_folder)
+    data.inventory.write.partitionBy("store_id").parquet(str(tmp_path / "inventory.parquet"))
+    data.sales.withColumnRenamed("quantity", "quantity_sold").write.parquet(str(tmp_path / "sales_history.parquet"))
+    assert DataFolder(spark, str(tmp_path)).inventory.where("store_id = 4").count() == 2
+    with pytest.raises(InputError, match="lacks the column quantity"):
+        stock.imbalance_summary(spark, str(tmp_path))
+
+
+def test_a_large_product_file_is_split_unless_a_name_has_a_line_break(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    monkeypatch.setattr(csv_files, "_one_row_per_key", lambda rows, _: rows)
+    for last_name, is_split in (("Tea, green", True), ("Tea,\ngreen", False)):
+        lines = [f'{number},"Kettle ""{number}"", red"' for number in range(999)] + [f'999,"{last_name}"']
+        (tmp_path / "products.csv").write_text("\n".join(["product_id,name", *lines]))
+        products = DataFolder(session, str(tmp_path)).products
+        assert (products.rdd.getNumPartitions() > 1) == is_split
+        names = [row.product_name for row in sorted(products.collect())]
+        assert names == [*(f'Kettle "{number}", red' for number in range(999)), last_name]
+
+
+def test_a_matrix_header_is_parsed_before_the_lines(spark, folder, capsys):
+    costs = DataFolder(spark, str(folder)).costs
+    assert sorted(costs.dropna().collect()) == [(1, 2, 1000.0), (2, 1, 1100.0)]
+    costs.explain()
+    assert "array_contains" not in capsys.readouterr().out
