@@ -4,12 +4,14 @@ import csv
 import json
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift import DayLimits
@@ -27,6 +29,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "BIGINT[]": "array<bigint>", "DOUBLE[]": "a
 
 def sample_folder(size: str) -> str:
     """One of the sample data folders: 'sf0.001', 'sf0.01' or 'sf0.1'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
@@ -64,6 +68,15 @@ def fetch(folder: str, sql: str) -> list[tuple]:
     return database(folder).sql(sql).fetchall()
 
 
+def plans_in(folder: str, table: str) -> dict[int, dict[int, tuple]]:
+    """Each plan's moves by their transfer ids, in order."""
+    plans = defaultdict(dict)
+    wanted = "plan_id, transfer_id, from_store_id, to_store_id, product_id, units"
+    for plan_id, transfer_id, *move in fetch(folder, f"SELECT {wanted} FROM {table} ORDER BY 1, 2"):
+        plans[plan_id][transfer_id] = tuple(move)
+    return plans
+
+
 def read_csv(output: Path) -> list[dict[str, str]]:
     """The rows of a CSV output, its parts in name order."""
     rows = []

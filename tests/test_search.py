@@ -8,13 +8,11 @@ import pytest
 
 from shelfshift import SearchSettings
 from shelfshift.jobs import search, sql
-from shelfshift.plans import evolution
 from shelfshift.plans.genetic import genetic_plan, starting_plans
 from shelfshift.plans.variation import tournaments
-from shelfshift.sources.stored import Journal
 from tests import chains
 from tests.brute_force import Chain, moves_of
-from tests.support import assert_same_rows, fetch, gaps_and_routes, read_csv, write_folder
+from tests.support import assert_same_rows, gaps_and_routes, plans_in, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -34,15 +32,6 @@ def grouped(rows, *keys, order="position"):
     return groups
 
 
-def plans_in(folder, table):
-    """Each plan's moves by their transfer ids, in order."""
-    plans = defaultdict(dict)
-    wanted = "plan_id, transfer_id, from_store_id, to_store_id, product_id, units"
-    for plan_id, transfer_id, *move in fetch(folder, f"SELECT {wanted} FROM {table} ORDER BY 1, 2"):
-        plans[plan_id][transfer_id] = tuple(move)
-    return plans
-
-
 def test_random_plans_are_feasible_and_exhaust_their_visits(starting_rows, chain):
     plans = grouped(starting_rows, "plan_no", "product_id")
     tradable = {product for _, product in chain.excess} & {product for _, product in chain.need}
@@ -167,51 +156,3 @@ def test_a_lone_transfer_survives_every_step(spark, tmp_path):
     assert mutants["remove"][2:] == mutants["reroute"][2:] == (1, 2, 4, 6, 3, 1, 9000.0)
     children = sorted(search.plan_crossover(spark, folder).collect())
     assert children == [(7, 7, child, 1, 1, 1, 2, 4, 6, 3) for child in (1, 2)]
-
-
-@pytest.mark.parametrize("size", [150_000, 40])
-def test_evolution_starts_from_the_repaired_plans_and_never_loses_the_best(spark, chain, tmp_path, monkeypatch, size):
-    """At size 40 there are many islands, and the two one-transfer plans have no share in most."""
-    monkeypatch.setattr(evolution, "ISLAND_SIZE", size)
-    tables = chains.odd_chain()
-    if size == 40:
-        moves = {move[2]: move[:4] for move in chain.greedy()}
-        tables["draft_transfers"] += [(6000 + key, key, *moves[key], None, None) for key in (101, 102)]
-    folder = write_folder(tmp_path / "data", **tables)
-    plans = plans_in(folder, f"({sql.statement('plan_repair')})")
-    starts = sorted((chain.fitness(moves.values()), plan, len(moves)) for plan, moves in plans.items())
-
-    history = sorted(search.evolution_history(spark, folder, str(tmp_path), save_every=25).collect())
-    mean = sum(fitness for fitness, *_ in starts) / len(starts)
-    assert history[0] == (0, len(plans), pytest.approx(starts[0][0]), pytest.approx(mean), starts[0][2])
-    assert [row[:2] for row in history] == [(generation, len(plans)) for generation in range(51)]
-    assert all(later.best_fitness <= earlier.best_fitness for earlier, later in pairwise(history))
-    assert all(row.best_fitness <= row.avg_fitness and row.best_transfers >= 1 for row in history)
-    for save in tmp_path.glob("evolution/*/*"):
-        members = grouped(spark.read.parquet(str(save)).where("generation IS NULL").collect(), "member")
-        assert len(members) == len(plans) and all(chain.is_feasible(moves_of(rows)) for rows in members.values())
-    best = moves_of(read_csv(tmp_path / "evolved_plan.csv"))
-    assert chain.is_feasible(best)
-    assert history[0].best_fitness > history[-1].best_fitness == pytest.approx(chain.fitness(best))
-
-
-def test_stopped_evolution_resumes_to_the_same_result(spark, odd_folder, shuffled_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(evolution, "ISLAND_SIZE", 100)
-    settings = SearchSettings(generations=12)
-    unbroken = search.evolution_history(spark, shuffled_folder, search=settings, save_every=12).collect()
-
-    saved, add = [], Journal.add
-
-    def stop_at_second_save(journal, label, rows):
-        if len(saved) == 1:
-            saved.append("stop")
-            raise KeyboardInterrupt
-        if add(journal, label, rows):
-            saved.append(label)
-
-    monkeypatch.setattr(Journal, "add", stop_at_second_save)
-    with pytest.raises(KeyboardInterrupt):
-        search.evolution_history(spark, odd_folder, str(tmp_path), search=settings, save_every=5)
-    resumed = search.evolution_history(spark, odd_folder, str(tmp_path), search=settings, save_every=5).collect()
-    assert saved == ["generations-0-to-5", "stop", "generations-6-to-10", "generations-11-to-12"]
-    assert sorted(resumed) == sorted(unbroken)
