@@ -13,7 +13,7 @@ from shelfshift.plans import impact, pricing, reports, review
 from shelfshift.settings import DayLimits
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import ITEM
+from shelfshift.sources.tables import ITEM, PRODUCTS
 
 _BEST_PLAN = "best_transfer_plan.csv"
 _RECOMMENDED_PLAN = "recommended_plan.csv"
@@ -148,7 +148,7 @@ def executive_summary(
 
 
 def _impacts(data: DataFolder, limits: DayLimits) -> DataFrame:
-    return impact.impacts(data.drafts, materialize(positions_of(data, limits)), data.products, limits)
+    return impact.impacts(data.drafts, materialize(positions_of(data, limits)), data.read_given(PRODUCTS), limits)
 
 
 def _with_headings(work_list: DataFrame, *kept: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.cluster import materialize, run_together
+from shelfshift.cluster import materialize
 from shelfshift.jobs._steps import gaps_of, positions_of, routes_of, with_routes
 from shelfshift.operators import network
 from shelfshift.plans import greedy, impact
@@ -13,6 +13,7 @@ from shelfshift.plans.gaps import open_gaps
 from shelfshift.settings import DayLimits
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
+from shelfshift.sources.tables import PRODUCTS
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,8 @@ def rule_based_impact(spark: SparkSession, data_dir: str, limits: DayLimits = Da
     data = DataFolder(spark, data_dir)
     positions, routes = with_routes(data, positions_of(data, limits))
     plan = greedy.greedy_plan(open_gaps(positions), routes).selectExpr("1L AS plan_id", "*")
-    return impact.by_stage(impact.impacts(plan, positions, data.products, limits, plan_ids=[1])).drop("plan_id")
+    figures = impact.impacts(plan, positions, data.read_given(PRODUCTS), limits, plan_ids=[1])
+    return impact.by_stage(figures).drop("plan_id")
 
 
 def rule_based_network(spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits()) -> DataFrame:
@@ -72,12 +74,16 @@ def rule_based_network(spark: SparkSession, data_dir: str, limits: DayLimits = D
 def book_plan_into_inventory(
     spark: SparkSession, data_dir: str, results_dir: str | None = None, limits: DayLimits = DayLimits()
 ) -> DataFrame:
-    """Book the rule-based plan into a stored copy of the inventory, once however often it is run."""
+    """Book the rule-based plan into a stored copy of the inventory, once however often it is run.
+
+    A rerun on the same stock goes on with the stored plan, even if sales, routes or limits have changed.
+    """
     data = DataFolder(spark, data_dir)
-    book = StockBook(spark, ResultsFolder(spark, results_dir).path_of("stock_book"))
-    plan, _ = run_together(spark, lambda: materialize(_plan(data, limits)), lambda: book.open(data.inventory))
-    if not book.book(plan):
-        log.info("This plan was booked before; the inventory is unchanged")
+    book = StockBook(ResultsFolder(spark, results_dir).path_of("stock_book"), data.inventory)
+    if not book.has_plan():
+        book.store(_plan(data, limits))
+    if not book.book():
+        log.info("A plan for this stock was booked before; the inventory is unchanged")
     return book.inventory()
 
 

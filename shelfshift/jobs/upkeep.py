@@ -1,8 +1,5 @@
 """Jobs that keep stored tables current. Run them again with the same results folder to catch up."""
 
-import logging
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift.operators.stock import status_changes
@@ -15,34 +12,26 @@ from shelfshift.streaming.feed import arriving
 from shelfshift.streaming.sales import DailyDemandFeed, SalesMetricsFeed
 from shelfshift.streaming.totals import SalesTotals
 
-log = logging.getLogger(__name__)
-
-_WEEK = timedelta(days=7)
-
 
 def weekly_status_refresh(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, limits: DayLimits = DayLimits()
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    limits: DayLimits = DayLimits(),
+    delivery_only: bool = False,
 ) -> DataFrame:
-    """Merge the newest week of sales into stored totals, and show which items changed status.
+    """Merge new sales into stored totals, and show which items the newest week has moved to another status.
 
-    The first run stores the totals of all sales before the last seven days. From then on only sales
-    dated after the last merge are read, so the folder needn't hold the earlier ones any more. Rows
-    filed late for a week that is already merged are therefore a case for `follow_sales_metrics`.
+    A run reads only the sales files that no earlier one has merged, and gives what a fresh run over the
+    whole table would. With `delivery_only`, the folder holds just new sales, to be added to the totals.
     """
     data = DataFolder(spark, data_dir)
-    totals = SalesTotals(spark, ResultsFolder(spark, results_dir).path_of("sales_totals"))
-    latest = data.sales.selectExpr("max(sale_date)").first()[0] or date.min + _WEEK
-    # Each merge is labelled with the last day that it covers.
-    is_first_run = not totals.labels()
-    if is_first_run:
-        eve = latest - _WEEK
-        totals.merge(str(eve), data.sales.where(f"sale_date IS NULL OR sale_date <= DATE'{eve}'"))
-    merged_through = totals.labels()[-1]
-    if str(latest) > merged_through:
-        totals.merge(str(latest), data.sales.where(f"sale_date > DATE'{merged_through}'"))
-    if not is_first_run and (missed := data.sales.count() - totals.merged_rows()) > 0:
-        log.warning("At least %d sales rows came too late for their week and aren't in the totals", missed)
-    return status_changes(data.inventory, totals.read(as_of=totals.labels()[-2]), totals.read(), limits)
+    totals = SalesTotals(spark, ResultsFolder(spark, results_dir).path_of("weekly_totals"))
+    if delivery_only:
+        totals.add_delivery(data.sales)
+    else:
+        totals.catch_up(data)
+    return status_changes(data.inventory, totals.before_newest_week(), totals.current(), limits)
 
 
 def follow_sales_metrics(

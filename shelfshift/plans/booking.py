@@ -1,33 +1,45 @@
-"""Book plans into a stored copy of the inventory, each exactly once."""
+"""Book a plan into a stored copy of the inventory that it was made for, exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfshift.functions import columns
 from shelfshift.plans.impact import movements
 from shelfshift.sources import files
 from shelfshift.sources.stored import Journal, KeyedTable, fingerprint
-from shelfshift.sources.tables import INVENTORY, ITEM, ROUTE
+from shelfshift.sources.tables import INVENTORY, ITEM, InputError
 
 
 class StockBook:
-    """A stored inventory with the `net_units` booked into each row, and the plans behind them."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._stock = KeyedTable(spark, files.child(path, "inventory"), f"{INVENTORY.schema}, net_units BIGINT", ITEM)
-        self._plans = Journal(spark, files.child(path, "plans"))
-
-    def open(self, inventory: DataFrame) -> bool:
-        """Store the copy that plans are booked into, unless there is one; return whether it was stored."""
-        return self._stock.update("opening", inventory.selectExpr(*INVENTORY.types, "0L AS net_units"))
-
-    def book(self, plan: DataFrame) -> bool:
-        """Move the plan's units, unless the same plan was booked before; return whether they moved.
-
-        A plan is known by its moves. The changed rows and the record of the booking are one update,
-        so a stop leaves either both or neither.
+    """A stored copy of one inventory, the one plan made for it, and the `net_units` that this books into each row.
+
+    A book is known by the stock in its inventory. Any two plans for the same stock draw on the same
+    excess, so the first one stored is the only one. Other stock, such as the next count's, gets a new
+    book in the same folder.
+    """
+
+    def __init__(self, path: str, inventory: DataFrame):
+        self.spark = inventory.sparkSession
+        path = files.child(path, fingerprint(inventory.selectExpr(*ITEM, "current_stock", "isnull(current_stock)")))
+        schema = f"{INVENTORY.schema}, net_units BIGINT"
+        self._plans = Journal(self.spark, files.child(path, "plan"))
+        self._stock = KeyedTable(self.spark, files.child(path, "inventory"), schema, ITEM)
+        self._stock.update("opening", inventory.selectExpr(*INVENTORY.types, "0L AS net_units"))
+
+    def has_plan(self) -> bool:
+        """Whether a plan for this stock is stored, booked or not."""
+        return "plan" in self._plans.entries
+
+    def store(self, plan: DataFrame) -> None:
+        """Store the plan for this stock. A second one is refused."""
+        if not self._plans.add("plan", plan):
+            raise InputError("A plan has already been made for this stock; plan from the booked inventory instead.")
+
+    def book(self) -> bool:
+        """Move the stored plan's units, unless that was done before; return whether they moved.
+
+        The changed rows and the record of the booking are one update, so a stop leaves both or neither.
         """
-        label = f"plan-{fingerprint(plan.select(*ROUTE, 'product_id', 'units'))}"
-        self._plans.add(label, plan)
+        plan = self.spark.read.parquet(self._plans.entries["plan"])
         net = "units_in - units_out"
         changed = (
             self.inventory()
@@ -41,8 +53,8 @@ class StockBook:
                 ),
             )
         )
-        return self._stock.update(label, changed)
+        return self._stock.update("booking", changed)
 
     def inventory(self) -> DataFrame:
-        """The copy with all bookings applied."""
+        """The copy, with the plan applied once it is booked."""
         return self._stock.read()

@@ -90,11 +90,20 @@ def impacts(
     limits: DayLimits = DayLimits(),
     plan_ids: Sequence[int] = (),
 ) -> DataFrame:
-    """The columns of `outcomes`, and the figures of `STAGE_HEADINGS` in structs `before` and `after`."""
-    unit_costs = products.selectExpr("product_id", "cost AS unit_cost")
+    """The columns of `outcomes`, and the figures of `STAGE_HEADINGS` in structs `before` and `after`.
+
+    Stock is valued at its product's `cost`, and at nothing where that is unknown. If `products` has no such
+    column at all, stock is valued by its units.
+    """
+
+    def valued(items: DataFrame) -> DataFrame:
+        if "cost" not in products.columns:
+            return items.selectExpr("*", "1D AS unit_cost")
+        return items.join(products.selectExpr("product_id", "cost AS unit_cost"), "product_id", "left")
+
     whole = _sums("current_stock", "days_of_inventory", "inventory_status")
     whole.update(items="count(*)", spread="var_pop(days_of_inventory) * count(*)")
-    baseline = positions.join(unit_costs, "product_id", "left").agg(*columns(base=struct(**whole)))
+    baseline = valued(positions).agg(*columns(base=struct(**whole)))
 
     before, after = (_sums(f"stock_{stage}", f"days_{stage}", f"status_{stage}") for stage in ("before", "after"))
     change = {name: f"{after[name]} - {before[name]}" for name in before}
@@ -106,8 +115,7 @@ def impacts(
     shift = "try_divide(change.days * (2 * base.days + change.days), base.items)"
     new.update(items="base.items", spread=f"greatest(base.spread + (change.squares - {shift}), 0)")
     return (
-        applied(movements(transfers, plan_ids), positions, limits, "left")
-        .join(unit_costs, "product_id", "left")
+        valued(applied(movements(transfers, plan_ids), positions, limits, "left"))
         .groupBy("plan_id")
         .agg(*columns(**_PLAN_TOTALS, change=struct(**change)))
         .withColumn("base", baseline.scalar())

@@ -1,28 +1,73 @@
 """Stored sales totals per item, for analyses that shouldn't read the whole history again."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfshift.functions import columns
+from shelfshift.sources.folder import DataFolder
+from shelfshift.sources.stored import Journal, fingerprint
+from shelfshift.sources.tables import ITEM, SALES, no_rows
+
+log = logging.getLogger(__name__)
 
-from shelfshift.functions import total
-from shelfshift.operators.sales import item_sales
-from shelfshift.sources.stored import AggregatedTable
-from shelfshift.sources.tables import ITEM
+WEEK_DAYS = 7
 
-_SCHEMA = "store_id BIGINT, product_id BIGINT, quantity_sum DOUBLE, quantity_count BIGINT, sales_rows BIGINT"
-_SUMS = dict(
-    quantity_sum="sum(double(quantity_sum))", quantity_count="sum(quantity_count)", sales_rows="sum(sales_rows)"
-)
+# A state has two kinds of rows, so that one write stores both: totals, and the files that they stand for.
+_FILE = ["path", "length", "modified"]
+_TOTAL = [*ITEM, "sale_date", "quantity_sum", "quantity_count", "sales_rows"]
+_SCHEMA = """store_id BIGINT, product_id BIGINT, sale_date DATE, quantity_sum DOUBLE, quantity_count BIGINT,
+    sales_rows BIGINT, path STRING, length BIGINT, modified TIMESTAMP"""
+_SUMS = {name: f"sum({name})" for name in _TOTAL[3:]}
 
 
-class SalesTotals(AggregatedTable):
-    """Each item's `quantity_sum`, `quantity_count` and `sales_rows` over all merged deliveries."""
+class SalesTotals:
+    """Each item's `quantity_sum`, `quantity_count` and `sales_rows` over the sales files merged so far.
+
+    Every row of a new file is merged, whatever its date. The seven days up to the latest sale are kept
+    day by day, so that the newest week can be told apart however far the next delivery moves it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, ITEM, **_SUMS)
+        self.spark = spark
+        self._journal = Journal(spark, path)
+
+    def catch_up(self, data: DataFolder) -> None:
+        """Make the totals those of the folder's sales, by reading only the files that aren't merged yet.
+
+        If a merged file has changed or gone, its old rows can't be taken out, and all files are read again.
+        """
+        present, merged, totals = data.files_of(SALES), self._state(_FILE), self._state(_TOTAL)
+        if outdated := merged.subtract(present).first():
+            log.warning("%s has changed or gone since it was merged; the totals are rebuilt", outdated.path)
+            merged, totals = merged.limit(0), totals.limit(0)
+        new = [file.path for file in present.subtract(merged).collect()]
+        if new or outdated:
+            sales = data.read_files(SALES, new) if new else no_rows(self.spark, SALES.schema)
+            self._store(f"files-{self._journal.next_number}", totals, sales, present)
+
+    def add_delivery(self, sales: DataFrame) -> None:
+        """Merge sales that come without the earlier ones, unless the very same rows were delivered before."""
+        self._store(f"delivery-{fingerprint(sales)}", self._state(_TOTAL), sales, self._state(_FILE))
+
+    def current(self) -> DataFrame:
+        """The totals of all merged sales."""
+        return self._state(_TOTAL).groupBy(*ITEM).agg(*columns(**_SUMS))
+
+    def before_newest_week(self) -> DataFrame:
+        """The totals of the undated sales and of those before the last seven days."""
+        return self._state(_TOTAL).where("sale_date IS NULL").drop("sale_date")
 
-    def merge(self, label: str, sales: DataFrame) -> bool:
-        """Add a delivery of sales, unless one of this `label` was added before."""
-        return self.update(label, item_sales(sales))
+    def _state(self, wanted: list[str]) -> DataFrame:
+        paths = list(self._journal.entries.values())
+        state = self.spark.read.schema(_SCHEMA).parquet(paths[-1]) if paths else no_rows(self.spark, _SCHEMA)
+        return state.where("path IS NOT NULL" if wanted == _FILE else "path IS NULL").select(*wanted)
 
-    def merged_rows(self) -> int:
-        """How many sales rows the totals stand for."""
-        return self.read().selectExpr(total("sales_rows")).first()[0]
+    def _store(self, label: str, totals: DataFrame, sales: DataFrame, files: DataFrame) -> None:
+        rows = totals.union(sales.selectExpr(*ITEM, "sale_date", "quantity", "bigint(quantity IS NOT NULL)", "1L"))
+        latest = rows.agg(F.max("sale_date")).first()[0] or date.min
+        day = f"IF(datediff(DATE'{latest}', sale_date) < {WEEK_DAYS}, sale_date, NULL)"
+        summed = rows.groupBy(*ITEM, *columns(sale_date=day)).agg(*columns(**_SUMS))
+        self._journal.add(label, summed.unionByName(files, allowMissingColumns=True))

@@ -1,16 +1,21 @@
 """Stored tables and the feeds that update them apply every change once, through stops and replays."""
 
+import os
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from shelfshift.jobs import planning, sql, upkeep
+from shelfshift.plans.booking import StockBook
+from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.stored import AggregatedTable, Journal, KeyedTable, StoredTable
-from shelfshift.sources.tables import SALES, STOCK_COUNTS
+from shelfshift.sources.tables import SALES, STOCK_COUNTS, InputError
 from shelfshift.streaming.feed import arriving
 from shelfshift.streaming.sales import SalesMetricsFeed
 from tests import chains
+from tests.brute_force import Chain
 from tests.chains import TODAY, days_ago
 from tests.support import assert_matches_sql, assert_same_rows, write_folder, write_table
 
@@ -64,8 +69,8 @@ def test_updates_apply_once_and_a_failed_one_not_at_all(spark, tmp_path):
 
 @pytest.mark.parametrize(("kind", "shared"), [(KeyedTable, 6), (partial(AggregatedTable, amount="sum(amount)"), 21)])
 def test_a_much_updated_table_is_rewritten_whole(spark, tmp_path, monkeypatch, kind, shared):
-    monkeypatch.setattr(StoredTable, "REWRITE_AFTER", 2)
     table = kind(spark, str(tmp_path), PAIRS, ["name"])
+    monkeypatch.setattr(table, "REWRITE_AFTER", 2)
     for step in range(7):
         table.update(f"step-{step}", spark.createDataFrame([(f"only {step}", step), ("shared", step)], PAIRS))
     assert sorted(table.read().collect()) == [*((f"only {step}", step) for step in range(7)), ("shared", shared)]
@@ -73,6 +78,13 @@ def test_a_much_updated_table_is_rewritten_whole(spark, tmp_path, monkeypatch, k
     assert not table.update("step-0", spark.createDataFrame([("shared", 0)], PAIRS))
 
 
+def test_a_table_that_only_appends_is_never_rewritten(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id BIGINT")
+    for step in range(18):
+        table.update(f"step-{step}", spark.range(step, step + 1, numPartitions=1))
+    assert len(list(tmp_path.iterdir())) == StoredTable(spark, str(tmp_path), "id BIGINT").read().count() == 18
+
+
 def test_sales_metrics_survive_a_stop(spark, odd_folder, tmp_path, stopped_once):
     sales = chains.odd_chain()["sales_history"]
     inbox = deliver(tmp_path / "inbox", "sales_history", sales[0::3], sales[1::3], sales[2::3])
@@ -127,24 +139,66 @@ def test_weekly_refresh_needs_only_the_new_week(spark, odd_folder, tmp_path):
     week = [(days_ago(-1 - store % 7), store, 101, 40, 1.0, 1.0) for store in range(1, 15)]
     only_week = write_folder(tmp_path / "week", **tables | dict(sales_history=week))
     everything = write_folder(tmp_path / "all", **tables | dict(sales_history=tables["sales_history"] + week))
-    refreshed = upkeep.weekly_status_refresh(spark, only_week, results)
-    assert_matches_sql(refreshed, everything, sql.statement("weekly_status_refresh"))
+    for _ in range(2):
+        refreshed = upkeep.weekly_status_refresh(spark, only_week, results, delivery_only=True)
+        assert_matches_sql(refreshed, everything, sql.statement("weekly_status_refresh"))
     assert not refreshed.where("status_changed").isEmpty()
 
 
-def test_weekly_refresh_warns_of_rows_that_came_too_late(spark, small_folder, tmp_path, caplog):
-    tables = chains.four_stores()
-    tables["sales_history"].append((days_ago(30), 1, 5, 2, 8.0, 5.0))
-    for folder, warns in ((small_folder, False), (write_folder(tmp_path / "later", **tables), True)):
-        upkeep.weekly_status_refresh(spark, folder, str(tmp_path / "results"))
-        assert ("At least 1 sales rows came too late" in caplog.text) == warns
+def test_a_later_refresh_equals_a_fresh_one_without_reading_merged_files(spark, tmp_path):
+    def sold(*ages):
+        days = [None if age is None else days_ago(age) for age in ages]
+        return [(day, store, 101 + store % 3, 10 * store, 1.0, 1.0) for day in days for store in range(1, 15)]
 
+    tables, history = chains.odd_chain(), []
+    late, undated, three_days, two_weeks = sold(2, 7, 40), sold(None), sold(-1, -3), sold(-4, -10, -11, -17)
+    write_table(tmp_path / "data" / "inventory.parquet", "inventory", tables["inventory"])
+    for number, delivery in enumerate([tables["sales_history"], late, undated, three_days, two_weeks]):
+        file = tmp_path / "data" / "sales_history.parquet" / f"delivery {number}.parquet"
+        write_table(file, "sales_history", delivery)
+        history += delivery
+        everything = write_folder(tmp_path / f"all-{number}", **tables | dict(sales_history=history))
+        refreshed = upkeep.weekly_status_refresh(spark, str(tmp_path / "data"), str(tmp_path / "results"))
+        assert_matches_sql(refreshed, everything, sql.statement("weekly_status_refresh"))
 
-def test_a_plan_is_booked_once(spark, odd_folder, tmp_path):
-    for _ in range(2):
-        booked = planning.book_plan_into_inventory(spark, odd_folder, str(tmp_path))
+        # Corrupted on purpose, with its size and time kept: reading it again would fail.
+        merged = file.stat()
+        file.write_bytes(bytes(merged.st_size))
+        os.utime(file, ns=(merged.st_atime_ns, merged.st_mtime_ns))
+
+
+def test_totals_are_rebuilt_when_a_merged_file_has_changed(spark, tmp_path, caplog):
+    tables = chains.four_stores()
+    for added in ([], [(days_ago(30), 1, 5, 90, 8.0, 5.0), (None, 3, 5, -5, 8.0, 5.0)]):
+        folder = write_folder(tmp_path / "data", **tables | dict(sales_history=tables["sales_history"] + added))
+        refreshed = upkeep.weekly_status_refresh(spark, folder, str(tmp_path / "results"))
+        assert_matches_sql(refreshed, folder, sql.statement("weekly_status_refresh"))
+        assert ("the totals are rebuilt" in caplog.text) == bool(added)
+
+
+def test_a_plan_is_booked_once_even_if_a_route_changes(spark, odd_folder, tmp_path):
+    tables, (source, target, *_) = chains.odd_chain(), Chain.of(odd_folder).greedy()[0]
+    costs = [row for row in tables["transport_costs"] if row[:2] != (source, target)]
+    rerouted = write_folder(tmp_path / "rerouted", **tables | dict(transport_costs=costs))
+    for folder in (odd_folder, odd_folder, rerouted):
+        booked = planning.book_plan_into_inventory(spark, folder, str(tmp_path))
         assert_matches_sql(booked, odd_folder, sql.statement("book_plan_into_inventory"))
-    assert len(Journal(spark, str(tmp_path / "stock_book" / "plans")).entries) == 1
+    with pytest.raises(InputError, match="already been made"):
+        StockBook(str(tmp_path / "stock_book"), DataFolder(spark, rerouted).inventory).store(booked)
+
+
+def test_a_stop_before_the_merge_resumes_the_stored_plan(spark, small_folder, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StockBook, "book", Mock(side_effect=KeyboardInterrupt))
+        planning.book_plan_into_inventory(spark, small_folder, str(tmp_path))
+    without_routes = write_folder(tmp_path / "later", **chains.four_stores() | dict(transport_costs=[]))
+    booked = planning.book_plan_into_inventory(spark, without_routes, str(tmp_path))
+    assert_matches_sql(booked, small_folder, sql.statement("book_plan_into_inventory"))
+
+    recounted = [(1, 5, 45, TODAY), (3, 5, 0, TODAY)]
+    folder = write_folder(tmp_path / "recounted", **chains.four_stores() | dict(inventory=recounted))
+    booked = planning.book_plan_into_inventory(spark, folder, str(tmp_path))
+    assert sorted(booked.collect()) == [(1, 5, 42, TODAY, -3), (3, 5, 3, TODAY, 3)]
 
 
 def test_a_feed_refuses_to_start_without_the_checkpoint_of_its_table(spark, small_folder, tmp_path):
