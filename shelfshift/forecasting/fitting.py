@@ -7,18 +7,24 @@ priors weighed against the series' own noise, so a clean series is followed clos
 noisy one stays near its mean.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from shelfshift.settings import ForecastSettings
 
-# Where the trend may bend, as shares of the observed period.
-BENDS = np.linspace(0, 0.8, 6)[1:]
-YEARLY_HARMONICS = 3
 DAYS_PER_YEAR = 365.25
-PASSES = 2
 
-# Prior standard deviations around a flat mean, as shares of the series' level. Slopes are per year.
-LEVEL_PRIOR, SLOPE_PRIOR, BEND_PRIOR = 10, 0.4, 0.3
+# The trend may bend within this share of a series' observations.
+BENDING_SHARE = 0.8
+
+# A series is done once a pass moves its fit by less than this share of its noise, or of a hundredth of its level.
+TOLERANCE = 0.05
+MOST_PASSES = 25
+
+# Prior standard deviations around a flat mean, as shares of the series' level. Slopes are per year,
+# and that of the bends holds for all of them together.
+LEVEL_PRIOR, SLOPE_PRIOR, BENDS_PRIOR = 10, 0.4, 0.67
 WEEKDAY_PRIOR, YEARLY_PRIOR, REGRESSOR_PRIOR = 0.25, 0.2, 0.6
 
 # A slope of more standard errors than this, such as that of a launch, widens the trend's priors.
@@ -28,6 +34,24 @@ EVIDENT_SLOPE = 3
 _TINY = 1e-10
 
 
+class Fit(NamedTuple):
+    """Fitted series, a row each, in units of quantity.
+
+    `expected`, `spread` (a standard deviation) and `trend` have a column per day. `knots` are the columns
+    between which the trend is straight. `weights` are those of the weekdays from Monday, the sines, the
+    cosines and the regressors. `variances` are the factors of 1, h² and h³ in the variance of an observation
+    h days after the last one. Nothing is expected to fall below `floor`.
+    """
+
+    expected: np.ndarray
+    spread: np.ndarray
+    trend: np.ndarray
+    knots: np.ndarray
+    weights: np.ndarray
+    variances: np.ndarray
+    floor: np.ndarray
+
+
 def fit(
     day: np.ndarray,
     count: np.ndarray,
@@ -35,8 +59,8 @@ def fit(
     scatter: np.ndarray,
     regressors: np.ndarray,
     settings: ForecastSettings,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The expected quantity of an observation on each day, and its standard deviation.
+) -> Fit:
+    """Fit each series, and predict an observation on each of its days.
 
     Arrays have a row per series and a column per day; `regressors` has a third axis. `count`, `mean`
     and `scatter` (the sum of squared deviations) describe a day's observations. Days without any
@@ -44,72 +68,124 @@ def fit(
     """
     level = np.average(np.abs(mean), axis=1, weights=count, keepdims=True)
     level[level == 0] = 1
-    demand = mean / level
+    demand, observations = mean / level, count.sum(axis=1, keepdims=True)
     flat = np.average(demand, axis=1, weights=count, keepdims=True)
+    within_days = (scatter / level**2).sum(axis=1, keepdims=True)
 
-    def noise_around(expected: np.ndarray, freedom: np.ndarray | int) -> np.ndarray:
-        squares = (scatter / level**2 + count * (demand - expected) ** 2).sum(axis=1, keepdims=True)
-        return np.maximum(squares / np.maximum(count.sum(axis=1, keepdims=True) - freedom, 1), _TINY)
+    def noise_of(rows: np.ndarray, freedom: np.ndarray | int) -> np.ndarray:
+        squares = within_days[rows] + (count[rows] * (demand[rows] - expected[rows]) ** 2).sum(axis=1, keepdims=True)
+        return np.maximum(squares / np.maximum(observations[rows] - freedom, 1), _TINY)
 
-    trend, effect, noise = flat, 0, noise_around(flat, 1)
-    trend_terms, trend_priors = _trend_terms(day, count, demand - flat, noise)
-    effect_terms, effect_priors = _effect_terms(day, count, regressors, settings)
+    rows, knots = np.arange(len(day)), _knots(count, settings.trend_bends)
+    trend, expected, effect = flat + np.zeros(day.shape), flat + np.zeros(day.shape), np.zeros(day.shape)
+    noise = noise_of(rows, 1)
+    trend_terms, trend_priors, leverage = _trend_terms(day, count, knots, demand - flat, noise)
+    effect_terms, effect_priors, reach = _effect_terms(day, count, regressors, settings)
     priors = np.hstack([trend_priors, np.tile(effect_priors, (len(day), 1))])
-    root_count = np.sqrt(count)
+    weights, split = np.zeros(priors.shape), trend_terms.shape[2]
     multiplies = settings.seasonality == "multiplicative"
-    for _ in range(PASSES):
+    for _ in range(MOST_PASSES):
         # Near the present fit the model is linear in its weights, with these slopes and this offset.
-        trend_slope, effect_slope = (1 + effect, trend) if multiplies else (1, 1)
-        offset = flat + (flat - trend) * effect if multiplies else flat
+        trend_slope, effect_slope = (1 + effect[rows], trend[rows]) if multiplies else (1, 1)
+        offset = flat[rows] + (flat[rows] - trend[rows]) * effect[rows] * multiplies
+        root_count, before = np.sqrt(count[rows]), expected[rows]
         blocks = ((trend_terms, trend_slope), (effect_terms, effect_slope))
         terms = np.dstack([block * (root_count * slope)[..., None] for block, slope in blocks])
-        weights, freedom = _ridge(terms, root_count * (demand - offset), noise / priors**2)
-        trend_weights, effect_weights = np.split(weights, [trend_terms.shape[2]], axis=1)
-        trend, effect = flat + (trend_terms @ trend_weights)[..., 0], (effect_terms @ effect_weights)[..., 0]
-        expected = trend * (1 + effect) if multiplies else trend + effect
-        noise = noise_around(expected, freedom)
+        weights[rows], freedom = _ridge(terms, root_count * (demand[rows] - offset), noise[rows] / priors[rows] ** 2)
+        trend[rows] = flat[rows] + np.matvec(trend_terms, weights[rows, :split])
+        effect[rows] = np.matvec(effect_terms, weights[rows, split:])
+        expected[rows] = trend[rows] + effect[rows] * (trend[rows] if multiplies else 1)
+        noise[rows] = noise_of(rows, freedom)
+
+        moved = np.average((expected[rows] - before) ** 2, axis=1, weights=count[rows])
+        going = moved > TOLERANCE**2 * np.maximum(noise[rows, 0], 1e-4)
+        rows, trend_terms, effect_terms = rows[going], trend_terms[going], effect_terms[going]
+        if not len(rows):
+            break
+
     # A falling trend must not run on into returns that the series has never had.
     floor = np.where(count > 0, demand, 0).min(axis=1, keepdims=True, initial=0)
-    return level * np.maximum(expected, floor), np.broadcast_to(level * np.sqrt(noise), expected.shape)
+    first, last = np.take_along_axis(day, knots[:, [0, -1]], axis=1).T[..., None]
+    variances = level**2 * _variances(noise, leverage, weights[:, 2:split], last - first)
+    ahead = np.maximum(day - last, 0)[..., None] ** np.array([0.0, 2, 3])
+    return Fit(
+        expected=level * np.maximum(expected, floor),
+        spread=np.sqrt(np.matvec(ahead, variances)),
+        trend=level * trend,
+        knots=knots,
+        weights=_plain_weights(weights[:, split:], reach, settings) * (1 if multiplies else level),
+        variances=variances,
+        floor=(level * floor)[:, 0],
+    )
+
+
+def _knots(count: np.ndarray, bends: int) -> np.ndarray:
+    """The columns of the first observation, of evenly spaced ones at which the trend may bend, and of the last."""
+    through = count.cumsum(axis=1)
+    last_bend = np.maximum(np.floor(BENDING_SHARE * through[:, -1:]) - 1, 0)
+    places = np.hstack([np.rint(np.arange(bends + 1) * last_bend / max(bends, 1)), through[:, -1:] - 1])
+    return (through[:, None, :] <= places[..., None]).sum(axis=2)
 
 
 def _ridge(terms: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each series' weights of `terms` that best explain `target`, and the degrees of freedom they use."""
-    transposed = terms.transpose(0, 2, 1)
-    system = transposed @ terms
-    diagonal = np.arange(terms.shape[2])
-    penalty = penalty + _TINY * system[:, diagonal, diagonal]
-    system[:, diagonal, diagonal] += penalty
-    inverse = np.linalg.inv(system)
-    freedom = (1 - penalty * inverse[:, diagonal, diagonal]).sum(axis=1, keepdims=True)
-    return inverse @ (transposed @ target[..., None]), freedom
+    """Each series' weights of `terms` that best explain `target`, and the degrees of freedom they use.
+
+    The system is solved per day or per term, whichever are fewer. Both give the same weights.
+    """
+    scale = (penalty + _TINY * np.einsum("sdt,sdt->st", terms, terms)) ** -0.5
+    scaled = terms * scale[:, None, :]
+    by_day = terms.shape[1] < terms.shape[2]
+    system = scaled @ scaled.mT if by_day else scaled.mT @ scaled
+    inverse = np.linalg.inv(system + np.eye(system.shape[1]))
+    if by_day:
+        weights = np.matvec(scaled.mT, np.matvec(inverse, target))
+    else:
+        weights = np.matvec(inverse, np.matvec(scaled.mT, target))
+    return weights * scale, system.shape[1] - np.linalg.trace(inverse)[:, None]
 
 
 def _trend_terms(
-    day: np.ndarray, count: np.ndarray, deviation: np.ndarray, noise: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The level, the slope and the bends, and each series' priors for them."""
+    day: np.ndarray, count: np.ndarray, knots: np.ndarray, deviation: np.ndarray, noise: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The level, the slope and the bends, each series' priors for them, and its leverage on the slope."""
     years = (day - day[:, :1]) / DAYS_PER_YEAR
-    span = np.where(count > 0, years, 0).max(axis=1)[:, None, None]
+    bends = np.take_along_axis(years, knots[:, 1:-1], axis=1)
     centred = years - np.average(years, axis=1, weights=count, keepdims=True)
-    terms = np.dstack([np.ones_like(years), centred, np.maximum(years[..., None] - span * BENDS, 0)])
+    terms = np.dstack([np.ones_like(years), centred, np.maximum(years[..., None] - bends[:, None, :], 0)])
     leverage = np.maximum((count * centred**2).sum(axis=1, keepdims=True), _TINY)
     slope = (count * centred * deviation).sum(axis=1, keepdims=True) / leverage
     evident = np.maximum(slope**2 - EVIDENT_SLOPE**2 * noise / leverage, 0)
-    return terms, np.sqrt(np.square([LEVEL_PRIOR, SLOPE_PRIOR, *[BEND_PRIOR] * len(BENDS)]) + evident)
+    variances = np.square([LEVEL_PRIOR, SLOPE_PRIOR, *[BENDS_PRIOR] * bends.shape[1]]) + evident
+    variances[:, 2:] /= max(bends.shape[1], 1)
+    return terms, np.sqrt(variances), leverage
 
 
 def _effect_terms(
     day: np.ndarray, count: np.ndarray, regressors: np.ndarray, settings: ForecastSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weekdays, the yearly waves and the regressors, and the priors that all series share."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weekdays, yearly waves and regressors; the priors that all series share; and the regressors' units."""
     days, day_index = np.unique(day, return_inverse=True)
     weekdays = np.arange(7 * settings.weekly)
-    harmonics = np.arange(YEARLY_HARMONICS * settings.yearly) + 1
+    harmonics = np.arange(settings.yearly_harmonics) + 1
     angle = 2 * np.pi * days[:, None] * harmonics / DAYS_PER_YEAR
-    calendar = np.hstack([(days[:, None] % 7 == weekdays) - 1 / 7, np.sin(angle), np.cos(angle)])
+    # Day 0 is a Thursday.
+    calendar = np.hstack([((days[:, None] + 3) % 7 == weekdays) - 1 / 7, np.sin(angle), np.cos(angle)])
     # Regressors are measured against their largest observed value, so their unit doesn't matter.
-    reach = np.abs(regressors * (count > 0)[..., None]).max(axis=1, keepdims=True)
-    terms = np.dstack([calendar[day_index.reshape(day.shape)], regressors / np.where(reach > 0, reach, 1)])
-    priors = [[WEEKDAY_PRIOR] * len(weekdays), *[YEARLY_PRIOR / harmonics] * 2, [REGRESSOR_PRIOR] * reach.shape[2]]
-    return terms, np.concatenate(priors)
+    reach = np.abs(regressors * (count > 0)[..., None]).max(axis=1)
+    reach[reach == 0] = 1
+    terms = np.dstack([calendar[day_index.reshape(day.shape)], regressors / reach[:, None, :]])
+    priors = [[WEEKDAY_PRIOR] * len(weekdays), *[YEARLY_PRIOR / harmonics] * 2, [REGRESSOR_PRIOR] * reach.shape[1]]
+    return terms, np.concatenate(priors), reach
+
+
+def _plain_weights(weights: np.ndarray, reach: np.ndarray, settings: ForecastSettings) -> np.ndarray:
+    """The weights of `_effect_terms`, restated for weekdays that are 1 or 0 and for regressors in their own units."""
+    weekdays, yearly, regressors = np.split(weights, [7 * settings.weekly, weights.shape[1] - reach.shape[1]], axis=1)
+    return np.hstack([weekdays - weekdays.sum(axis=1, keepdims=True) / 7, yearly, regressors / reach])
+
+
+def _variances(noise: np.ndarray, leverage: np.ndarray, bends: np.ndarray, span_days: np.ndarray) -> np.ndarray:
+    """The noise, the doubt about the slope, and the drift of a trend that goes on bending as it has so far."""
+    slope = 1 / (leverage / noise + SLOPE_PRIOR**-2)
+    drift = (bends**2).sum(axis=1, keepdims=True) / np.maximum(span_days, 1) / 3
+    return np.hstack([noise, slope / DAYS_PER_YEAR**2, drift / DAYS_PER_YEAR**2])

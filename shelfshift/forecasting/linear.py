@@ -22,7 +22,7 @@ def forecast(sales: DataFrame, settings: ForecastSettings = ForecastSettings())
     margin = f"{settings.interval_deviations}D * deviation"
     return (
         _models(sales, settings.min_observations)
-        .selectExpr("*", f"explode(sequence(1, {settings.horizon_days})) AS step")
+        .selectExpr("*", f"explode(sequence(1, {settings.by_day().horizon})) AS step")
         .selectExpr("*", "date_add(last_day, step) AS ds")
         .selectExpr("*", f"mean + slope * (unix_date(ds) - {_ORIGIN} - mid_day) + effects[{_WEEKDAY}] AS yhat")
         .select(*ITEM, "ds", "yhat", *columns(yhat_lower=f"yhat - {margin}", yhat_upper=f"yhat + {margin}"))

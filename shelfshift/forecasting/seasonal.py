@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfshift.forecasting import series
-from shelfshift.forecasting.fitting import fit
+from shelfshift.forecasting.fitting import Fit, fit
 from shelfshift.forecasting.series import DAY, OVER_SERIES, SERIES
 from shelfshift.functions import columns
 from shelfshift.operators.batches import Arrays, Groups, map_groups
@@ -24,8 +24,9 @@ def forecast(
     settings: ForecastSettings = ForecastSettings(),
     campaigns: DataFrame | None = None,
     holidays: DataFrame | None = None,
+    history: bool = True,
 ) -> DataFrame:
-    """`yhat` and its interval for each series' observed days and horizon.
+    """`yhat` and its interval for each series' horizon and, with `history`, its observed days.
 
     `campaigns` may have any numeric columns besides store, product and `ds`. Each series learns an
     effect for each of them, and for each name in `holidays`.
@@ -35,15 +36,15 @@ def forecast(
     shown = ["is_future", *regressors]
     if holidays is not None:
         days, shown = days.selectExpr("*", "holidays IS NOT NULL AS is_holiday"), [*shown, "is_holiday"]
-    return _predicted(days, shown, regressors, settings)
+    return _predicted(days, shown, regressors, settings, history)
 
 
 def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """Hold back the last `horizon_days` of sales; compare the model's error on them with the mean's."""
+    """Hold back the last `horizon` days of sales; compare the model's error on them with the mean's."""
     marked = (
         series.observations(sales)
         .withColumn("today", latest(sales))
-        .selectExpr(*DAY, "quantity", f"datediff(today, ds) < {settings.horizon_days} AS is_test")
+        .selectExpr(*DAY, "quantity", f"datediff(today, ds) < {settings.by_day().horizon} AS is_test")
     )
     training = columns(
         train_rows=f"sum(observations) {OVER_SERIES}",
@@ -55,11 +56,10 @@ def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings())
         .select("*", *training)
         .where(f"is_tested AND train_rows >= {settings.min_observations}")
     )
-    predictions = _predicted(days, ["observations", "train_rows", "train_mean"], [], settings)
+    predictions = _predicted(days, ["train_rows", "train_mean"], [], settings, history=False)
     actual = marked.where("is_test").groupBy(*DAY, "quantity").agg(*columns(repeats="count(*)"))
     return (
-        predictions.where("observations = 0")
-        .join(actual, DAY)
+        predictions.join(actual, DAY)
         .groupBy(*ITEM, "train_rows")
         .agg(
             *columns(
@@ -72,27 +72,48 @@ def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings())
     )
 
 
+def fitted_stacks(
+    batch: Groups, regressors: Sequence[str], settings: ForecastSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, Fit]]:
+    """Fit the series of a batch in stacks: their row numbers, which of those aren't padding, and their fits."""
+    day, count = batch["ds"].astype(np.int64), batch["observations"]
+    quantity, squares = (np.nan_to_num(batch[name].astype(np.float64)) for name in ("quantity", "squares"))
+    mean = quantity / np.maximum(count, 1)
+    scatter = np.maximum(squares - quantity * mean, 0)
+    extra = np.column_stack([holiday_flags(batch.table)[1], *(batch[name] for name in regressors)])
+    for rows, is_real in _stacks(batch):
+        observed = count[rows] * is_real, mean[rows], scatter[rows] * is_real
+        yield rows, is_real, fit(day[rows], *observed, extra[rows], settings)
+
+
+def holiday_flags(days: pa.Table) -> tuple[list[str], np.ndarray]:
+    """The holiday names among `days`, and a column of ones and zeros for each."""
+    if "holidays" not in days.column_names:
+        return [], np.zeros((days.num_rows, 0))
+    lists = days["holidays"].combine_chunks()
+    names = lists.flatten().dictionary_encode()
+    flags = np.zeros((days.num_rows, len(names.dictionary)))
+    flags[np.repeat(np.arange(days.num_rows), lists.value_lengths().fill_null(0)), names.indices] = 1
+    return names.dictionary.to_pylist(), flags
+
+
 def _predicted(
-    days: DataFrame, shown: Sequence[str], regressors: Sequence[str], settings: ForecastSettings
+    days: DataFrame, shown: Sequence[str], regressors: Sequence[str], settings: ForecastSettings, history: bool
 ) -> DataFrame:
-    """Fit each series to its observed days, and predict all its days."""
+    """Fit each series to its observed days, and predict the others; with `history`, the observed ones too."""
     kept = days.select(*DAY, *shown).dtypes
     deviations = settings.interval_deviations
 
     def predict(batch: Groups) -> Iterator[Arrays]:
-        day, count = batch["ds"].astype(np.int64), batch["observations"]
-        quantity, squares = (np.nan_to_num(batch[name].astype(np.float64)) for name in ("quantity", "squares"))
-        mean = quantity / np.maximum(count, 1)
-        scatter = np.maximum(squares - quantity * mean, 0)
-        extra = np.column_stack([_holiday_flags(batch.table), *(batch[name] for name in regressors)])
-        yhat, spread = np.empty((2, len(day)))
-        for rows, is_real in _stacks(batch):
-            fitted = fit(day[rows], count[rows] * is_real, mean[rows], scatter[rows] * is_real, extra[rows], settings)
-            yhat[rows[is_real]], spread[rows[is_real]] = (values[is_real] for values in fitted)
+        yhat, spread = np.empty((2, batch.table.num_rows))
+        for rows, is_real, fitted in fitted_stacks(batch, regressors, settings):
+            yhat[rows[is_real]], spread[rows[is_real]] = fitted.expected[is_real], fitted.spread[is_real]
         interval = dict(yhat=yhat, yhat_lower=yhat - deviations * spread, yhat_upper=yhat + deviations * spread)
-        yield {**{name: batch.table[name].chunk(0) for name, _ in kept}, **interval}
+        wanted = history | (batch["observations"] == 0)
+        described = {name: batch.table[name].chunk(0).filter(wanted) for name, _ in kept}
+        yield described | {name: values[wanted] for name, values in interval.items()}
 
-    schema = "".join(f"{name} {kind}, " for name, kind in kept) + "yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE"
+    schema = "".join(f"`{name}` {kind}, " for name, kind in kept) + "yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE"
     return map_groups(days, SERIES, ["ds"], predict, schema)
 
 
@@ -102,14 +123,3 @@ def _stacks(batch: Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for width in np.unique(widths):
         starts, sizes = batch.starts[widths == width, None], batch.sizes[widths == width, None]
         yield starts + np.minimum(np.arange(width), sizes - 1), np.arange(width) < sizes
-
-
-def _holiday_flags(days: pa.Table) -> np.ndarray:
-    """A column of ones and zeros for each holiday name among `days`."""
-    if "holidays" not in days.column_names:
-        return np.zeros((days.num_rows, 0))
-    lists = days["holidays"].combine_chunks()
-    names = lists.flatten().dictionary_encode()
-    flags = np.zeros((days.num_rows, len(names.dictionary)))
-    flags[np.repeat(np.arange(days.num_rows), lists.value_lengths().fill_null(0)), names.indices] = 1
-    return flags

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfshift.cluster import task_count
 from shelfshift.functions import columns
 from shelfshift.settings import ForecastSettings
-from shelfshift.sources.tables import ITEM
+from shelfshift.sources.tables import ITEM, InputError
 
 DAY = [*ITEM, "ds"]
 
@@ -19,6 +19,9 @@ DAY = [*ITEM, "ds"]
 SERIES = ["product_id", "store_id"]
 OVER_SERIES = f"OVER (PARTITION BY {', '.join(SERIES)})"
 
+# Names that the frame of a series uses itself.
+_TAKEN = {"observations", "quantity", "squares", "is_future", "holidays", "is_holiday", "length", "last", "step"}
+
 
 def observations(sales: DataFrame) -> DataFrame:
     """The dated sales as `ds` and `quantity`, where an unknown quantity is 0."""
@@ -38,7 +41,20 @@ def by_series(days: DataFrame) -> DataFrame:
 
 def regressor_names(campaigns: DataFrame | None) -> list[str]:
     """The numeric columns that `campaigns` gives for a store, product and day."""
-    return [] if campaigns is None else [column for column in campaigns.columns if column not in DAY]
+    names = [] if campaigns is None else [column for column in campaigns.columns if column not in DAY]
+    if taken := [name for name in names if name.lower() in _TAKEN]:
+        raise InputError(f"A regressor can't be called {', '.join(taken)}; rename the column.")
+    return names
+
+
+def horizon_dates(last: str, settings: ForecastSettings) -> str:
+    """An array of the dates that are forecast after the date `last`."""
+    return f"transform(sequence(1, {settings.horizon}), step -> {_later(last, 'step', settings)})"
+
+
+def calendar(holidays: DataFrame) -> DataFrame:
+    """Each holiday date with the sorted list of its names, `holidays`."""
+    return holidays.groupBy("ds").agg(*columns(holidays="sort_array(collect_set(holiday))"))
 
 
 def frame(
@@ -53,7 +69,7 @@ def frame(
     `holidays` lists the day's names, or is null.
     """
     regressors = regressor_names(campaigns)
-    peaks = {name: f"max({name})" for name in regressors}
+    peaks = {name: f"double(max(`{name}`))" for name in regressors}
     rows = observations(sales)
     if regressors:
         rows = rows.unionByName(campaigns, allowMissingColumns=True)
@@ -66,21 +82,28 @@ def frame(
     days = days.select(*DAY, *columns(is_future="observations = 0"), *day_sums(), *regressors)
     if holidays is None:
         return days
-    calendar = holidays.groupBy("ds").agg(*columns(holidays="sort_array(collect_set(holiday))"))
-    return days.join(calendar, "ds", "left").select(*days.columns, "holidays")
+    return days.join(calendar(holidays), "ds", "left").select(*days.columns, "holidays")
 
 
 def _with_horizon(days: DataFrame, regressors: Sequence[str], settings: ForecastSettings) -> DataFrame:
     """Keep the days that matter of the series that are long enough; the last day spawns the horizon."""
     extent = columns(
-        length=f"sum(observations) {OVER_SERIES}",
-        ahead=f"datediff(ds, max(IF(observations > 0, ds, NULL)) {OVER_SERIES})",
+        length=f"sum(observations) {OVER_SERIES}", last=f"max(IF(observations > 0, ds, NULL)) {OVER_SERIES}"
     )
-    blanked = {name: f"IF(step = 0, {name}, NULL)" for name in ("quantity", "squares", *regressors)}
+    blanked = {name: f"IF(step = 0, `{name}`, NULL)" for name in ("quantity", "squares", *regressors)}
+    later = _later("last", "step", settings)
+    on_horizon = f"ds IN ({', '.join(_later('last', str(step + 1), settings) for step in range(settings.horizon))})"
     return (
         days.select("*", *extent)
-        .where(f"length >= {settings.min_observations}")
-        .where(f"observations > 0 OR ahead BETWEEN 1 AND {settings.horizon_days}")
-        .selectExpr("*", f"explode(IF(ahead = 0, sequence(0, {settings.horizon_days}), array(0))) AS step")
-        .select(*ITEM, *columns(ds="date_add(ds, step)", observations="IF(step = 0, observations, 0)", **blanked))
+        .where(f"length >= {settings.min_observations} AND (observations > 0 OR {on_horizon})")
+        .selectExpr("*", f"explode(IF(ds = last, sequence(0, {settings.horizon}), array(0))) AS step")
+        .select(
+            *ITEM, *columns(ds=f"IF(step = 0, ds, {later})", observations="IF(step = 0, observations, 0)", **blanked)
+        )
     )
+
+
+def _later(date: str, steps: str, settings: ForecastSettings) -> str:
+    if settings.frequency == "monthly":
+        return f"add_months({date}, {steps})"
+    return f"date_add({date}, {7 if settings.frequency == 'weekly' else 1} * {steps})"

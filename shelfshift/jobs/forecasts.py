@@ -2,29 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.forecasting import demand, linear, seasonal, series
+from shelfshift.forecasting import demand, linear, models, seasonal, series
 from shelfshift.functions import columns, literal
 from shelfshift.jobs._steps import positions_of, with_routes
 from shelfshift.plans.gaps import open_gaps
 from shelfshift.plans.greedy import greedy_plan
 from shelfshift.settings import DayLimits, ForecastSettings
 from shelfshift.sources.folder import DataFolder
-from shelfshift.sources.tables import SALES
+from shelfshift.sources.results import ResultsFolder
+from shelfshift.sources.tables import CAMPAIGNS, HOLIDAYS, InputError
+
+_MODELS = "demand_models.parquet"
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, model: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Learn each item's trend and seasons, and predict its past and coming days with an interval."""
-    return seasonal.forecast(DataFolder(spark, data_dir).require(SALES).sales, model)
+    return seasonal.forecast(DataFolder(spark, data_dir).sales, model)
 
 
 def promotion_holiday_forecast(
     spark: SparkSession, data_dir: str, model: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """Forecast with learned effects of holidays and campaigns, so that planned campaigns show."""
-    data = DataFolder(spark, data_dir).require(SALES)
+    data = DataFolder(spark, data_dir)
     return seasonal.forecast(data.sales, model, data.campaigns, data.holidays)
 
 
+def demand_drivers(
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    model: ForecastSettings = ForecastSettings(),
+    regressors: str | None = None,
+) -> DataFrame:
+    """Learn and save each item's trend and effects, publish a forecast from them, and return their weights.
+
+    Every numeric column of the campaigns is a regressor, unless `regressors` names some, parted by commas.
+    """
+    data, results = DataFolder(spark, data_dir), ResultsFolder(spark, results_dir)
+    campaigns = data.read_given(CAMPAIGNS) if data.locate(CAMPAIGNS) else data.read_optional(CAMPAIGNS)[series.DAY]
+    if regressors is not None:
+        named = [name.strip() for name in regressors.split(",") if name.strip()]
+        if unknown := sorted(set(named) - set(campaigns.columns)):
+            raise InputError(f"The campaigns have no numeric column {', '.join(unknown)}.")
+        campaigns = campaigns.select(*series.DAY, *named)
+    saved = results.write_table(_MODELS, models.learn(data.sales, campaigns, data.read_optional(HOLIDAYS), model))
+    results.write_table("model_forecast.parquet", saved_model_forecast(spark, data_dir, results.path, model))
+    return models.terms(saved)
+
+
+def saved_model_forecast(
+    spark: SparkSession, data_dir: str, results_dir: str, model: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """Forecast from the models that `demand_drivers` saved, with the folder's campaigns but without its sales."""
+    data, results = DataFolder(spark, data_dir), ResultsFolder(spark, results_dir)
+    if not results.has(_MODELS):
+        raise InputError(f"{results.path_of(_MODELS)} not found. Run demand_drivers first.")
+    saved = spark.read.parquet(results.path_of(_MODELS))
+    return models.forecast(saved, data.read_optional(CAMPAIGNS), data.read_optional(HOLIDAYS), model)
+
+
 def trend_weekday_forecast(
     spark: SparkSession, data_dir: str, model: ForecastSettings = ForecastSettings()
 ) -> DataFrame:

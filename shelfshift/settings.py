@@ -47,25 +47,61 @@ class SearchSettings:
             raise SettingError("Probabilities must lie between 0 and 1.")
 
 
+@dataclass(frozen=True)
+class StressSettings:
+    """The percentages of each product's stores that a stress test's two scenarios put into excess and shortage."""
+
+    mild_excess: int = 20
+    mild_shortage: int = 20
+    severe_excess: int = 50
+    severe_shortage: int = 30
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if not all(0 <= percent <= 100 for pair in self.scenarios.values() for percent in pair):
+            raise SettingError("Percentages must lie between 0 and 100.")
+
+    @property
+    def scenarios(self) -> dict[str, tuple[int, int]]:
+        """Both percentages by the name of their scenario."""
+        return dict(mild=(self.mild_excess, self.mild_shortage), severe=(self.severe_excess, self.severe_shortage))
+
+
 @dataclass(frozen=True)
 class ForecastSettings:
-    """A series of at least `min_observations` sales rows is forecast `horizon_days` ahead."""
+    """A series of at least `min_observations` sales rows is forecast for `horizon` dates.
 
-    horizon_days: int = 14
+    These are a day, a week or a month apart, by `frequency`. The trend may bend at `trend_bends` dates, and
+    the yearly season has `yearly_harmonics` waves; with 0 there is none.
+    """
+
+    horizon: int = 14
     min_observations: int = 10
     interval_width: float = 0.8
     seasonality: str = "multiplicative"
     weekly: bool = True
-    yearly: bool = True
+    yearly_harmonics: int = 10
+    trend_bends: int = 25
+    frequency: str = "daily"
 
     def __post_init__(self) -> None:
-        if min(self.horizon_days, self.min_observations) < 1:
+        if min(self.horizon, self.min_observations) < 1:
             raise SettingError("Horizon and least series length must be at least 1.")
+        if min(self.yearly_harmonics, self.trend_bends) < 0:
+            raise SettingError("The numbers of harmonics and bends must not be negative.")
+        if self.frequency not in ("daily", "weekly", "monthly"):
+            raise SettingError("The frequency must be 'daily', 'weekly' or 'monthly'.")
         if not 0 < self.interval_width < 1:
             raise SettingError("The interval width must lie strictly between 0 and 1.")
         if self.seasonality not in ("additive", "multiplicative"):
             raise SettingError("Seasonality must be 'additive' or 'multiplicative'.")
 
+    def by_day(self) -> "ForecastSettings":
+        """These settings, for a job that adds up or holds back consecutive days and so can't skip any."""
+        if self.frequency != "daily":
+            raise SettingError("This job needs a daily forecast.")
+        return self
+
     @property
     def interval_deviations(self) -> float:
         """Half the interval's width, in standard deviations of a normal error."""

@@ -1,7 +1,8 @@
 """The learned forecast recovers known patterns and beats the plain average on held-out sales."""
 
 import math
-from datetime import timedelta
+from collections import defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -152,4 +153,77 @@ def test_fit_stays_finite_on_erratic_series(seasonality):
     mean = chance.choice([0.0, 0.0, 1.0, -1.0, 5.0, 1e12], shape)
     regressors = chance.choice([0.0, 0.0, 1.0], (*shape, 2))
     fitted = fit(day, count, mean, np.zeros(shape), regressors, ForecastSettings(seasonality=seasonality))
-    assert np.isfinite(fitted).all()
+    assert all(np.isfinite(values).all() for values in fitted)
+
+
+def test_ten_harmonics_recover_a_short_yearly_peak_that_three_miss(spark):
+    def pattern(day):
+        return 20 * (1 + math.exp(-(((day % 365.25 - 76) / 20) ** 2)))
+
+    sales, expected = sales_of(spark, pattern, days=800), [pattern(day) for day in range(800, 814)]
+    assert future_of(seasonal.forecast(sales).collect()) == pytest.approx(expected, rel=0.02)
+    coarse = seasonal.forecast(sales, ForecastSettings(yearly_harmonics=3, trend_bends=0))
+    assert future_of(coarse.collect()) != pytest.approx(expected, rel=0.1)
+
+
+@pytest.mark.parametrize(
+    ("frequency", "dates"),
+    [("weekly", [date(2025, 1, 27), date(2025, 2, 3)]), ("monthly", [date(2025, 2, 20), date(2025, 3, 20)])],
+)
+def test_the_horizon_follows_the_frequency_and_its_interval_widens(spark, frequency, dates):
+    planned = [(days_ago(-ahead), 1, 0, ahead) for ahead in range(1, 99)]
+    campaigns = spark.createDataFrame(planned, "ds DATE, store_id LONG, product_id LONG, push LONG")
+    rows = seasonal.forecast(sales_of(spark, lambda day: day % 5), ForecastSettings(2, frequency=frequency), campaigns)
+    last, *future = sorted(rows.collect())[209:]
+    assert [(row.ds, row.push) for row in future] == [(day, (day - TODAY).days) for day in dates]
+    assert last.yhat_upper - last.yhat < future[0].yhat_upper - future[0].yhat < future[1].yhat_upper - future[1].yhat
+
+
+def test_a_third_regressor_is_learned_and_saved_models_need_no_sales(spark, tmp_path):
+    def warmth(day):
+        return day * 37 % 11
+
+    days = [(days_ago(209 - day), 1, 0, 0.0, warmth(day)) for day in range(224)]
+    campaigns = spark.createDataFrame(days, "ds DATE, store_id LONG, product_id LONG, promotion DOUBLE, `air temp` INT")
+    for folder in ("data", "later"):
+        campaigns.write.parquet(str(tmp_path / folder / "demand_regressors.parquet"))
+    sales = sales_of(spark, lambda day: 20 + warmth(day))
+    sales.withColumn("quantity", sales.quantity.cast("long")).write.parquet(f"{tmp_path}/data/sales_history.parquet")
+
+    def weights(**options):
+        learned = forecasts.demand_drivers(spark, str(tmp_path / "data"), str(tmp_path), **options)
+        return dict(learned.where("kind = 'regressor'").select("term", "weight").collect())
+
+    assert weights(regressors="promotion") == {"promotion": 0}
+    assert weights() == {"promotion": 0, "air temp": pytest.approx(0.05, rel=0.02)}
+    ahead = sorted(forecasts.saved_model_forecast(spark, str(tmp_path / "later"), str(tmp_path)).collect())
+    assert [row.yhat for row in ahead] == pytest.approx([20 + warmth(day) for day in range(210, 224)], rel=0.01)
+
+
+def test_saved_terms_explain_the_fit_and_give_the_same_forecast(spark, odd_folder, tmp_path):
+    terms, dates = defaultdict(lambda: defaultdict(dict)), defaultdict(list)
+    for row in forecasts.demand_drivers(spark, odd_folder, str(tmp_path)).collect():
+        terms[row[:2]][row.kind][row.term] = row.weight
+    for *item, day in fetch(odd_folder, "SELECT store_id, product_id, sale_date FROM sales_history ORDER BY 3"):
+        dates[tuple(item)] += [day] if day else []
+    holidays = set(fetch(odd_folder, "SELECT ds, holiday FROM holidays"))
+    fitted = forecasts.promotion_holiday_forecast(spark, odd_folder).collect()
+
+    for row in (row for row in fitted if not row.is_future and row.yhat > 0):
+        model, observed = terms[row[:2]], dates[row[:2]]
+        places = [-1, *(round(bend * (math.floor(0.8 * len(observed)) - 1) / 25) for bend in range(26))]
+        knots = sorted({observed[place] for place in places})
+        assert set(model["trend"]) == set(map(str, knots)) and set(model["holiday"]) == {"Lanterns", "Éclat", "Oars"}
+        assert sum(model["weekday"].values()) == pytest.approx(0, abs=1e-9) and len(model["yearly"]) == 20
+
+        angle = 2 * math.pi * (row.ds - date(1970, 1, 1)).days / 365.25
+        waves = {f"{wave.__name__}{n}": wave(n * angle) for wave in (math.sin, math.cos) for n in range(1, 11)}
+        effect = sum(weight * waves[term] for term, weight in model["yearly"].items())
+        effect += sum(weight for name, weight in model["holiday"].items() if (row.ds, name) in holidays)
+        effect += sum(weight * row[name] for name, weight in model["regressor"].items())
+        effect += model["weekday"][str(row.ds.isoweekday())]
+        levels = [model["trend"][str(knot)] for knot in knots]
+        trend = np.interp(row.ds.toordinal(), [knot.toordinal() for knot in knots], levels)
+        assert trend * (1 + effect) == pytest.approx(row.yhat, abs=1e-6)
+    published = spark.read.parquet(str(tmp_path / "model_forecast.parquet")).collect()
+    assert_same_rows(published, [(*row[:3], *row[-3:]) for row in fitted if row.is_future])
