@@ -25,7 +25,8 @@ def network_export(
     data = DataFolder(spark, data_dir, {DRAFTS: plans_path})
     results = ResultsFolder(spark, results_dir)
     nodes, edges = _graphs(data)
-    summary = reports.network_summary(edges, data.stores)
+    flows = edges.select(*network.EDGE, "units_transferred", "number_of_products")
+    summary = reports.network_summary(flows, data.stores)
     run_together(
         spark,
         partial(write_graphml, results, _NETWORKS, nodes, edges),
@@ -59,7 +60,7 @@ def graphml_chart_data(spark: SparkSession, data_dir: str, results_dir: str | No
 def transfer_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the units and products that each store sends and receives under each plan."""
     data = DataFolder(spark, data_dir)
-    return network.described_nodes(data.drafts, data.stores, data.products)
+    return network.described_nodes(data.drafts, data.stores, network.name_ranges(data.products))
 
 
 def network_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +99,9 @@ def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graphs(data: DataFolder) -> list[DataFrame]:
+    drafts, names = data.drafts, network.name_ranges(data.products)
     return run_together(
         data.spark,
-        partial(materialize, network.described_nodes(data.drafts, data.stores, data.products)),
-        partial(materialize, network.described_edges(data.drafts, data.products)),
+        partial(materialize, network.described_nodes(drafts, data.stores, names)),
+        partial(materialize, network.described_edges(drafts, names)),
     )

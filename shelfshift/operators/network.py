@@ -28,19 +28,31 @@ def flows(transfers: DataFrame) -> DataFrame:
     )
 
 
-def described_edges(transfers: DataFrame, products: DataFrame) -> DataFrame:
-    """Edges with units, products by count and name, cost and mean distance."""
-    sums = columns(units="sum(units)", cost="sum(transport_cost)", km="sum(distance_km)", trips="count(distance_km)")
+def name_ranges(products: DataFrame) -> DataFrame:
+    """Each product's name with its `name_range`, the number of a task-sized range of the sorted names.
+
+    Lists of names are deduplicated and sorted range by range, so that only the finished pieces of a busy
+    store's list meet in one task.
+    """
+    ranged = products.select("product_id", "product_name").repartitionByRange("product_name")
+    return materialize(ranged.selectExpr("*", "spark_partition_id() AS name_range"))
+
+
+def described_edges(transfers: DataFrame, names: DataFrame) -> DataFrame:
+    """Edges with units, products by count and by their `name_ranges`, cost and mean distance."""
+    sums = dict(units="sum(units)", cost="sum(transport_cost)", km="sum(distance_km)", trips="count(distance_km)")
     return (
         transfers.groupBy(*EDGE, "product_id")
-        .agg(*sums)
-        .join(products.select("product_id", "product_name"), "product_id", "left")
+        .agg(*columns(**sums))
+        .join(names, "product_id", "left")
+        .groupBy(*EDGE, "name_range")
+        .agg(*columns(**_sums_of(*sums), products="count(*)", piece=_name_piece("product_name")))
         .groupBy(*EDGE)
         .agg(
             *columns(
                 units_transferred="sum(units)",
-                number_of_products="count(*)",
-                product_list=_name_list("product_name"),
+                number_of_products="sum(products)",
+                product_list=_name_list("piece"),
                 total_transport_cost=total("cost"),
                 avg_distance_km="try_divide(sum(km), sum(trips))",
                 weight="sum(units)",
@@ -49,23 +61,22 @@ def described_edges(transfers: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def described_nodes(transfers: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Nodes with their name, and the units and products that they send and receive."""
+def described_nodes(transfers: DataFrame, stores: DataFrame, names: DataFrame) -> DataFrame:
+    """Nodes with their name, and the units and the products of `name_ranges` that they send and receive."""
+    figures = _unit_totals("units") | dict(
+        products_sent_count="count_if(sends)", products_received_count="count_if(NOT sends)"
+    )
+    listed = dict(products_sent_list="sends", products_received_list="NOT sends")
+    pieces = {name: _name_piece(f"IF({condition}, product_name, NULL)") for name, condition in listed.items()}
     nodes = (
         _ends(transfers, "product_id", "units")
         .groupBy(*NODE, "product_id", "sends")
         .agg(*columns(units="sum(units)"))
-        .join(products.select("product_id", "product_name"), "product_id", "left")
+        .join(names, "product_id", "left")
+        .groupBy(*NODE, "name_range")
+        .agg(*columns(**figures, **pieces))
         .groupBy(*NODE)
-        .agg(
-            *columns(
-                **_unit_totals("units"),
-                products_sent_count="count_if(sends)",
-                products_received_count="count_if(NOT sends)",
-                products_sent_list=_name_list("IF(sends, product_name, NULL)"),
-                products_received_list=_name_list("IF(sends, NULL, product_name)"),
-            )
-        )
+        .agg(*columns(**_sums_of(*figures), **{name: _name_list(name) for name in pieces}))
     )
     return with_store_name(nodes, stores)
 
@@ -201,8 +212,16 @@ def _unit_totals(units: str) -> dict[str, str]:
     )
 
 
-def _name_list(name: str) -> str:
-    return f"array_join(sort_array(collect_set({name})), ', ')"
+def _sums_of(*names: str) -> dict[str, str]:
+    return {name: f"sum({name})" for name in names}
+
+
+def _name_piece(name: str) -> str:
+    return f"IF(count({name}) > 0, struct(name_range, array_join(sort_array(collect_set({name})), ', ') AS text), NULL)"
+
+
+def _name_list(piece: str) -> str:
+    return f"array_join(sort_array(collect_list({piece})).text, ', ')"
 
 
 def _scaled(edges: DataFrame, **styles: str) -> DataFrame:
