@@ -20,13 +20,28 @@ from shelfshift.jobs import (
     sales,
     search,
     stock,
+    stress,
     upkeep,
     uploads,
 )
 from shelfshift.settings import SettingError
 from shelfshift.sources.tables import InputError
 
-_MODULES = (rebalancing, stock, sales, checks, routes, planning, search, drafts, network, forecasts, uploads, upkeep)
+_MODULES = (
+    rebalancing,
+    stress,
+    stock,
+    sales,
+    checks,
+    routes,
+    planning,
+    search,
+    drafts,
+    network,
+    forecasts,
+    uploads,
+    upkeep,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -15,6 +15,11 @@ def one_to(highest: str, seed: int, *keys: str) -> str:
     return f"(1 + pmod({lot(seed, *keys)}, {highest}))"
 
 
+def fraction(seed: int, *keys: str) -> str:
+    """A number drawn evenly from 0 up to 1."""
+    return f"(shiftrightunsigned({lot(seed, *keys)}, 11) / {2**53}D)"
+
+
 def distinct_up_to(count: int, highest: str, seed: int, *keys: str) -> str:
     """An array of `count` different numbers from 1 to `highest`, or all of them if there are fewer.
 

@@ -1,4 +1,4 @@
-"""Run one or both planners on the same gaps, judge their plans, and publish the outcome."""
+"""Run planners on the same gaps, judge their plans, and publish the outcome."""
 
 import logging
 import time
@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 
 from shelfshift.cluster import materialize, run_together
 from shelfshift.functions import columns, literal
+from shelfshift.jobs._steps import publish_progress
 from shelfshift.plans import impact, reports, review
 from shelfshift.plans.genetic import genetic_plan
 from shelfshift.plans.greedy import greedy_plan
+from shelfshift.plans.optimal import optimal_plan
 from shelfshift.plans.pricing import Routes
 from shelfshift.settings import DayLimits, SearchSettings
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import ROUTE
+from shelfshift.sources.tables import PRODUCTS, ROUTE
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +36,11 @@ class Planner:
 
 RULE_BASED = Planner(1, "Rule-Based", "rule_based_transfers.csv", "rule_based_impact.csv")
 GENETIC = Planner(2, "Genetic Algorithm", "genetic_transfers.csv", "genetic_impact.csv")
+OPTIMAL = Planner(3, "Optimal", "optimal_transfers.csv", "optimal_impact.csv")
 BOTH = (RULE_BASED, GENETIC)
 
 # The name of the planner behind a row's `plan_id`.
-ALGORITHM = f"map({', '.join(f'{planner.plan_id}L, {literal(planner.name)}' for planner in BOTH)})[plan_id]"
+ALGORITHM = f"map({', '.join(f'{each.plan_id}L, {literal(each.name)}' for each in (*BOTH, OPTIMAL))})[plan_id]"
 
 _BEST_PLAN = "best_transfer_plan.csv"
 
@@ -49,6 +52,7 @@ class Contest:
         self.data, self.results, self.positions, self.limits = data, results, positions, limits
         self.plans: dict[Planner, DataFrame] = {}
         self._progress: DataFrame | None = None
+        self._seconds: dict[str, float] = {}
 
     def plan(self, planners: Sequence[Planner], gaps: DataFrame, routes: Routes, search: SearchSettings) -> None:
         """Run the planners side by side."""
@@ -72,7 +76,7 @@ class Contest:
         summary = reports.result_summary(scores, ALGORITHM)
         writes = [partial(self.results.write_text, "result_summary.txt", summary, reports.ORDER)]
         if self._progress is not None:
-            writes.append(self._report_progress)
+            writes.append(partial(publish_progress, self._progress, self.results))
         for planner in self.plans:
             row = rows[planner.plan_id]
             if row.transfers or self.results.has(planner.plan_output):
@@ -110,19 +114,29 @@ class Contest:
             self.data.spark,
             partial(self._report_impact, winner),
             partial(self._write_best_plan, winner),
-            partial(self.results.write_csv, "algorithm_comparison.csv", comparison),
+            partial(self._write_comparison, comparison),
             partial(self.results.write_json, "run_summary.json", summary),
         )
         return comparison, winner
 
+    def publish_beside_others(self, planner: Planner) -> None:
+        """Write one planner's plan unless it is empty, its impact, and the comparison of all the plans."""
+        run_together(
+            self.data.spark,
+            partial(self.results.write_unless_empty, planner.plan_output, self.plans[planner]),
+            partial(self._write_impact, planner.impact_output, self._impacts(planner)),
+            lambda: self._write_comparison(self._comparison().drop("is_best")),
+        )
+
     def _run(self, planner: Planner, gaps: DataFrame, routes: Routes, search: SearchSettings) -> DataFrame:
         started = time.monotonic()
         if planner == GENETIC:
             found = genetic_plan(gaps, routes, search)
             plan, self._progress = materialize(found.plan), found.progress
         else:
-            plan = materialize(greedy_plan(gaps, routes))
-        log.info("%s planning took %.1f s", planner.name, time.monotonic() - started)
+            plan = materialize((optimal_plan if planner == OPTIMAL else greedy_plan)(gaps, routes))
+        self._seconds[planner.name] = time.monotonic() - started
+        log.info("%s planning took %.1f s", planner.name, self._seconds[planner.name])
         return plan
 
     def _comparison(self) -> DataFrame:
@@ -133,7 +147,13 @@ class Contest:
 
     def _impacts(self, *planners: Planner) -> DataFrame:
         plan_ids = [planner.plan_id for planner in planners]
-        return impact.impacts(self.transfers(*planners), self.positions, self.data.products, self.limits, plan_ids)
+        products = self.data.read_given(PRODUCTS)
+        return impact.impacts(self.transfers(*planners), self.positions, products, self.limits, plan_ids)
+
+    def _write_comparison(self, comparison: DataFrame) -> None:
+        seconds = ", ".join(f"{literal(name)}, {taken:.3f}D" for name, taken in self._seconds.items())
+        timed = comparison.select("*", *columns(run_seconds=f"map({seconds})[algorithm]"))
+        self.results.write_csv("algorithm_comparison.csv", timed)
 
     def _report_impact(self, planner: Planner) -> None:
         figures = materialize(self._impacts(planner))
@@ -148,9 +168,3 @@ class Contest:
     def _write_best_plan(self, planner: Planner) -> None:
         laid_out = review.names_first(self.plans[planner], self.data.stores, self.data.products)
         self.results.write_csv(_BEST_PLAN, laid_out.orderBy(*review.costliest_first(*ROUTE, "product_id")))
-
-    def _report_progress(self) -> None:
-        progress = materialize(self._progress.repartition(1).sortWithinPartitions("generation"))
-        self.results.write_csv("genetic_progress.csv", progress)
-        for row in progress.select("generation", "best_fitness", "avg_fitness").collect():
-            log.info("Generation %d: best fitness %.0f, average %.0f", *row)

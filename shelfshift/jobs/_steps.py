@@ -59,3 +59,11 @@ def publish_analysis(data: DataFolder, measured: DataFrame, results: ResultsFold
         report_totals,
     )
     return analysis
+
+
+def publish_progress(progress: DataFrame, results: ResultsFolder) -> None:
+    """Write and log the best and the average fitness of each generation of a search."""
+    progress = materialize(progress.repartition(1).sortWithinPartitions("generation"))
+    results.write_csv("genetic_progress.csv", progress)
+    for row in progress.select("generation", "best_fitness", "avg_fitness").collect():
+        log.info("Generation %d: best fitness %.0f, average %.0f", *row)

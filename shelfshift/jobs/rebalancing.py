@@ -8,23 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift.cluster import materialize, run_together
 from shelfshift.forecasting import demand, seasonal
-from shelfshift.functions import columns, literal
-from shelfshift.jobs._contest import ALGORITHM, BOTH, GENETIC, RULE_BASED, Contest, Planner
-from shelfshift.jobs._steps import positions_of, publish_analysis, with_routes
+from shelfshift.functions import columns, literal, total
+from shelfshift.jobs._contest import ALGORITHM, BOTH, GENETIC, OPTIMAL, RULE_BASED, Contest, Planner
+from shelfshift.jobs._steps import gaps_of, positions_of, publish_analysis, publish_progress, with_routes
 from shelfshift.operators import imbalance, input_checks, stock
 from shelfshift.plans import impact
 from shelfshift.plans.gaps import open_gaps
+from shelfshift.plans.genetic import genetic_plan
 from shelfshift.settings import DayLimits, ForecastSettings, SearchSettings, SettingError
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import ITEM, PLANNING_INPUTS
+from shelfshift.sources.tables import COSTS, DISTANCES, INVENTORY, ITEM, PLANNING_INPUTS, PRODUCTS, SALES
 
 log = logging.getLogger(__name__)
 
 _PLANNERS = {"both": BOTH, "rule-based": (RULE_BASED,), "genetic": (GENETIC,)}
-
-# A warning names this many stores; `route_coverage_check` lists all.
-_STORES_IN_WARNING = 20
+_STRANDED = "stranded_stores.csv"
 
 
 def rule_based_rebalancing(
@@ -53,6 +52,50 @@ def genetic_rebalancing(
     return contest.named_plan(GENETIC)
 
 
+def coverage_genetic_plan(
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    limits: DayLimits = DayLimits(),
+    search: SearchSettings = SearchSettings(),
+) -> DataFrame:
+    """Evolve a plan that weighs transport cost against the margin lost on unmet need; publish it with its totals.
+
+    A unit that isn't delivered loses its product's price less its cost, or nothing if that is unknown or
+    negative. A `search.unmet_penalty` above 0 is charged for every product instead.
+    """
+    data = DataFolder(spark, data_dir).require(SALES, INVENTORY, PRODUCTS, DISTANCES, COSTS)
+    results = ResultsFolder(spark, results_dir)
+    penalty = f"{search.unmet_penalty}D" if search.unmet_penalty else "greatest(price - cost, 0D)"
+    margins = gaps_of(data, limits).join(data.products, "product_id", "left")
+    gaps, routes = with_routes(data, margins.select(*ITEM, "is_source", "gap_units", *columns(unmet_penalty=penalty)))
+    found = genetic_plan(gaps, routes, search)
+    penalties = gaps.select("product_id", "unmet_penalty").distinct()
+    plan = materialize(found.plan.join(penalties, "product_id").select(*found.plan.columns, "unmet_penalty"))
+    run_together(
+        spark,
+        partial(results.write_unless_empty, "coverage_transfers.csv", plan),
+        partial(publish_progress, found.progress, results),
+        partial(_report_coverage, gaps, plan, results),
+    )
+    return plan
+
+
+def optimal_transfer_plan(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, limits: DayLimits = DayLimits()
+) -> DataFrame:
+    """Find the cheapest plan that serves as much need as possible; publish it, its impact and what it saves.
+
+    The comparison sets it beside the rule-based plan.
+    """
+    data = DataFolder(spark, data_dir).require(SALES, INVENTORY, PRODUCTS, DISTANCES, COSTS)
+    positions, routes = with_routes(data, positions_of(data, limits))
+    contest = Contest(data, ResultsFolder(spark, results_dir), positions, limits)
+    contest.plan([RULE_BASED, OPTIMAL], open_gaps(positions), routes, SearchSettings())
+    contest.publish_beside_others(OPTIMAL)
+    return contest.plans[OPTIMAL]
+
+
 def full_rebalancing(
     spark: SparkSession,
     data_dir: str,
@@ -112,7 +155,7 @@ def forecast_rebalancing(
     with the units that the plan brings and takes.
     """
     data = _checked_inputs(spark, data_dir)
-    future = seasonal.forecast(data.sales, model).where("is_future")
+    future = seasonal.forecast(data.sales, model.by_day(), history=False)
     forecast_gaps, (positions, routes), _ = run_together(
         spark,
         partial(materialize, demand.against_stock(demand.horizon_demand(future), data.inventory)),
@@ -125,7 +168,7 @@ def forecast_rebalancing(
     run_together(
         spark,
         partial(contest.plan, BOTH, open_gaps(items), routes, search),
-        partial(_warn_of_stranded_stores, data, items),
+        partial(_report_stranded_stores, data, items, contest.results),
     )
     _, winner = contest.publish_cheapest({f"forecast_{name}": count for name, count in counts.items()})
     chosen = contest.transfers(winner) if winner else contest.transfers()
@@ -181,10 +224,25 @@ def _report_null_costs(data: DataFolder) -> None:
     log.log(level, "The cost matrix has %d null cells, %d of them off the diagonal", cells, off_diagonal)
 
 
-def _warn_of_stranded_stores(data: DataFolder, items: DataFrame) -> None:
+def _report_stranded_stores(data: DataFolder, items: DataFrame, results: ResultsFolder) -> None:
     gaps = items.where("excess_units > 0 OR needed_units > 0").select("store_id", "excess_units", "needed_units")
     labelled = gaps.selectExpr("*", "IF(excess_units > 0, 'Excess', 'Needed') AS inventory_status")
-    stranded = materialize(input_checks.stranded_stores(labelled, data.costs).select("store_id").distinct())
-    if count := stranded.count():
-        first = [row.store_id for row in stranded.orderBy("store_id").take(_STORES_IN_WARNING)]
-        log.warning("%d stores with gaps are missing from the cost matrix, first of all %s", count, first)
+    stranded = materialize(input_checks.stranded_stores(labelled, data.costs))
+    results.write_unless_empty(_STRANDED, stranded.orderBy("store_id", "side"))
+    if count := stranded.select("store_id").distinct().count():
+        log.warning("%d stores with gaps are missing from the cost matrix; %s lists them", count, _STRANDED)
+
+
+def _report_coverage(gaps: DataFrame, plan: DataFrame, results: ResultsFolder) -> None:
+    wanted = gaps.where("NOT is_source").selectExpr("gap_units AS needed", "0L AS units", "0D AS cost", "unmet_penalty")
+    totals = dict(
+        needed_units=total("needed"),
+        delivered_units=total("units"),
+        unmet_units=total("needed - units"),
+        transport_cost=total("cost"),
+        total_penalty=total("(needed - units) * unmet_penalty"),
+    )
+    rows = wanted.union(plan.selectExpr("0L", "units", "transport_cost", "unmet_penalty"))
+    summary = materialize(rows.agg(*columns(**totals)))
+    results.write_json("coverage_summary.json", summary)
+    log.info("%d units needed, %d delivered, %d unmet; transport costs %.2f, unmet need %.2f", *summary.first())

@@ -1,8 +1,10 @@
 """What-if views of the chain: restated demand, drawn stress-test groups, an even catalogue."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from shelfshift.functions import columns, draws, total
+from shelfshift.functions import columns, cover, draws, literal, total
 from shelfshift.operators.ranking import numbered
 from shelfshift.operators.sales import item_sales
 from shelfshift.settings import SEED, SettingError
@@ -15,6 +17,10 @@ SEASONS = (
     ("Beauty", (6, 7, 8), 1.3),
 )
 
+# A stress test's least and most days of cover by status, and the largest share of stores out of balance.
+STRESS_DAYS = dict(Excess=(25.2, 35.7), Shortage=(2.1, 5.6), Balanced=(7.0, 18.9))
+MOST_UNBALANCED = 0.7
+
 
 def restate_sales(sales: DataFrame, stores: DataFrame, products: DataFrame, factors: DataFrame) -> DataFrame:
     """Monthly units by city and category, as sold and as scaled by `factors` and the season.
@@ -53,26 +59,39 @@ def draw_status_quotas(sales: DataFrame, percent: int = 20, seed: int = SEED) ->
     """
     if not 0 <= percent <= 50:
         raise SettingError("The two groups can take at most 50 percent of the stores each.")
-    shuffled = f"{draws.lot(seed, 'product_id', 'store_id')}, store_id"
-    status = "CASE WHEN turn <= quota THEN 'Excess' WHEN turn <= 2 * quota THEN 'Shortage' ELSE 'Balanced' END"
+    status = _drawn_status("quota", "quota")
     return (
-        item_sales(sales)
-        .where("quantity_sum > 0")
-        .select(
-            "product_id",
-            "store_id",
-            *columns(
-                selling_stores="count(*) OVER (PARTITION BY product_id)",
-                turn=f"row_number() OVER (PARTITION BY product_id ORDER BY {shuffled})",
-            ),
-        )
-        .where("selling_stores >= 2")
-        .select("*", *columns(quota=f"greatest(1, selling_stores * {percent} DIV 100)"))
+        _shuffled_sellers(item_sales(sales), seed)
+        .select("product_id", "store_id", "selling_stores", "turn", *columns(quota=_quota(str(percent))))
         .select("*", *columns(balanced_stores="selling_stores - 2 * quota", assigned_status=status))
         .drop("turn")
     )
 
 
+def stressed_stock(sold: DataFrame, scenarios: Mapping[str, tuple[int, int]], seed: int = SEED) -> DataFrame:
+    """Stock for each selling item of `item_sales` in each scenario, given by its percentages of excess and shortage.
+
+    Per product, that share of the stores is drawn for each status, and at least one. Both quotas shrink in
+    proportion if together they exceed `MOST_UNBALANCED`. An item's stock then covers a drawn number of days.
+    """
+    listed = ", ".join(f"{literal(name)}, {excess}, {shortage}" for name, (excess, shortage) in scenarios.items())
+    items = sold.selectExpr("*", f"stack({len(scenarios)}, {listed}) AS (scenario, excess_percent, shortage_percent)")
+    both, most = f"({_quota('excess_percent')} + {_quota('shortage_percent')})", f"selling_stores * {MOST_UNBALANCED}D"
+    quotas = {
+        f"{side}_quota": f"greatest(1, floor({_quota(f'{side}_percent')} * least({most} / {both}, 1)))"
+        for side in ("excess", "shortage")
+    }
+    share = draws.fraction(seed, "'days'", "scenario", "product_id", "store_id")
+    days = " ".join(f"WHEN '{name}' THEN {low}D + {high - low}D * {share}" for name, (low, high) in STRESS_DAYS.items())
+    return (
+        _shuffled_sellers(items, seed, "scenario")
+        .select("*", *columns(**quotas, avg_daily_sales=cover.daily_sales("quantity_sum", "quantity_count")))
+        .select("*", *columns(assigned_status=_drawn_status(*quotas)))
+        .select("scenario", "store_id", "product_id", *quotas, "assigned_status", "avg_daily_sales")
+        .select("*", *columns(current_stock=f"floor(greatest(1, avg_daily_sales) * CASE assigned_status {days} END)"))
+    )
+
+
 def even_split(products: DataFrame) -> DataFrame:
     """Each category's products against an even share of all; the first categories take the remainder."""
     whole = products.agg(*columns(whole="struct(count(*) AS products, count(DISTINCT category) AS categories)"))
@@ -83,3 +102,20 @@ def even_split(products: DataFrame) -> DataFrame:
         .withColumn("whole", whole.scalar())
         .select("category", "product_count", *columns(even_share=share))
     )
+
+
+def _shuffled_sellers(sold: DataFrame, seed: int, *scope: str) -> DataFrame:
+    """The items of products with two or more `selling_stores`, each with its random `turn` among them."""
+    product = f"PARTITION BY {', '.join([*scope, 'product_id'])}"
+    shuffled = f"{draws.lot(seed, *scope, 'product_id', 'store_id')}, store_id"
+    turn = f"row_number() OVER ({product} ORDER BY {shuffled})"
+    drawn = columns(selling_stores=f"count(*) OVER ({product})", turn=turn)
+    return sold.where("quantity_sum > 0").select("*", *drawn).where("selling_stores >= 2")
+
+
+def _quota(percent: str) -> str:
+    return f"greatest(1, selling_stores * {percent} DIV 100)"
+
+
+def _drawn_status(excess: str, shortage: str) -> str:
+    return f"IF(turn <= {excess}, 'Excess', IF(turn <= {excess} + {shortage}, 'Shortage', 'Balanced'))"
