@@ -21,7 +21,7 @@ from shelfshift.llm.frames import batch_maker, project
 _FOUND = "query_id long, vec_id long, score double"
 
 # A window reaches this many radii to each side. The radius starts at the first value and grows by the second.
-_REACH, _FIRST_RADIUS, _GROWTH = 1.4, 0.125, 1.5
+_REACH, _FIRST_RADIUS, _GROWTH = 1.4, 0.25, 1.2
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class IndexSettings:
     """
 
     projections: int = 128
-    slack: float = 1.5
+    slack: float = 1.3
     shard_rows: int = 16_384
     block_queries: int = 512
     seed: int = 0
@@ -79,7 +79,8 @@ def nearest_neighbours(
         return pa.Table.from_batches([make_batch(**found)])
 
     key = ["shard", "block", "length"]
-    cells = dealt(vectors, "shard", shards, "block", blocks).unionByName(dealt(queries, "block", blocks, "shard", shards))
+    cells = dealt(vectors, "shard", shards, "block", blocks)
+    cells = cells.unionByName(dealt(queries, "block", blocks, "shard", shards))
     cells = cells.withColumn("length", F.size("embedding")).repartition(task_count(vectors.sparkSession), *key)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = cells.groupBy(*key).applyInArrow(search, _FOUND).withColumn("rank", rank)
