@@ -30,7 +30,7 @@ _LEAKS = "doc long, version long, doc_id long, item_id long, start long, stop lo
 
 # Marks that part words: those of ASCII and Latin-1, general punctuation, and that of East Asian scripts.
 _ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_OTHER_MARKS = re.compile("[¡«»¿ -⁯　-〿]")
+_OTHER_MARKS = re.compile(r"[¡«»¿\u2000-\u206f\u3000-\u303f]")
 
 # A word's vote weighs its bytes, up to this many; a window's votes then fit 16 bits.
 _HEAVIEST_WORD, _LARGEST_WINDOW = 8, 4096

@@ -77,7 +77,8 @@ def running_totals(rows: DataFrame, order: Sequence[str | Column], **weights: Co
                 carried[name] += weight.sum()
             yield batch
 
-    summed = stage(ranged.mapInArrow(add_up, StructType([*ranged.schema, *(StructField(n, LongType()) for n in names)])))
+    schema = StructType([*ranged.schema, *(StructField(name, LongType()) for name in names)])
+    summed = stage(ranged.mapInArrow(add_up, schema))
     totals = sorted(summed.groupBy("_task").agg(*(F.sum(f"{name}_weight").alias(name) for name in names)).collect())
     offsets = {"_task": pa.array([total["_task"] for total in totals], pa.int32())}
     for name in names:

@@ -82,7 +82,8 @@ def _quotas(measured: DataFrame, recipe: Recipe) -> DataFrame:
     sources = sources.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
 
     draws = measured.groupBy("source", "draw").agg(F.sum("size").alias("size"))
-    ordered = attach(running_totals(draws, [by_name, "draw"], before=F.col("size")), sources, {"source": F.col("source")})
+    ordered = running_totals(draws, [by_name, "draw"], before=F.col("size"))
+    ordered = attach(ordered, sources, {"source": F.col("source")})
     middle = F.col("before") - F.col("source_start") + F.col("size") / 2
     fits = middle < F.col("target") - F.col("epochs") * F.col("source_size")
     per_source = ordered.groupBy("source", "source_size", "target", "epochs")

@@ -41,7 +41,7 @@ STATISTICS = (
     "top_word_share",
     "distinct_pair_share",
     "top_pair_share",
-    "words_per_line",
+    "mean_line_bytes",
     "distinct_line_share",
     "top_line_share",
 )
@@ -88,12 +88,7 @@ def keep_good(docs: DataFrame, model: Forest, min_score: float) -> DataFrame:
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of `STATISTICS` for each text."""
-    found = _byte_statistics(texts) | _word_statistics(texts)
-    split = pc.split_pattern(texts.cast(pa.large_binary()).fill_null(b""), b"\n")
-    filled = pc.binary_length(split.flatten()).to_numpy() > 0
-    lines, counts = split.flatten().filter(filled), run_sums(filled, split.offsets.to_numpy())
-    found["words_per_line"] = found["words"] / np.maximum(counts, 1)
-    found["distinct_line_share"], found["top_line_share"] = _variety(lines.dictionary_encode().indices.to_numpy(), counts)
+    found = _byte_statistics(texts) | _word_statistics(texts) | _line_statistics(texts)
     return np.column_stack([found[name] for name in STATISTICS])
 
 
@@ -133,6 +128,15 @@ def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     return found | {"words": counts}
 
 
+def _line_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    split = pc.split_pattern(texts.cast(pa.large_binary()).fill_null(b""), b"\n")
+    sizes, bounds = pc.binary_length(split.flatten()).to_numpy(), split.offsets.to_numpy()
+    lines, counts = split.flatten().filter(sizes > 0), run_sums(sizes > 0, bounds)
+    distinct, top = _variety(lines.dictionary_encode().indices.to_numpy(), counts)
+    mean = run_sums(sizes, bounds) / np.maximum(counts, 1)
+    return {"mean_line_bytes": mean, "distinct_line_share": distinct, "top_line_share": top}
+
+
 def _variety(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For consecutive runs of values: the share that is distinct, and the share of the most frequent."""
     run = np.repeat(np.arange(len(sizes)), sizes)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshift.cluster import stage
+from shelfshift.cluster import stage, task_count
 from shelfshift.llm.arrays import bounds_of, slabs
 from shelfshift.llm.components import component_roots, unite
 from shelfshift.llm.frames import attach, document_key, project, text_bytes, unused_name
@@ -66,7 +66,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = 2
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"The distance must be from 0 to {_BITS - 1} bits.")
     chains = _chain_masks(max(max_distance + 1, 2))
-    members = _cell_members(fingerprints, chains)
+    members = _cell_members(fingerprints.repartition(task_count(fingerprints.sparkSession), "fingerprint"), chains)
     tiles = {
         f"{side}_tiles": F.ceil(F.count_if(F.col("is_home") == is_home) / tile_rows)
         for side, is_home in (("home", True), ("guest", False))
