@@ -4,6 +4,7 @@ The jobs return counts and digests per document, which are small enough to keep
 runs. The operators that they call return the texts, spans and files themselves.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from shelfshift.llm.token_counts import count_tokens
 from shelfshift.llm.token_files import write_tokens
 from shelfshift.sources.files import child
 
+log = logging.getLogger(__name__)
+
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 MIN_SCORE = 0.3
 RECIPE = Recipe(weights=(5, 2, 1), scale=1.5, max_epochs=2)
@@ -118,6 +121,7 @@ def quality_model(docs: DataFrame, data_dir: str) -> Forest:
 def write_and_list_tokens(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a token folder, by default in the shared folder, and read back a checksum of each document's ids."""
     path = path or new_folder(docs.sparkSession, "tokens")
+    log.info("Tokens go to %s", path)
     stored = write_tokens(docs, path, _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=0)
     return project(stored.documents(), "doc_id", "start", "n_tokens", ids_crc32=F.crc32("ids"))
 
