@@ -30,9 +30,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, jobs.RECIPE)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
     """Write the packed token ids, and list each document's place, length and checksum in them."""
-    return jobs.write_and_list_tokens(docs)
+    return jobs.write_and_list_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -44,9 +44,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is stored as Parquet, and read by the next."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each one's result is stored as Parquet, and read by the next.
+
+    The tokens go to the new folder `token_dir`, or else to one in the shared folder, whose path is logged.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *preparing, (_, encode) = STAGES
+    for _, prepare in preparing:
+        docs = stage(prepare(spark, docs, sf_dir))
+    return stage(encode(spark, docs, sf_dir, token_dir))
