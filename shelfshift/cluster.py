@@ -43,21 +43,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """`materialize` as Parquet, so that readers prune columns and push filters, and Spark knows the size."""
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """`materialize` for large frames: as Parquet, so that readers prune and filter, and Spark knows the size.
+    """`materialize_large` for a long chain of steps: the shuffle files behind the table are released at once.
 
-    The shuffle files behind the table are released as soon as it is written. That takes a setting of
-    the session, so don't stage while other threads run queries in it.
+    That takes a setting of the session, so don't stage while other threads run queries in it.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        return materialize_large(rows)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def materialize_small(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfshift.cluster import materialize, run_together
+from shelfshift.cluster import materialize, materialize_large, run_together
 from shelfshift.operators import imbalance, stock
 from shelfshift.plans.gaps import open_gaps
 from shelfshift.plans.pricing import Routes
@@ -38,10 +38,15 @@ def with_routes(data: DataFolder, items: DataFrame) -> tuple[DataFrame, Routes]:
     return items, routes
 
 
+def stored_measures(data: DataFolder, limits: DayLimits) -> DataFrame:
+    """The one stored copy of all items and their measures that an analysis and its planners read."""
+    stores, products = (data.read_optional(table) for table in (tables.STORES, tables.PRODUCTS))
+    return materialize_large(stock.measured_positions(data.sales, data.inventory, stores, products, limits))
+
+
 def publish_analysis(data: DataFolder, measured: DataFrame, results: ResultsFolder) -> DataFrame:
     """Complete the analysis; write it, its Excess rows, its Needed rows and its totals."""
-    stores, products = (data.read_optional(table) for table in (tables.STORES, tables.PRODUCTS))
-    analysis = materialize(stock.full_analysis(measured, stores, products))
+    analysis = stock.full_analysis(measured)
 
     def report_totals() -> None:
         totals = materialize(imbalance.summary(analysis))

@@ -10,8 +10,16 @@ from shelfshift.cluster import materialize, run_together
 from shelfshift.forecasting import demand, seasonal
 from shelfshift.functions import columns, literal, total
 from shelfshift.jobs._contest import ALGORITHM, BOTH, GENETIC, OPTIMAL, RULE_BASED, Contest, Planner
-from shelfshift.jobs._steps import gaps_of, positions_of, publish_analysis, publish_progress, with_routes
-from shelfshift.operators import imbalance, input_checks, stock
+from shelfshift.jobs._steps import (
+    gaps_of,
+    positions_of,
+    publish_analysis,
+    publish_progress,
+    routes_of,
+    stored_measures,
+    with_routes,
+)
+from shelfshift.operators import imbalance, input_checks
 from shelfshift.plans import impact
 from shelfshift.plans.gaps import open_gaps
 from shelfshift.plans.genetic import genetic_plan
@@ -194,7 +202,7 @@ def _rebalance(
     """Analyse once; then publish the analysis while the planners work."""
     data = DataFolder(spark, data_dir).require(*PLANNING_INPUTS)
     results = ResultsFolder(spark, results_dir)
-    measured, routes = with_routes(data, stock.measured_positions(data.sales, data.inventory, limits))
+    measured, routes = run_together(spark, partial(stored_measures, data, limits), routes_of(data).loaded)
     contest = Contest(data, results, measured, limits)
 
     def plan_and_publish() -> DataFrame:

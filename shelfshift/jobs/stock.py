@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift.cluster import materialize
-from shelfshift.jobs._steps import positions_of, publish_analysis
+from shelfshift.jobs._steps import positions_of, publish_analysis, stored_measures
 from shelfshift.operators import imbalance, sales, stock
 from shelfshift.settings import DayLimits
 from shelfshift.sources.folder import DataFolder
@@ -25,8 +25,7 @@ def inventory_analysis(
     Sales and inventory are required. Without stores or products, city or category stay null.
     """
     data = DataFolder(spark, data_dir).require(SALES, INVENTORY)
-    measured = materialize(stock.measured_positions(data.sales, data.inventory, limits))
-    return publish_analysis(data, measured, ResultsFolder(spark, results_dir))
+    return publish_analysis(data, stored_measures(data, limits), ResultsFolder(spark, results_dir))
 
 
 def imbalance_summary(spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits()) -> DataFrame:

@@ -40,17 +40,19 @@ def positions(
     return classify(items.select(*scope, *ITEM, "current_stock", "avg_daily_sales"), limits)
 
 
-def measured_positions(sales: DataFrame, inventory: DataFrame, limits: DayLimits = DayLimits()) -> DataFrame:
-    """`positions` with all inventory columns and sales metrics."""
-    return classify(with_daily_sales(inventory, item_metrics(sales)).fillna(0, MEASURES), limits)
+def measured_positions(
+    sales: DataFrame, inventory: DataFrame, stores: DataFrame, products: DataFrame, limits: DayLimits = DayLimits()
+) -> DataFrame:
+    """`positions` with all inventory columns, sales metrics, city and category."""
+    measured = classify(with_daily_sales(inventory, item_metrics(sales)).fillna(0, MEASURES), limits)
+    return with_city_and_category(measured, stores, products)
 
 
-def full_analysis(measured: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Complete `measured_positions`, which it reads twice, with city, category and sales velocity."""
-    median = exact_quantiles(measured, "avg_daily_sales", {"median": 0.5}).scalar()
+def full_analysis(measured: DataFrame) -> DataFrame:
+    """Complete `measured_positions`, which it reads once for the median, with the sales velocity."""
+    (median,) = exact_quantiles(measured, "avg_daily_sales", {"median": 0.5}).first()
     described = [column for column in measured.columns if column not in _VERDICT]
-    labelled = with_city_and_category(with_velocity(measured, median), stores, products)
-    return labelled.select(*described, "city", "category", "sales_velocity", *_VERDICT)
+    return with_velocity(measured, F.lit(median)).select(*described, "sales_velocity", *_VERDICT)
 
 
 def status_changes(inventory: DataFrame, before: DataFrame, now: DataFrame, limits: DayLimits) -> DataFrame:
