@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filter, deduplicate, mix, shard and encode it.
 
-The operators take DataFrames of documents with a `doc_id` and a `text`, and share these rules:
+The operators take DataFrames of documents with an integer `doc_id` and a `text`, and share these rules:
 
 - A null text is an empty one, and texts of any length are read whole.
 - A document is known by its id together with its text, so ids may be null or used twice. Null ids

@@ -121,4 +121,4 @@ def _text_slabs(texts: pa.Array, limit: int) -> Iterator[slice]:
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
-    return map(data.tobytes().__getitem__, map(slice, starts.tolist(), stops.tolist()))
+    return map(data.tobytes().__getitem__, map(slice, memoryview(starts), memoryview(stops)))
