@@ -28,7 +28,7 @@ def weekly_status_refresh(
     data = DataFolder(spark, data_dir)
     totals = SalesTotals(spark, ResultsFolder(spark, results_dir).path_of("weekly_totals"))
     if delivery_only:
-        totals.add_delivery(data.sales)
+        totals.add_delivery(data)
     else:
         totals.catch_up(data)
     return status_changes(data.inventory, totals.before_newest_week(), totals.current(), limits)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfshift.cluster import task_count
 from shelfshift.functions import columns
+from shelfshift.sources.tables import ROUTE
 
 # A product's needs meet its sources in blocks of about this many, so that no task makes all its pairs.
 NEEDS_PER_BLOCK = 100
@@ -43,16 +44,15 @@ def tradable(gaps: DataFrame) -> DataFrame:
 
 
 def along_routes(givers: DataFrame, takers: DataFrame, routes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Match `sources` with the `needs` of the same product, where `routes` lists a way between them."""
-    return matched_by_product(givers, takers, scope).join(routes, [*scope, "from_store_id", "to_store_id"])
+    """Match `sources` with the `needs` of the same product, where `routes` lists a way between them.
 
-
-def matched_by_product(givers: DataFrame, takers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each need with each source of its product. A store that lacks the product is never looked at."""
+    They meet on the product first, so no row is ever made for a store that has nothing to give.
+    """
     product = [*scope, "product_id"]
     blocks = f"ceil(count(*) OVER (PARTITION BY {', '.join(product)}) / {NEEDS_PER_BLOCK})"
     takers = takers.select("*", *columns(block=f"pmod(xxhash64(to_store_id), {blocks})"))
     givers = givers.join(takers.select(*product, "block").distinct(), product)
     tasks = task_count(takers.sparkSession)
     takers, givers = (side.repartition(tasks, *product, "block") for side in (takers, givers))
-    return takers.join(givers.hint("merge"), [*product, "block"]).drop("block")
+    pairs = takers.join(givers.hint("merge"), [*product, "block"]).drop("block")
+    return pairs.join(routes, [*scope, *ROUTE])

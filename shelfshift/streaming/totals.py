@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.functions import columns
+from shelfshift.functions import columns, total
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.stored import Journal, fingerprint
-from shelfshift.sources.tables import ITEM, SALES, no_rows
+from shelfshift.sources.tables import ITEM, SALES, InputError, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,15 @@ class SalesTotals:
         """Make the totals those of the folder's sales, by reading only the files that aren't merged yet.
 
         If a merged file has changed or gone, its old rows can't be taken out, and all files are read again.
+        That is refused if they have fewer rows than the totals, since sales would be lost.
         """
         present, merged, totals = data.files_of(SALES), self._state(_FILE), self._state(_TOTAL)
         if outdated := merged.subtract(present).first():
+            if data.sales.count() < totals.selectExpr(total("sales_rows")).first()[0]:
+                raise InputError(
+                    f"{outdated.path} has changed or gone, and the sales now have fewer rows than were merged. "
+                    "Say that they are a delivery only, or start afresh in another results folder."
+                )
             log.warning("%s has changed or gone since it was merged; the totals are rebuilt", outdated.path)
             merged, totals = merged.limit(0), totals.limit(0)
         new = [file.path for file in present.subtract(merged).collect()]
@@ -48,9 +54,13 @@ class SalesTotals:
             sales = data.read_files(SALES, new) if new else no_rows(self.spark, SALES.schema)
             self._store(f"files-{self._journal.next_number}", totals, sales, present)
 
-    def add_delivery(self, sales: DataFrame) -> None:
+    def add_delivery(self, data: DataFolder) -> None:
         """Merge sales that come without the earlier ones, unless the very same rows were delivered before."""
-        self._store(f"delivery-{fingerprint(sales)}", self._state(_TOTAL), sales, self._state(_FILE))
+        merged = self._state(_FILE)
+        new = data.files_of(SALES).subtract(merged)
+        if paths := [file.path for file in new.collect()]:
+            sales = data.read_files(SALES, paths)
+            self._store(f"delivery-{fingerprint(sales)}", self._state(_TOTAL), sales, merged.union(new))
 
     def current(self) -> DataFrame:
         """The totals of all merged sales."""

@@ -29,6 +29,13 @@ def test_only_a_single_machine_may_do_without_a_shared_folder(tmp_path, monkeypa
         cluster.shared_folder(session("yarn"))
 
 
+def test_a_staged_table_lies_in_the_shared_folder_and_leaves_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    staged = cluster.stage(spark.range(9).repartition(2))
+    assert staged.count() == 9 and spark.conf.get(setting) == "false"
+    assert all(cluster.shared_folder(spark) in path for path in staged.inputFiles())
+
+
 def test_a_failing_action_fails_the_job(spark):
     with pytest.raises(ZeroDivisionError):
         cluster.run_together(spark, lambda: 1, lambda: 1 / 0)

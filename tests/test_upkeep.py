@@ -1,6 +1,7 @@
 """Stored tables and the feeds that update them apply every change once, through stops and replays."""
 
 import os
+import shutil
 from functools import partial
 from unittest.mock import Mock
 
@@ -139,8 +140,10 @@ def test_weekly_refresh_needs_only_the_new_week(spark, odd_folder, tmp_path):
     week = [(days_ago(-1 - store % 7), store, 101, 40, 1.0, 1.0) for store in range(1, 15)]
     only_week = write_folder(tmp_path / "week", **tables | dict(sales_history=week))
     everything = write_folder(tmp_path / "all", **tables | dict(sales_history=tables["sales_history"] + week))
-    for _ in range(2):
-        refreshed = upkeep.weekly_status_refresh(spark, only_week, results, delivery_only=True)
+    with pytest.raises(InputError, match="fewer rows than were merged"):
+        upkeep.weekly_status_refresh(spark, only_week, results)
+    for delivery in (only_week, shutil.copytree(only_week, f"{only_week}-again")):
+        refreshed = upkeep.weekly_status_refresh(spark, delivery, results, delivery_only=True)
         assert_matches_sql(refreshed, everything, sql.statement("weekly_status_refresh"))
     assert not refreshed.where("status_changed").isEmpty()
 
