@@ -1,4 +1,9 @@
-"""From raw documents to packed training tokens: filter, deduplicate, decontaminate, mix and encode."""
+"""From raw documents to packed training tokens: filter, deduplicate, decontaminate, mix and encode.
+
+Every stage takes the whole table that the one before kept. A null text counts as an empty one, a null source
+as a source of its own, and null ids come last. Of repeated rows one stays, from the second stage on. Further
+columns pass through to the last stage untouched, whatever their names, and no rows in give no rows out.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
