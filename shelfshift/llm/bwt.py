@@ -1,8 +1,9 @@
 """Burrows-Wheeler transforms of string collections, and how to merge them.
 
 Every string ends in a terminator of its own that sorts before all bytes, so no common prefix runs
-past a string's end. A transform has a row for each suffix, in sorted order; the first rows are the
-empty suffixes, in the order of their strings.
+past a string's end. Strings belong to groups, and only those of one group need to be compared. A
+transform has a row for each suffix, sorted by group and then by content; a group's first rows are
+its empty suffixes, in the order of their strings.
 """
 
 from collections.abc import Sequence
@@ -28,66 +29,93 @@ class SuffixOrder(NamedTuple):
     common: np.ndarray
 
 
-def transform(data: np.ndarray, bounds: np.ndarray) -> Transform:
-    """The transform of the strings `data[bounds[i]:bounds[i + 1]]`."""
-    count = len(bounds) - 1
+def transform(data: np.ndarray, bounds: np.ndarray, groups: np.ndarray) -> Transform:
+    """The transform of the strings `data[bounds[i]:bounds[i + 1]]`, whose `groups` must ascend."""
+    count = len(groups)
     text = np.insert(data.astype(np.int64) + count, bounds[1:], np.arange(count))
-    before = text[_sorted_suffixes(text) - 1] - count
+    before = text[_sorted_suffixes(text, np.repeat(np.cumsum(changes(groups)), np.diff(bounds) + 1)) - 1] - count
     return Transform(before.astype(np.uint8), np.flatnonzero(before < 0))
 
 
-def merge(shards: Sequence[Transform], bounds: np.ndarray, depth: int) -> SuffixOrder:
-    """Order the suffixes of several transforms by their first `depth` bytes, without comparing any two.
+def merge(shards: Sequence[Transform], bounds: np.ndarray, groups: np.ndarray, depth: int) -> SuffixOrder:
+    """Order the suffixes of several transforms by group and by their first `depth` bytes, without comparing any two.
 
-    `bounds` are those of the shards' strings laid end to end. Common prefixes stop at `depth`.
+    `bounds` and `groups` are those of the shards' strings laid end to end. Common prefixes stop at `depth`.
 
     The interleave lists the rows of all shards, each shard's in their own order. A pass sorts it by one
     more byte, by stably dealing the rows out by their symbols (Holt and McMillan, 2014). Rows that agree
     so far form a block, and the pass that parts two neighbours gives their common prefix (Egidi and
-    Manzini, 2017). A block can only part if the one it stems from just did, so a pass skips all others.
+    Manzini, 2017). A block can only part if the one it stems from just did, so a pass deals out only the
+    rows that the last one moved. Otherwise a periodic text would take part in every pass.
     """
-    firsts = bounds_of(np.array([len(shard.symbols) for shard in shards]))
-    symbols = np.concatenate([shard.symbols for shard in shards])
-    longer = np.concatenate([_longer_rows(shard, first) for shard, first in zip(shards, firsts)])
-    empty = ranges(firsts[:-1], np.array([len(shard.heads) for shard in shards]))
-
-    def dealt(rows: np.ndarray) -> np.ndarray:
-        rows = rows[longer[rows] >= 0]
-        return rows[np.argsort(symbols[rows], kind="stable")]
-
-    rows = dealt(np.arange(len(symbols)))
-    interleave = np.concatenate([empty, longer[rows]])
-    opens = np.concatenate([np.ones(len(empty), bool), changes(symbols[rows])])
-    common = np.where(opens, 0, depth)
-    block = np.empty(len(symbols), np.int32)
-    block[interleave] = _spread_starts(opens, np.arange(len(symbols)))
-
-    rows = interleave
+    symbols, longer, empty = _links(shards, bounds, groups)
+    interleave = _Interleave(_per_row(np.unique(groups, return_inverse=True)[1], bounds), symbols, longer, depth)
     for agreed in range(1, depth):
-        rows = dealt(rows)
-        if not len(rows):
+        dealt = symbols.take(interleave.moved)
+        order = dealt.argsort(kind="stable")[len(dealt) - np.count_nonzero(dealt) :]
+        if not len(order):
             break
-        opens = changes(block[rows])
-        rows = longer[rows]
-        begins = np.flatnonzero(changes(block[rows]))
-        sizes = np.diff(begins, append=len(rows))
-        opens[begins] = False
-        parted = np.logical_or.reduceat(opens, begins)
-        places = ranges(block[rows[begins[parted]]], sizes[parted])
-        inside = np.repeat(parted, sizes)
-        common[places[opens[inside]]] = agreed
-        opens[begins] = True
-        rows = rows[inside]
-        interleave[places] = rows
-        block[rows] = _spread_starts(opens[inside], places)
-    return SuffixOrder(_places(longer, empty, bounds[1:])[interleave[len(empty) :]], common[len(empty) :])
-
-
-def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
+        interleave.refine(longer.take(interleave.moved.take(order)), interleave.marks.take(order), agreed)
+    places = _places(symbols, longer, empty, bounds[1:])[interleave.rows()]
+    return SuffixOrder(places[places >= 0], interleave.common[:-1][places >= 0])
+
+
+class _Interleave:
+    """The rows of all shards in blocks, each with a `start` and a `size`; at first by group and first byte.
+
+    When a block parts, one part stays and the others move out to its front or its back. `moved` are their
+    rows in order, and `marks` gives each the number of its new block, negated at the back.
+    """
+
+    def __init__(self, groups: np.ndarray, symbols: np.ndarray, longer: np.ndarray, depth: int):
+        sizes = np.bincount(groups)
+        self.block_of_row, self.blocks = groups.astype(np.int32), len(sizes)
+        self.start, self.size = np.zeros((2, len(symbols)), np.int32)
+        self.start[: len(sizes)], self.size[: len(sizes)] = bounds_of(sizes)[:-1], sizes
+        self.common = np.full(len(symbols) + 1, depth, np.int32)
+        self.common[bounds_of(sizes)] = 0
+        rows = np.lexsort((symbols, groups))
+        self.refine(longer[rows], np.cumsum(changes(symbols[rows]) | (symbols[rows] == 0)), 0)
+
+    def refine(self, rows: np.ndarray, marks: np.ndarray, agreed: int) -> None:
+        """Part the blocks of these ordered rows by the marks of the rows that they stem from."""
+        former = self.block_of_row.take(rows)
+        firsts = np.flatnonzero(changes(former) | changes(marks))
+        sizes, former = np.diff(firsts, append=len(rows)), former.take(firsts).astype(np.intp)
+        parts, begins = np.arange(len(firsts)), changes(former)
+        of_part, leading = np.cumsum(begins) - 1, np.flatnonzero(begins)
+        blocks, block_firsts = former.take(leading), firsts.take(leading)
+
+        # The rows of a block that weren't dealt out stay. If there are none, its largest part does.
+        rest = (self.size.take(blocks) - np.diff(block_firsts, append=len(rows))).take(of_part)
+        largest = np.zeros(len(blocks), np.int64)
+        np.maximum.at(largest, of_part, sizes << 32 | parts)
+        side = np.where(rest > 0, marks.take(firsts), (largest & 0xFFFFFFFF).take(of_part) - parts)
+        starts = (self.start.take(blocks) - block_firsts).take(of_part) + firsts + (side < 0) * rest
+
+        moving = np.flatnonzero(side)
+        firsts, starts, sizes, former, side = (values.take(moving) for values in (firsts, starts, sizes, former, side))
+        in_front = sizes * (side > 0)
+        self.common[starts + in_front] = agreed
+        np.add.at(self.start, former, in_front.astype(np.int32))
+        np.subtract.at(self.size, former, sizes.astype(np.int32))
+
+        new = slice(self.blocks, self.blocks + len(moving))
+        self.start[new], self.size[new], self.blocks = starts, sizes, new.stop
+        self.moved = rows.take(ranges(firsts, sizes))
+        self.marks = np.repeat((np.arange(new.start, new.stop) * np.sign(side)).astype(np.int32), sizes)
+        self.block_of_row[self.moved] = np.abs(self.marks)
+
+    def rows(self) -> np.ndarray:
+        """All rows in their merged order. Those of one block keep the order of their shards."""
+        return self.start.take(self.block_of_row).argsort(kind="stable")
+
+
+def _sorted_suffixes(text: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The suffix array of one shard, by prefix doubling over the suffixes that are still tied."""
     size, bits = len(text), max(int(text.max()).bit_length(), 1)
-    known = 63 // bits
-    padded, keys = np.append(text, np.zeros(known, np.int64)), np.zeros(size, np.int64)
+    known = (63 - int(groups[-1]).bit_length()) // bits
+    padded, keys = np.append(text, np.zeros(known, np.int64)), groups
     for offset in range(known):
         keys <<= bits
         keys |= padded[offset : offset + size]
@@ -97,33 +125,43 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
         by_key = np.argsort(keys)
         order[rows] = suffixes = order[rows][by_key]
         opens = changes(keys[by_key])
-        rank[suffixes] = _spread_starts(opens, rows)
-        tied = ~(opens & np.roll(opens, -1))
+        rank[suffixes] = _last_opened(opens, rows)
+        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
         rows, suffixes = rows[tied], suffixes[tied]
         keys = rank[suffixes] * size + rank[suffixes + known]
         known *= 2
     return order
 
 
-def _spread_starts(opens: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _last_opened(opens: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each of the ascending places, the place that opens its block."""
     return np.maximum.accumulate(places * opens)
 
 
-def _longer_rows(shard: Transform, first: int) -> np.ndarray:
-    """For each row, that of the suffix one byte longer, counted from `first`; -1 for a whole string."""
-    rows = np.delete(np.arange(len(shard.symbols)), shard.heads)
-    longer = np.full(len(shard.symbols), -1)
-    longer[rows[np.argsort(shard.symbols[rows], kind="stable")]] = first + np.arange(len(shard.heads), len(longer))
-    return longer
+def _per_row(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A number of each string for each of its rows, in a type that sorts quickly."""
+    return np.repeat(numbers.astype(np.min_scalar_type(len(numbers))), np.diff(bounds) + 1)
 
 
-def _places(longer: np.ndarray, rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Where each row's suffix begins, found by walking all strings from their ends at once."""
-    places = np.empty(len(longer), np.int64)
-    while len(rows):
+def _links(shards: Sequence[Transform], bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For the rows of all shards: symbols, with 0 for none; the row of the suffix one byte longer; the empty rows."""
+    stored = np.concatenate([shard.symbols for shard in shards])
+    alphabet = np.cumsum(np.bincount(stored) > 0)
+    symbols = alphabet.astype(np.min_scalar_type(alphabet[-1]))[stored]
+    first_rows = bounds_of([len(shard.symbols) for shard in shards])
+    symbols[np.concatenate([first + shard.heads for shard, first in zip(shards, first_rows)])] = 0
+
+    opens, strings = changes(groups), np.arange(len(groups))
+    opens[bounds_of([len(shard.heads) for shard in shards])[:-1]] = True
+    longer = np.empty(len(symbols), np.intp)
+    longer[np.lexsort((symbols, _per_row(np.cumsum(opens), bounds)))] = np.arange(len(symbols))
+    return symbols, longer, bounds[_last_opened(opens, strings)] + strings
+
+
+def _places(symbols: np.ndarray, longer: np.ndarray, rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where each row's suffix begins, or -1 if it is empty; found by walking all strings from their ends at once."""
+    places = np.full(len(longer), -1)
+    while len(going := np.flatnonzero(symbols.take(rows))):
+        rows, ends = longer.take(rows.take(going)), ends.take(going) - 1
         places[rows] = ends
-        rows = longer[rows]
-        going = rows >= 0
-        rows, ends = rows[going], ends[going] - 1
     return places

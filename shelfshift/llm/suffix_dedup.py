@@ -43,7 +43,8 @@ def _repeated_intervals(distinct: DataFrame, length: int, bucket_bytes: int) ->
     make_transform, make_passages = batch_maker(transform_schema), batch_maker(pieces.PASSAGES)
 
     def build(shard: pa.Table) -> pa.Table:
-        symbols, heads = bwt.transform(*flatten(shard["text"].combine_chunks()))
+        shard = shard.sort_by("anchor")
+        symbols, heads = bwt.transform(*flatten(shard["text"].combine_chunks()), shard["anchor"].to_numpy())
         listed = shard.select([*pieces.PIECE_COLUMNS, "copies", "size"]).to_struct_array().combine_chunks()
         row = make_transform(
             bucket=[shard["bucket"][0].as_py()],
@@ -60,7 +61,8 @@ def _repeated_intervals(distinct: DataFrame, length: int, bucket_bytes: int) ->
         ]
         listed = pa.Table.from_struct_array(bucket["pieces"].combine_chunks().flatten())
         bounds = bounds_of(listed["size"].to_numpy())
-        verdicts = _verdicts(bwt.merge(shards, bounds, length), bounds, listed["copies"].to_numpy(), length)
+        order = bwt.merge(shards, bounds, listed["anchor"].to_numpy(), length)
+        verdicts = _verdicts(order, bounds, listed["copies"].to_numpy(), length)
         return pa.Table.from_batches([make_passages(**pieces.passages(listed, bounds, verdicts, length))])
 
     tasks = task_count(distinct.sparkSession)
