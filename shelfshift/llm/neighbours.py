@@ -8,6 +8,7 @@ are verified exactly, and the search ends once enough of them lie within the rad
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,11 @@ from shelfshift.llm.frames import batch_maker, project
 
 _FOUND = "query_id long, vec_id long, score double"
 
-# A window reaches this many radii to each side. The radius starts at the first value and grows by the second.
-_REACH, _FIRST_RADIUS, _GROWTH = 1.4, 0.25, 1.2
+# A window reaches this many radii to each side of the query.
+_REACH = 1.4
+
+# The radius begins here, and grows by the least to the greatest factor in each round.
+_FIRST_RADIUS, _LEAST_GROWTH, _GREATEST_GROWTH = 0.25, 1.1, 4.0
 
 
 @dataclass(frozen=True)
@@ -99,7 +103,8 @@ class CollisionIndex:
         self.extent = np.linalg.norm(self.directions, axis=1).max() + 1
         self.shifts = 2 * self.extent * np.arange(settings.projections)
         self.keys = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
-        self.rows = order.ravel()
+        self.ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self.ranks, order, np.arange(len(ids)), axis=1)
 
         chance = math.erf(_REACH / math.sqrt(2))
         expected = settings.projections * chance
@@ -109,14 +114,10 @@ class CollisionIndex:
         """The ids and cosines of the nearest vectors found, nearest first."""
         norm = np.linalg.norm(query)
         centres = self.directions @ (query / norm)
-        lows = highs = self._places(centres)
-        collisions, unseen = np.zeros(len(self.ids), np.intp), self.ids != own_id
+        unseen = self.ids != own_id
         ids, scores, radius = np.empty(0, np.int64), np.empty(0), _FIRST_RADIUS
         while unseen.any():
-            wider = self._places(centres - _REACH * radius), self._places(centres + _REACH * radius)
-            collisions += self._counts(np.append(wider[0], highs), np.append(lows, wider[1]))
-            lows, highs = wider
-
+            collisions = self._collisions(centres, radius)
             rows = np.flatnonzero(unseen & (collisions >= self.threshold))
             unseen[rows] = False
             self.verified += len(rows)
@@ -128,16 +129,23 @@ class CollisionIndex:
             needed = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == count else math.inf
             if needed <= radius:
                 break
-            radius = min(radius * _GROWTH, needed)
+            radius = min(radius * self._growth(collisions, count), needed)
         return ids, scores
 
-    def _places(self, values: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.keys, values.clip(-self.extent, self.extent) + self.shifts)
-
-    def _counts(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """How often each vector lies in these ranges of the sorted arrays."""
-        entered = np.concatenate([self.rows[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())])
-        return np.bincount(entered, minlength=len(self.ids))
+    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In how many windows each vector lies. A window is a range of ranks, found by binary search."""
+        edges = (centres[:, None] + (-_REACH * radius, _REACH * radius)).clip(-self.extent, self.extent)
+        places = np.searchsorted(self.keys, edges + self.shifts[:, None])
+        start, stop = (places.T - len(self.ids) * np.arange(len(centres))).astype(self.ranks.dtype)[..., None]
+        # Ranks have no sign, so those below the window wrap around to above it.
+        inside = self.ranks - start < stop - start
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
+
+    def _growth(self, collisions: np.ndarray, count: int) -> float:
+        """The factor by which the radius falls short of the last neighbour, judged by that one's collisions."""
+        place = max(len(collisions) - count - 1, 0)
+        share = (np.partition(collisions, place)[place] + 0.5) / (len(self.ranks) + 1)
+        return min(max(_REACH / NormalDist().inv_cdf((1 + share) / 2), _LEAST_GROWTH), _GREATEST_GROWTH)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
