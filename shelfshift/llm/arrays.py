@@ -12,6 +12,11 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return bounds
 
 
+def sizes_of(starts: np.ndarray, end: int) -> np.ndarray:
+    """The sizes of consecutive runs that begin at `starts`, the last of which reaches to `end`."""
+    return np.concatenate((starts, [end]))[1:] - starts
+
+
 def owners(bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The run that each place lies in."""
     return np.searchsorted(bounds, places, "right") - 1

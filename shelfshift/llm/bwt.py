@@ -11,8 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfshift.llm.arrays import bounds_of, changes
-from shelfshift.operators.batches import ranges
+from shelfshift.llm.arrays import bounds_of, changes, sizes_of
 
 
 class Transform(NamedTuple):
@@ -61,7 +60,7 @@ def merge(shards: Sequence[Transform], bounds: np.ndarray, groups: np.ndarray, d
 
 
 class _Interleave:
-    """The rows of all shards in blocks, each with a `start` and a `size`; at first by group and first byte.
+    """The rows of all shards in blocks, whose `extents` are a start and a size; at first by group and first byte.
 
     When a block parts, one part stays and the others move out to its front or its back. `moved` are their
     rows in order, and `marks` gives each the number of its new block, negated at the back.
@@ -70,9 +69,9 @@ class _Interleave:
     def __init__(self, groups: np.ndarray, symbols: np.ndarray, longer: np.ndarray, depth: int):
         sizes = np.bincount(groups)
         self.block_of_row, self.blocks = groups.astype(np.int32), len(sizes)
-        self.start, self.size = np.zeros((2, len(symbols)), np.int32)
-        self.start[: len(sizes)], self.size[: len(sizes)] = bounds_of(sizes)[:-1], sizes
-        self.common = np.full(len(symbols) + 1, depth, np.int32)
+        self.extents = np.zeros((len(symbols), 2), np.int32)
+        self.extents[: len(sizes)] = np.column_stack([bounds_of(sizes)[:-1], sizes])
+        self.common = np.full(len(symbols) + 1, depth, np.min_scalar_type(depth))
         self.common[bounds_of(sizes)] = 0
         rows = np.lexsort((symbols, groups))
         self.refine(longer[rows], np.cumsum(changes(symbols[rows]) | (symbols[rows] == 0)), 0)
@@ -80,35 +79,35 @@ class _Interleave:
     def refine(self, rows: np.ndarray, marks: np.ndarray, agreed: int) -> None:
         """Part the blocks of these ordered rows by the marks of the rows that they stem from."""
         former = self.block_of_row.take(rows)
-        firsts = np.flatnonzero(changes(former) | changes(marks))
-        sizes, former = np.diff(firsts, append=len(rows)), former.take(firsts).astype(np.intp)
-        parts, begins = np.arange(len(firsts)), changes(former)
-        of_part, leading = np.cumsum(begins) - 1, np.flatnonzero(begins)
-        blocks, block_firsts = former.take(leading), firsts.take(leading)
+        (firsts,) = (changes(former) | changes(marks)).nonzero()
+        sizes, former = sizes_of(firsts, len(rows)), former.take(firsts).astype(np.intp)
+        (leading,) = changes(former).nonzero()
+        blocks, block_firsts, counts = former.take(leading), firsts.take(leading), sizes_of(leading, len(firsts))
+        block_start, block_size = self.extents.take(blocks, axis=0).T
 
         # The rows of a block that weren't dealt out stay. If there are none, its largest part does.
-        rest = (self.size.take(blocks) - np.diff(block_firsts, append=len(rows))).take(of_part)
-        largest = np.zeros(len(blocks), np.int64)
-        np.maximum.at(largest, of_part, sizes << 32 | parts)
-        side = np.where(rest > 0, marks.take(firsts), (largest & 0xFFFFFFFF).take(of_part) - parts)
-        starts = (self.start.take(blocks) - block_firsts).take(of_part) + firsts + (side < 0) * rest
-
-        moving = np.flatnonzero(side)
-        firsts, starts, sizes, former, side = (values.take(moving) for values in (firsts, starts, sizes, former, side))
+        rest, side = (block_size - sizes_of(block_firsts, len(rows))).repeat(counts), marks.take(firsts)
+        if not rest.all():
+            parts = np.arange(len(firsts))
+            largest = np.maximum.reduceat(sizes << 32 | parts, leading) & 0xFFFFFFFF
+            side = np.where(rest > 0, side, largest.repeat(counts) - parts)
+        starts = (block_start - block_firsts).repeat(counts) + firsts + (side < 0) * rest
+        if not side.all():
+            rows, (moving,) = rows[(side != 0).repeat(sizes)], side.nonzero()
+            starts, sizes, former, side = (values.take(moving) for values in (starts, sizes, former, side))
+
         in_front = sizes * (side > 0)
         self.common[starts + in_front] = agreed
-        np.add.at(self.start, former, in_front.astype(np.int32))
-        np.subtract.at(self.size, former, sizes.astype(np.int32))
-
-        new = slice(self.blocks, self.blocks + len(moving))
-        self.start[new], self.size[new], self.blocks = starts, sizes, new.stop
-        self.moved = rows.take(ranges(firsts, sizes))
-        self.marks = np.repeat((np.arange(new.start, new.stop) * np.sign(side)).astype(np.int32), sizes)
-        self.block_of_row[self.moved] = np.abs(self.marks)
+        np.add.at(self.extents.ravel(), 2 * former, in_front.astype(np.int32))
+        np.subtract.at(self.extents.ravel(), 2 * former + 1, sizes.astype(np.int32))
+        new = slice(self.blocks, self.blocks + len(sizes))
+        self.extents[new, 0], self.extents[new, 1], self.blocks = starts, sizes, new.stop
+        self.moved, self.marks = rows, (np.arange(new.start, new.stop) * np.sign(side)).repeat(sizes)
+        self.block_of_row[rows] = np.abs(self.marks)
 
     def rows(self) -> np.ndarray:
         """All rows in their merged order. Those of one block keep the order of their shards."""
-        return self.start.take(self.block_of_row).argsort(kind="stable")
+        return self.extents[:, 0].take(self.block_of_row).argsort(kind="stable")
 
 
 def _sorted_suffixes(text: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -120,13 +119,14 @@ def _sorted_suffixes(text: np.ndarray, groups: np.ndarray) -> np.ndarray:
         keys <<= bits
         keys |= padded[offset : offset + size]
 
-    order, rank, rows = np.arange(size), np.empty(size, np.int64), np.arange(size)
+    order, rank = np.empty((2, size), np.int64)
+    rows = suffixes = np.arange(size)
     while len(rows):
         by_key = np.argsort(keys)
-        order[rows] = suffixes = order[rows][by_key]
-        opens = changes(keys[by_key])
-        rank[suffixes] = _last_opened(opens, rows)
-        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        suffixes, opens = suffixes[by_key], changes(keys[by_key])
+        order[rows], rank[suffixes] = suffixes, _last_opened(opens, rows)
+        opens[:-1] &= opens[1:]
+        tied = np.flatnonzero(~opens)
         rows, suffixes = rows[tied], suffixes[tied]
         keys = rank[suffixes] * size + rank[suffixes + known]
         known *= 2

@@ -19,7 +19,7 @@ _SHARDS_PER_BUCKET = 8
 _TRANSFORMS = "bucket long, symbols binary, heads array<int>, pieces array<struct<{}, copies long, size int>>"
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_bytes: int = 1 << 19) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts anywhere else.
 
     Adds `n_bytes`, `n_removed`, `removed` (the maximal runs, as `start` and `stop`) and `kept`. That is
@@ -33,7 +33,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_bytes: in
     A null, empty or shorter text stays as it is. A repeated row is another occurrence, so both rows
     lose their text. Ids play no part.
     """
-    cutting = pieces.Cutting(Bytes, length, anchor=max(length // 8, 1), group_units=bucket_bytes)
+    cutting = pieces.Cutting(Bytes, length, anchor=max(length // 4, 1), group_units=bucket_bytes)
     spans = pieces.locate(docs, cutting, partial(_repeated_intervals, length=length, bucket_bytes=bucket_bytes))
     return pieces.cut_out(docs, spans, Bytes, "n_bytes")
 
@@ -76,12 +76,8 @@ def _repeated_intervals(distinct: DataFrame, length: int, bucket_bytes: int) ->
 
 
 def _verdicts(order: bwt.SuffixOrder, bounds: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
-    """A string is repeated if the suffixes in its interval stand for two or more places of the corpus."""
-    windows = np.diff(bounds) - length + 1
-    weights = np.zeros(bounds[-1], np.int64)
-    weights[ranges(bounds[:-1], windows)] = np.repeat(copies, windows)
-    interval = np.cumsum(order.common < length)
-    occurrences = np.bincount(interval, weights[order.places])
-    verdicts = np.full(bounds[-1], pieces.UNIQUE, np.int8)
-    verdicts[order.places[occurrences[interval] > 1]] = pieces.REPEATED
+    """A string is repeated if its interval has several suffixes, or one that stands for several copies."""
+    verdicts, joined = np.full(bounds[-1], pieces.UNIQUE, np.int8), np.flatnonzero(order.common == length)
+    verdicts[order.places[joined - 1]] = verdicts[order.places[joined]] = pieces.REPEATED
+    verdicts[ranges(bounds[:-1], (np.diff(bounds) - length + 1) * (copies > 1))] = pieces.REPEATED
     return verdicts
