@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
 from array import array
-from itertools import batched
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,13 @@ from shelfshift.llm.text import flatten, unflatten
 
 _REMEMBERED_FRAGMENTS = 500_000
 _LONGEST_REMEMBERED = 32
-_FRAGMENTS_PER_CALL = 10_000
+
+# A word of Latin, Greek or Cyrillic letters, which the byte-level split pattern leaves whole.
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]*")
+
+# The characters that stand for bytes in a byte-level vocabulary: visible ones for themselves, the rest from 256 up.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN_BYTES.index(n) if n in _HIDDEN_BYTES else n) for n in range(256))
 
 
 class Encoder:
@@ -32,6 +39,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.cuts_words = _is_plain_byte_level(json.loads(definition))
+        self.model = self.tokenizer.model if self.cuts_words and not any(map(_WORD.fullmatch, self.added)) else None
         self.remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,15 +60,19 @@ class Encoder:
         return ids.view(np.uint32), offsets[np.searchsorted(starts, bounds)] // 4
 
     def _ids(self, fragments: list[str]) -> list[bytes]:
-        found = list(map(self.remembered.get, fragments))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _FRAGMENTS_PER_CALL):
-            unseen = [fragments[place] for place in places]
-            encodings = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-            for place, fragment, encoding in zip(places, unseen, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(self.remembered) < _REMEMBERED_FRAGMENTS and len(fragment) <= _LONGEST_REMEMBERED:
-                    self.remembered[fragment] = found[place]
-        return found
+        return [ids or self._learn(fragment) for fragment, ids in zip(fragments, map(self.remembered.get, fragments))]
+
+    def _learn(self, fragment: str) -> bytes:
+        # The library takes far longer to split a word than to merge it, so a plain one goes straight to its model.
+        if self.model and _WORD.fullmatch(fragment):
+            spelled, _ = charmap_decode(fragment.encode(), "strict", _BYTE_CHARACTERS)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids
+        packed = array("I", ids).tobytes()
+        if len(self.remembered) < _REMEMBERED_FRAGMENTS and len(fragment) <= _LONGEST_REMEMBERED:
+            self.remembered[fragment] = packed
+        return packed
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -78,12 +90,15 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     """Whether the byte-level split pattern is sure to part each byte from the next.
 
     It does so after an ASCII letter before other ASCII, and after a visible character before a space or
-    line feed. Of the characters beyond ASCII, those with these lead bytes are known not to be white space.
+    line feed; also after that line feed, if a letter follows. Of the characters beyond ASCII, those with
+    these lead bytes are known not to be white space.
     """
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_visible = (data > 0x20) & (data < 0x7F)
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_visible[2:] |= (data[:-2] == 0xE0) | (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
     following = data[1:]
-    ends_letters = is_letter[:-1] & ~is_letter[1:] & (following < 0x80)
-    return ends_letters | is_visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
+    ends_line = is_visible[:-1] & (following == ord("\n"))
+    ends = is_letter[:-1] & ~is_letter[1:] & (following < 0x80) | is_visible[:-1] & (following == ord(" ")) | ends_line
+    ends[1:] |= ends_line[:-1] & is_letter[2:]
+    return ends

@@ -32,6 +32,11 @@ def test_cutting_at_word_ends_changes_no_id(encoder, batch):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_every_character_of_the_first_alphabets_is_encoded_as_by_the_library(encoder):
+    text = "".join(f" a{chr(code)}b {chr(code)}\n{chr(code)}" for code in range(0x900))
+    assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_layout_of_bits():
     assert pack(np.array([0b101, 0b010, 0b111], np.uint32), 3) == bytes([0b11_010_101, 0b1])
 
