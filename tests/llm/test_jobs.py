@@ -14,7 +14,7 @@ import corpus_pipeline
 from shelfshift.cluster import stage
 from shelfshift.llm import jobs
 from tests.llm import brute_force
-from tests.llm.corpus import tokenizer_file, words_of
+from tests.llm.corpus import ODD_TEXTS, prose, tokenizer_file, words_of
 from tests.support import assert_same_rows, sample_folder
 
 SCHEMAS = {
@@ -145,6 +145,22 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     assert_same_rows(corpus_pipeline.run(spark, folder).collect(), listed_tokens(mixed))
 
 
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, folder, docs):
+    texts = [*(text for _, text in docs[:60]), *ODD_TEXTS, prose(1, 40_000)]
+    rows = [(number, text, None, [None, "web"][number % 2], None) for number, text in enumerate(texts)]
+    rows += [*rows[:9], (None, texts[0], None, None, None), (None,) * 5]
+    odd = spark.createDataFrame(rows, jobs.read_table(spark, folder, "documents").schema)
+    odd = odd.selectExpr("*", *(f"'own' AS {name}" for name in ("score", "fingerprint", "doc", "size", "start")))
+    given = Counter(odd.collect())
+
+    good, distinct, clean, mixed, encoded = (apply(spark, odd, folder).collect() for _, apply in corpus_pipeline.STAGES)
+    for kept in (good, clean):
+        assert len(kept) > 50 and all(given[row] == times for row, times in Counter(kept).items())
+    assert set(distinct) <= set(given) and len({row.text or "" for row in distinct}) == len(distinct) > 50
+    assert len(mixed) > len(rows) and all(times <= 2 * given[row] for row, times in Counter(mixed).items())
+    assert Counter(row.doc_id for row in encoded) == Counter(row[0] for row in rows)
+
+
 @pytest.mark.parametrize("job", SCHEMAS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows_with_the_usual_columns(spark, folder, tmp_path, job):
     for name in ("documents", "benchmark", "labels", "embeddings"):
