@@ -10,7 +10,7 @@ from shelfshift.cluster import materialize
 from shelfshift.functions import columns, literal
 from shelfshift.sources import files
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import InputError
+from shelfshift.sources.tables import InputError, no_rows
 
 DOCUMENT = "network.graphml"
 
@@ -164,6 +164,8 @@ def _elements(spark: SparkSession, path: str) -> DataFrame:
             return reader.schema(schema).load(path).selectExpr("*", "1L AS plan_id", document)
         return reader.schema(f"{schema}, plan_id BIGINT").load(path, pathGlobFilter=DOCUMENT).selectExpr("*", document)
 
+    if not path.endswith(".graphml") and not _plan_folders(spark, path):
+        return no_rows(spark, f"{_ELEMENT}, plan_id BIGINT, document STRING, tag STRING")
     options = dict(ignoreSurroundingSpaces="false", mode="FAILFAST")
     lines = load(spark.read.format("text"), "value STRING").select("*", *columns(tag=_LINE_KIND))
     element = F.when(F.col("tag").isin(*_TAGS), F.from_xml("value", _ELEMENT, options))
