@@ -4,6 +4,9 @@ An index is a sorted array of the unit vectors for each of many random projectio
 with a query in a projection if it lies in a window centred on the query. The windows grow with the
 search radius, which stands in for building an index per radius. Vectors that collide often enough
 are verified exactly, and the search ends once enough of them lie within the radius.
+
+The vectors are indexed in shards, which the queries visit in growing waves. The neighbours found so far
+set a query's radius for the next wave, so a later shard takes one round and returns only improvements.
 """
 
 import math
@@ -19,7 +22,11 @@ from pyspark.sql import functions as F
 from shelfshift.cluster import stage, task_count
 from shelfshift.llm.frames import batch_maker, project
 
-_FOUND = "query_id long, vec_id long, score double"
+# A point is a distinct query vector.
+_FOUND = "point long, vec_id long, score double"
+
+# Each wave multiplies the shards that have been searched by this much.
+_WAVE_GROWTH = 16
 
 # A window reaches this many radii to each side of the query.
 _REACH = 1.4
@@ -38,9 +45,9 @@ class IndexSettings:
     """
 
     projections: int = 128
-    slack: float = 1.3
+    slack: float = 1.8
     shard_rows: int = 16_384
-    block_queries: int = 512
+    block_queries: int = 16_384
     seed: int = 0
 
     def __post_init__(self):
@@ -53,42 +60,25 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query, the `count` vectors found with the largest cosine: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both tables have a `vec_id` and an `embedding`. Every vector is indexed, in shards, and every block of
-    queries visits every shard. Scores are exact, ties go to the smaller id, and a query never finds its own id.
+    Both tables have a `vec_id` and an `embedding`. Scores are exact, ties go to the smaller id, and a query
+    never finds its own id. Equal query vectors are searched once, and equal vectors are indexed under just
+    those of their ids that can win a tie, so a group of copies costs the same whatever its size.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero, or have a null or
-    non-finite component. Only vectors of equal length are compared. Rows that repeat both id and vector
-    count once, and different queries with one id share one list.
+    non-finite component. Only vectors of equal length are compared. An id on several rows is listed once,
+    with its best score, and different queries with one id share one list.
     """
     if count < 1:
         raise ValueError("Ask for at least one neighbour.")
-    vectors, queries, make_batch = _usable(vectors), _usable(queries), batch_maker(_FOUND)
-    shards = math.ceil(max(vectors.count(), 1) / settings.shard_rows)
-    blocks = math.ceil(max(queries.count(), 1) / settings.block_queries)
+    # One more than asked for, since the query's own id may be among them.
+    wanted = count + 1
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    vectors = stage(_usable(vectors).withColumn("copy", copy).where(F.col("copy") <= wanted).drop("copy"))
+    queries = stage(_usable(queries).withColumnRenamed("vec_id", "query_id"))
+    points = stage(queries.select("embedding").distinct().withColumn("point", F.monotonically_increasing_id()))
 
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        place = {own: F.pmod(F.xxhash64("vec_id", "embedding"), own_count), "is_query": F.lit(own == "block")}
-        return rows.withColumns(place).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-    def search(cell: pa.Table) -> pa.Table:
-        asking, indexed = cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"]))
-        found = {"query_id": [], "vec_id": [], "score": []}
-        if len(asking) and len(indexed):
-            index = CollisionIndex(indexed["vec_id"].to_numpy(), _matrix(indexed), settings)
-            for query_id, query in zip(asking["vec_id"].to_pylist(), _matrix(asking)):
-                ids, scores = index.search(query, query_id, count)
-                found["query_id"] += [query_id] * len(ids)
-                found["vec_id"] += ids.tolist()
-                found["score"] += scores.tolist()
-        return pa.Table.from_batches([make_batch(**found)])
-
-    key = ["shard", "block", "length"]
-    cells = dealt(vectors, "shard", shards, "block", blocks)
-    cells = cells.unionByName(dealt(queries, "block", blocks, "shard", shards))
-    cells = cells.withColumn("length", F.size("embedding")).repartition(task_count(vectors.sparkSession), *key)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = cells.groupBy(*key).applyInArrow(search, _FOUND).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    found = queries.join(points, "embedding").join(_search_in_waves(vectors, points, wanted, settings), "point")
+    return _best(found.where("vec_id != query_id"), "query_id", count)
 
 
 class CollisionIndex:
@@ -110,26 +100,30 @@ class CollisionIndex:
         expected = settings.projections * chance
         self.threshold = expected - settings.slack * math.sqrt(expected * (1 - chance))
 
-    def search(self, query: np.ndarray, own_id: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the nearest vectors found, nearest first."""
+    def search(self, query: np.ndarray, count: int, floor: float = -math.inf) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ids and the cosines of the nearest vectors found, nearest first, with none below `floor`."""
         norm = np.linalg.norm(query)
         centres = self.directions @ (query / norm)
-        unseen = self.ids != own_id
-        ids, scores, radius = np.empty(0, np.int64), np.empty(0), _FIRST_RADIUS
+        unseen = np.ones(len(self.ids), bool)
+        ids, scores = np.empty(0, np.int64), np.empty(0)
+        radius = _distance(floor) if floor > -math.inf else _FIRST_RADIUS
         while unseen.any():
             collisions = self._collisions(centres, radius)
             rows = np.flatnonzero(unseen & (collisions >= self.threshold))
             unseen[rows] = False
             self.verified += len(rows)
             cosines = (self.vectors[rows] * query).sum(axis=1) / (self.norms[rows] * norm)
-            ids, scores = np.append(ids, self.ids[rows]), np.append(scores, cosines)
-            best = np.lexsort((ids, -scores))[:count]
+            near = cosines >= floor
+            ids, scores = np.append(ids, self.ids[rows[near]]), np.append(scores, cosines[near])
+            order = np.lexsort((ids, -scores))
+            best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
             ids, scores = ids[best], scores[best]
 
-            needed = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == count else math.inf
-            if needed <= radius:
+            if len(ids) == count:
+                floor = scores[-1]
+            if _distance(floor) <= radius:
                 break
-            radius = min(radius * self._growth(collisions, count), needed)
+            radius = min(radius * self._growth(collisions, count), _distance(floor))
         return ids, scores
 
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
@@ -143,16 +137,72 @@ class CollisionIndex:
 
     def _growth(self, collisions: np.ndarray, count: int) -> float:
         """The factor by which the radius falls short of the last neighbour, judged by that one's collisions."""
-        place = max(len(collisions) - count - 1, 0)
+        place = max(len(collisions) - count, 0)
         share = (np.partition(collisions, place)[place] + 0.5) / (len(self.ranks) + 1)
         return min(max(_REACH / NormalDist().inv_cdf((1 + share) / 2), _LEAST_GROWTH), _GREATEST_GROWTH)
 
 
+def _search_in_waves(vectors: DataFrame, points: DataFrame, count: int, settings: IndexSettings) -> DataFrame:
+    """The best `count` ids of each point, among all shards."""
+    spark = vectors.sparkSession
+    shards = math.ceil(max(vectors.count(), 1) / settings.shard_rows)
+    least_blocks = math.ceil(max(points.count(), 1) / settings.block_queries)
+    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), shards))
+    best, wave = _best(spark.createDataFrame([], _FOUND).limit(0), "point", count), range(1)
+    while wave:
+        floors = project(best.where(F.col("rank") == count), "point", floor=F.col("score"))
+        asking = points.join(floors, "point", "left").fillna(-math.inf, ["floor"])
+        blocks = max(least_blocks, spark.sparkContext.defaultParallelism // len(wave))
+        found = _search_cells(_cells(vectors, asking, wave, blocks), count, settings)
+        best = stage(_best(found.unionByName(best.drop("rank")), "point", count))
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
+    return best
+
+
+def _cells(vectors: DataFrame, points: DataFrame, shards: range, blocks: int) -> DataFrame:
+    """The vectors and the points that meet, for each of these shards with each block of points."""
+    indexed = vectors.where(F.col("shard").between(shards[0], shards[-1]))
+    indexed = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asking = points.withColumn("block", F.pmod(F.xxhash64("point"), blocks))
+    asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(shards[0]), F.lit(shards[-1]))))
+    return indexed.unionByName(asking, allowMissingColumns=True).withColumn("length", F.size("embedding"))
+
+
+def _search_cells(cells: DataFrame, count: int, settings: IndexSettings) -> DataFrame:
+    make_batch, key = batch_maker(_FOUND), ["shard", "block", "length"]
+
+    def search(cell: pa.Table) -> pa.Table:
+        asking, indexed = cell.filter(cell["point"].is_valid()), cell.filter(cell["point"].is_null())
+        found = {"point": [], "vec_id": [], "score": []}
+        if len(asking) and len(indexed):
+            index = CollisionIndex(indexed["vec_id"].to_numpy(), _matrix(indexed), settings)
+            for point, floor, query in zip(asking["point"].to_pylist(), asking["floor"].to_pylist(), _matrix(asking)):
+                ids, scores = index.search(query, count, floor)
+                found["point"] += [point] * len(ids)
+                found["vec_id"] += ids.tolist()
+                found["score"] += scores.tolist()
+        return pa.Table.from_batches([make_batch(**found)])
+
+    return cells.repartition(task_count(cells.sparkSession), *key).groupBy(*key).applyInArrow(search, _FOUND)
+
+
+def _best(found: DataFrame, owner: str, count: int) -> DataFrame:
+    """For each `owner`, the `count` ids with the highest scores, and their `rank`."""
+    rank = F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("score"), "vec_id"))
+    ranked = found.groupBy(owner, "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= count).select(owner, "rank", "vec_id", "score")
+
+
+def _distance(cosine: float) -> float:
+    """That of two unit vectors, with room for rounding, so that a window of copies isn't empty."""
+    return math.sqrt(max(2 - 2 * cosine, 0)) + 1e-7
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = project(rows, vec_id=F.col("vec_id").cast("long"), embedding=F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return stage(typed.where(usable).distinct())
+    return typed.where(usable).distinct()
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

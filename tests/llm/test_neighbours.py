@@ -17,7 +17,8 @@ def test_recall_and_share_verified(length, clusters):
         vectors += 2 * random.normal(size=(clusters, length))[np.arange(8000) % clusters]
     index, hits = CollisionIndex(np.arange(8000), vectors, IndexSettings()), 0
     for query in range(60):
-        found = index.search(vectors[query], query, 5)[0]
+        own, *found = index.search(vectors[query], 6)[0]
+        assert own == query
         hits += len({place for place, _ in nearest(vectors, query, 5)} & set(found))
     assert hits / 300 >= 0.9
     assert index.verified < 0.25 * 60 * 8000
@@ -51,6 +52,43 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     assert [row.vec_id for row in sorted(rows)] == [0, 1, 3, 4, 5]
 
 
+def test_every_copy_of_a_hot_vector_gets_its_own_list(spark, many_partitions):
+    vectors = np.random.default_rng(2).normal(size=(900, 16))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    rows = sorted(nearest_neighbours(table, table.where("vec_id % 3 = 0"), 5, IndexSettings(shard_rows=100)).collect())
+    copies = range(0, 900, 3)
+    assert [(row.query_id, row.vec_id) for row in rows] == [
+        (query, other) for query in copies for other in [copy for copy in copies if copy != query][:5]
+    ]
+
+
+def test_ties_between_multiples_of_a_vector_are_settled_across_three_waves(spark):
+    table = spark.createDataFrame([(number, [3.0 * 2**number, -4.0 * 2**number]) for number in range(400)], SCHEMA)
+    rows = nearest_neighbours(table, table.where("vec_id = 2"), 5, IndexSettings(shard_rows=20)).collect()
+    assert [row.vec_id for row in sorted(rows)] == [0, 1, 3, 4, 5]
+
+
+def test_a_floor_spares_a_shard_of_near_copies_most_verifications():
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=64) + 1e-3 * random.normal(size=(4000, 64))
+    index, hits = CollisionIndex(np.arange(4000), vectors, IndexSettings()), 0
+    for query in range(40):
+        places, cosines = zip(*nearest(vectors, query, 5))
+        found, scores = index.search(vectors[query], 6, floor=cosines[-1] - 1e-14)
+        assert scores.min() >= cosines[-1] - 1e-14
+        hits += len(set(places) & set(found))
+    assert hits / 200 >= 0.9
+    assert index.verified < 0.1 * 40 * 4000
+
+
+def test_an_id_on_several_rows_is_listed_once_and_never_for_itself(spark):
+    rows = [*((0, [1.0, n / 100]) for n in range(4)), (1, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0])]
+    table = spark.createDataFrame([*rows, (3, [-1.0, 0.0])], SCHEMA)
+    found = sorted(nearest_neighbours(table, table.where("vec_id = 0"), 2).collect())
+    assert [row[:3] for row in found] == [(0, 1, 1), (0, 2, 2)] and found[0].score == 1.0
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     some, none = spark.createDataFrame([(1, [1.0]), (2, [2.0])], SCHEMA), spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(some, none, 5).count() == nearest_neighbours(none, some, 5).count() == 0
