@@ -3,7 +3,7 @@
 Windows of about an item's size slide over every document and get a SimHash of their words. A
 multi-index over the fingerprints of the items' own windows (Norouzi et al., 2012) returns all that
 lie within a Hamming radius. Each hit says where in the document the item would begin, and the
-passage there is compared with the item exactly.
+passage around that place is compared with the item exactly.
 """
 
 import math
@@ -13,7 +13,8 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +43,11 @@ _WORDS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 13, 1 << 19
 class LeakSettings:
     """What counts as a benchmark item inside a document.
 
-    A passage of the item's length must hold `min_similarity` of the weight of the item's shingles, where a
-    shingle weighs its characters each time it occurs. Passages are compared if one of their windows is
-    within `radius` bits of one of the item's. The corpus is read once per `block_bytes` of items, which
-    bounds what is broadcast; the index of a block shrinks about eightfold for four bits less of radius.
+    A passage must hold `min_similarity` of the weight of the item's shingles, where a shingle weighs its
+    characters each time it occurs. Where a window is within `radius` bits of one of the item's, the passage
+    compared reaches at least half an item beyond both ends, which leaves room for inserted words.
+    The corpus is read once per `block_bytes` of items, which bounds what is broadcast; the index of a
+    block shrinks about eightfold for four bits less of radius.
     """
 
     shingle_words: int = 5
@@ -61,9 +63,11 @@ class LeakSettings:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """A row per document and item (`item_id`, `text`) in it: the best passage's words `start:stop`, its `similarity`.
 
-    Case, punctuation and spacing don't matter, and an item that stands word for word in a document is
-    always found. An item shorter than a shingle must stand there whole. Texts without words match
-    nothing. Repeated documents and items are reported once, and a null id is reported as null.
+    Case, punctuation and spacing don't matter. An item that stands word for word in a document is always
+    found, and so is any unbroken part of it that is heavy enough. One with edits inside is found if a window
+    stays within the radius. An item shorter than a shingle must stand there whole. Of equally similar passages,
+    the shortest and then the first is given. Texts without words match nothing. Repeated documents and items
+    are reported once, and a null id is reported as null.
     """
     return _leaks(docs, benchmark, settings).drop("doc", "version")
 
@@ -114,14 +118,27 @@ class HammingIndex:
                 yield query[near], entry[near]
 
 
+class _Match(NamedTuple):
+    start: int
+    stop: int
+    similarity: float
+
+    def rank(self) -> tuple[float, int, int]:
+        return -self.similarity, self.stop - self.start, self.start
+
+
 class _ItemIndex:
     """A block of benchmark items, ready to be looked for."""
 
     def __init__(self, texts: Sequence[str], settings: LeakSettings):
         self.settings, self.words = settings, _plain_words(texts)
         self.lengths = np.diff(self.words.bounds)
-        self.shingles = [self._shingles(self.words, *span) for span in zip(self.words.bounds, self.words.bounds[1:])]
-        sizes = np.array([_window_size(length) for length in self.lengths.tolist()])
+        self.widths = np.minimum(self.lengths, settings.shingle_words).tolist()
+        self.margins = (self.lengths + 1) // 2
+        shingled = list(map(partial(_shingles, self.words), self.words.bounds, self.words.bounds[1:], self.widths))
+        self.shingles = list(map(Counter, shingled))
+        parts = [_shortest_part(*item, settings.min_similarity) for item in zip(shingled, self.widths)]
+        sizes = np.array(list(map(_window_size, parts)))
         self.windows = {}
         for size in np.unique(sizes[sizes > 0]).tolist():
             items = np.flatnonzero(sizes == size)
@@ -129,20 +146,16 @@ class _ItemIndex:
         prints = _window_prints(self.words, self.windows)
         self.indexes = {size: HammingIndex(prints[size], settings.radius) for size in self.windows}
 
-    def leaks(self, texts: Sequence[str]) -> dict[tuple[int, int], tuple[int, int, float]]:
-        """By the places of a text and an item in it: the first and best passage, and its similarity."""
+    def leaks(self, texts: Sequence[str]) -> dict[tuple[int, int], _Match]:
+        """The best passage, by the places of a text and an item in it."""
         words, found = _plain_words(texts), {}
-        for text, item, start in sorted(self._candidates(words)):
-            first, end = words.bounds[text : text + 2].tolist()
-            start, stop = max(start, first), min(start + int(self.lengths[item]), end)
-            shared = self._shingles(words, start, stop) & self.shingles[item]
-            similarity = shared.total() / self.shingles[item].total()
-            if similarity >= self.settings.min_similarity and similarity > found.get((text, item), [0])[-1]:
-                found[text, item] = start - first, stop - first, similarity
+        for text, item, begin in self._candidates(words):
+            if match := self._verify(words, text, item, begin):
+                found[text, item] = min(found.get((text, item), match), match, key=_Match.rank)
         return found
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """Texts, items, and the word at which the item would begin."""
+        """Texts, items, and the word of the text at which the item would begin, rounded down to whole margins."""
         starts = {}
         for size in self.windows:
             counts = np.maximum((np.diff(words.bounds) - size) // _stride(size) + 1, 0)
@@ -152,18 +165,22 @@ class _ItemIndex:
             for query, entry in self.indexes[size].search(prints):
                 here, there = starts[size][query], self.windows[size][entry]
                 text, item = owners(words.bounds, here), owners(self.words.bounds, there)
-                begins = here - (there - self.words.bounds[item])
+                begins = (here - words.bounds[text]) - (there - self.words.bounds[item])
+                begins -= begins % self.margins[item]
                 candidates.update(zip(text.tolist(), item.tolist(), begins.tolist()))
         return candidates
 
-    def _shingles(self, words: Words, start: int, stop: int) -> Counter[str]:
-        """The weight of each shingle of a passage."""
-        passage = words.values[start:stop].to_pylist()
-        weights = Counter()
-        for first in range(max(len(passage) - self.settings.shingle_words, 0) + 1):
-            shingle = " ".join(passage[first : first + self.settings.shingle_words])
-            weights[shingle] += len(shingle)
-        return weights
+    def _verify(self, words: Words, text: int, item: int, begin: int) -> _Match | None:
+        first, end = words.bounds[text : text + 2].tolist()
+        length, margin, width = int(self.lengths[item]), int(self.margins[item]), self.widths[item]
+        start = max(begin - margin, 0)
+        passage = _shingles(words, first + start, min(first + begin + length + 2 * margin, end), width)
+        shared = self.shingles[item] & Counter(passage)
+        similarity = _weight(shared) / _weight(self.shingles[item])
+        if similarity < self.settings.min_similarity:
+            return None
+        span = _shortest_span(passage, shared)
+        return _Match(start + span.start, start + span.stop + width - 1, similarity)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -197,12 +214,44 @@ def _plain_words(texts: Sequence[str]) -> Words:
     return Words(pa.array([text.encode().translate(_ASCII_MARKS) for text in folded], pa.large_binary()))
 
 
+def _shingles(words: Words, start: int, stop: int, width: int) -> list[str]:
+    passage = words.values[start:stop].to_pylist()
+    return list(map(" ".join, zip(*(passage[offset:] for offset in range(width)))))
+
+
+def _weight(shingles: Counter[str]) -> int:
+    return sum(len(shingle) * count for shingle, count in shingles.items())
+
+
+def _shortest_part(shingles: list[str], width: int, share: float) -> int:
+    """The fewest consecutive words of an item that hold `share` of its weight."""
+    if not shingles:
+        return 0
+    before = bounds_of(list(map(len, shingles)))
+    stops = np.searchsorted(before, before[:-1] + max(math.floor(share * before[-1]), 1))
+    return int((stops - np.arange(len(stops)))[stops < len(before)].min()) + width - 1
+
+
+def _shortest_span(shingles: list[str], wanted: Counter[str]) -> range:
+    """The first of the shortest ranges of `shingles` that hold all those wanted."""
+    lacking, missing, start, best = wanted.copy(), wanted.total(), 0, range(len(shingles))
+    for stop, shingle in enumerate(shingles, 1):
+        missing -= lacking[shingle] > 0
+        lacking[shingle] -= 1
+        if not missing:
+            while lacking[shingles[start]] < 0:
+                lacking[shingles[start]] += 1
+                start += 1
+            best = min(best, range(start, stop), key=len)
+    return best
+
+
 def _stride(size: int) -> int:
     return math.ceil(size / 8)
 
 
 def _window_size(length: int) -> int:
-    """The window for an item of this length: the largest of which any copy of the item holds a whole one.
+    """The largest window of which any `length` consecutive words of a document hold a whole one.
 
     Sizes rise by a quarter, so that items of many lengths share few of them.
     """

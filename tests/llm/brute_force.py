@@ -79,3 +79,9 @@ def nearest(vectors: np.ndarray, query: int, count: int) -> list[tuple[int, floa
     norms = np.linalg.norm(vectors, axis=1)
     scores = (vectors * vectors[query]).sum(axis=1) / (norms * norms[query])
     return [(place, scores[place]) for place in np.argsort(-scores, kind="stable").tolist() if place != query][:count]
+
+
+def held_weight(item: list[str], words: list[str]) -> float:
+    """The share of an item's five-word shingles, weighed by their characters, that some words hold."""
+    wanted, held = (Counter(" ".join(run[n : n + 5]).casefold() for n in range(len(run) - 4)) for run in (item, words))
+    return sum(map(len, (wanted & held).elements())) / sum(map(len, wanted.elements()))
