@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +43,9 @@ _MODULES = (
     upkeep,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: function
     for module in _MODULES
     for name, function in vars(module).items()
@@ -53,15 +55,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that `argv` names, and return the exit code."""
-    options = vars(_parser().parse_args(argv))
+    return run_command("shelfshift", "Retail stock rebalancing on Spark.", JOBS, argv)
+
+
+def run_command(program: str, description: str, jobs: Mapping[str, Job], argv: Sequence[str] | None = None) -> int:
+    """Offer each of `jobs` as a command, run the one that `argv` names, and return the exit code."""
+    options = vars(_parser(program, description, jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfshift").setLevel(logging.INFO)
-    job = JOBS[options["job"]]
+    job = jobs[options["job"]]
     try:
         arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
-        result = job(SparkSession.builder.appName(f"shelfshift {options['job']}").getOrCreate(), **arguments)
+        result = job(SparkSession.builder.appName(f"{program} {options['job']}").getOrCreate(), **arguments)
     except (InputError, FileExistsError, SettingError) as error:
-        print(f"shelfshift: {error}", file=sys.stderr)
+        print(f"{program}: {error}", file=sys.stderr)
         return 2
     if options["save_to"]:
         result.write.parquet(options["save_to"])
@@ -70,10 +77,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfshift", description="Retail stock rebalancing on Spark.")
+def _parser(program: str, description: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         for option, default in _options(job):
             flag = "--" + option.replace("_", "-")
@@ -87,11 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _options(job: Callable[..., DataFrame]) -> Iterator[tuple[str, object]]:
+def _options(job: Job) -> Iterator[tuple[str, object]]:
     for parameter in _parameters(job):
         if dataclasses.is_dataclass(parameter.default):
             yield from dataclasses.asdict(parameter.default).items()
