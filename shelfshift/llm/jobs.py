@@ -7,6 +7,7 @@ runs. The operators that they call return the texts, spans and files themselves.
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from shelfshift.llm.suffix_dedup import remove_repeated_strings
 from shelfshift.llm.token_counts import count_tokens
 from shelfshift.llm.token_files import write_tokens
 from shelfshift.sources.files import child
+from shelfshift.sources.tables import InputError
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +37,13 @@ CONTEXT_TOKENS = 4096
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a data folder."""
-    return spark.read.parquet(child(data_dir, f"{name}.parquet"))
+    path = child(data_dir, f"{name}.parquet")
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise InputError(f"Required input not found: {path}") from error
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +92,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(planned, "doc_id", "size", "source_size", "target", taken=F.col("size") * F.col("repeats"))
 
 
-def packed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, token_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as packed token ids, and list from the files each document's place, length and checksum."""
-    return write_and_list_tokens(read_table(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir)
+    return write_and_list_tokens(read_table(spark, data_dir, "documents"), token_dir, tokenizer_dir)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,5 +142,5 @@ def _is_held_out() -> Column:
 
 def _tokenizer_file(folder: str | None, name: str) -> str:
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
-        raise ValueError(f"Give the folder that holds {name}, or name it in TOKENIZER_DIR.")
+        raise InputError(f"Give the folder that holds {name}, or name it in TOKENIZER_DIR.")
     return os.path.join(folder, name)
