@@ -7,6 +7,7 @@ is counted.
 """
 
 import heapq
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,7 @@ _NO_RANK = 1 << 30
 
 # A step costs a sequence its whole length, so longer ones are merged with a heap, to the same result.
 _LONGEST_IN_STEP = 256
+_REMEMBERED_WINDOWS = 64
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
@@ -45,12 +47,15 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 class TokenCounter:
-    """The merge rules of a serialised model. A symbol is a piece's place, or `none`, which merges with nothing."""
+    """The merge rules of a serialised model. A symbol is a piece's place, or `none`, which merges with nothing.
 
-    def __init__(self, model: bytes):
+    A long run that no rule can part is merged about `window` symbols at a time.
+    """
+
+    def __init__(self, model: bytes, window: int = 4096):
         scores = _mergeable_pieces(model)
         symbols = {piece: symbol for symbol, piece in enumerate(scores)}
-        self.none = len(symbols)
+        self.none, self.window = len(symbols), window
         self.ranks = np.append(np.unique(-np.array(list(scores.values())), return_inverse=True)[1], _NO_RANK)
         self.of_character = np.full(0x110000, self.none, np.int32)
         self.merges, neighbours = {}, set()
@@ -87,7 +92,7 @@ class TokenCounter:
         short = sizes <= _LONGEST_IN_STEP
         tokens[starts[short]] = self._merge_in_step(symbols[np.repeat(short, sizes)], sizes[short])
         for start, size in zip(starts[~short], sizes[~short]):
-            tokens[start] = self._merge_by_heap(symbols[start : start + size].tolist())
+            tokens[start] = self._merge_in_windows(symbols[start : start + size], self.window)
         # A character without a piece is a token for each of its bytes.
         unknown = symbols == self.none
         tokens[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], characters[unknown], "right")
@@ -112,9 +117,25 @@ class TokenCounter:
             survivors[going] -= 1
         return survivors
 
-    def _merge_by_heap(self, symbols: list[int]) -> int:
-        """The symbols that survive in one long sequence."""
-        survivors, symbols = len(symbols), [self.none, *symbols, self.none]
+    def _merge_in_windows(self, symbols: np.ndarray, window: int) -> int:
+        """The symbols that survive in one long sequence.
+
+        Tokens are right if every two neighbours would come out the same on their own. So each window begins
+        with a late token of the one before, and must arrive at that token again; else the windows are doubled.
+        """
+        merge = lru_cache(_REMEMBERED_WINDOWS)(self._merge_by_heap)
+        survivors, start, bounds = 0, 0, merge(tuple(symbols[:window].tolist()))
+        while start + window < len(symbols):
+            late = (len(bounds) - 1) * 7 // 8
+            survivors, start, size = survivors + late, start + bounds[late], bounds[late + 1] - bounds[late]
+            bounds = merge(tuple(symbols[start : start + window].tolist()))
+            if not late or bounds[1] != size:
+                return self._merge_in_windows(symbols, 2 * window)
+        return survivors + len(bounds) - 1
+
+    def _merge_by_heap(self, sequence: tuple[int, ...]) -> list[int]:
+        """The bounds of the tokens of one sequence."""
+        symbols = [self.none, *sequence, self.none]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
         waiting = []
 
@@ -125,7 +146,7 @@ class TokenCounter:
             if (symbol := merged(left)) is not None:
                 heapq.heappush(waiting, (int(self.ranks[symbol]), left, symbol))
 
-        for left in range(1, survivors):
+        for left in range(1, len(sequence)):
             offer(left)
         while waiting:
             _, left, symbol = heapq.heappop(waiting)
@@ -133,10 +154,9 @@ class TokenCounter:
                 right = after[left]
                 symbols[left], symbols[right] = symbol, self.none
                 after[left], before[after[right]] = after[right], left
-                survivors -= 1
                 offer(before[left])
                 offer(left)
-        return survivors
+        return [*(place for place, symbol in enumerate(symbols[1:]) if symbol != self.none), len(sequence)]
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.results[self.pairs.get_indexer(self._pair(left, right))]
