@@ -28,6 +28,9 @@ _FOUND = "point long, vec_id long, score double"
 # Each wave multiplies the shards that have been searched by this much.
 _WAVE_GROWTH = 16
 
+# Blocks shrink to keep all cores busy, but fewer points than this aren't worth another copy of a shard.
+_SMALLEST_BLOCK = 128
+
 # A window reaches this many radii to each side of the query.
 _REACH = 1.4
 
@@ -144,15 +147,15 @@ class CollisionIndex:
 
 def _search_in_waves(vectors: DataFrame, points: DataFrame, count: int, settings: IndexSettings) -> DataFrame:
     """The best `count` ids of each point, among all shards."""
-    spark = vectors.sparkSession
+    spark, point_count = vectors.sparkSession, max(points.count(), 1)
     shards = math.ceil(max(vectors.count(), 1) / settings.shard_rows)
-    least_blocks = math.ceil(max(points.count(), 1) / settings.block_queries)
+    least_blocks, cores = math.ceil(point_count / settings.block_queries), spark.sparkContext.defaultParallelism
     vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), shards))
     best, wave = _best(spark.createDataFrame([], _FOUND).limit(0), "point", count), range(1)
     while wave:
         floors = project(best.where(F.col("rank") == count), "point", floor=F.col("score"))
         asking = points.join(floors, "point", "left").fillna(-math.inf, ["floor"])
-        blocks = max(least_blocks, spark.sparkContext.defaultParallelism // len(wave))
+        blocks = max(least_blocks, min(cores // len(wave), point_count // _SMALLEST_BLOCK))
         found = _search_cells(_cells(vectors, asking, wave, blocks), count, settings)
         best = stage(_best(found.unionByName(best.drop("rank")), "point", count))
         wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
