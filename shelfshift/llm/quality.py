@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.cluster import stage
@@ -46,6 +46,8 @@ STATISTICS = (
     "top_line_share",
 )
 
+_TREES = "tree int, base double, statistics array<string>, thresholds array<double>, leaves array<double>"
+
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, settings: BoostSettings = BoostSettings()
@@ -86,6 +88,21 @@ def keep_good(docs: DataFrame, model: Forest, min_score: float) -> DataFrame:
     return docs.where(_score(model) >= min_score)
 
 
+def save_model(spark: SparkSession, model: Forest, path: str) -> None:
+    """Write a classifier to a new Parquet table, a row per tree, so that later corpora are scored alike."""
+    named = np.array(STATISTICS)[model.features]
+    trees = zip(named.tolist(), model.thresholds.tolist(), model.leaves.tolist())
+    rows = [(number, model.base, *tree) for number, tree in enumerate(trees)]
+    spark.createDataFrame(rows, _TREES).repartition(1).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> Forest:
+    """The classifier that `save_model` wrote."""
+    _, bases, named, thresholds, leaves = zip(*sorted(spark.read.schema(_TREES).parquet(path).collect()))
+    features = [[STATISTICS.index(name) for name in tree] for tree in named]
+    return Forest(bases[0], np.array(features), np.array(thresholds), np.array(leaves))
+
+
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of `STATISTICS` for each text."""
     found = _byte_statistics(texts) | _word_statistics(texts) | _line_statistics(texts)

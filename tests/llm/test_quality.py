@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfshift.llm import boosting
+from shelfshift.llm import boosting, quality
 from shelfshift.llm.quality import STATISTICS, fit_quality, keep_good, score_quality, text_statistics
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -60,6 +60,13 @@ def test_unseen_documents_are_classified(spark, model):
     assert {row.doc_id for row in keep_good(unseen, model, 0.3).collect()} == set(range(1000, 1200, 2))
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    quality.save_model(spark, model, str(tmp_path / "model"))
+    loaded = quality.load_model(spark, str(tmp_path / "model"))
+    rows = text_statistics(pa.array([*ODD_TEXTS, *map(labelled_text, range(500, 560))]))
+    assert np.array_equal(loaded.probabilities(rows), model.probabilities(rows))
+
+
 def test_every_odd_text_gets_a_score(spark, model):
     docs = documents(spark, [(None, text) for text in [*ODD_TEXTS, prose(1, 200_000)]])
     scores = [row.score for row in score_quality(docs, model).collect()]
