@@ -5,8 +5,11 @@ as a source of its own, and null ids come last. Of repeated rows one stays, from
 columns pass through to the last stage untouched, whatever their names, and no rows in give no rows out.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfshift.cli import run_command
 from shelfshift.cluster import stage
 from shelfshift.llm import jobs
 from shelfshift.llm.decontamination import decontaminate
@@ -59,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataF
     for _, prepare in preparing:
         docs = stage(prepare(spark, docs, sf_dir))
     return stage(encode(spark, docs, sf_dir, token_dir))
+
+
+if __name__ == "__main__":
+    sys.exit(run_command("corpus_pipeline", __doc__, {"run": run}))
