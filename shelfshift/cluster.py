@@ -43,14 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_large(rows: DataFrame) -> DataFrame:
+def materialize_large(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """`materialize` as Parquet, so that readers prune columns and push filters, and Spark knows the size."""
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """`materialize_large` for a long chain of steps: the shuffle files behind the table are released at once.
 
     That takes a setting of the session, so don't stage while other threads run queries in it.
@@ -59,7 +59,7 @@ def stage(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize_large(rows)
+        return materialize_large(rows, compression)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
