@@ -16,6 +16,11 @@ _JOBS = (
     jobs.token_counts,
     jobs.packed_tokens,
     jobs.similar_vectors,
+    jobs.token_alignment,
+    jobs.token_pairs,
+    jobs.source_divergence,
+    jobs.document_fingerprints,
+    jobs.source_fingerprints,
 )
 
 

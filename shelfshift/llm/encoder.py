@@ -21,7 +21,7 @@ _WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]*")
 
 # The characters that stand for bytes in a byte-level vocabulary: visible ones for themselves, the rest from 256 up.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN_BYTES.index(n) if n in _HIDDEN_BYTES else n) for n in range(256))
+BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN_BYTES.index(n) if n in _HIDDEN_BYTES else n) for n in range(256))
 
 
 class Encoder:
@@ -47,7 +47,7 @@ class Encoder:
         data, bounds = flatten(texts)
         begins = np.zeros(len(data) + 1, bool)
         if self.cuts_words:
-            begins[1:-1] = _word_ends(data)
+            begins[1:-1] = word_ends(data)
             for token in self.added:
                 for text in np.flatnonzero(pc.match_substring(unflatten(data, bounds), token)):
                     begins[bounds[text] : bounds[text + 1]] = False
@@ -65,7 +65,7 @@ class Encoder:
     def _learn(self, fragment: str) -> bytes:
         # The library takes far longer to split a word than to merge it, so a plain one goes straight to its model.
         if self.model and _WORD.fullmatch(fragment):
-            spelled, _ = charmap_decode(fragment.encode(), "strict", _BYTE_CHARACTERS)
+            spelled, _ = charmap_decode(fragment.encode(), "strict", BYTE_CHARACTERS)
             ids = [token.id for token in self.model.tokenize(spelled)]
         else:
             ids = self.tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids
@@ -86,7 +86,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray) -> np.ndarray:
     """Whether the byte-level split pattern is sure to part each byte from the next.
 
     It does so after an ASCII letter before other ASCII, and after a visible character before a space or

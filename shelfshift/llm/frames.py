@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -59,6 +59,24 @@ def batch_maker(schema: str) -> Callable[..., pa.RecordBatch]:
     return lambda **arrays: pa.record_batch(arrays).select(arrow_schema.names).cast(arrow_schema)
 
 
+def summed(batches: Iterable[pa.RecordBatch], value: str, rows_at_once: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """For tasks: the same totals of the last column, `value`, in fewer rows. Equal rows are added up now and then."""
+
+    def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        totals = table.group_by(table.column_names[:-1], use_threads=False).aggregate([(value, "sum")])
+        return totals.rename_columns(table.column_names).to_batches(1 << 16)
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (rows := rows + len(batch)) >= rows_at_once:
+            yield from merged(held)
+            held, rows = [], 0
+    if rows:
+        yield from merged(held)
+
+
 def running_totals(rows: DataFrame, order: Sequence[str | Column], **weights: Column) -> DataFrame:
     """Add, for each named whole-number weight, its total over all rows that come earlier in `order`.
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfshift.cluster import new_folder
 from shelfshift.llm import sharding
+from shelfshift.llm.alignment import Alignment, align_corpus, measure_alignment
 from shelfshift.llm.boosting import Forest
 from shelfshift.llm.decontamination import mark_leaks
+from shelfshift.llm.divergence import audit_sources
+from shelfshift.llm.fingerprints import combine, fingerprint_documents
 from shelfshift.llm.frames import project, text_bytes
 from shelfshift.llm.mixing import Recipe, plan_mix
 from shelfshift.llm.neighbours import nearest_neighbours
@@ -123,6 +126,38 @@ def phrase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(cleaned, "doc_id", "n_words", "n_removed", kept_sha256=F.sha2("kept", 256))
 
 
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two tokenizers group and link, and how usual its links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    measured = measure_alignment(docs, _alignment(docs, tokenizer_dir), groups=digest)
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return project(measured, "doc_id", *counts, groups_sha256=F.col("groups"))
+
+
+def token_pairs(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The linked ids of two tokenizers with their numbers of documents: a table to translate one into the other."""
+    return _alignment(read_table(spark, data_dir, "documents"), tokenizer_dir).pairs
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from every other source and the 50 terms that it overuses most."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=30, smoothing=5, top_terms=50)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the fingerprint of its paragraphs, which edits can keep current without the text."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
+def source_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, one fingerprint of all its paragraphs, to tell whether a copy of the corpus is complete."""
+    return combine(fingerprint_documents(read_table(spark, data_dir, "documents")), ["source"])
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> Forest:
     """The classifier learnt from the folder's labels, but for the fifth that is held out to test it."""
     return fit_quality(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_is_held_out()))
@@ -136,6 +171,11 @@ def write_and_list_tokens(docs: DataFrame, path: str | None = None, tokenizer_di
     return project(stored.documents(), "doc_id", "start", "n_tokens", ids_crc32=F.crc32("ids"))
 
 
+def _alignment(docs: DataFrame, tokenizer_dir: str | None) -> Alignment:
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    return align_corpus(docs, *(_tokenizer_file(tokenizer_dir, name) for name in names))
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 

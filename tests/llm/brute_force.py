@@ -1,13 +1,19 @@
 """The operators' definitions, written as plainly as possible."""
 
+import hashlib
+import re
+import struct
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby, product
 
 import numpy as np
 import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from tests.llm.corpus import Document, words_of
+from tests.llm.corpus import Document, tokenizer_file, words_of
 
 
 def runs(covered: set[int]) -> list[tuple[int, int]]:
@@ -85,3 +91,94 @@ def held_weight(item: list[str], words: list[str]) -> float:
     """The share of an item's five-word shingles, weighed by their characters, that some words hold."""
     wanted, held = (Counter(" ".join(run[n : n + 5]).casefold() for n in range(len(run) - 4)) for run in (item, words))
     return sum(map(len, (wanted & held).elements())) / sum(map(len, wanted.elements()))
+
+
+def token_groups(text: str | None, a: Tokenizer, b: SentencePieceProcessor) -> list[tuple[list[int], list[int]]]:
+    """The A ids and the B ids of each group of a text, from the libraries' tokens for the whole text."""
+    if not text:
+        return []
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
+
+    def piece_bytes(piece_id: int) -> bytes:
+        piece = b.id_to_piece(piece_id)
+        return bytes([int(piece[1:-1], 16)]) if b.is_byte(piece_id) else piece.replace("▁", " ").encode()
+
+    ids = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)
+    spelled = [bytes(map(byte_of.get, a.id_to_token(each))) for each in ids[0]], list(map(piece_bytes, ids[1]))
+    if any(b"".join(side) != (" " + text).encode() for side in spelled):
+        return []
+    ends = [list(accumulate(map(len, side))) for side in spelled]
+    cuts = sorted(set(ends[0]) & set(ends[1]))
+    groups = [([], []) for _ in cuts]
+    for side in (0, 1):
+        for token, end in zip(ids[side], ends[side]):
+            groups[bisect_left(cuts, end)][side].append(token)
+    return groups
+
+
+def alignment_measures(docs: Sequence[Document]) -> tuple[list[tuple], Counter]:
+    """Each document's id, six measures and listed groups; and the documents of each pair of ids."""
+    a = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    a.encode_special_tokens = True
+    b = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    grouped = [token_groups(text, a, b) for _, text in docs]
+    linked = [Counter(pair for sides in groups for pair in product(*sides)) for groups in grouped]
+    counts, most = Counter(pair for links in linked for pair in links), Counter()
+    for (a_id, _), count in counts.items():
+        most[a_id] = max(most[a_id], count)
+    rows = [
+        (
+            doc_id,
+            *(sum(len(sides[side]) for sides in groups) for side in (0, 1)),
+            len(groups),
+            links.total(),
+            sum(times for pair, times in links.items() if counts[pair] == most[pair[0]]),
+            sum(times * counts[pair] for pair, times in links.items()),
+            ";".join("|".join(",".join(map(str, side)) for side in sides) for sides in groups),
+        )
+        for (doc_id, _), groups, links in zip(docs, grouped, linked)
+    ]
+    return rows, counts
+
+
+def terms_of(text: str | None) -> list[bytes]:
+    """The terms of a text, by their definition."""
+    return [term.encode().lower() for term in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text or "")]
+
+
+def source_audit(docs: Sequence[tuple], min_documents: int = 30, top_terms: int = 50) -> list[tuple]:
+    """Language, source, part, item, value and rank, from documents given as language, source and text."""
+    rows = []
+    for lang in {lang or "" for lang, _, _ in docs}:
+        own = [(source or "", terms_of(text)) for other, source, text in docs if (other or "") == lang]
+        kept = [term for term, n in Counter(t for _, terms in own for t in set(terms)).items() if n >= min_documents]
+        counts = {source: Counter() for source, _ in own}
+        for source, terms in own:
+            counts[source].update(terms)
+
+        def shares(count: Counter) -> dict[bytes, int]:
+            total = sum(count[term] + 5 for term in kept)
+            return {term: 1 + 10**9 * (count[term] + 5) // total for term in kept}
+
+        overall, by_source = shares(sum(counts.values(), Counter())), {name: shares(n) for name, n in counts.items()}
+        for source, p in by_source.items():
+            pairs = {name.encode(): sum(abs(p[t] - q[t]) for t in kept) for name, q in by_source.items()}
+            del pairs[source.encode()]
+            surplus = {t: p[t] - overall[t] for t in kept if counts[source][t] and p[t] > overall[t]}
+            for part, values, limit in (("pair", pairs, None), ("term", surplus, top_terms)):
+                ranked = enumerate(sorted(values, key=lambda item: (-values[item], item))[:limit], 1)
+                rows += [(lang, source, part, item.decode(), values[item], rank) for rank, item in ranked]
+    return rows
+
+
+def multiset_fingerprint(text: str | None) -> bytes:
+    """The fingerprint of a text, in Python's own integers."""
+    sums, signs = [0, 0], [0] * 256
+    for paragraph, times in Counter(filter(None, (text or "").split("\n"))).items():
+        digest = hashlib.blake2b(paragraph.encode(), digest_size=48).digest()
+        sums = [total + times * lane for total, lane in zip(sums, struct.unpack("<2Q", digest[:16]))]
+        bits = f"{int.from_bytes(digest[16:]):0256b}"
+        signs = [total + (times if bit == "1" else -times) for total, bit in zip(signs, bits)]
+    return struct.pack("<2Q256H", *(total % 2**64 for total in sums), *(total % 2**16 for total in signs))

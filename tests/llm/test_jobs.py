@@ -29,6 +29,12 @@ SCHEMAS = {
     jobs.quality_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     jobs.similar_vectors: "query_id:bigint,rank:int,vec_id:bigint,score:double",
     jobs.phrase_dedup: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
+    jobs.token_alignment: "doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,n_best:bigint,"
+    "count_sum:bigint,groups_sha256:string",
+    jobs.token_pairs: "a_id:int,b_id:int,documents:bigint,is_best:boolean",
+    jobs.source_divergence: "lang:string,source:string,part:string,item:string,value:bigint,rank:int",
+    jobs.document_fingerprints: "doc_id:bigint,fingerprint:binary",
+    jobs.source_fingerprints: "source:string,fingerprint:binary",
     corpus_pipeline.run: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
 }
 
@@ -127,6 +133,18 @@ def test_similar_vectors_recall(spark):
     assert len(found & expected) >= 0.9 * len(expected) and len(found) == len(expected)
 
 
+def test_token_alignment(spark, folder, docs):
+    expected, _ = brute_force.alignment_measures(docs)
+    digests = [(*row, groups and hashlib.sha256(groups.encode()).hexdigest()) for *row, groups in expected]
+    assert_same_rows(jobs.token_alignment(spark, folder).collect(), digests)
+
+
+def test_source_divergence(spark):
+    folder = sample_folder("sf0.01")
+    expected = brute_force.source_audit(table(folder, "documents", "lang", "source", "text"))
+    assert_same_rows(jobs.source_divergence(spark, folder).collect(), expected)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     kept = [jobs.read_table(spark, folder, "documents")]
     for _, apply in corpus_pipeline.STAGES[:-1]:

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfshift.llm.alignment import align_corpus, measure_alignment
 from shelfshift.llm.decontamination import decontaminate, mark_leaks
+from shelfshift.llm.fingerprints import fingerprint_documents
 from shelfshift.llm.frames import running_totals
 from shelfshift.llm.jobs import write_and_list_tokens
 from shelfshift.llm.mixing import Recipe, mix
@@ -18,7 +20,8 @@ from tests.llm.corpus import prose, tokenizer_file
 # Names that the operators use for their results and for their own purposes.
 CLASHING = """anchor base before component_id contaminated copies doc draw epochs fingerprint first item_id kept
     label n_bytes n_items n_removed n_tokens n_words part quality rank removed root row score shard similarity size
-    slot start stop target text_hash version weight _task""".split()
+    slot start stop target text_hash version weight _task cells count_sum digest groups n_a n_b n_best n_groups
+    n_links rare""".split()
 
 
 def items(docs):
@@ -30,7 +33,14 @@ def labels(docs):
     return docs.sparkSession.createDataFrame([(1, 1, "x"), (2, 0, "x")], "doc_id long, quality int, text string")
 
 
+def aligned(docs):
+    paths = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return measure_alignment(docs, align_corpus(docs, *paths))
+
+
 OPERATORS = {
+    "n_a n_b n_groups n_links n_best count_sum groups": aligned,
+    "fingerprint": fingerprint_documents,
     "n_bytes n_removed removed kept": remove_repeated_strings,
     "n_words n_removed removed kept": remove_repeated_passages,
     "fingerprint component_id": lambda docs: near_duplicates(drop_near_duplicates(docs)),
