@@ -53,19 +53,24 @@ def map_groups(
     it is bounded by the number of stores or of days. Columns that a result leaves out are null.
     """
     result = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(result)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys, rows_per_call):
-            for arrays in function(Groups(table, keys)):
-                absent = pa.nulls(len(next(iter(arrays.values()))))
-                filled = [arrays.get(name, absent) for name in arrow_schema.names]
-                yield pa.record_batch(filled, names=arrow_schema.names).cast(arrow_schema)
+            yield from as_batches(function(Groups(table, keys)), result)
 
     spread = rows.repartition(task_count(rows.sparkSession), *keys)
     return spread.sortWithinPartitions(*keys, *map(F.expr, order)).mapInArrow(apply, result)
 
 
+def as_batches(results: Iterable[Arrays], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Named arrays as batches of `schema`. Columns that they leave out are null."""
+    arrow_schema = to_arrow_schema(schema)
+    for arrays in results:
+        absent = pa.nulls(len(next(iter(arrays.values()))))
+        filled = [arrays.get(name, absent) for name in arrow_schema.names]
+        yield pa.record_batch(filled, names=arrow_schema.names).cast(arrow_schema)
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The places where a run of equal keys begins."""
     begins = np.ones(len(keys[0]), dtype=bool)

@@ -5,6 +5,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The option that makes a write leave a file `_SUCCESS` once it is complete.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -66,26 +69,39 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The same path, absolute and with its scheme."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def mounted(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for `path`; None if only Hadoop can reach it."""
+    full = qualified(spark, path)
+    return full.removeprefix("file:") if full.startswith("file:") else None
+
+
+def can_join(spark: SparkSession, path: str) -> bool:
+    """Whether the store at `path` makes one file of several by relinking their blocks, as HDFS does."""
+    system, location = _open(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
 def join_parts(spark: SparkSession, parts: Sequence[str], path: str) -> None:
     """Make one file of the part files that a job has just written, which are gone afterwards.
 
-    Stores such as HDFS only relink their blocks. Elsewhere the bytes are streamed, without being parsed.
+    Several parts take a store that `can_join` them.
     """
     system, location = _open(spark, path)
     sources = [_path(spark, part) for part in parts]
-    joined = sources[0].suffix(".joined")
-    if len(sources) == 1:
-        joined = sources[0]
-    elif system.hasPathCapability(location, "fs.capability.paths.concat"):
+    joined = sources[0]
+    if len(sources) > 1:
         listed = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(sources))
         listed[:] = sources
+        joined = joined.suffix(".joined")
         system.create(joined, False).close()
         system.concat(joined, listed)
-    else:
-        with closing(system.create(joined, False)) as output:
-            for source in sources:
-                with closing(system.open(source)) as part:
-                    part.transferTo(output)
-                system.delete(source, False)
+        for source in sources:
+            system.delete(source, False)
     if not system.rename(joined, location):
         raise OSError(f"Could not rename {joined.toString()} to {path}.")

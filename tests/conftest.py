@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.default.parallelism", 2)
         .config("spark.sql.shuffle.partitions", 2)
         .config("spark.sql.codegen.cache.maxEntries", 5000)
@@ -46,6 +47,14 @@ def many_partitions(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_splits(spark):
+    """A session that reads even small files with many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_folder(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("small"), **chains.four_stores())
