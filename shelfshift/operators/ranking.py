@@ -1,11 +1,13 @@
-"""Ranks and exact quantiles for groups of any size.
+"""Ranks, offsets and exact quantiles for groups of any size.
 
 A window over a plan or a whole table would put all its rows in one task. These operators instead
 cut the ordered rows into slices, one per task, and add up the sizes of the slices before each.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,30 @@ def numbered(
     return placed.select(*rows.columns, *columns(**{name: "_before + _row - _first_row + 1"}))
 
 
+def with_offsets(rows: DataFrame, size: str, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """Add each row's `offset`: the total `size` of its group's earlier rows in `order`, which must not have ties.
+
+    Each task adds up its own slice, so the rows, which may be large, are shuffled only to sort them.
+    """
+    sliced = _sliced(rows.select("*", *columns(_weight=f"bigint({size})")), order, per)
+    starts = materialize_small(_slice_offsets(sliced, "_weight").select("_first_row", "_before"))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished, first_row, carried = None, 0, 0
+        for batch in batches:
+            group, weight = batch["_name"].dictionary_encode().indices.to_numpy(), batch["_weight"].to_numpy()
+            before, first = np.cumsum(weight) - weight, np.searchsorted(group, group)
+            continued = (group == 0) & (batch["_name"][0].as_py() == unfinished)
+            first_rows = np.where(continued, first_row, batch["_row"].to_numpy()[first])
+            within = before - before[first] + carried * continued
+            unfinished, first_row, carried = batch["_name"][-1].as_py(), first_rows[-1], within[-1] + weight[-1]
+            yield batch.append_column("_first_row", pa.array(first_rows)).append_column("_within", pa.array(within))
+
+    named = sliced.select(*rows.columns, "_weight", "_row", *columns(_name="to_json(_group)"))
+    summed = named.mapInArrow(add_up, named.selectExpr("*", "_row AS _first_row", "_row AS _within").schema)
+    return summed.join(starts, "_first_row").select(*rows.columns, *columns(offset="_before + _within"))
+
+
 def exact_quantiles(
     rows: DataFrame, value: str, fractions: Mapping[str, float], per: Sequence[str] = ()
 ) -> DataFrame:

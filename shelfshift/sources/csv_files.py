@@ -1,14 +1,22 @@
 """CSV inputs, read by column name into their declared types."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfshift.functions import columns, fields
+from shelfshift.operators.ranking import numbered
+from shelfshift.sources.records import Syntax, whole_records
 from shelfshift.sources.tables import DRAFTS, INVENTORY, ITEM, PRODUCTS, STORES, InputError, Table
 
-# Quoted names may hold line breaks. Spark can't split a file that allows them, so they are allowed
-# only in these tables, and only if a first look finds a line that ends inside quotes.
+# In these tables a quoted name may hold line breaks. Spark's reader would give such a file to one task,
+# so if a first look finds a line that ends inside quotes, the file's records are found by `whole_records`.
 _HOLDS_NAMES = (STORES, PRODUCTS, DRAFTS)
 
+# A quote opens a field only at its beginning. Anywhere else, as in `12" pan`, it is a character like any other.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+_RECORD = rf"[\r\n]*+((?:{_FIELD},)*+(?:{_FIELD})?+)"
+CSV = Syntax(separator="\n", body=_RECORD, end=r"[\r\n]", openers=('"',))
+
 # A plan file without these ids, such as one that a planning job wrote, is one plan in file order.
 _IMPLIED_IDS = {"plan_id": "1L", "transfer_id": "monotonically_increasing_id()"}
 
@@ -43,9 +51,13 @@ def read_csv(spark: SparkSession, path: str | list[str], table: Table) -> DataFr
         further = [name for name in header if name and name not in declared]
         values |= {name: finite_number(f"field_{header.index(name)}") for name in further}
     schema = ", ".join(f"field_{place} STRING" for place in range(len(header)))
-    spans_lines = table in _HOLDS_NAMES and _has_open_quote(spark, path)
-    text = spark.read.csv(path, schema, header=True, escape='"', multiLine=spans_lines)
-    return _one_row_per_key(text.select(*columns(**values)), table)
+    if table in _HOLDS_NAMES and _has_open_quote(spark, path):
+        text = _records_across_lines(spark, path, schema)
+        if "transfer_id" in values and "transfer_id" not in header:
+            text, values["transfer_id"] = numbered(text, ["place"]), "position - 1"
+    else:
+        text = spark.read.csv(path, schema, header=True, escape='"').select("*", *columns(place=FILE_ORDER))
+    return _one_row_per_key(text.select(*columns(**values, _place="place")), table)
 
 
 def finite_number(text: str) -> str:
@@ -59,14 +71,28 @@ def _has_open_quote(spark: SparkSession, path: str | list[str]) -> bool:
     return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
 
 
+def _records_across_lines(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
+    """The fields of each record below a file's header, and its `place` in the files."""
+    listed = F.posexplode(F.regexp_extract_all("text", F.lit(rf'{_RECORD}(?:[\r\n]|(?s:".*+))'), 0))
+    records = whole_records(spark, path, CSV).select("file", "chunk", listed.alias("number", "text"))
+    complaint = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field.")))
+    record = F.when(F.col("text").rlike(rf'\A{_RECORD}"'), complaint).otherwise(F.btrim("text", F.lit("\r\n")))
+    return (
+        records.where(r"(chunk > 0 OR number > 0) AND text RLIKE r'\S'")
+        .select(F.from_csv(record, schema, dict(escape='"')).alias("row"), F.struct("file", "chunk", "number"))
+        .toDF("row", "place")
+        .select("row.*", "place")
+    )
+
+
 def _one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:
     """Hand-kept files may repeat a key: lines of stock add up, and in a list the last line counts."""
     if table is INVENTORY:
         return rows.groupBy(*ITEM).agg(*columns(current_stock="sum(current_stock)", last_updated="max(last_updated)"))
     if table in (STORES, PRODUCTS):
-        lines = rows.selectExpr(*table.required, "struct(*) AS line", f"{FILE_ORDER} AS place")
-        return lines.groupBy(*table.required).agg(*columns(line="max_by(line, place)")).select("line.*")
-    return rows
+        line = f"max_by(struct({', '.join(table.types)}), _place)"
+        return rows.groupBy(*table.required).agg(*columns(line=line)).select("line.*")
+    return rows.drop("_place")
 
 
 def _typed(text: str, column: str, table: Table) -> str:

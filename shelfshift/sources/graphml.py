@@ -1,14 +1,14 @@
 """Transfer networks as GraphML: one document per plan, at `plan_id=<id>/network.graphml`."""
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.cluster import materialize
 from shelfshift.functions import columns, literal
 from shelfshift.sources import files
+from shelfshift.sources.records import Syntax, whole_records
 from shelfshift.sources.results import ResultsFolder
 from shelfshift.sources.tables import InputError, no_rows
 
@@ -48,18 +48,23 @@ _TAGS = ("key", "node", "edge")
 _ELEMENT = """_id STRING, `_attr.name` STRING, _source STRING, _target STRING,
     data ARRAY<STRUCT<_key STRING, _VALUE STRING>>"""
 
-# The tag of a line that is one whole element, or what else it is. Null if it needs its neighbours.
-_LINE_KIND = r"""CASE
-    WHEN value RLIKE r'\A *<key [^<>]*/>\z' THEN 'key'
-    WHEN value RLIKE r'\A *<(node|edge) [^<>]*>(?:<data [^<>]*>[^<]*+</data>)*+</\1>\z' THEN substr(ltrim(value), 2, 4)
-    WHEN value RLIKE r'\A *<(\?xml [^<>]*"UTF-8"\?|graph(ml)? [^<>]*|/graph)>\z' THEN 'frame'
-    WHEN value = '</graphml>' THEN 'end' END"""
+# Just enough of XML to find where keys, nodes and edges begin and end, outside comments and character data.
+_TAG = "|".join(_TAGS)
+_ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+"""
+_LITERAL = r"<!--(?s:.*?)-->|<!\[CDATA\[(?s:.*?)\]\]>"
+_END = rf"</(?:{_TAG})\s*+>|<(?:{_TAG})\s{_ATTRIBUTES}(?<=/)>"
+_CONTENT = rf"(?:[^<]++|{_LITERAL}|(?!{_END}|<!--|<!\[CDATA\[)<)*+"
+GRAPHML = Syntax(separator=">", body=_CONTENT, end=_END, openers=("<!--", "<![CDATA["))
+
+# A whole element, the bare beginning of one that isn't closed, or the document's end.
+_MARKUP = rf"{_LITERAL}|<({_TAG})\b(?:{_ATTRIBUTES}(?:(?<=/)>|>{_CONTENT}</\1\s*+>))?|</graphml\s*+>"
+_KIND = "CASE WHEN markup LIKE '</%' THEN 'end' WHEN markup LIKE '%>' THEN regexp_extract(markup, '[a-z]+', 0) END"
 
 
 def write_graphml(results: ResultsFolder, name: str, nodes: DataFrame, edges: DataFrame) -> str:
     """Write each plan's nodes and edges as a directed graph, and return the folder of the documents.
 
-    Many tasks render, sort and write a document, one element to a line.
+    Many tasks render, sort and write a document, which is indented for people to read.
     """
     keys = [
         f'  <key id="{attribute}" for="{element}" attr.name="{attribute}" attr.type="{kind}"/>'
@@ -76,9 +81,9 @@ def write_graphml(results: ResultsFolder, name: str, nodes: DataFrame, edges: Da
     )
     closing = "  </graph>\n</graphml>"
     frame = f"stack(2, 0, {literal(opening)}, 3, {literal(closing)}) AS (part, line_text)"
-    node = f"""concat('    <node id="', store_id, '">', {_data(NODE_ATTRIBUTES)}, '</node>')"""
+    node = f"""concat('    <node id="', store_id, '">', {_data(NODE_ATTRIBUTES)}, '\\n    </node>')"""
     edge = f"""concat('    <edge source="', from_store_id, '" target="', to_store_id, '">',
-        {_data(EDGE_ATTRIBUTES)}, '</edge>')"""
+        {_data(EDGE_ATTRIBUTES)}, '\\n    </edge>')"""
     nodes = nodes.withColumn("store_name_hex", F.expr(_EXACT_NAME))
     lines = (
         nodes.select("plan_id")
@@ -96,12 +101,15 @@ def read_graphml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
     Attributes are found by their declared names and edges are resolved through their nodes'
     `store_id`, so documents from other tools, with other key and node ids, read just as well.
-    Documents with one element to a line are read once and by many tasks, others by a task each.
+    However a document is laid out in lines, it is parsed once, and by as many tasks as its size calls for.
     """
-    expected = [path, *(files.child(plan_folder, DOCUMENT) for plan_folder in _plan_folders(spark, path))]
-    if absent := [document for document in expected if not files.exists(spark, document)]:
+    documents = [files.child(plan_folder, DOCUMENT) for plan_folder in _plan_folders(spark, path)]
+    if absent := [expected for expected in (path, *documents) if not files.exists(spark, expected)]:
         raise InputError(f"GraphML not found: {', '.join(absent)}. Export the networks first.")
-    elements = _elements(spark, path)
+    if path.endswith(".graphml"):
+        elements = _elements(spark, [path], "1L")
+    else:
+        elements = _elements(spark, documents, "bigint(regexp_extract(file, '(-?[0-9]+)/[^/]+$', 1))")
     names = (
         elements.where("tag = 'key'")
         .groupBy("document")
@@ -145,7 +153,7 @@ def _data(attributes: Mapping[str, str]) -> str:
         return escaped
 
     elements = (
-        f"""concat('<data key="{attribute}">', {text(attribute, kind)}, '</data>')"""
+        f"""concat('\\n      <data key="{attribute}">', {text(attribute, kind)}, '</data>')"""
         for attribute, kind in attributes.items()
     )
     return f"concat_ws('', {', '.join(elements)})"
@@ -155,23 +163,17 @@ def _plan_folders(spark: SparkSession, folder: str) -> list[str]:
     return [files.child(folder, name) for name in files.names_in(spark, folder) if name.startswith("plan_id=")]
 
 
-def _elements(spark: SparkSession, path: str) -> DataFrame:
+def _elements(spark: SparkSession, documents: list[str], plan_id: str) -> DataFrame:
     """The keys, nodes and edges of the documents, with their `tag`, `plan_id` and `document`."""
-
-    def load(reader: DataFrameReader, schema: str) -> DataFrame:
-        document = "_metadata.file_path AS document"
-        if path.endswith(".graphml"):
-            return reader.schema(schema).load(path).selectExpr("*", "1L AS plan_id", document)
-        return reader.schema(f"{schema}, plan_id BIGINT").load(path, pathGlobFilter=DOCUMENT).selectExpr("*", document)
-
-    if not path.endswith(".graphml") and not _plan_folders(spark, path):
+    if not documents:
         return no_rows(spark, f"{_ELEMENT}, plan_id BIGINT, document STRING, tag STRING")
+    markup = F.explode(F.regexp_extract_all("text", F.lit(_MARKUP), 0)).alias("markup")
+    found = whole_records(spark, documents, GRAPHML).select(*columns(plan_id=plan_id, document="file"), markup)
     options = dict(ignoreSurroundingSpaces="false", mode="FAILFAST")
-    lines = load(spark.read.format("text"), "value STRING").select("*", *columns(tag=_LINE_KIND))
-    element = F.when(F.col("tag").isin(*_TAGS), F.from_xml("value", _ELEMENT, options))
-    parsed = materialize(lines.select("tag", "plan_id", "document", element.alias("element")))
-    is_linewise = "count(tag) = count(*) AND count_if(tag = 'end') = count(DISTINCT document)"
-    if parsed.selectExpr(is_linewise).first()[0]:
-        return parsed.select("element.*", "plan_id", "document", "tag")
-    by_tag = {tag: load(spark.read.format("xml").options(rowTag=tag, **options), _ELEMENT) for tag in _TAGS}
-    return reduce(DataFrame.union, (elements.withColumn("tag", F.lit(tag)) for tag, elements in by_tag.items()))
+    element = F.when(F.col("tag").isin(*_TAGS), F.from_xml("markup", _ELEMENT, options))
+    tagged = found.where("markup NOT LIKE '<!%'").select("*", *columns(tag=_KIND))
+    parsed = materialize(tagged.select("tag", "plan_id", "document", element.alias("element")))
+    unclosed, ends = parsed.selectExpr("count_if(tag IS NULL)", "count_if(tag = 'end')").first()
+    if unclosed or ends != len(documents):
+        raise InputError(f"A GraphML document is cut short, or has nested or unclosed elements: {', '.join(documents)}")
+    return parsed.select("element.*", "plan_id", "document", "tag")

@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.cluster import new_folder
+from shelfshift.functions import columns, literal
 from shelfshift.functions.fields import plain_number
+from shelfshift.operators.ranking import with_offsets
 from shelfshift.sources import files
+from shelfshift.sources.documents import write_pieces
+from shelfshift.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, with the spaces around names kept.
 _CSV_OPTIONS = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
+# Starting many writers on one document takes as long as one task needs for about this much of it.
+TASK_DOCUMENT_BYTES = 64 << 20
+
 # Lists the names that jobs have written in a results folder. Nothing else is ever replaced.
 _CLAIMS = "_outputs"
 
@@ -67,9 +74,24 @@ class ResultsFolder:
         writer.option("maxRecordsPerFile", 0).text(self.path_of(name))
 
     def write_documents(self, name: str, lines: DataFrame, order: Sequence[str], per: str, file_name: str) -> None:
-        """`write_text` for long documents: many tasks sort and write ranges of lines, and their parts are joined."""
-        ordered = lines.repartitionByRange(per, *order).sortWithinPartitions(per, *order)
-        writer = self._writer(name, ordered.select(per, "line_text"), [per])
+        """`write_text` for long documents, each a single file `<per>=<number>/<file_name>`. Only executors write.
+
+        Up to `TASK_DOCUMENT_BYTES`, one task writes a document. Beyond that, many tasks write it together on a mounted
+        file system, or write parts for the store to join. A store that can do neither still needs one task for each.
+        """
+        sizes = lines.groupBy(per).agg(*columns(size="sum(octet_length(line_text) + 1)"))
+        is_long = not sizes.where(f"size > {TASK_DOCUMENT_BYTES}").isEmpty()
+        if is_long and (folder := files.mounted(self.spark, self.path_of(name))):
+            document = f"concat('{per}=', {per}, {literal('/' + file_name)})"
+            pieces = lines.select(per, *order, *columns(content=r"binary(line_text || '\n')"))
+            placed = with_offsets(pieces, "length(content)", order, [per]).select("*", *columns(document=document))
+            blank = self._writer(name, no_rows(self.spark, f"{per} BIGINT, line_text STRING"), [per])
+            blank.option(files.MARK_SUCCESS, False).text(self.path_of(name))
+            write_pieces(placed, folder)
+            return
+        in_parts = is_long and files.can_join(self.spark, self.path)
+        spread = lines.repartitionByRange(per, *order) if in_parts else lines.repartition(per)
+        writer = self._writer(name, spread.sortWithinPartitions(per, *order).select(per, "line_text"), [per])
         writer.option("maxRecordsPerFile", 0).text(self.path_of(name))
         for entry in files.names_in(self.spark, self.path_of(name)):
             if entry.startswith(f"{per}="):

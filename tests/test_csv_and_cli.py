@@ -1,5 +1,7 @@
 """A folder of plain CSV files works like one of tables, also from the command line."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -85,17 +87,14 @@ def test_every_job_refuses_parquet_without_a_required_column(spark, small_folder
         stock.imbalance_summary(spark, str(tmp_path))
 
 
-def test_a_large_product_file_is_split_unless_a_name_has_a_line_break(spark, tmp_path, monkeypatch):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+@pytest.mark.parametrize("last_name", ["Tea, green", "Tea,\ngreen"])
+def test_a_large_product_file_is_split_even_if_a_name_has_a_line_break(small_splits, tmp_path, monkeypatch, last_name):
     monkeypatch.setattr(csv_files, "_one_row_per_key", lambda rows, _: rows)
-    for last_name, is_split in (("Tea, green", True), ("Tea,\ngreen", False)):
-        lines = [f'{number},"Kettle ""{number}"", red"' for number in range(999)] + [f'999,"{last_name}"']
-        (tmp_path / "products.csv").write_text("\n".join(["product_id,name", *lines]))
-        products = DataFolder(session, str(tmp_path)).products
-        assert (products.rdd.getNumPartitions() > 1) == is_split
-        names = [row.product_name for row in sorted(products.collect())]
-        assert names == [*(f'Kettle "{number}", red' for number in range(999)), last_name]
+    lines = [f'{number},"Kettle ""{number}"", red"' for number in range(999)] + [f'999,"{last_name}"']
+    (tmp_path / "products.csv").write_text("\n".join(["product_id,name", *lines]))
+    rows = sorted(DataFolder(small_splits, str(tmp_path)).products.selectExpr("*", "spark_partition_id()").collect())
+    assert max(Counter(row[-1] for row in rows).values()) < 400
+    assert [row.product_name for row in rows] == [*(f'Kettle "{number}", red' for number in range(999)), last_name]
 
 
 def test_a_matrix_header_is_parsed_before_the_lines(spark, folder, capsys):
