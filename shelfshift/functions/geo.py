@@ -19,6 +19,12 @@ def haversine_km(from_latitude: str, from_longitude: str, to_latitude: str, to_l
     return f"{2 * EARTH_RADIUS_KM} * asin(IF({half_chord} > 1, 1D, {half_chord}))"
 
 
+def unit_vector(latitude: str, longitude: str) -> tuple[str, str, str]:
+    """The three coordinates of a point given in degrees, on a sphere of radius 1."""
+    north, east = f"radians({latitude})", f"radians({longitude})"
+    return f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})"
+
+
 def tariff(distance_km: str, from_city: str, to_city: str) -> str:
     """Price of moving one unit. An unknown city counts as another city."""
     city_factor = f"IF({from_city} = {to_city}, 1D, {OTHER_CITY_FACTOR}D)"

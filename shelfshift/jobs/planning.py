@@ -1,19 +1,22 @@
 """Jobs around the rule-based plan: its options, its variants, its effect and its booking."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.cluster import materialize
+from shelfshift.cluster import materialize, run_together
 from shelfshift.jobs._steps import gaps_of, positions_of, routes_of, with_routes
 from shelfshift.operators import network
+from shelfshift.operators.nearby import routes_within
 from shelfshift.plans import greedy, impact
 from shelfshift.plans.booking import StockBook
 from shelfshift.plans.gaps import open_gaps
+from shelfshift.plans.pricing import Routes
 from shelfshift.settings import DayLimits
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import PRODUCTS
+from shelfshift.sources.tables import PRODUCTS, ROUTE
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +41,35 @@ def greedy_plan_from_coordinates(spark: SparkSession, data_dir: str, limits: Day
     return greedy.greedy_plan_by_coordinates(gaps_of(data, limits), data.stores)
 
 
+def greedy_plan_within_radius(
+    spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits(), max_distance_km: float = 100.0
+) -> DataFrame:
+    """Make the rule-based plan from coordinates, only between stores at most `max_distance_km` apart.
+
+    Distances count to the millimetre, so that rounding noise can't decide between equally near sources.
+    """
+    data = DataFolder(spark, data_dir)
+    gaps, nearby = run_together(
+        spark,
+        partial(materialize, gaps_of(data, limits)),
+        lambda: materialize(routes_within(data.stores, max_distance_km)),
+    )
+    distances = nearby.selectExpr(*ROUTE, "round(distance_km, 6) AS distance_km")
+    return greedy.greedy_plan(gaps, Routes(distances, nearby.drop("distance_km")))
+
+
+def greedy_plan_in_rounds(
+    spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits(), width: int = 64
+) -> DataFrame:
+    """Make the rule-based plan in rounds of proposals, so that no task holds all routes of a product.
+
+    In a round, `width` needs of each product try their `width` nearest sources. The other planning jobs turn to
+    such rounds by themselves, for the products that have over a million routes.
+    """
+    data = DataFolder(spark, data_dir)
+    return greedy.greedy_plan_in_rounds(materialize(gaps_of(data, limits)), routes_of(data), width)
+
+
 def unmet_needs(spark: SparkSession, data_dir: str, limits: DayLimits = DayLimits()) -> DataFrame:
     """List the shortages that the rule-based plan leaves, and why, so that they can be bought in."""
     data = DataFolder(spark, data_dir)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfshift.cluster import materialize, run_together
 from shelfshift.functions import columns
 from shelfshift.operators import routes
+from shelfshift.operators.nearby import routes_within
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.matrices import write_square_csv
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import MATRICES
+from shelfshift.sources.tables import MATRICES, ROUTE
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,20 @@ def route_matrices(spark: SparkSession, data_dir: str, results_dir: str | None =
     return table
 
 
+def nearby_routes(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, max_distance_km: float = 100.0
+) -> DataFrame:
+    """Derive only the routes of at most `max_distance_km` from store coordinates, and publish both route tables.
+
+    They take the place of the square matrices in the data folder of a chain that is too large for those.
+    """
+    results = ResultsFolder(spark, results_dir)
+    nearby = materialize(routes_within(DataFolder(spark, data_dir).stores, max_distance_km))
+    tables = ((f"{table.name}.parquet", nearby.select(*ROUTE, cell)) for table, cell in MATRICES.values())
+    run_together(spark, *(partial(results.write_table, *table) for table in tables))
+    return nearby
+
+
 def square_matrix_export(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Publish the route tables as square CSV matrices, the form in which they are exchanged."""
     data = DataFolder(spark, data_dir)

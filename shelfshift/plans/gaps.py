@@ -3,14 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfshift.cluster import task_count
-from shelfshift.functions import columns
+from shelfshift.functions import bloom, columns
 from shelfshift.sources.tables import ROUTE
 
 # A product's needs meet its sources in blocks of about this many, so that no task makes all its pairs.
 NEEDS_PER_BLOCK = 100
 
+# The words of the filter of tradable products, which bound its broadcast. Up to 2 million products, it stops
+# about 95% of the others or more; beyond that, ever fewer.
+FILTER_WORDS = 1 << 18
+
+# The rule-based planner's order of a product's `needs`, and of the `sources` that a need can reach.
+NEED_ORDER = ["-need", "to_store_id"]
+SOURCE_ORDER = ["distance_km IS NULL", "distance_km", "-excess", "from_store_id"]
+
 
 def open_gaps(items: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The items with `excess_units` (`is_source`) or `needed_units` above 0, as `gap_units`."""
@@ -34,12 +43,24 @@ def needs(gaps: DataFrame) -> DataFrame:
     return gaps.where("NOT is_source").drop("is_source").withColumnsRenamed(renamed)
 
 
-def tradable(gaps: DataFrame) -> DataFrame:
-    """The gaps of products that some store can spare and some other store lacks."""
+def likely_tradable(gaps: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All `tradable` gaps and few others. The gaps are read twice, and not shuffled.
+
+    One pass builds a Bloom filter of the products with excess and one of those with need, and intersects them.
+    """
+    word, bits = bloom.word("product_id", words), bloom.bits("product_id")
+    both = f"bit_or(IF(is_source, {bits}, 0)) & bit_or(IF(is_source, 0, {bits}))"
+    both_sides = gaps.groupBy(*columns(filter_word=word)).agg(*columns(filter_bits=both)).where("filter_bits != 0")
+    passes = F.expr(f"{word} = filter_word AND {bloom.might_hold('filter_bits', 'product_id')}")
+    return gaps.join(F.broadcast(both_sides), passes, "left_semi")
+
+
+def tradable(gaps: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """The gaps of products that some store can spare and some other store lacks. Give it stored gaps."""
     product = "OVER (PARTITION BY product_id)"
     both_sides = columns(both_sides=f"min(is_source) {product} != max(is_source) {product}")
     # Spread here rather than later: a search that reuses this shuffle must not find it coalesced.
-    spread = gaps.repartition(task_count(gaps.sparkSession), "product_id")
+    spread = likely_tradable(gaps, words).repartition(task_count(gaps.sparkSession), "product_id")
     return spread.select("*", *both_sides).where("both_sides").drop("both_sides")
 
 

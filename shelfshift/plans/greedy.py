@@ -4,38 +4,35 @@ The rule is sequential within a product and independent between products, so Spa
 products over tasks. Ties go to the larger gap, then to the lower store id.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfshift.cluster import task_count
+from shelfshift.cluster import materialize, materialize_small, task_count
 from shelfshift.functions import columns, geo
 from shelfshift.operators.batches import Arrays, Groups, map_groups
 from shelfshift.operators.routes import route_end, with_tariff
-from shelfshift.plans.gaps import along_routes, needs, sources
+from shelfshift.plans.gaps import NEED_ORDER, SOURCE_ORDER, along_routes, needs, sources
 from shelfshift.plans.pricing import Routes, matrix_places
 from shelfshift.plans.repair import grant_in_order
+from shelfshift.plans.rounds import grant_in_rounds
 from shelfshift.sources.tables import ROUTE
 
 _MOVE = [*ROUTE, "product_id", "units"]
 _MOVE_SCHEMA = ", ".join(f"{column} BIGINT" for column in _MOVE)
 _GAP_ORDER = ["NOT is_source", "-gap_units", "store_id"]
-_NEED_ORDER = ["-need", "to_store_id"]
-_SOURCE_ORDER = ["distance_km IS NULL", "distance_km", "-excess", "from_store_id"]
 
 
 def greedy_plan(gaps: DataFrame, routes: Routes, max_distance_km: float | None = None) -> DataFrame:
     """Plan over the routes priced above 0; with `max_distance_km`, only over those known to be that short."""
-    return (
-        _visits(gaps, routes, max_distance_km)
-        .where("units > 0")
-        .select(
-            *routes.scope,
-            *_MOVE,
-            *columns(distance_km="coalesce(distance_km, 0)", transport_cost="units * cost_per_unit"),
-        )
-    )
+    return _as_plan(_visits(gaps, routes, max_distance_km), routes)
+
+
+def greedy_plan_in_rounds(gaps: DataFrame, routes: Routes, width: int) -> DataFrame:
+    """`greedy_plan`, with all products treated as it treats those that are too large for a task."""
+    return _as_plan(grant_in_rounds(gaps, routes.usable(), width, routes.scope), routes)
 
 
 def greedy_plan_by_coordinates(gaps: DataFrame, stores: DataFrame) -> DataFrame:
@@ -72,7 +69,7 @@ def ranked_candidates(gaps: DataFrame, routes: Routes) -> DataFrame:
         return f"bigint(row_number() OVER (PARTITION BY {', '.join(per)} ORDER BY {', '.join(order)}))"
 
     spread = gaps.repartition(task_count(gaps.sparkSession), *product)
-    givers, takers = sources(spread), needs(spread).select("*", *columns(need_rank=rank(product, _NEED_ORDER)))
+    givers, takers = sources(spread), needs(spread).select("*", *columns(need_rank=rank(product, NEED_ORDER)))
     return along_routes(givers, takers, routes.usable(), routes.scope).select(
         *product,
         *ROUTE,
@@ -81,7 +78,7 @@ def ranked_candidates(gaps: DataFrame, routes: Routes) -> DataFrame:
         *columns(
             max_units="least(excess, need)",
             need_rank="need_rank",
-            source_rank=rank([*product, "to_store_id"], _SOURCE_ORDER),
+            source_rank=rank([*product, "to_store_id"], SOURCE_ORDER),
         ),
     )
 
@@ -111,6 +108,28 @@ def unmet(gaps: DataFrame, routes: Routes) -> DataFrame:
     )
 
 
+def _as_plan(visits: DataFrame, routes: Routes) -> DataFrame:
+    priced = columns(distance_km="coalesce(distance_km, 0)", transport_cost="units * cost_per_unit")
+    return visits.where("units > 0").select(*routes.scope, *_MOVE, *priced)
+
+
+def _joined_visits(gaps: DataFrame, routes: Routes, usable: DataFrame) -> DataFrame:
+    """A task walks a product's routes, unless it has more than `task_pairs` pairs of source and need."""
+    product = [*routes.scope, "product_id"]
+
+    def walked(gaps: DataFrame) -> DataFrame:
+        offers = along_routes(sources(gaps), needs(gaps), usable, routes.scope)
+        return grant_in_order(offers.selectExpr("*", "need AS requested_units"), product, [*NEED_ORDER, *SOURCE_ORDER])
+
+    sizes = gaps.groupBy(*product).agg(*columns(pairs="count_if(is_source) * count_if(NOT is_source)"))
+    large = materialize_small(sizes.where(f"pairs > {routes.task_pairs}").drop("pairs"))
+    if large.isEmpty():
+        return walked(gaps)
+    width = math.isqrt(routes.task_pairs)
+    in_rounds = grant_in_rounds(materialize(gaps.join(large, product, "left_semi")), usable, width, routes.scope)
+    return in_rounds.union(walked(gaps.join(large, product, "left_anti")).select(*in_rounds.columns))
+
+
 def _visits(gaps: DataFrame, routes: Routes, max_distance_km: float | None = None) -> DataFrame:
     """The plan's moves. A need that has a usable source gets a row even if that has nothing left."""
     matrices = routes.matrices
@@ -118,9 +137,7 @@ def _visits(gaps: DataFrame, routes: Routes, max_distance_km: float | None = Non
         usable = routes.usable()
         if max_distance_km is not None:
             usable = usable.where(usable.distance_km <= max_distance_km)
-        offers = along_routes(sources(gaps), needs(gaps), usable, routes.scope)
-        requests = offers.selectExpr("*", "need AS requested_units")
-        return grant_in_order(requests, [*routes.scope, "product_id"], [*_NEED_ORDER, *_SOURCE_ORDER])
+        return _joined_visits(gaps, routes, usable)
 
     def plan(products: Groups) -> Iterator[Arrays]:
         stores, distance, cost = matrices.value

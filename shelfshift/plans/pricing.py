@@ -27,12 +27,14 @@ class Routes:
     Up to `matrix_stores` stores, planners get them as two broadcast matrices of at most 32 MB each
     and never list the pairs of stores. Beyond that they join the tables. They also join if `scope`
     names further key columns, which give each of many data sets routes of its own.
+    A product with more than `task_pairs` pairs of source and need is then planned by many tasks, in rounds.
     """
 
     distances: DataFrame
     costs: DataFrame
     scope: tuple[str, ...] = ()
     matrix_stores: int = 2000
+    task_pairs: int = 1_000_000
 
     @cached_property
     def few_stores(self) -> list[int] | None:

@@ -47,7 +47,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
         (forecasts.trend_weekday_forecast, 1),
         (forecasts.demand_forecast, 2),
         (rule_based_plan, 3),
-        (search.random_feasible_plans, 3),
+        (search.random_feasible_plans, 2),
         (network.store_centrality, 3),
     ],
 )
