@@ -6,6 +6,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,10 +83,11 @@ def _parser(program: str, description: str, jobs: Mapping[str, Job]) -> argparse
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        for option, default in _options(job):
+        for option, default, annotation in _options(job):
             flag = "--" + option.replace("_", "-")
             if default is inspect.Parameter.empty or default is None:
-                command.add_argument(flag, required=default is not None)
+                kind = float if float in get_args(annotation) else str
+                command.add_argument(flag, required=default is not None, type=kind)
             elif isinstance(default, bool):
                 command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
             else:
@@ -98,12 +100,13 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _options(job: Job) -> Iterator[tuple[str, object]]:
+def _options(job: Job) -> Iterator[tuple[str, object, object]]:
     for parameter in _parameters(job):
         if dataclasses.is_dataclass(parameter.default):
-            yield from dataclasses.asdict(parameter.default).items()
+            for field in dataclasses.fields(parameter.default):
+                yield field.name, getattr(parameter.default, field.name), field.type
         else:
-            yield parameter.name, parameter.default
+            yield parameter.name, parameter.default, parameter.annotation
 
 
 def _argument(parameter: inspect.Parameter, options: dict[str, object]) -> object:

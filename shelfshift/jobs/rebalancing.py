@@ -1,7 +1,7 @@
 """Whole jobs: from sales and stock to a published transfer plan."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +26,24 @@ from shelfshift.plans.genetic import genetic_plan
 from shelfshift.settings import DayLimits, ForecastSettings, SearchSettings, SettingError
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import COSTS, DISTANCES, INVENTORY, ITEM, PLANNING_INPUTS, PRODUCTS, SALES
+from shelfshift.sources.tables import COSTS, DISTANCES, INVENTORY, ITEM, PLANNING_INPUTS, PRODUCTS, SALES, STORES, Table
+from shelfshift.sources.watched import Watched
 
 log = logging.getLogger(__name__)
 
 _PLANNERS = {"both": BOTH, "rule-based": (RULE_BASED,), "genetic": (GENETIC,)}
 _STRANDED = "stranded_stores.csv"
 
+# What is reported of the inputs, besides their rows.
+_FIGURES = {
+    SALES: dict(first="min(sale_date)", last="max(sale_date)", units=total("quantity"), revenue=total("revenue")),
+    INVENTORY: dict(units=total("current_stock")),
+    COSTS: dict(
+        nulls="count_if(cost_per_unit IS NULL)",
+        holes="count_if(cost_per_unit IS NULL AND from_store_id != to_store_id)",
+    ),
+}
+
 
 def rule_based_rebalancing(
     spark: SparkSession, data_dir: str, results_dir: str | None = None, limits: DayLimits = DayLimits()
@@ -70,11 +81,11 @@ def coverage_genetic_plan(
     """Evolve a plan that weighs transport cost against the margin lost on unmet need; publish it with its totals.
 
     A unit that isn't delivered loses its product's price less its cost, or nothing if that is unknown or
-    negative. A `search.unmet_penalty` above 0 is charged for every product instead.
+    negative. If `search.unmet_penalty` is given, even as 0, it is charged for every product instead.
     """
     data = DataFolder(spark, data_dir).require(SALES, INVENTORY, PRODUCTS, DISTANCES, COSTS)
     results = ResultsFolder(spark, results_dir)
-    penalty = f"{search.unmet_penalty}D" if search.unmet_penalty else "greatest(price - cost, 0D)"
+    penalty = "greatest(price - cost, 0D)" if search.unmet_penalty is None else f"{search.unmet_penalty}D"
     margins = gaps_of(data, limits).join(data.products, "product_id", "left")
     gaps, routes = with_routes(data, margins.select(*ITEM, "is_source", "gap_units", *columns(unmet_penalty=penalty)))
     found = genetic_plan(gaps, routes, search)
@@ -134,18 +145,17 @@ def lowest_cost_rebalancing(
 
     Returns the comparison, with the chain's excess and need beside each plan.
     """
-    data = _checked_inputs(spark, data_dir)
+    data, inputs = _checked_inputs(spark, data_dir)
     positions, routes = with_routes(data, positions_of(data, limits))
     contest = Contest(data, ResultsFolder(spark, results_dir), positions, limits)
     totals = imbalance.summary(positions).select("excess_items", "needed_items", "excess_units", "needed_units")
-    figures, *_ = run_together(
+    figures, _ = run_together(
         spark,
         lambda: totals.first().asDict(),
         partial(contest.plan, BOTH, open_gaps(positions), routes, search),
-        partial(_report_row_counts, data),
-        partial(_report_null_costs, data),
     )
-    comparison, _ = contest.publish_cheapest(figures)
+    comparison, winner = contest.publish_cheapest(figures)
+    _report_inputs(inputs, winner is not None)
     return comparison.select("*", *columns(**{name: f"{value}L" for name, value in figures.items()}))
 
 
@@ -162,13 +172,12 @@ def forecast_rebalancing(
     Days of cover take over if the forecast shows no excess or no need. Returns each series' gaps
     with the units that the plan brings and takes.
     """
-    data = _checked_inputs(spark, data_dir)
+    data, inputs = _checked_inputs(spark, data_dir)
     future = seasonal.forecast(data.sales, model.by_day(), history=False)
-    forecast_gaps, (positions, routes), _ = run_together(
+    forecast_gaps, (positions, routes) = run_together(
         spark,
         partial(materialize, demand.against_stock(demand.horizon_demand(future), data.inventory)),
         partial(with_routes, data, positions_of(data, limits)),
-        partial(_report_null_costs, data),
     )
     counts = demand.gap_counts(forecast_gaps)
     source, items = ("forecast", forecast_gaps) if all(counts.values()) else ("analysis", positions)
@@ -179,6 +188,7 @@ def forecast_rebalancing(
         partial(_report_stranded_stores, data, items, contest.results),
     )
     _, winner = contest.publish_cheapest({f"forecast_{name}": count for name, count in counts.items()})
+    _report_inputs(inputs, winner is not None)
     chosen = contest.transfers(winner) if winner else contest.transfers()
     return forecast_gaps.join(impact.movements(chosen), ITEM, "left").select(
         *forecast_gaps.columns,
@@ -213,23 +223,24 @@ def _rebalance(
     return contest, scores
 
 
-def _checked_inputs(spark: SparkSession, data_dir: str) -> DataFolder:
+def _checked_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFolder, dict[Table, Watched]]:
+    """The folder, and its inputs' figures, which the job's own scans will gather."""
     data = DataFolder(spark, data_dir)
     for table in PLANNING_INPUTS:
         log.info("Input %s: %s", table.name, data.locate(table) or "missing")
-    return data.require(*PLANNING_INPUTS)
-
-
-def _report_row_counts(data: DataFolder) -> None:
-    for table in PLANNING_INPUTS:
-        log.info("Input %s has %d rows", table.name, data.read(table).count())
-
-
-def _report_null_costs(data: DataFolder) -> None:
-    nulls = data.costs.where("cost_per_unit IS NULL")
-    cells, off_diagonal = nulls.selectExpr("count(*)", "count_if(from_store_id != to_store_id)").first()
-    level = logging.WARNING if off_diagonal else logging.INFO
-    log.log(level, "The cost matrix has %d null cells, %d of them off the diagonal", cells, off_diagonal)
+    data.require(*PLANNING_INPUTS)
+    return data, {table: data.watch(table, rows="count(*)", **_FIGURES.get(table, {})) for table in PLANNING_INPUTS}
+
+
+def _report_inputs(inputs: Mapping[Table, Watched], is_published: bool) -> None:
+    """The lists of stores and products are read only to publish a plan."""
+    figures = {table: seen.figures(is_published or table not in (STORES, PRODUCTS)) for table, seen in inputs.items()}
+    for table, observed in figures.items():
+        log.info("Input %s has %d rows", table.name, observed["rows"])
+    log.info("Sales run from %(first)s to %(last)s, with %(units)d units and revenue %(revenue).2f", figures[SALES])
+    log.info("The inventory holds %(units)d units", figures[INVENTORY])
+    level = logging.WARNING if figures[COSTS]["holes"] else logging.INFO
+    log.log(level, "The cost matrix has %(nulls)d null cells, %(holes)d of them off the diagonal", figures[COSTS])
 
 
 def _report_stranded_stores(data: DataFolder, items: DataFrame, results: ResultsFolder) -> None:

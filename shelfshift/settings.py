@@ -26,8 +26,8 @@ class DayLimits:
 class SearchSettings:
     """Settings of the evolutionary search.
 
-    `unmet_penalty` is charged per unit of need left open. At 0 only transport counts, so the search
-    favours plans that move little; above the price of a route it favours using that route.
+    `unmet_penalty` is charged per unit of need left open. Without one only transport counts, so the
+    search favours plans that move little; above the price of a route it favours using that route.
     """
 
     population: int = 50
@@ -35,13 +35,13 @@ class SearchSettings:
     crossover_probability: float = 0.6
     mutation_probability: float = 0.3
     tournament_size: int = 3
-    unmet_penalty: float = 0.0
+    unmet_penalty: float | None = None
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if min(self.population, self.tournament_size) < 1:
             raise SettingError("Population and tournament size must be at least 1.")
-        if min(self.generations, self.unmet_penalty) < 0:
+        if min(self.generations, self.unmet_penalty or 0) < 0:
             raise SettingError("Generations and the penalty must not be negative.")
         if not (0 <= self.crossover_probability <= 1 and 0 <= self.mutation_probability <= 1):
             raise SettingError("Probabilities must lie between 0 and 1.")

@@ -12,6 +12,7 @@ from shelfshift.sources import files, tables
 from shelfshift.sources.csv_files import read_csv, read_header
 from shelfshift.sources.matrices import read_square_csv
 from shelfshift.sources.tables import InputError, Table
+from shelfshift.sources.watched import Watched
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,12 @@ class DataFolder:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def watch(self, table: Table, **aggregates: str) -> Watched:
+        """Gather `aggregates` of `table` during the next action that reads it from this folder."""
+        watched = Watched(self.read(table), **aggregates)
+        self._opened[table] = watched.rows
+        return watched
+
     def read_optional(self, table: Table) -> DataFrame:
         """The rows of `table`; none if the folder lacks it."""
         return self.read(table) if self.locate(table) else tables.no_rows(self.spark, table.schema)

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfshift import SearchSettings
+from shelfshift.cli import main
 from shelfshift.jobs import rebalancing, stress
 from shelfshift.plans.optimal import cheapest_greatest_flow
 from tests import chains
@@ -83,6 +84,19 @@ def test_only_shortages_worth_their_transport_are_served(spark, tmp_path):
     assert sum(row.units for row in flat) == 30 > sum(row.units for row in without)
 
 
+def test_fitness_includes_the_need_that_no_store_can_serve_and_a_flat_penalty_may_be_zero(spark, tmp_path):
+    tables = chains.four_stores()
+    tables["products"] = [(5, "Kettle", None, 2030.0, 30.0), (7, "Lamp", None, 150.0, 50.0)]
+    tables["sales_history"] += [(chains.TODAY, 3, 7, 2, None, None)]
+    tables["inventory"] += [(3, 7, 9, None)]
+    folder = write_folder(tmp_path / "data", **tables)
+    for options, fitness in (([], 36_000 + 5 * 100), (["--unmet-penalty=0"], 0), (["--unmet-penalty=1"], 35)):
+        assert main(["coverage_genetic_plan", f"--data-dir={folder}", f"--results-dir={tmp_path}", *options]) == 0
+        summary, progress = read_json(tmp_path / "coverage_summary.json"), read_csv(tmp_path / "genetic_progress.csv")
+        assert float(progress[-1]["best_fitness"]) == summary["transport_cost"] + summary["total_penalty"] == fitness
+        assert all(float(row["avg_fitness"]) >= float(row["best_fitness"]) >= fitness for row in progress)
+
+
 def test_the_coverage_plan_saves_most_of_what_any_plan_could(spark):
     folder = sample_folder("sf0.01")
     chain, rows = Chain.of(folder), rebalancing.coverage_genetic_plan(spark, folder).collect()

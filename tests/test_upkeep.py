@@ -91,6 +91,8 @@ def test_sales_metrics_survive_a_stop(spark, odd_folder, tmp_path, stopped_once)
     inbox = deliver(tmp_path / "inbox", "sales_history", sales[0::3], sales[1::3], sales[2::3])
     result = stopped_once(upkeep.follow_sales_metrics, spark, inbox, str(tmp_path))
     assert_matches_sql(result, odd_folder, sql.statement("sales_metrics"))
+    state = spark.read.format("statestore").load(str(tmp_path / "sales_metrics" / "checkpoint"))
+    assert sorted(row.key for row in state.select("key").collect()) == sorted({row[1:3] for row in sales})
 
 
 def test_late_sales_correct_their_own_day(spark, small_folder, tmp_path, stopped_once):
