@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from shelfshift.settings import DayLimits, ForecastSettings, SearchSettings, StressSettings
+from shelfshift.settings import DayLimits, ForecastSettings, LayoutSettings, SearchSettings, StressSettings
 
-__all__ = ["DayLimits", "ForecastSettings", "SearchSettings", "StressSettings"]
+__all__ = ["DayLimits", "ForecastSettings", "LayoutSettings", "SearchSettings", "StressSettings"]
 
 # The few functions that run inside tasks travel with the task, so executors need numpy and pyarrow
 # but no installed copy of this package.

@@ -19,6 +19,7 @@ from shelfshift.sources.tables import ITEM, InputError
 _SCHEMA = """store_id BIGINT, product_id BIGINT, multiplies BOOLEAN, knots ARRAY<DATE>, trend ARRAY<DOUBLE>,
     weekdays ARRAY<DOUBLE>, sines ARRAY<DOUBLE>, cosines ARRAY<DOUBLE>, holiday_names ARRAY<STRING>,
     holiday_weights ARRAY<DOUBLE>, regressor_weights ARRAY<DOUBLE>, variances ARRAY<DOUBLE>, floor DOUBLE"""
+_AHEAD = "datediff(ds, element_at(knots, -1))"
 
 
 def learn(sales: DataFrame, campaigns: DataFrame, holidays: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -80,32 +81,37 @@ def forecast(models: DataFrame, campaigns: DataFrame, holidays: DataFrame, setti
         raise InputError(f"The models need the regressor {', '.join(absent)}.")
     peaks = ", ".join(f"coalesce(max(`{name}`), 0)" for name in regressors)
     planned = campaigns.groupBy(*DAY).agg(*columns(planned=f"CAST(array({peaks}) AS ARRAY<DOUBLE>)"))
-
-    def summed(values: str) -> str:
-        return f"coalesce(aggregate({values}, 0D, (total, value) -> total + coalesce(value, 0)), 0)"
-
-    angle = f"2 * pi() * (place + 1) * unix_date(ds) / {DAYS_PER_YEAR}"
     effects = (
-        "coalesce(get(weekdays, weekday(ds)), 0)",
-        summed(f"transform(sines, (weight, place) -> weight * sin({angle}) + cosines[place] * cos({angle}))"),
-        summed("transform(holidays, name -> try_element_at(holiday_weights, name))"),
-        summed("zip_with(planned, map_values(regressor_weights), (value, weight) -> value * weight)"),
+        _summed("transform(holidays, name -> try_element_at(holiday_weights, name))"),
+        _summed("zip_with(planned, map_values(regressor_weights), (value, weight) -> value * weight)"),
     )
-    rise = "element_at(trend, -1) - try_element_at(trend, -2)"
-    slope = f"coalesce(({rise}) / datediff(element_at(knots, -1), try_element_at(knots, -2)), 0)"
     variance = "variances[0] + variances[1] * pow(ahead, 2) + variances[2] * pow(ahead, 3)"
     margin = f"{settings.interval_deviations}D * sqrt({variance})"
     return (
         models.select("*", *columns(ds=f"explode({series.horizon_dates('element_at(knots, -1)', settings)})"))
         .join(series.calendar(holidays), "ds", "left")
         .join(planned, DAY, "left")
-        .select("*", *columns(ahead="datediff(ds, element_at(knots, -1))", effect=" + ".join(effects)))
-        .select("*", *columns(level=f"element_at(trend, -1) + ahead * {slope}", margin=margin))
-        .select("*", *columns(yhat="greatest(level + effect * IF(multiplies, level, 1), floor)"))
+        .select("*", *columns(ahead=_AHEAD))
+        .select("*", *columns(yhat=expected(*effects), margin=margin))
         .select(*DAY, "yhat", *columns(yhat_lower="yhat - margin", yhat_upper="yhat + margin"))
     )
 
 
+def expected(*further_effects: str) -> str:
+    """A model's expected quantity on a date `ds` after its last sale, by trend, seasons and any further effects."""
+    angle = f"2 * pi() * (place + 1) * unix_date(ds) / {DAYS_PER_YEAR}"
+    yearly = _summed(f"transform(sines, (weight, place) -> weight * sin({angle}) + cosines[place] * cos({angle}))")
+    effect = " + ".join(["coalesce(get(weekdays, weekday(ds)), 0)", yearly, *further_effects])
+    rise = "element_at(trend, -1) - try_element_at(trend, -2)"
+    slope = f"coalesce(({rise}) / datediff(element_at(knots, -1), try_element_at(knots, -2)), 0)"
+    level = f"(element_at(trend, -1) + {_AHEAD} * {slope})"
+    return f"greatest({level} + ({effect}) * IF(multiplies, {level}, 1), floor)"
+
+
+def _summed(values: str) -> str:
+    return f"coalesce(aggregate({values}, 0D, (total, value) -> total + coalesce(value, 0)), 0)"
+
+
 def _lists(matrix: np.ndarray, kept: np.ndarray | None = None) -> pa.ListArray:
     """Each row of a matrix as a list, or just its cells that are `kept`."""
     kept = np.ones(matrix.shape, bool) if kept is None else kept

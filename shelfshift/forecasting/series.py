@@ -49,7 +49,7 @@ def regressor_names(campaigns: DataFrame | None) -> list[str]:
 
 def horizon_dates(last: str, settings: ForecastSettings) -> str:
     """An array of the dates that are forecast after the date `last`."""
-    return f"transform(sequence(1, {settings.horizon}), step -> {_later(last, 'step', settings)})"
+    return f"transform(sequence(1, {settings.horizon}), step -> {settings.calendar.later(last, 'step')})"
 
 
 def calendar(holidays: DataFrame) -> DataFrame:
@@ -91,8 +91,8 @@ def _with_horizon(days: DataFrame, regressors: Sequence[str], settings: Forecast
         length=f"sum(observations) {OVER_SERIES}", last=f"max(IF(observations > 0, ds, NULL)) {OVER_SERIES}"
     )
     blanked = {name: f"IF(step = 0, `{name}`, NULL)" for name in ("quantity", "squares", *regressors)}
-    later = _later("last", "step", settings)
-    on_horizon = f"ds IN ({', '.join(_later('last', str(step + 1), settings) for step in range(settings.horizon))})"
+    later, *horizon = (settings.calendar.later("last", str(step)) for step in ("step", *range(1, settings.horizon + 1)))
+    on_horizon = f"ds IN ({', '.join(horizon)})"
     return (
         days.select("*", *extent)
         .where(f"length >= {settings.min_observations} AND (observations > 0 OR {on_horizon})")
@@ -101,9 +101,3 @@ def _with_horizon(days: DataFrame, regressors: Sequence[str], settings: Forecast
             *ITEM, *columns(ds=f"IF(step = 0, ds, {later})", observations="IF(step = 0, observations, 0)", **blanked)
         )
     )
-
-
-def _later(date: str, steps: str, settings: ForecastSettings) -> str:
-    if settings.frequency == "monthly":
-        return f"add_months({date}, {steps})"
-    return f"date_add({date}, {7 if settings.frequency == 'weekly' else 1} * {steps})"

@@ -1,8 +1,11 @@
 """Jobs that forecast each item's demand, test the forecast, and plan from it."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.forecasting import demand, linear, models, seasonal, series
+from shelfshift.forecasting import demand, linear, models, outlook, pooled, seasonal, series
 from shelfshift.functions import columns, literal
 from shelfshift.jobs._steps import positions_of, with_routes
 from shelfshift.plans.gaps import open_gaps
@@ -10,7 +13,7 @@ from shelfshift.plans.greedy import greedy_plan
 from shelfshift.settings import DayLimits, ForecastSettings
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import CAMPAIGNS, HOLIDAYS, InputError
+from shelfshift.sources.tables import CAMPAIGNS, HOLIDAYS, InputError, no_rows
 
 _MODELS = "demand_models.parquet"
 
@@ -62,6 +65,30 @@ def saved_model_forecast(
     return models.forecast(saved, data.read_optional(CAMPAIGNS), data.read_optional(HOLIDAYS), model)
 
 
+def stockout_outlook(
+    spark: SparkSession, data_dir: str, model: ForecastSettings = ForecastSettings(frequency="business days")
+) -> DataFrame:
+    """Run each item's stock down against its forecast: when it runs out, and what must arrive by each date.
+
+    The dates are the next `horizon` of the `frequency` after the chain's latest sale.
+    """
+    data = DataFolder(spark, data_dir)
+    without_effects = no_rows(spark, CAMPAIGNS.schema)[series.DAY], no_rows(spark, HOLIDAYS.schema)
+    learned = models.learn(data.sales, *without_effects, replace(model, horizon=1))
+    return outlook.run_down(learned, data.inventory, _latest_sale(data) or date.today(), model)
+
+
+def cold_start_forecast(spark: SparkSession, data_dir: str, model: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Forecast the stocked items that have too few sales of their own, from all stores and products together.
+
+    Besides the coming `horizon` days, it returns the latest as many, predicted without their sales as a test.
+    """
+    data = DataFolder(spark, data_dir)
+    today = _latest_sale(data)
+    stocked = data.inventory if today else data.inventory.limit(0)
+    return pooled.forecast(data.sales, stocked, today or date.today(), model)
+
+
 def trend_weekday_forecast(
     spark: SparkSession, data_dir: str, model: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
@@ -96,3 +123,7 @@ def forecast_greedy_plan(
     has_both_sides = all(demand.gap_counts(gaps).values())
     source, items = ("forecast", gaps) if has_both_sides else ("analysis", positions_of(data, limits))
     return greedy_plan(open_gaps(items), routes).select("*", *columns(demand_source=literal(source)))
+
+
+def _latest_sale(data: DataFolder) -> date | None:
+    return data.sales.selectExpr("max(sale_date)").first()[0]

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift.cluster import materialize, run_together
 from shelfshift.operators import network
+from shelfshift.operators.layout import chart_layouts
 from shelfshift.plans import reports
+from shelfshift.settings import LayoutSettings
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.graphml import read_graphml, write_graphml
 from shelfshift.sources.results import ResultsFolder
@@ -57,6 +59,18 @@ def graphml_chart_data(spark: SparkSession, data_dir: str, results_dir: str | No
     return styled_nodes
 
 
+def network_layout(
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    plans_path: str | None = None,
+    layout: LayoutSettings = LayoutSettings(),
+) -> DataFrame:
+    """Place the stores on each plan's overview, hub and flow intensity charts, and publish their coordinates."""
+    transfers = DataFolder(spark, data_dir, {DRAFTS: plans_path}).drafts
+    return ResultsFolder(spark, results_dir).write_table("chart_layout.parquet", chart_layouts(transfers, layout))
+
+
 def transfer_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the units and products that each store sends and receives under each plan."""
     data = DataFolder(spark, data_dir)

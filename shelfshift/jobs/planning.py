@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift.cluster import materialize, run_together
+from shelfshift.functions import columns, total
 from shelfshift.jobs._steps import gaps_of, positions_of, routes_of, with_routes
 from shelfshift.operators import network
 from shelfshift.operators.nearby import routes_within
@@ -13,10 +14,11 @@ from shelfshift.plans import greedy, impact
 from shelfshift.plans.booking import StockBook
 from shelfshift.plans.gaps import open_gaps
 from shelfshift.plans.pricing import Routes
+from shelfshift.plans.replay import replay
 from shelfshift.settings import DayLimits
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import PRODUCTS, ROUTE
+from shelfshift.sources.tables import COSTS, DISTANCES, INVENTORY, PRODUCTS, ROUTE, SALES
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +105,28 @@ def rule_based_network(spark: SparkSession, data_dir: str, limits: DayLimits = D
     )
 
 
+def weekly_rebalancing_replay(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, limits: DayLimits = DayLimits()
+) -> DataFrame:
+    """Replay the sales against today's stock with transfers after every week, to see how many lost sales they prevent.
+
+    Publishes each week's transfers and the chain's totals, and returns the totals of each inventory row.
+    """
+    data = DataFolder(spark, data_dir).require(SALES, INVENTORY, DISTANCES, COSTS)
+    results = ResultsFolder(spark, results_dir)
+    replayed = replay(data.sales, data.inventory, routes_of(data), limits)
+    items, _ = run_together(
+        spark,
+        partial(materialize, replayed.items),
+        partial(results.write_csv, "weekly_transfers.csv", replayed.transfers),
+    )
+    figures = ("demand_units", "lost_units", "lost_without_transfers", "transport_cost")
+    summary = materialize(items.agg(*columns(**{name: total(name) for name in figures})))
+    results.write_json("replay_summary.json", summary)
+    log.info("Of %d units in demand, %d are lost with transfers and %d without; transport costs %.2f", *summary.first())
+    return items
+
+
 def book_plan_into_inventory(
     spark: SparkSession, data_dir: str, results_dir: str | None = None, limits: DayLimits = DayLimits()
 ) -> DataFrame:

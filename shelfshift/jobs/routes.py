@@ -9,10 +9,11 @@ from shelfshift.cluster import materialize, run_together
 from shelfshift.functions import columns
 from shelfshift.operators import routes
 from shelfshift.operators.nearby import routes_within
+from shelfshift.operators.relays import cheapest_paths
 from shelfshift.sources.folder import DataFolder
 from shelfshift.sources.matrices import write_square_csv
 from shelfshift.sources.results import ResultsFolder
-from shelfshift.sources.tables import MATRICES, ROUTE
+from shelfshift.sources.tables import COSTS, MATRICES, ROUTE
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,20 @@ def nearby_routes(
     return nearby
 
 
+def cheapest_relay_routes(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Find the cheapest way between any two stores, also through others; publish the paths and their cost matrix.
+
+    The planners can read that matrix in place of the carrier's.
+    """
+    data, results = DataFolder(spark, data_dir), ResultsFolder(spark, results_dir)
+    paths = results.write_table("relay_paths.parquet", cheapest_paths(data.costs))
+    stores = data.costs.selectExpr("explode(array(from_store_id, to_store_id)) AS store").distinct()
+    least = paths.select(*ROUTE, "cost_per_unit").union(stores.selectExpr("store", "store", "NULL"))
+    square = routes.squared(least.selectExpr("'cost' AS matrix", *ROUTE, "cost_per_unit AS cell"))
+    write_square_csv(results, COSTS.csv_name, materialize(square))
+    return paths
+
+
 def square_matrix_export(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Publish the route tables as square CSV matrices, the form in which they are exchanged."""
     data = DataFolder(spark, data_dir)

@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from shelfshift.cluster import materialize, materialize_small, task_count
@@ -108,6 +109,27 @@ def unmet(gaps: DataFrame, routes: Routes) -> DataFrame:
     )
 
 
+def serve_by_matrices(
+    products: Groups, matrices: Broadcast, max_distance_km: float | None = None
+) -> tuple[np.ndarray, ...]:
+    """For tasks: source row, need row, units, distance and price of each visit, over the `Routes.matrices`.
+
+    A product's sources must come before its needs, and each side by descending `gap_units` and then by store.
+    """
+    stores, distance, cost = matrices.value
+    place = matrix_places(stores, products["store_id"])
+
+    def nearness(source: np.ndarray, target: np.ndarray) -> np.ndarray:
+        route = place[source], place[target]
+        km = np.nan_to_num(distance[route], nan=np.inf)
+        in_range = max_distance_km is None or km <= max_distance_km
+        return np.where((cost[route] > 0) & in_range, km, np.nan)
+
+    source, target, units = _serve_needs(products, nearness)
+    route = place[source], place[target]
+    return source, target, units, distance[route], cost[route]
+
+
 def _as_plan(visits: DataFrame, routes: Routes) -> DataFrame:
     priced = columns(distance_km="coalesce(distance_km, 0)", transport_cost="units * cost_per_unit")
     return visits.where("units > 0").select(*routes.scope, *_MOVE, *priced)
@@ -140,18 +162,8 @@ def _visits(gaps: DataFrame, routes: Routes, max_distance_km: float | None = Non
         return _joined_visits(gaps, routes, usable)
 
     def plan(products: Groups) -> Iterator[Arrays]:
-        stores, distance, cost = matrices.value
-        place = matrix_places(stores, products["store_id"])
-
-        def nearness(source: np.ndarray, target: np.ndarray) -> np.ndarray:
-            route = place[source], place[target]
-            km = np.nan_to_num(distance[route], nan=np.inf)
-            in_range = max_distance_km is None or km <= max_distance_km
-            return np.where((cost[route] > 0) & in_range, km, np.nan)
-
-        source, target, units = _serve_needs(products, nearness)
-        route = place[source], place[target]
-        yield {**_moves(products, source, target, units), "distance_km": distance[route], "cost_per_unit": cost[route]}
+        *move, distance, cost = serve_by_matrices(products, matrices, max_distance_km)
+        yield {**_moves(products, *move), "distance_km": distance, "cost_per_unit": cost}
 
     schema = f"{_MOVE_SCHEMA}, distance_km DOUBLE, cost_per_unit DOUBLE"
     visits = map_groups(gaps.where(routes.lists("store_id")), ["product_id"], _GAP_ORDER, plan, schema)
@@ -170,7 +182,7 @@ def _serve_needs(
     first_need, need_count = products.starts + source_count, products.sizes - source_count
     waiting = np.flatnonzero(products["is_source"])
     moves = [np.empty((3, 0), dtype=np.int64)]
-    for turn in range(need_count.max()):
+    for turn in range(need_count.max(initial=0)):
         waiting = waiting[need_count[products.of_row[waiting]] > turn]
         served = first_need[products.of_row[waiting]] + turn
         km = nearness(waiting, served)

@@ -1,8 +1,10 @@
-"""Tunable settings of the analysis, the evolutionary search and the forecast."""
+"""Tunable settings of the analysis, the evolutionary search, the forecast and the charts."""
 
 from dataclasses import dataclass
 from statistics import NormalDist
 
+from shelfshift.functions import dates
+
 SEED = 2025
 
 
@@ -71,8 +73,8 @@ class StressSettings:
 class ForecastSettings:
     """A series of at least `min_observations` sales rows is forecast for `horizon` dates.
 
-    These are a day, a week or a month apart, by `frequency`. The trend may bend at `trend_bends` dates, and
-    the yearly season has `yearly_harmonics` waves; with 0 there is none.
+    These follow the `frequency`, such as 'daily', 'business days', '3 days', 'friday' or 'month end'. The trend
+    may bend at `trend_bends` dates, and the yearly season has `yearly_harmonics` waves; with 0 there is none.
     """
 
     horizon: int = 14
@@ -89,8 +91,9 @@ class ForecastSettings:
             raise SettingError("Horizon and least series length must be at least 1.")
         if min(self.yearly_harmonics, self.trend_bends) < 0:
             raise SettingError("The numbers of harmonics and bends must not be negative.")
-        if self.frequency not in ("daily", "weekly", "monthly"):
-            raise SettingError("The frequency must be 'daily', 'weekly' or 'monthly'.")
+        if self.calendar is None:
+            units = ", ".join(dates.UNITS)
+            raise SettingError(f"Unknown frequency '{self.frequency}'. Give one of {units}, or a number and one.")
         if not 0 < self.interval_width < 1:
             raise SettingError("The interval width must lie strictly between 0 and 1.")
         if self.seasonality not in ("additive", "multiplicative"):
@@ -98,11 +101,30 @@ class ForecastSettings:
 
     def by_day(self) -> "ForecastSettings":
         """These settings, for a job that adds up or holds back consecutive days and so can't skip any."""
-        if self.frequency != "daily":
+        if self.calendar != (1, "day"):
             raise SettingError("This job needs a daily forecast.")
         return self
 
+    @property
+    def calendar(self) -> dates.Frequency:
+        """The `frequency`, parsed."""
+        return dates.frequency(self.frequency)
+
     @property
     def interval_deviations(self) -> float:
         """Half the interval's width, in standard deviations of a normal error."""
         return NormalDist().inv_cdf((1 + self.interval_width) / 2)
+
+
+@dataclass(frozen=True)
+class LayoutSettings:
+    """The `rounds` of a spring layout, and the distance that two stores linked by one unit seek on either chart."""
+
+    rounds: int = 50
+    overview_spacing: float = 3.0
+    hub_spacing: float = 2.0
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if self.rounds < 0 or min(self.overview_spacing, self.hub_spacing) <= 0:
+            raise SettingError("The rounds must not be negative, and the spacings must be above 0.")
