@@ -4,6 +4,9 @@ Windows of about an item's size slide over every document and get a SimHash of t
 multi-index over the fingerprints of the items' own windows (Norouzi et al., 2012) returns all that
 lie within a Hamming radius. Each hit says where in the document the item would begin, and the
 passage around that place is compared with the item exactly.
+
+Edits may push every such window out of the radius, but enough of the item can't survive them without
+one long unbroken part. So shorter windows, of that part's size, slide along as well.
 """
 
 import math
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.cluster import stage
-from shelfshift.llm.arrays import bounds_of, owners, slabs
+from shelfshift.llm.arrays import bounds_of, owners, slabs, sliding
 from shelfshift.llm.frames import attach, batch_maker, document_key, per_worker, project, running_totals, valid_text
 from shelfshift.llm.text import Words, chunks
 from shelfshift.operators.batches import ranges
@@ -31,12 +34,19 @@ _LEAKS = "doc long, version long, doc_id long, item_id long, start long, stop lo
 
 # Marks that part words: those of ASCII and Latin-1, general punctuation, and that of East Asian scripts.
 _ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_OTHER_MARKS = re.compile(r"[¡«»¿\u2000-\u206f\u3000-\u303f]")
+_OTHER_MARKS = r"[¡«»¿\u2000-\u206f\u3000-\u303f]"
+
+# Scripts without spaces, whose every character counts as a word: Thai, Lao, Burmese, Khmer, kana and Chinese.
+_UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+_WORD_BREAKS = re.compile(f"{_OTHER_MARKS[:-1]}{_UNSPACED[1:]}(?:(?<=({_UNSPACED})))?")
 
 # A word's vote weighs its bytes, up to this many; a window's votes then fit 16 bits.
 _HEAVIEST_WORD, _LARGEST_WINDOW = 8, 4096
+
+# An unbroken part of this many words is rare enough in other texts; a longer one holds it anyway.
+_LONGEST_PART = 9
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-_WORDS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 13, 1 << 19
+_WORDS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 11, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,7 @@ class LeakSettings:
 
     A passage must hold `min_similarity` of the weight of the item's shingles, where a shingle weighs its
     characters each time it occurs. Where a window is within `radius` bits of one of the item's, the passage
-    compared reaches at least half an item beyond both ends, which leaves room for inserted words.
+    compared reaches at least an item's length beyond both ends, which leaves room for inserted words.
     The corpus is read once per `block_bytes` of items, which bounds what is broadcast; the index of a
     block shrinks about eightfold for four bits less of radius.
     """
@@ -63,11 +73,11 @@ class LeakSettings:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """A row per document and item (`item_id`, `text`) in it: the best passage's words `start:stop`, its `similarity`.
 
-    Case, punctuation and spacing don't matter. An item that stands word for word in a document is always
-    found, and so is any unbroken part of it that is heavy enough. One with edits inside is found if a window
-    stays within the radius. An item shorter than a shingle must stand there whole. Of equally similar passages,
-    the shortest and then the first is given. Texts without words match nothing. Repeated documents and items
-    are reported once, and a null id is reported as null.
+    Case, punctuation and spacing don't matter, and in scripts without spaces each character is a word. An item
+    that is similar enough is always found, whatever words were deleted or replaced, and with up to as many inserted
+    as it has. One that is rearranged is found if a window stays within the radius. An item shorter than a shingle
+    must stand there whole. Of equally similar passages, the shortest and then the first is given. Texts without
+    words match nothing. Repeated documents and items are reported once, and a null id is reported as null.
     """
     return _leaks(docs, benchmark, settings).drop("doc", "version")
 
@@ -99,7 +109,8 @@ class HammingIndex:
         values = np.arange(_BLOCK_VALUES).astype(np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         self.tables = []
-        for block in _blocks(prints):
+        # So few bits can't reach more blocks than their number, which leaves one of these unchanged.
+        for block in _blocks(prints)[: radius + 1]:
             keys = (block[:, None] ^ flips).ravel()
             sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
             filed = np.argsort(keys, kind="stable") // len(flips)
@@ -134,17 +145,19 @@ class _ItemIndex:
         self.settings, self.words = settings, _plain_words(texts)
         self.lengths = np.diff(self.words.bounds)
         self.widths = np.minimum(self.lengths, settings.shingle_words).tolist()
-        self.margins = (self.lengths + 1) // 2
         shingled = list(map(partial(_shingles, self.words), self.words.bounds, self.words.bounds[1:], self.widths))
         self.shingles = list(map(Counter, shingled))
-        parts = [_shortest_part(*item, settings.min_similarity) for item in zip(shingled, self.widths)]
-        sizes = np.array(list(map(_window_size, parts)))
+
+        # By size and radius, where the items' windows start. Unbroken parts match exactly, so they need no radius.
         self.windows = {}
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            items = np.flatnonzero(sizes == size)
-            self.windows[size] = ranges(self.words.bounds[items], self.lengths[items] - size + 1)
-        prints = _window_prints(self.words, self.windows)
-        self.indexes = {size: HammingIndex(prints[size], settings.radius) for size in self.windows}
+        for measure, radius in ((_shortest_part, settings.radius), (_unbroken_part, 0)):
+            parts = (measure(*item, settings.min_similarity) for item in zip(shingled, self.widths))
+            sizes = np.array([_window_size(part, step=0.25 if radius else 0.5) for part in parts])
+            for size in np.unique(sizes[sizes > 0]).tolist():
+                items = np.flatnonzero(sizes == size)
+                self.windows[size, radius] = ranges(self.words.bounds[items], self.lengths[items] - size + 1)
+        prints = _window_prints(self.words, {size for size, _ in self.windows})
+        self.indexes = {key: HammingIndex(prints[key[0]][starts], key[1]) for key, starts in self.windows.items()}
 
     def leaks(self, texts: Sequence[str]) -> dict[tuple[int, int], _Match]:
         """The best passage, by the places of a text and an item in it."""
@@ -155,26 +168,23 @@ class _ItemIndex:
         return found
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """Texts, items, and the word of the text at which the item would begin, rounded down to whole margins."""
-        starts = {}
-        for size in self.windows:
-            counts = np.maximum((np.diff(words.bounds) - size) // _stride(size) + 1, 0)
-            starts[size] = np.repeat(words.bounds[:-1], counts) + ranges(0, counts) * _stride(size)
-        candidates = set()
-        for size, prints in _window_prints(words, starts).items():
-            for query, entry in self.indexes[size].search(prints):
-                here, there = starts[size][query], self.windows[size][entry]
+        """Texts, items, and the word of the text at which the item would begin, rounded down to whole items."""
+        prints, candidates = _window_prints(words, {size for size, _ in self.windows}), set()
+        for (size, radius), index in self.indexes.items():
+            for here, entry in index.search(prints[size]):
+                there = self.windows[size, radius][entry]
                 text, item = owners(words.bounds, here), owners(self.words.bounds, there)
                 begins = (here - words.bounds[text]) - (there - self.words.bounds[item])
-                begins -= begins % self.margins[item]
-                candidates.update(zip(text.tolist(), item.tolist(), begins.tolist()))
+                begins -= begins % self.lengths[item]
+                inside = here + size <= words.bounds[text + 1]
+                candidates.update(zip(*(values[inside].tolist() for values in (text, item, begins))))
         return candidates
 
     def _verify(self, words: Words, text: int, item: int, begin: int) -> _Match | None:
         first, end = words.bounds[text : text + 2].tolist()
-        length, margin, width = int(self.lengths[item]), int(self.margins[item]), self.widths[item]
-        start = max(begin - margin, 0)
-        passage = _shingles(words, first + start, min(first + begin + length + 2 * margin, end), width)
+        length, width = int(self.lengths[item]), self.widths[item]
+        start = max(begin - length, 0)
+        passage = _shingles(words, first + start, min(first + begin + 3 * length, end), width)
         shared = self.shingles[item] & Counter(passage)
         similarity = _weight(shared) / _weight(self.shingles[item])
         if similarity < self.settings.min_similarity:
@@ -210,7 +220,7 @@ def _search(texts: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFr
 
 
 def _plain_words(texts: Sequence[str]) -> Words:
-    folded = (_OTHER_MARKS.sub(" ", unicodedata.normalize("NFKC", text).casefold()) for text in texts)
+    folded = (_WORD_BREAKS.sub(r" \1 ", unicodedata.normalize("NFKC", text).casefold()) for text in texts)
     return Words(pa.array([text.encode().translate(_ASCII_MARKS) for text in folded], pa.large_binary()))
 
 
@@ -246,38 +256,46 @@ def _shortest_span(shingles: list[str], wanted: Counter[str]) -> range:
     return best
 
 
-def _stride(size: int) -> int:
-    return math.ceil(size / 8)
+def _unbroken_part(shingles: list[str], width: int, share: float) -> int:
+    """Consecutive words of an item that stay together under any edits that leave it `share` of its weight.
 
+    An edit costs at least the shingles across one gap between words. Each stretch of some length that is to be
+    broken needs its own edit, so stretches that share no shingle can't all be broken for less than their cheapest.
+    """
+    if not shingles:
+        return 0
+    before, length = bounds_of(list(map(len, shingles))), len(shingles) + width - 1
+    gaps = np.arange(1, length)
+    losses = before[np.minimum(gaps, len(shingles))] - before[np.maximum(gaps - width + 1, 0)]
+    for size in range(min(length, _LONGEST_PART), 1, -1):
+        if sliding(losses, size - 1, np.minimum)[:: max(size + width - 3, 1)].sum() > (1 - share) * before[-1] + 1e-6:
+            return size
+    return width
 
-def _window_size(length: int) -> int:
-    """The largest window of which any `length` consecutive words of a document hold a whole one.
 
-    Sizes rise by a quarter, so that items of many lengths share few of them.
-    """
+def _window_size(length: int, step: float) -> int:
+    """The largest window that fits `length` words. Sizes rise by the share `step`, so that items share few of them."""
     size = 0
-    while (larger := size + max(size // 4, 1)) <= _LARGEST_WINDOW and larger + _stride(larger) - 1 <= length:
+    while (larger := size + max(int(size * step), 1)) <= min(length, _LARGEST_WINDOW):
         size = larger
     return size
 
 
-def _window_prints(words: Words, starts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """The fingerprints of the windows at ascending `starts`, by size. Each is a difference of running votes."""
-    prints = {size: np.empty(len(places), np.uint64) for size, places in starts.items()}
+def _window_prints(words: Words, sizes: set[int]) -> dict[int, np.ndarray]:
+    """By size, the fingerprint of the window at every word, also across texts: a difference of running votes."""
     weights = np.minimum(words.lengths, _HEAVIEST_WORD).astype(np.uint16)
-    all_votes = bounds_of(weights)
+    prints = {size: np.empty(max(len(weights) - size + 1, 0), np.uint64) for size in sizes}
     for first in range(0, len(weights), _WORDS_AT_ONCE):
-        stop = first + _WORDS_AT_ONCE + max(starts, default=0)
+        stop = first + _WORDS_AT_ONCE + max(sizes, default=0)
         bits = np.unpackbits(words.codes(first, stop).view(np.uint8)).reshape(-1, 64)
         # Four 16-bit counters are added as one number. What they carry into each other cancels in a difference.
         running = np.zeros((len(bits) + 1, 16), np.uint64)
         np.cumsum((bits * weights[first:stop, None]).view(np.uint64), axis=0, out=running[1:])
-        for size, places in starts.items():
-            part = slice(*np.searchsorted(places, [first, first + _WORDS_AT_ONCE]))
-            begins = places[part]
-            votes = running.take(begins - first + size, axis=0) - running.take(begins - first, axis=0)
-            half = ((all_votes[begins + size] - all_votes[begins]) // 2).astype(np.uint16)
-            prints[size][part] = np.packbits(votes.view(np.uint16) > half[:, None]).view(np.uint64)
+        all_votes = bounds_of(weights[first:stop])
+        for size in sizes:
+            votes = (running[size:] - running[:-size])[:_WORDS_AT_ONCE].view(np.uint16)
+            half = ((all_votes[size:] - all_votes[:-size])[:_WORDS_AT_ONCE] // 2).astype(np.uint16)
+            prints[size][first : first + len(half)] = np.packbits(votes > half[:, None]).view(np.uint64)
     return prints
 
 
