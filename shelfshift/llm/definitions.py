@@ -4,7 +4,7 @@ The statements list every window, so they suit small samples only. The tests hol
 """
 
 # A text is spelled in hexadecimal, two digits to the byte, because DuckDB can't cut a string inside a character.
-TEXT_WITHOUT_REPEATED_STRINGS = """
+TEXT_WITHOUT_REPEATED_STRINGS = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(strlen(text), 0) AS n_bytes, hex(encode(text)) AS digits FROM documents
 ), bytes AS (
@@ -25,13 +25,24 @@ WITH texts AS (
         string_agg(byte, '' ORDER BY place) FILTER (NOT removed) AS kept
     FROM (SELECT *, lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS follows_removed FROM judged)
     GROUP BY doc_id
+), words AS (
+    SELECT doc_id, len(listed) AS n_words, unnest(range(len(listed))) AS place, unnest(listed) AS word
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS listed FROM documents)
+), passages AS (
+    SELECT doc_id, md5_number(string_agg(word, ' ') OVER ahead) AS content
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 50 FOLLOWING)
+    QUALIFY place + 51 <= n_words
+), recurring AS (
+    SELECT doc_id FROM passages QUALIFY count(*) OVER (PARTITION BY content) > 1
 )
 SELECT
     doc_id,
     n_bytes,
     coalesce(n_removed, 0) AS n_removed,
     coalesce(n_spans, 0) AS n_spans,
-    sha256(unhex(coalesce(kept, ''))) AS kept_sha256
+    sha256(unhex(coalesce(kept, ''))) AS kept_sha256,
+    doc_id IN (SELECT doc_id FROM repeats UNION FROM recurring) AS has_repeat
 FROM texts LEFT JOIN totals USING (doc_id)
 """
 

@@ -50,10 +50,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what is removed as part of a 400-byte string that occurs twice, and a digest of the rest."""
-    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"), length=400)
+    """Per document, what is removed as part of a 400-byte string that occurs twice, and a digest of the rest.
+
+    `has_repeat` also marks those that keep a repeated passage of over 50 words, because it has too few bytes.
+    """
+    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"), length=400, passage_words=51)
     digest = {"n_spans": F.size("removed").cast("long"), "kept_sha256": F.sha2("kept", 256)}
-    return project(cleaned, "doc_id", "n_bytes", "n_removed", **digest)
+    return project(cleaned, "doc_id", "n_bytes", "n_removed", **digest, has_repeat=F.col("has_repeat"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

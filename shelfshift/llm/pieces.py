@@ -60,13 +60,16 @@ class Cutting:
         return replace(self, anchor=self.window - (self.window - self.anchor) // 8)
 
 
-def locate(docs: DataFrame, cutting: Cutting, index: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def locate(
+    docs: DataFrame, cutting: Cutting, index: Callable[[DataFrame], DataFrame], settled: DataFrame | None = None
+) -> DataFrame:
     """Every occurrence of recurring windows: the units `start:stop` of a document, and whether it is the `earliest`.
 
     `index` takes distinct pieces (`PIECE`, `copies`, `size`, `text`) and returns their `PASSAGES`.
+    Windows that stand only in the `settled` documents (`doc`, `version`) may go unreported.
     """
     texts = project(docs, **document_key(), base=F.lit(0), copies=F.lit(1), text=text_bytes())
-    return _locate(texts, cutting, index).drop("base")
+    return _locate(texts, cutting, index, settled).drop("base")
 
 
 def passages(pieces: pa.Table, bounds: np.ndarray, verdicts: np.ndarray, window: int) -> dict[str, np.ndarray]:
@@ -85,25 +88,38 @@ def passages(pieces: pa.Table, bounds: np.ndarray, verdicts: np.ndarray, window:
     }
 
 
-def cut_out(docs: DataFrame, spans: DataFrame, units: type[Bytes] | type[Words], count_name: str) -> DataFrame:
-    """Remove located spans. Adds the count of units, `n_removed`, the maximal `removed` runs and the `kept` bytes."""
+def cut_out(
+    docs: DataFrame, spans: DataFrame, units: type[Bytes] | type[Words], count_name: str, flag_name: str | None = None
+) -> DataFrame:
+    """Remove located spans. Adds the count of units, `n_removed`, the maximal `removed` runs and the `kept` bytes.
+
+    With a `flag_name`, it also adds whether a document has any span. One without a start removes nothing.
+    """
     listed, result = unused_name(), unused_name()
-    by_document = spans.groupBy("doc", "version").agg(F.collect_set(F.struct("start", "stop")).alias(listed))
+    span = F.when(F.col("start").isNotNull(), F.struct("start", "stop"))
+    by_document = spans.groupBy("doc", "version").agg(F.collect_set(span).alias(listed))
     remove = text_function(
         partial(_remove, units),
         "n_units long, n_removed long, removed array<struct<start: long, stop: long>>, kept binary",
     )
     cleaned = attach(docs, stage(by_document), document_key()).withColumn(result, remove(text_bytes(), listed))
     fields = {count_name: "n_units", "n_removed": "n_removed", "removed": "removed", "kept": "kept"}
-    return cleaned.withColumns({name: F.col(result)[field] for name, field in fields.items()}).drop(listed, result)
+    added = {name: F.col(result)[field] for name, field in fields.items()}
+    flag = {flag_name: F.col(listed).isNotNull()} if flag_name else {}
+    return cleaned.withColumns(added | flag).drop(listed, result)
 
 
-def _locate(texts: DataFrame, cutting: Cutting, index: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _locate(
+    texts: DataFrame, cutting: Cutting, index: Callable[[DataFrame], DataFrame], settled: DataFrame | None = None
+) -> DataFrame:
     # Aggregates are staged before they are joined back: adaptive execution splits a hot key only in a
     # join that shuffles both its sides.
     occurrences = stage(_occurrences(texts, cutting))
     shared = stage(_anchors_above(occurrences, "copies", 1))
     candidates = stage(occurrences.join(shared, "anchor", "left_semi"))
+    if settled is not None:
+        wanted = stage(candidates.join(settled, ["doc", "version"], "left_anti").select("anchor").distinct())
+        candidates = stage(candidates.join(wanted, "anchor", "left_semi"))
     found = stage(_indexed(stage(_distinct_pieces(candidates, texts, cutting)), cutting, index))
 
     found = project(found, "anchor", "digest", "first", "stop", "earliest", origin=F.struct(*_TEXT_KEY))

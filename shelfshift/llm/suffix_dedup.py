@@ -8,18 +8,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshift.cluster import task_count
+from shelfshift.cluster import stage, task_count
 from shelfshift.llm import bwt, pieces
 from shelfshift.llm.arrays import bounds_of
 from shelfshift.llm.frames import batch_maker
-from shelfshift.llm.text import Bytes, flatten
+from shelfshift.llm.text import Bytes, Words, flatten
 from shelfshift.operators.batches import ranges
 
 _SHARDS_PER_BUCKET = 8
+_UNIT_BYTES = {Bytes: 1, Words: 4}
 _TRANSFORMS = "bucket long, symbols binary, heads array<int>, pieces array<struct<{}, copies long, size int>>"
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 400, bucket_bytes: int = 1 << 19, passage_words: int | None = None
+) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts anywhere else.
 
     Adds `n_bytes`, `n_removed`, `removed` (the maximal runs, as `start` and `stop`) and `kept`. That is
@@ -32,19 +35,40 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, bucket_bytes: in
 
     A null, empty or shorter text stays as it is. A repeated row is another occurrence, so both rows
     lose their text. Ids play no part.
+
+    A long passage of short words may have fewer than `length` bytes, and so stays. To review those too, give
+    `passage_words`. That adds `has_repeat`: whether anything was removed, or so many consecutive words of the
+    document also start anywhere else. They are found in the same way, from transforms of 32-bit word hashes.
     """
-    cutting = pieces.Cutting(Bytes, length, anchor=max(length // 4, 1), group_units=bucket_bytes)
-    spans = pieces.locate(docs, cutting, partial(_repeated_intervals, length=length, bucket_bytes=bucket_bytes))
-    return pieces.cut_out(docs, spans, Bytes, "n_bytes")
+
+    def repeats(units: type[Bytes] | type[Words], window: int, settled: DataFrame | None = None) -> DataFrame:
+        cutting = pieces.Cutting(units, window, max(window // 4, 1), math.ceil(bucket_bytes / _UNIT_BYTES[units]))
+        return pieces.locate(docs, cutting, partial(_repeated_intervals, cutting=cutting), settled)
+
+    if passage_words is None:
+        return pieces.cut_out(docs, repeats(Bytes, length), Bytes, "n_bytes")
+    spans = stage(repeats(Bytes, length))
+    short = repeats(Words, passage_words, settled=spans.select("doc", "version").distinct()).select("doc", "version")
+    return pieces.cut_out(docs, spans.unionByName(short, allowMissingColumns=True), Bytes, "n_bytes", "has_repeat")
+
+
+def _spelled(texts: pa.Array, units: type[Bytes] | type[Words]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that go into a transform, and the bounds of each text's."""
+    if units is Bytes:
+        return flatten(texts)
+    words = Words(texts)
+    return words.codes(0, words.bounds[-1]).astype(np.uint32).view(np.uint8), _UNIT_BYTES[Words] * words.bounds
 
 
-def _repeated_intervals(distinct: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
+def _repeated_intervals(distinct: DataFrame, cutting: pieces.Cutting) -> DataFrame:
+    width, length = _UNIT_BYTES[cutting.units], cutting.window
     transform_schema = _TRANSFORMS.format(pieces.PIECE)
     make_transform, make_passages = batch_maker(transform_schema), batch_maker(pieces.PASSAGES)
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("anchor")
-        symbols, heads = bwt.transform(*flatten(shard["text"].combine_chunks()), shard["anchor"].to_numpy())
+        spelled = _spelled(shard["text"].combine_chunks(), cutting.units)
+        symbols, heads = bwt.transform(*spelled, shard["anchor"].to_numpy())
         listed = shard.select([*pieces.PIECE_COLUMNS, "copies", "size"]).to_struct_array().combine_chunks()
         row = make_transform(
             bucket=[shard["bucket"][0].as_py()],
@@ -61,12 +85,12 @@ def _repeated_intervals(distinct: DataFrame, length: int, bucket_bytes: int) ->
         ]
         listed = pa.Table.from_struct_array(bucket["pieces"].combine_chunks().flatten())
         bounds = bounds_of(listed["size"].to_numpy())
-        order = bwt.merge(shards, bounds, listed["anchor"].to_numpy(), length)
-        verdicts = _verdicts(order, bounds, listed["copies"].to_numpy(), length)
+        order = bwt.merge(shards, width * bounds, listed["anchor"].to_numpy(), width * length)
+        verdicts = _verdicts(order, width * bounds, listed["copies"].to_numpy(), width * length)[::width]
         return pa.Table.from_batches([make_passages(**pieces.passages(listed, bounds, verdicts, length))])
 
     tasks = task_count(distinct.sparkSession)
-    buckets = math.ceil((distinct.agg(F.sum("size")).first()[0] or 1) / bucket_bytes)
+    buckets = math.ceil((distinct.agg(F.sum("size")).first()[0] or 1) / cutting.group_units)
     dealt = distinct.withColumns(
         {"bucket": F.pmod(F.xxhash64("anchor"), buckets), "shard": F.pmod("digest", _SHARDS_PER_BUCKET)}
     )

@@ -35,6 +35,14 @@ def without_repeated_strings(docs: Sequence[Document], length: int) -> list[tupl
     return results
 
 
+def holds_recurring_words(docs: Sequence[Document], window: int) -> list[bool]:
+    """Whether each document has `window` consecutive words that also start anywhere else."""
+    split = (words_of(text) for _, text in docs)
+    listed = [[tuple(words[n : n + window]) for n in range(len(words) - window + 1)] for words in split]
+    seen = Counter(passage for passages in listed for passage in passages)
+    return [any(seen[passage] > 1 for passage in passages) for passages in listed]
+
+
 def without_repeated_passages(docs: Sequence[Document], window: int) -> list[tuple]:
     """Id, words, removed words, removed runs and kept words of each document. Ids must differ."""
     seen, results = set(), []

@@ -18,7 +18,8 @@ from tests.llm.corpus import ODD_TEXTS, prose, tokenizer_file, words_of
 from tests.support import assert_same_rows, sample_folder
 
 SCHEMAS = {
-    jobs.suffix_dedup: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
+    jobs.suffix_dedup: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,"
+    "has_repeat:boolean",
     jobs.benchmark_leaks: "doc_id:bigint,contaminated:boolean,n_items:bigint,similarity:double",
     jobs.simhash_components: "doc_id:bigint,fingerprint:string,component_id:bigint",
     jobs.balanced_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,"
@@ -63,8 +64,8 @@ def listed_tokens(docs):
 
 
 def test_suffix_dedup(spark, folder, docs):
-    expected = brute_force.without_repeated_strings(docs, 400)
-    digests = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in expected]
+    expected = zip(brute_force.without_repeated_strings(docs, 400), brute_force.holds_recurring_words(docs, 51))
+    digests = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest(), row[2] > 0 or hit) for row, hit in expected]
     assert_same_rows(jobs.suffix_dedup(spark, folder).collect(), digests)
 
 
