@@ -15,9 +15,6 @@ from shelfshift.plans.genetic import TRANSFER_SCHEMA
 from shelfshift.plans.pricing import Routes, priced
 from shelfshift.sources.tables import ROUTE
 
-# A path counts as cheaper only by more than this share of the dearest route, so rounding can't make a loop pay.
-_TOLERANCE = 1e-12
-
 
 def optimal_plan(gaps: DataFrame, routes: Routes) -> DataFrame:
     """Plan over the routes priced above 0. The choice among equally cheap plans depends on the store ids alone."""
@@ -41,41 +38,50 @@ def optimal_plan(gaps: DataFrame, routes: Routes) -> DataFrame:
 def cheapest_greatest_flow(excess: np.ndarray, need: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """The units from each source to each need, by successive shortest paths. A missing route costs infinity.
 
-    Each step sends units along the cheapest path from any open source to any open need. A path may undo
-    earlier moves, which refunds their cost. The flow is then the cheapest of its size at every step.
+    A spare source and a spare need take up what can't be served, at a price above that of any path, so all gaps close.
+    Each search finds the cheapest paths from the open sources to all needs, and units are then sent along every one
+    of them. A path may undo earlier moves. Potentials keep all costs from being negative (Edmonds and Karp, 1972).
     """
-    flow, excess, need = np.zeros(cost.shape, np.int64), excess.copy(), need.copy()
-    tolerance = _TOLERANCE * cost[np.isfinite(cost)].max(initial=0)
-    while excess.any() and need.any():
-        distance, supplier, relieved = _shortest_paths(excess > 0, cost, np.where(flow > 0, -cost, np.inf), tolerance)
-        distance[need == 0] = np.inf
-        targets = [distance.argmin()]
-        if np.isinf(distance[targets[0]]):
-            break
-        while (earlier := relieved[supplier[targets[-1]]]) >= 0:
-            targets.append(earlier)
-        givers = supplier[targets]
-        undone = givers[:-1], targets[1:]
-        units = flow[undone].min(initial=min(excess[givers[-1]], need[targets[0]]))
-        flow[givers, targets] += units
-        flow[undone] -= units
-        excess[givers[-1]] -= units
-        need[targets[0]] -= units
-    return flow
+    unserved = (min(cost.shape) + 1) * cost[np.isfinite(cost)].max(initial=1)
+    reduced = np.pad(cost, (0, 1), constant_values=unserved)
+    reduced[-1, -1] = 0
+    flow = np.zeros(reduced.shape, np.int64, order="F")
+    excess, need = np.append(excess, need.sum()), np.append(need, excess.sum())
+    while need.any():
+        to_source, to_need, supplier, relieved, root = _shortest_paths(excess > 0, need > 0, reduced, flow)
+        reduced += to_source[:, None] - to_need
+        for target in sorted(np.flatnonzero(need), key=to_need.__getitem__):
+            if excess[root[supplier[target]]]:
+                targets = [target]
+                while (earlier := relieved[supplier[targets[-1]]]) >= 0:
+                    targets.append(earlier)
+                givers = supplier[targets]
+                undone = givers[:-1], targets[1:]
+                units = flow[undone].min(initial=min(excess[givers[-1]], need[target]))
+                flow[givers, targets] += units
+                flow[undone] -= units
+                excess[givers[-1]] -= units
+                need[target] -= units
+    return flow[:-1, :-1]
 
 
 def _shortest_paths(
-    is_open: np.ndarray, cost: np.ndarray, refund: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By Bellman-Ford: each need's distance and the source before it, and the need before each source or -1."""
-    to_source, relieved = np.where(is_open, 0, np.inf), np.full(len(cost), -1)
-    to_need, supplier = np.full(cost.shape[1], np.inf), np.zeros(cost.shape[1], np.intp)
-
-    def relax(distance: np.ndarray, before: np.ndarray, offered: np.ndarray) -> bool:
-        shorter = offered.min(axis=0) < distance - tolerance
-        distance[shorter], before[shorter] = offered[:, shorter].min(axis=0), offered[:, shorter].argmin(axis=0)
-        return shorter.any()
+    can_give: np.ndarray, can_take: np.ndarray, cost: np.ndarray, flow: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """By Dijkstra's method, as far as the last open need: the distances of the sources and of the needs.
 
-    while relax(to_need, supplier, to_source[:, None] + cost):
-        relax(to_source, relieved, to_need[:, None] + refund.T)
-    return to_need, supplier, relieved
+    Also the source before each need, the need before each source or -1, and the source that each one's path starts at.
+    """
+    to_source, relieved, root = np.where(can_give, 0, np.inf), np.full(len(cost), -1), np.arange(len(cost))
+    to_need, supplier = cost[can_give].min(axis=0), root[can_give][cost[can_give].argmin(axis=0)]
+    closed, unreached = np.zeros(len(to_need)), np.count_nonzero(can_take)
+    while unreached:
+        nearest = (to_need + closed).argmin()
+        reach, closed[nearest], unreached = to_need[nearest], np.inf, unreached - can_take[nearest]
+        for source in flow[:, nearest].nonzero()[0].tolist():
+            if to_source[source] == np.inf:
+                to_source[source], relieved[source], root[source] = reach, nearest, root[supplier[nearest]]
+                offered = cost[source] + closed + reach
+                supplier[offered < to_need] = source
+                np.minimum(to_need, offered, out=to_need)
+    return np.minimum(to_source, reach), np.minimum(to_need, reach), supplier, relieved, root
