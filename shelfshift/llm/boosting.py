@@ -44,7 +44,10 @@ class Forest:
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, settings: BoostSettings = BoostSettings()) -> Forest:
-    """Fit trees to the logistic loss by Newton steps. Without rows, every probability is one half."""
+    """Fit trees to the logistic loss by Newton steps. Without rows, every probability is one half.
+
+    Of splits with equal gains, that of the first feature wins, and then that with the lowest threshold.
+    """
     edges = np.array([_bin_edges(values, settings.bins) for values in rows.T])
     binned = np.array([np.searchsorted(edge, values) for edge, values in zip(edges, rows.T)])
     inner_nodes = 2**settings.depth - 1

@@ -1,6 +1,6 @@
-"""What the two exact dedup jobs return, stated in DuckDB's SQL over the table `documents`.
+"""What the exact dedup jobs and the source audit return, stated in DuckDB's SQL over the table `documents`.
 
-The statements list every window, so they suit small samples only. The tests hold the jobs to them.
+The statements list every window and term, so they suit small samples only. The tests hold the jobs to them.
 """
 
 # A text is spelled in hexadecimal, two digits to the byte, because DuckDB can't cut a string inside a character.
@@ -72,3 +72,41 @@ WITH texts AS (
 SELECT doc_id, len(listed) AS n_words, coalesce(n_removed, 0) AS n_removed, sha256(coalesce(kept, '')) AS kept_sha256
 FROM texts LEFT JOIN totals USING (doc_id)
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents
+), terms AS (
+    SELECT * EXCLUDE text, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term FROM terms GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30
+), counts AS (
+    SELECT lang, source, term, count(doc_id)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM texts) JOIN kept USING (lang) LEFT JOIN terms USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p FROM counts
+), overall AS (
+    SELECT lang, term, 1 + 1000000000 * (sum(n) + 5) // sum(sum(n) + 5) OVER (PARTITION BY lang) AS q
+    FROM counts
+    GROUP BY lang, term
+), pairs AS (
+    SELECT lang, own.source, other.source AS item
+    FROM (SELECT DISTINCT lang, source FROM texts) own JOIN (SELECT DISTINCT lang, source FROM texts) other USING (lang)
+    WHERE own.source != other.source
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(sum(abs(p - q)), 0)::BIGINT AS value
+    FROM pairs
+    LEFT JOIN shares USING (lang, source)
+    LEFT JOIN (SELECT lang, source AS item, term, p AS q FROM shares) USING (lang, item, term)
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares JOIN overall USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -69,7 +69,8 @@ def nearest_neighbours(
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero, or have a null or
     non-finite component. Only vectors of equal length are compared. An id on several rows is listed once,
-    with its best score, and different queries with one id share one list.
+    with its best score, and different queries with one id share one list. Other columns are ignored, and if
+    either table is empty there are no rows.
     """
     if count < 1:
         raise ValueError("Ask for at least one neighbour.")

@@ -1,4 +1,4 @@
-"""The exact dedup jobs return what their SQL statements say."""
+"""The exact dedup jobs and the source audit return what their SQL statements say."""
 
 import duckdb
 import pyarrow as pa
@@ -7,7 +7,7 @@ import pytest
 
 from shelfshift.llm import definitions, jobs
 from tests.llm.corpus import patchwork
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sample_folder
 
 STATEMENTS = {
     jobs.suffix_dedup: definitions.TEXT_WITHOUT_REPEATED_STRINGS,
@@ -26,3 +26,12 @@ def test_job_matches_its_statement(spark, tmp_path, job):
     rows = result.collect()
     assert_same_rows(rows, expected.fetchall())
     assert any(0 < row.n_removed < row[1] for row in rows)
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_the_audit_matches_its_statement(spark, size):
+    database = duckdb.connect()
+    database.read_parquet(f"{sample_folder(size)}/documents.parquet").create_view("documents")
+    result, expected = jobs.source_divergence(spark, sample_folder(size)), database.sql(definitions.SOURCE_DIVERGENCE)
+    assert result.columns == expected.columns
+    assert_same_rows(result.collect(), expected.fetchall())

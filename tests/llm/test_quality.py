@@ -41,6 +41,35 @@ def test_boosting_learns_an_interaction_and_array_descent_equals_a_plain_walk():
         assert score == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_each_split_is_the_best_of_an_exhaustive_search_and_the_first_of_equal_ones():
+    draw = np.random.default_rng(3)
+    rows = draw.integers(20, size=(600, 3)).astype(float)[:, [0, 1, 1, 2]]
+    labels = (rows[:, 1] + rows[:, 3] / 2 + draw.normal(0, 3, 600) > 14).astype(float)
+    forest = boosting.fit(rows, labels, boosting.BoostSettings(trees=2, depth=2))
+    assert 1 in forest.features and 2 not in forest.features
+
+    margins = np.full(len(rows), forest.base)
+    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        predicted, nodes = 1 / (1 + np.exp(-margins)), [np.arange(len(rows))]
+
+        def step(members):
+            return (labels - predicted)[members].sum() / ((predicted * (1 - predicted))[members].sum() + 1)
+
+        def sides(members, feature, threshold):
+            return members[rows[members, feature] <= threshold], members[rows[members, feature] > threshold]
+
+        def gain(*split):
+            return sum(step(side) * (labels - predicted)[side].sum() for side in sides(*split))
+
+        for members, *chosen in zip(nodes, features, thresholds):
+            best = max(gain(members, feature, value) for feature in range(4) for value in range(20))
+            assert gain(members, *chosen) == pytest.approx(best)
+            nodes += sides(members, *chosen)
+        for members, leaf in zip(nodes[3:], leaves):
+            assert leaf == pytest.approx(0.2 * step(members))
+            margins[members] += leaf
+
+
 def test_statistics_of_a_worked_text():
     found = dict(zip(STATISTICS, text_statistics(pa.array(["x", "Go on\nGo on\nstop 42!"]))[1]))
     expected = dict(bytes=20, words=6, upper_share=0.1, digit_share=0.1, exclamation_share=0.05, mean_line_bytes=6)
