@@ -64,7 +64,7 @@ def _through_band(cells: DataFrame, band: int, bands: int) -> DataFrame:
 
 
 def _relax(tile: Groups, repeatedly: bool) -> Iterator[Arrays]:
-    """One tile after passing through each store of the band. If `repeatedly`, the tile's own paths lead on from them."""
+    """One tile after passing through each store of the band. If `repeatedly`, its own paths lead on from them."""
     source, target, price, previous, role = (tile[name] for name in (*_CELL, "role"))
     is_inward, is_onward = role == "inward", role == "onward"
     sources, relays = np.unique(source[~is_onward]), np.union1d(target[is_inward], source[is_onward])

@@ -26,6 +26,14 @@ def days_ago(days: int) -> date:
     return TODAY - timedelta(days=days)
 
 
+def gaps(units_by_item: dict[tuple[int, int], int]) -> dict[str, list[tuple]]:
+    """Items that sell 2 a day, with so many units above 21 days of cover or, if negative, below 7."""
+    return dict(
+        sales_history=[(TODAY, *item, 2, None, None) for item in units_by_item],
+        inventory=[(*item, units + (42 if units > 0 else 14), None) for item, units in units_by_item.items()],
+    )
+
+
 def four_stores() -> dict[str, list[tuple]]:
     """Stores 1 and 2 can spare 20 and 15 units; stores 3 and 4 lack 12, 8 and 10. A km costs 100."""
     km = {(1, 2): 10, (1, 3): 25, (1, 4): 15, (2, 3): 20, (2, 4): 30, (3, 4): 12}

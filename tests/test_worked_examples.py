@@ -8,7 +8,7 @@ import pytest
 from shelfshift.functions import geo
 from shelfshift.jobs import drafts, forecasts, network, planning, routes, sales, stock
 from tests import chains
-from tests.chains import TODAY, days_ago
+from tests.chains import TODAY, days_ago, gaps
 from tests.support import assert_same_rows, write_folder
 
 DEGREE_KM = 111.19492664455873
@@ -19,14 +19,6 @@ def run(spark, tmp_path_factory):
     return lambda job, **tables: job(spark, write_folder(tmp_path_factory.mktemp("data"), **tables)).collect()
 
 
-def gaps(units_by_item):
-    """Items that sell 2 a day, with so many units above 21 days of cover or, if negative, below 7."""
-    return dict(
-        sales_history=[(TODAY, *item, 2, None, None) for item in units_by_item],
-        inventory=[(*item, units + (42 if units > 0 else 14), None) for item, units in units_by_item.items()],
-    )
-
-
 def plan(*moves, plan_id=1):
     """Draft transfers from source, destination, product, units and cost."""
     return [(100 * plan_id + number, plan_id, *move[:4], None, move[4]) for number, move in enumerate(moves)]
