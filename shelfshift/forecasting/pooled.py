@@ -71,12 +71,14 @@ def _item_totals(observed: DataFrame, today: date, test_end: date) -> DataFrame:
     """Per model and item: its `sales` and `units`, also by weekday and of late, its `habit` and its `latest` sale."""
     age = f"datediff(IF(is_future, DATE'{today}', DATE'{test_end}'), ds)"
     periods = {f"day{number}": f"weekday(ds) = {number}" for number in range(7)} | {"recent": f"{age} < {RECENT_DAYS}"}
+    # One number, by day and then by lot, so that Spark can aggregate by hashing.
+    recency = "shiftleft(bigint(unix_date(ds)), 32) + hash(store_id, product_id, quantity)"
     return (
         observed.selectExpr("*", f"explode(IF(ds > DATE'{test_end}', array(true), array(true, false))) AS is_future")
         .groupBy("is_future", *ITEM)
         .agg(
             *columns(sales="count(*)", units="double(sum(quantity))", habit="int(log2(count(*)))"),
-            *columns(latest="max_by(struct(ds, quantity), struct(ds, xxhash64(store_id, product_id, quantity)))"),
+            *columns(latest=f"struct(max(ds) AS ds, max_by(quantity, {recency}) AS quantity)"),
             *columns(**{f"{name}_sales": f"count_if({inside})" for name, inside in periods.items()}),
             *columns(**{f"{name}_units": total(f"IF({inside}, quantity, 0)") for name, inside in periods.items()}),
         )
