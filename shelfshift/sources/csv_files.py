@@ -13,8 +13,7 @@ from shelfshift.sources.tables import DRAFTS, INVENTORY, ITEM, PRODUCTS, STORES,
 _HOLDS_NAMES = (STORES, PRODUCTS, DRAFTS)
 
 # A quote opens a field only at its beginning. Anywhere else, as in `12" pan`, it is a character like any other.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
-_RECORD = rf"[\r\n]*+((?:{_FIELD},)*+(?:{_FIELD})?+)"
+_RECORD = r'[\r\n]*+(?:[^"\r\n]+|(?<=[^,\r\n])"|"(?:[^"]+|"")*+")*+'
 CSV = Syntax(separator="\n", body=_RECORD, end=r"[\r\n]", openers=('"',))
 
 # A plan file without these ids, such as one that a planning job wrote, is one plan in file order.
@@ -73,16 +72,11 @@ def _has_open_quote(spark: SparkSession, path: str | list[str]) -> bool:
 
 def _records_across_lines(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
     """The fields of each record below a file's header, and its `place` in the files."""
-    listed = F.posexplode(F.regexp_extract_all("text", F.lit(rf'{_RECORD}(?:[\r\n]|(?s:".*+))'), 0))
-    records = whole_records(spark, path, CSV).select("file", "chunk", listed.alias("number", "text"))
-    complaint = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field.")))
-    record = F.when(F.col("text").rlike(rf'\A{_RECORD}"'), complaint).otherwise(F.btrim("text", F.lit("\r\n")))
-    return (
-        records.where(r"(chunk > 0 OR number > 0) AND text RLIKE r'\S'")
-        .select(F.from_csv(record, schema, dict(escape='"')).alias("row"), F.struct("file", "chunk", "number"))
-        .toDF("row", "place")
-        .select("row.*", "place")
-    )
+    listed = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("number", "record")
+    records = whole_records(spark, path, CSV).select("file", "chunk", listed)
+    row = F.from_csv(F.btrim("record", F.lit("\r\n")), schema, dict(escape='"')).alias("row")
+    below_header = records.where(r"(chunk > 0 OR number > 0) AND record RLIKE r'\S'")
+    return below_header.select(row, *columns(place="struct(file, chunk, number)")).select("row.*", "place")
 
 
 def _one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:

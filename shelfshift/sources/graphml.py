@@ -53,7 +53,7 @@ _TAG = "|".join(_TAGS)
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+"""
 _LITERAL = r"<!--(?s:.*?)-->|<!\[CDATA\[(?s:.*?)\]\]>"
 _END = rf"</(?:{_TAG})\s*+>|<(?:{_TAG})\s{_ATTRIBUTES}(?<=/)>"
-_CONTENT = rf"(?:[^<]++|{_LITERAL}|(?!{_END}|<!--|<!\[CDATA\[)<)*+"
+_CONTENT = rf"(?:[^<]+|{_LITERAL}|(?!{_END}|<!--|<!\[CDATA\[)<)*+"
 GRAPHML = Syntax(separator=">", body=_CONTENT, end=_END, openers=("<!--", "<![CDATA["))
 
 # A whole element, the bare beginning of one that isn't closed, or the document's end.

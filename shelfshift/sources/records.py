@@ -6,24 +6,27 @@ state that it would end in. A prefix scan over these few numbers per block finds
 2019). The records inside a block then stay where they are, and only those across blocks are put together.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.cluster import materialize_large, materialize_small
 from shelfshift.operators.batches import run_starts
+from shelfshift.sources.tables import InputError
 
 _BLOCK = ["file", "split", "first_line"]
 _BLOCK_SCHEMA = "file STRING, split BIGINT, first_line BIGINT"
+_READING = "first_stop BIGINT, last_stop BIGINT, state BIGINT"
 
 
 @dataclass(frozen=True)
 class Syntax:
-    """Where the records of a format end.
+    """Where the records of a format end, in patterns that Python and Java read alike.
 
     A file may be cut after any `separator`, a single character. The pattern `end` closes a record, unless it stands
     in a span that one of the `openers` began. The pattern `body` takes all up to an `end` or to a span left open.
@@ -34,37 +37,42 @@ class Syntax:
     end: str
     openers: tuple[str, ...]
 
-    def records(self, text: Column, how_many: str) -> Column:
-        """The whole records at the beginning of a text: the first one for '?', or all for '*'."""
-        return F.regexp_extract(text, rf"\A(?:{self.body}(?:{self.end})){how_many}+", 0)
+    def readings(self, block: bytes) -> Iterator[dict[str, int]]:
+        """For each state that a block may begin in: where its first and last records stop, or 0, and its last state.
 
-    def outcome(self, text: Column) -> Column:
-        """Whether a record `ends` in a text, and the `state` after it: 0, or the number of the opener left open."""
-        rest = F.regexp_replace(text, rf"\A{self.body}(?:(?:{self.end}){self.body})*+", "")
-        opened = F.regexp_extract(rest, "|".join(rf"\A\Q{opener}\E" for opener in self.openers) + r"|\A", 0)
-        state = F.array_position(F.lit(list(self.openers)), opened)
-        return F.struct(state.alias("state"), (self.records(text, "?") != "").alias("ends"))
+        State 0 is outside all spans, and the others number the openers. A span is resumed by repeating its opener.
+        """
+        record = f"(?:{self.body}(?:{self.end}))"
+        first, others, rest = (re.compile(pattern.encode()) for pattern in (f"{record}?+", f"{record}*+", self.body))
+        prefixes = [b"", *map(str.encode, self.openers)]
+        for prefix in prefixes:
+            text = prefix + block
+            first_stop = first.match(text).end()
+            last_stop = first_stop and others.match(text, first_stop).end()
+            opened = rest.match(text, last_stop).end()
+            state = max(number for number, opener in enumerate(prefixes) if text.startswith(opener, opened))
+            stops = dict(first_stop=first_stop, last_stop=last_stop)
+            yield {name: max(stop - len(prefix), 0) for name, stop in stops.items()} | dict(state=state)
 
 
 def whole_records(spark: SparkSession, path: str | list[str], syntax: Syntax) -> DataFrame:
     """The `text` of each `file` in chunks of whole records, numbered by an ascending `chunk`.
 
-    Chunk 0 begins the file, and the last one holds whatever follows the last record. A file that doesn't
-    end with the separator gets one. The files are read once, split by Spark's byte ranges.
+    Chunk 0 begins the file, and the last one holds whatever follows the last record. A file that doesn't end with
+    the separator gets one, and one that ends inside a span is refused. The files are read once, by byte ranges.
     """
-    prefixes = ["", *syntax.openers]
-    outcomes = F.array(*(syntax.outcome(F.concat(F.lit(prefix), "text")) for prefix in prefixes))
-    blocks = materialize_large(_blocks(spark, path, syntax.separator).withColumn("outcomes", outcomes))
-    schema = f"{_BLOCK_SCHEMA}, state INT, seam BIGINT"
-    states = materialize_small(blocks.drop("text").groupBy("file").applyInArrow(_scan, schema))
-
-    # A block that begins in a span is read behind that span's opener.
-    resumed = blocks.join(states, _BLOCK).withColumn("prefix", F.lit(prefixes)[F.col("state")])
-    text = F.concat("prefix", "text")
-    stops = dict(first_stop=F.length(syntax.records(text, "?")), last_stop=F.length(syntax.records(text, "*")))
-    cut = resumed.withColumns({name: F.greatest(stop - F.length("prefix"), F.lit(0)) for name, stop in stops.items()})
-    inner = cut.selectExpr("file", "2 * seam + 1 AS chunk", "substr(left(text, last_stop), first_stop + 1) AS text")
-    edges = "seam, left(text, first_stop), seam + int(first_stop > 0), substr(text, last_stop + 1)"
+    blocks = materialize_large(_blocks(spark, path, syntax))
+    schema = f"{_BLOCK_SCHEMA}, {_READING}, seam BIGINT, is_last BOOLEAN"
+    readings = materialize_small(blocks.drop("text").groupBy("file").applyInArrow(_scan, schema))
+    if cut_short := readings.where("is_last AND state > 0").first():
+        raise InputError(f"{cut_short.file} is cut short: a {syntax.openers[cut_short.state - 1]} is never closed.")
+
+    def between(start: str, stop: str) -> str:
+        return f"string(substr(text, int({start}) + 1, int({stop} - {start})))"
+
+    cut = blocks.drop("readings").join(readings, _BLOCK)
+    inner = cut.selectExpr("file", "2 * seam + 1 AS chunk", f"{between('first_stop', 'last_stop')} AS text")
+    edges = f"seam, {between('0', 'first_stop')}, seam + int(first_stop > 0), {between('last_stop', 'length(text)')}"
     seams = (
         cut.selectExpr(*_BLOCK, f"stack(2, {edges}) AS (number, piece)")
         .groupBy("file", F.expr("2 * number AS chunk"))
@@ -73,31 +81,30 @@ def whole_records(spark: SparkSession, path: str | list[str], syntax: Syntax) ->
     return inner.union(seams)
 
 
-def _blocks(spark: SparkSession, path: str | list[str], separator: str) -> DataFrame:
-    """The files in blocks of some thousand separators. The columns `_BLOCK` put them in order."""
+def _blocks(spark: SparkSession, path: str | list[str], syntax: Syntax) -> DataFrame:
+    """The files in blocks of some thousand separators, with their `readings`. The columns `_BLOCK` order them."""
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts = run_starts(batch["file"].dictionary_encode().indices.to_numpy(), batch["split"].to_numpy())
-            lines = pa.ListArray.from_arrays([*starts, len(batch)], batch["line"])
-            yield batch.select(_BLOCK).take(starts).append_column("text", pc.binary_join(lines, ""))
+            texts = pc.binary_join(pa.ListArray.from_arrays([*starts, len(batch)], batch["line"]), b"")
+            readings = pa.array([list(syntax.readings(text)) for text in texts.to_pylist()])
+            yield batch.select(_BLOCK).take(starts).append_column("text", texts).append_column("readings", readings)
 
-    lines = spark.read.text(path, lineSep=separator).select(
+    lines = spark.read.text(path, lineSep=syntax.separator).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("first_line"),
-        F.concat(F.make_valid_utf8("value"), F.lit(separator)).alias("line"),
+        F.concat("value", F.lit(syntax.separator)).cast("binary").alias("line"),
     )
-    return lines.mapInArrow(join_lines, f"{_BLOCK_SCHEMA}, text STRING")
+    return lines.mapInArrow(join_lines, f"{_BLOCK_SCHEMA}, text BINARY, readings ARRAY<STRUCT<{_READING}>>")
 
 
 def _scan(blocks: pa.Table) -> pa.Table:
-    """The `state` that each block of a file begins in, and its `seam`: the earlier blocks in which a record ends."""
-    blocks = blocks.sort_by([(name, "ascending") for name in _BLOCK])
-    states, seams = [0], [0]
-    for outcomes in blocks["outcomes"]:
-        outcome = outcomes[states[-1]].as_py()
-        states.append(outcome["state"])
-        seams.append(seams[-1] + outcome["ends"])
-    scanned = blocks.select(_BLOCK).append_column("state", pa.array(states[:-1], pa.int32()))
-    return scanned.append_column("seam", pa.array(seams[:-1], pa.int64()))
+    """The true reading of each block of a file, and its `seam`: the earlier blocks in which a record ends."""
+    scanned, state, seam = [], 0, 0
+    for block in blocks.sort_by([(name, "ascending") for name in _BLOCK]).to_pylist():
+        reading = block.pop("readings")[state]
+        scanned.append(block | reading | dict(seam=seam, is_last=len(scanned) + 1 == len(blocks)))
+        state, seam = reading["state"], seam + (reading["first_stop"] > 0)
+    return pa.Table.from_pylist(scanned)

@@ -12,7 +12,6 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
 
 from shelfshift.jobs import network, sql
 from shelfshift.operators.ranking import with_offsets
@@ -124,7 +123,7 @@ def test_a_plan_file_with_line_breaks_keeps_its_order(small_splits, tmp_path):
     assert [row.units for row in sorted(plan.collect())] == list(range(900))
 
     (tmp_path / "cut.csv").write_text('product_id,name\n1,"never closed\n2,Tea\n')
-    with pytest.raises(PySparkException, match="ends inside a quoted field"):
+    with pytest.raises(InputError, match="cut.csv is cut short"):
         read_csv(small_splits, str(tmp_path / "cut.csv"), PRODUCTS).collect()
 
 
