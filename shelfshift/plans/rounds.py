@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.cluster import materialize, materialize_large
-from shelfshift.functions import columns
+from shelfshift.functions import columns, total
 from shelfshift.operators.batches import Arrays, Groups, map_groups, run_starts
 from shelfshift.operators.ranking import numbered, top
 from shelfshift.plans.gaps import NEED_ORDER, SOURCE_ORDER, along_routes, needs, sources
@@ -35,7 +35,7 @@ def grant_in_rounds(gaps: DataFrame, usable: DataFrame, width: int, scope: Seque
     product = [*scope, "product_id"]
     queue = materialize(numbered(needs(gaps), [*map(F.expr, NEED_ORDER)], product, name="turn"))
     # Sorted, so that a round skips the row groups of all other turns.
-    offers = materialize_large(along_routes(sources(gaps), queue, usable, scope).sortWithinPartitions("turn"))
+    offers = materialize_large(_offers(sources(gaps), queue, usable, scope).sortWithinPartitions("turn"))
     visit = offers.select(*product, *ROUTE, "distance_km", "cost_per_unit")
     schema = "".join(f"{name} {kind}, " for name, kind in visit.dtypes) + "turn BIGINT, units BIGINT, stalls BOOLEAN"
     accept = partial(_accepted, carried=[*visit.columns, "turn"])
@@ -51,6 +51,19 @@ def grant_in_rounds(gaps: DataFrame, usable: DataFrame, width: int, scope: Seque
     return reduce(DataFrame.union, visits)
 
 
+def _offers(givers: DataFrame, takers: DataFrame, usable: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """`along_routes`, unless a need has fewer routes than its product has sources, as within a short radius."""
+    product, destination = [*scope, "product_id"], [*scope, "to_store_id"]
+
+    def joined_rows(other: DataFrame, key: list[str]) -> int:
+        counts = takers.groupBy(*key).agg(*columns(takers="count(*)")).join(other.groupBy(*key).count(), key)
+        return counts.selectExpr(total("takers * count")).first()[0]
+
+    if joined_rows(usable, destination) < joined_rows(givers, product):
+        return takers.join(usable, destination).join(givers, [*product, "from_store_id"])
+    return along_routes(givers, takers, usable, scope)
+
+
 def _next_turn(left: DataFrame, product: Sequence[str]) -> int | None:
     """The earliest turn of any open need whose product still has a source. Sources are the rows without a turn."""
     by_product = left.groupBy(*product).agg(*columns(turn="min(turn)", has_source="bool_or(turn IS NULL)"))

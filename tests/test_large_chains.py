@@ -92,6 +92,18 @@ def test_one_very_large_product_is_planned_in_rounds_as_by_the_serial_rule(spark
     assert accepting.call_args_list[0].args[0].count() == 100**2
 
 
+def test_within_a_radius_a_huge_product_never_meets_all_its_sources(spark, monkeypatch):
+    """10,000 pairs of neighbours along the equator: 100 million pairs of source and need, but few routes."""
+    located = "0D AS latitude", "id DIV 2 * 0.036D + id % 2 * 0.001D AS longitude"
+    stores = spark.range(20_000).selectExpr("id AS store_id", "'Port' AS city", *located)
+    sides = "store_id % 2 = 0 AS is_source", "store_id + 1 AS gap_units"
+    gaps = stores.selectExpr("1L AS product_id", "store_id", *sides)
+    nearby = routes_within(stores, 1).checkpoint()
+    monkeypatch.setattr(rounds, "along_routes", None)
+    plan = greedy.greedy_plan_in_rounds(gaps, Routes(nearby.drop("cost_per_unit"), nearby.drop("distance_km")), 5000)
+    assert sorted(row[:4] for row in plan.collect()) == [(n, n + 1, 1, n + 1) for n in range(0, 20_000, 2)]
+
+
 def test_large_and_small_products_mix_and_leave_the_same_needs(spark, odd_folder, monkeypatch):
     monkeypatch.setattr(greedy, "grant_in_rounds", in_rounds := Mock(wraps=rounds.grant_in_rounds))
     gaps, routes = gaps_and_routes(spark, odd_folder, matrix_stores=3, task_pairs=20)
