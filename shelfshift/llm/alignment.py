@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfshift.cluster import stage
 from shelfshift.llm.arrays import changes, run_sums
 from shelfshift.llm.frames import attach, batch_maker, per_worker, project, summed, unused_name, valid_text
-from shelfshift.llm.text import chunks, text_function
+from shelfshift.llm.text import chunks
 from shelfshift.llm.token_groups import ID_BITS, ID_MASK, Aligner, TokenGroups
 
 _TEXT_BYTES, _CELL_BYTES = 1 << 22, 1 << 21
@@ -53,9 +53,14 @@ def align_corpus(docs: DataFrame, a_path: str, b_path: str) -> Alignment:
     files = Path(a_path).read_text(encoding="utf-8"), Path(b_path).read_bytes()
     Aligner(*files)
     aligner = per_worker(docs.sparkSession, Aligner, *files)
-    align = text_function(lambda texts: aligner().align(texts), "binary", _TEXT_BYTES)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, _TEXT_BYTES):
+            yield batch.drop_columns("text").append_column("cells", aligner().align(batch["text"]))
+
     distinct = project(docs, text=valid_text()).groupBy("text").agg(F.count("*").alias("copies"))
-    texts = stage(project(distinct, "copies", digest=_digest(), cells=align("text")), compression="zstd")
+    aligned = distinct.withColumn("digest", _digest()).mapInArrow(align, "copies long, digest binary, cells binary")
+    texts = stage(aligned, compression="zstd")
 
     counted = stage(_weighted_pairs(texts).groupBy("pair").agg(F.sum("documents").alias("documents")))
     ids = dict(a_id=F.shiftright("pair", ID_BITS).cast("int"), b_id=F.col("pair").bitwiseAND(ID_MASK).cast("int"))
