@@ -13,11 +13,10 @@ from shelfshift.llm import bwt, pieces
 from shelfshift.llm.arrays import bounds_of
 from shelfshift.llm.frames import batch_maker
 from shelfshift.llm.text import Bytes, Words, flatten
-from shelfshift.operators.batches import ranges
 
 _SHARDS_PER_BUCKET = 8
 _UNIT_BYTES = {Bytes: 1, Words: 4}
-_TRANSFORMS = "bucket long, symbols binary, heads array<int>, pieces array<struct<{}, copies long, size int>>"
+_TRANSFORMS = "bucket long, copied boolean, symbols binary, heads array<int>, pieces array<struct<{}, size int>>"
 
 
 def remove_repeated_strings(
@@ -32,6 +31,7 @@ def remove_repeated_strings(
     The corpus is partitioned into buckets of about `bucket_bytes`, such that equal strings share a bucket
     (see `pieces`). One stage builds the transform of each shard of a bucket. The next merges a bucket's
     transforms, and reads the repeated strings off the intervals whose common prefixes reach `length`.
+    Only those intervals remove anything. Text with many copies is merged in twice, since more would show no more.
 
     A null, empty or shorter text stays as it is. A repeated row is another occurrence, so both rows
     lose their text. Ids play no part.
@@ -69,9 +69,10 @@ def _repeated_intervals(distinct: DataFrame, cutting: pieces.Cutting) -> DataFra
         shard = shard.sort_by("anchor")
         spelled = _spelled(shard["text"].combine_chunks(), cutting.units)
         symbols, heads = bwt.transform(*spelled, shard["anchor"].to_numpy())
-        listed = shard.select([*pieces.PIECE_COLUMNS, "copies", "size"]).to_struct_array().combine_chunks()
+        listed = shard.select([*pieces.PIECE_COLUMNS, "size"]).to_struct_array().combine_chunks()
         row = make_transform(
             bucket=[shard["bucket"][0].as_py()],
+            copied=[shard["copied"][0].as_py()],
             symbols=[symbols.tobytes()],
             heads=[heads],
             pieces=pa.ListArray.from_arrays([0, len(listed)], listed),
@@ -79,29 +80,38 @@ def _repeated_intervals(distinct: DataFrame, cutting: pieces.Cutting) -> DataFra
         return pa.Table.from_batches([row])
 
     def merge(bucket: pa.Table) -> pa.Table:
+        with_copies = pa.concat_tables([bucket, bucket.filter(bucket["copied"])])
         shards = [
             bwt.Transform(np.frombuffer(symbols.as_buffer(), np.uint8), heads.values.to_numpy())
-            for symbols, heads in zip(bucket["symbols"], bucket["heads"])
+            for symbols, heads in zip(with_copies["symbols"], with_copies["heads"])
         ]
-        listed = pa.Table.from_struct_array(bucket["pieces"].combine_chunks().flatten())
-        bounds = bounds_of(listed["size"].to_numpy())
+        listed, bounds = _listed_pieces(with_copies)
         order = bwt.merge(shards, width * bounds, listed["anchor"].to_numpy(), width * length)
-        verdicts = _verdicts(order, width * bounds, listed["copies"].to_numpy(), width * length)[::width]
+        # The second copies lie behind all the first, and would only repeat their verdicts.
+        listed, bounds = _listed_pieces(bucket)
+        verdicts = _verdicts(order, width * length)[: width * bounds[-1] : width]
         return pa.Table.from_batches([make_passages(**pieces.passages(listed, bounds, verdicts, length))])
 
     tasks = task_count(distinct.sparkSession)
     buckets = math.ceil((distinct.agg(F.sum("size")).first()[0] or 1) / cutting.group_units)
-    dealt = distinct.withColumns(
-        {"bucket": F.pmod(F.xxhash64("anchor"), buckets), "shard": F.pmod("digest", _SHARDS_PER_BUCKET)}
-    )
-    shards = dealt.repartition(tasks, "bucket", "shard").groupBy("bucket", "shard")
+    shard_key = {
+        "bucket": F.pmod(F.xxhash64("anchor"), buckets),
+        "copied": F.col("copies") > 1,
+        "shard": F.pmod("digest", _SHARDS_PER_BUCKET // 2),
+    }
+    shards = distinct.withColumns(shard_key).repartition(tasks, *shard_key).groupBy(*shard_key)
     transforms = shards.applyInArrow(build, transform_schema)
     return transforms.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(merge, pieces.PASSAGES)
 
 
-def _verdicts(order: bwt.SuffixOrder, bounds: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
-    """A string is repeated if its interval has several suffixes, or one that stands for several copies."""
-    verdicts, joined = np.full(bounds[-1], pieces.UNIQUE, np.int8), np.flatnonzero(order.common == length)
+def _listed_pieces(transforms: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The pieces of consecutive transforms, and the bounds of their units."""
+    listed = pa.Table.from_struct_array(transforms["pieces"].combine_chunks().flatten())
+    return listed, bounds_of(listed["size"].to_numpy())
+
+
+def _verdicts(order: bwt.SuffixOrder, length: int) -> np.ndarray:
+    """A string is repeated if its interval has several suffixes."""
+    verdicts, joined = np.full(len(order.places), pieces.UNIQUE, np.int8), np.flatnonzero(order.common == length)
     verdicts[order.places[joined - 1]] = verdicts[order.places[joined]] = pieces.REPEATED
-    verdicts[ranges(bounds[:-1], (np.diff(bounds) - length + 1) * (copies > 1))] = pieces.REPEATED
     return verdicts
