@@ -3,21 +3,30 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.llm import pieces
-from shelfshift.llm.arrays import changes, owners, sliding
+from shelfshift.llm.arrays import bounds_of, changes, owners, slabs, sliding
+from shelfshift.llm.frames import project
 from shelfshift.llm.text import Words
 from shelfshift.operators.batches import Arrays, Groups, map_groups, ranges
 
-_PIECES_PER_AUTOMATON = 500
+# A passage comes with its words, and with the place where they first stand in the corpus.
+_PHRASES = f"{pieces.PASSAGES}, phrase binary, home_doc long, home_version long, home_start int"
+
+_PIECES_AT_ONCE = 500
 _LETTERS_PER_WORD = 3
 
+# Small automata stay in the processor's cache. Those of a long text are larger, so that it passes through few.
+_WORDS_PER_AUTOMATON, _SHARE_OF_LONGEST_TEXT = 1 << 12, 0.25
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_words: int = 50_000) -> DataFrame:
     """Remove every word covered by `window` consecutive words that also start earlier in the corpus.
@@ -26,43 +35,49 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_words: int
     other words joined by single spaces. Earlier means in a document with a smaller id, or further up in
     the same one. Words are compared unchanged, and windows are judged on the input.
 
-    One automaton of all recurring passages would fit no machine, so there is one per shard of anchors
-    (see `pieces`), and no anchor brings more than `shard_words`. Every document is streamed in pieces, each
-    to the only automaton that could match in it. A shard confirms word by word which passages recur,
-    compiles them, and runs its pieces through the automaton to locate every occurrence.
+    Recurring passages are first confirmed word by word, among the pieces of each anchor (see `pieces`), which
+    brings no more than `shard_words`. One automaton of them all would fit no machine, so the automata are
+    sharded as the documents are: a passage goes to the documents that may hold it. A task compiles what its
+    documents were sent and streams their whole texts through that. Only those matches remove words.
 
     A null or empty text has no words, and one with fewer than `window` keeps them all. Rows that repeat
     both id and text are one document and get the same result.
     """
     cutting = pieces.Cutting(Words, window, anchor=max(window // 3, 1), group_units=shard_words)
-    occurrences = pieces.locate(docs, cutting, partial(_located_passages, window=window))
-    cleaned = pieces.cut_out(docs, occurrences.where(~F.col("earliest")), Words, "n_words")
+    likely = pieces.locate(docs, cutting, partial(_confirmed_phrases, window=window)).where(~F.col("earliest"))
+    at_home = (F.col("doc") == F.col("home_doc")) & (F.col("version") == F.col("home_version"))
+    lead = F.struct("phrase", F.when(at_home, F.col("home_start")).otherwise(-1).alias("after"))
+    cleaned = pieces.find_and_cut_out(docs, project(likely, "doc", "version", lead=lead), _matches, Words, "n_words")
     return cleaned.withColumn("kept", F.col("kept").cast("string"))
 
 
-def _located_passages(distinct: DataFrame, window: int) -> DataFrame:
-    def locate(shard: Groups) -> Iterator[Arrays]:
+def _confirmed_phrases(distinct: DataFrame, window: int) -> DataFrame:
+    def confirm(shard: Groups) -> Iterator[Arrays]:
         words = Words(shard.table["text"].combine_chunks())
-        starts, sizes = _recurring_passages(words, shard["copies"], window)
+        passage, starts, sizes = _recurring_passages(words, shard["copies"], window)
         if not len(starts):
             return
-        passage, start = _occurrences(words, starts, sizes)
-
-        piece = owners(words.bounds, start)
-        in_document = shard["base"][piece] + start - words.bounds[piece]
-        order = np.lexsort((in_document, shard["version"][piece], shard["doc"][piece], passage))
-        passage, start = passage[order], start[order]
-        windows = sizes[passage] - window + 1
-        verdicts = np.full(len(words.ids), pieces.UNIQUE, np.int8)
-        verdict = np.where(changes(passage), pieces.EARLIEST, pieces.REPEATED)
-        verdicts[ranges(start, windows)] = np.repeat(verdict, windows)
-        yield pieces.passages(shard.table, words.bounds, verdicts, window)
-
-    return map_groups(distinct, ["anchor"], [], locate, pieces.PASSAGES, _PIECES_PER_AUTOMATON)
-
-
-def _recurring_passages(words: Words, copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the size of one instance of each recurring passage.
+        piece = owners(words.bounds, starts)
+        found = {name: shard[name][piece] for name in pieces.PIECE_COLUMNS}
+        first = starts - words.bounds[piece]
+        in_document = found["base"] + first
+        order = np.lexsort((in_document, found["version"], found["doc"], passage))
+        home = order[changes(passage[order])][passage]
+        yield found | {
+            "first": first,
+            "stop": first + sizes,
+            "earliest": home == np.arange(len(home)),
+            "phrase": np.fromiter(words.slices(starts, starts + sizes), object),
+            "home_doc": found["doc"][home],
+            "home_version": found["version"][home],
+            "home_start": in_document[home],
+        }
+
+    return map_groups(distinct, ["anchor"], [], confirm, _PHRASES, _PIECES_AT_ONCE)
+
+
+def _recurring_passages(words: Words, copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """For each instance of a recurring passage: the passage's number, counted from 0, its first word and its size.
 
     A passage is a longest run of windows that only ever occur together. So each recurring window is in
     one passage, and occurs exactly where that passage does.
@@ -82,9 +97,8 @@ def _recurring_passages(words: Words, copies: np.ndarray, window: int) -> tuple[
 
     firsts = np.flatnonzero(opens)
     sizes = np.diff(firsts, append=len(places)) + window - 1
-    chosen = np.unique(names[firsts], return_index=True)[1]
-    chosen = chosen[recurs[firsts[chosen]]]
-    return places[firsts[chosen]], sizes[chosen]
+    recurring = recurs[firsts]
+    return pd.factorize(names[firsts[recurring]])[0], places[firsts[recurring]], sizes[recurring]
 
 
 def _pair_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -92,19 +106,40 @@ def _pair_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return pd.factorize(left << 32 | right)[0]
 
 
-def _occurrences(words: Words, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The passage and the first word of every match within a piece."""
-    stream = _spelled(words.ids)
+def _matches(texts: pa.Array, leads: pa.ListArray) -> pa.ListArray:
+    """For each text, the words `start:stop` of every match of a lead's `phrase` that begins beyond its `after`."""
+    listed = leads.flatten()
+    words = Words(pa.concat_arrays([texts, listed.field("phrase").cast(texts.type)]))
+    text_bounds, phrase_bounds = words.bounds[: len(texts) + 1], words.bounds[len(texts) :]
+    sent_to, sizes = np.repeat(np.arange(len(texts)), leads.value_lengths().fill_null(0)), np.diff(phrase_bounds)
+    numbers = listed.field("phrase").dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    stream, found = _spelled(words.ids), [np.empty((0, 2), np.int64)]
+    for shard in slabs(sizes, max(_WORDS_PER_AUTOMATON, int(_SHARE_OF_LONGEST_TEXT * np.diff(text_bounds).max()))):
+        automaton = _compiled(stream, phrase_bounds[shard.start : shard.stop + 1], numbers[shard])
+        start, stop = _LETTERS_PER_WORD * text_bounds[[sent_to[shard.start], sent_to[shard.stop - 1] + 1]]
+        hits = np.fromiter(chain.from_iterable(automaton.iter(stream[start:stop])), np.int64)
+        found.append(hits.reshape(-1, 2) + (start, 0))
+    last_letter, number = np.concatenate(found).T
+
+    # A match counts in a text that was sent the phrase; in another it may be the corpus's first.
+    stops = last_letter // _LETTERS_PER_WORD + 1
+    text = owners(text_bounds, stops - 1)
+    lead = pd.Index(sent_to << 32 | numbers).get_indexer(text << 32 | number)
+    stops -= text_bounds[text]
+    starts = stops - sizes[lead]
+    later = (lead >= 0) & (starts > listed.field("after").to_numpy()[lead])
+    spans = pa.StructArray.from_arrays([starts[later], stops[later]], ["start", "stop"])
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(text[later], minlength=len(texts))).astype(np.int32), spans)
+
+
+def _compiled(stream: str, bounds: np.ndarray, numbers: np.ndarray) -> ahocorasick.Automaton:
+    """An automaton that reports the number of each phrase between consecutive `bounds` of the stream's words."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for passage, (start, size) in enumerate(zip(starts.tolist(), sizes.tolist())):
-        automaton.add_word(stream[start * _LETTERS_PER_WORD : (start + size) * _LETTERS_PER_WORD], passage)
+    for number, (start, stop) in zip(numbers.tolist(), pairwise((_LETTERS_PER_WORD * bounds).tolist())):
+        automaton.add_word(stream[start:stop], number)
     automaton.make_automaton()
-
-    last_letter, passage = np.array(list(automaton.iter(stream))).T
-    last = last_letter // _LETTERS_PER_WORD
-    first = last - sizes[passage] + 1
-    within_piece = owners(words.bounds, first) == owners(words.bounds, last)
-    return passage[within_piece], first[within_piece]
+    return automaton
 
 
 def _spelled(ids: np.ndarray) -> str:
@@ -112,7 +147,8 @@ def _spelled(ids: np.ndarray) -> str:
 
     Every position in a word has an alphabet of its own, so that no match begins inside a word.
     """
-    base = math.ceil((ids.max() + 1) ** (1 / _LETTERS_PER_WORD)) + 1
+    count = ids.max(initial=0) + 1
+    base = math.ceil(count ** (1 / _LETTERS_PER_WORD)) + 1
     position = np.arange(_LETTERS_PER_WORD)
-    spellings = np.arange(ids.max() + 1)[:, None] // base**position % base + base * position + 1
+    spellings = np.arange(count)[:, None] // base**position % base + base * position + 1
     return spellings.astype("<u4")[ids].tobytes().decode("utf-32-le")

@@ -14,7 +14,6 @@ Pieces count as equal if their anchors and the XXH64 of their content both agree
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -65,8 +64,9 @@ def locate(
 ) -> DataFrame:
     """Every occurrence of recurring windows: the units `start:stop` of a document, and whether it is the `earliest`.
 
-    `index` takes distinct pieces (`PIECE`, `copies`, `size`, `text`) and returns their `PASSAGES`.
-    Windows that stand only in the `settled` documents (`doc`, `version`) may go unreported.
+    `index` takes distinct pieces (`PIECE`, `copies`, `size`, `text`) and returns their `PASSAGES`; any further
+    columns go to each occurrence. Windows that stand only in the `settled` documents (`doc`, `version`) may
+    go unreported.
     """
     texts = project(docs, **document_key(), base=F.lit(0), copies=F.lit(1), text=text_bytes())
     return _locate(texts, cutting, index, settled).drop("base")
@@ -95,11 +95,23 @@ def cut_out(
 
     With a `flag_name`, it also adds whether a document has any span. One without a start removes nothing.
     """
+    leads = project(spans, "doc", "version", lead=F.when(F.col("start").isNotNull(), F.struct("start", "stop")))
+    return find_and_cut_out(docs, leads, lambda _, listed: listed, units, count_name, flag_name)
+
+
+def find_and_cut_out(
+    docs: DataFrame,
+    leads: DataFrame,
+    find: Callable[[pa.Array, pa.ListArray], pa.ListArray],
+    units: type[Bytes] | type[Words],
+    count_name: str,
+    flag_name: str | None = None,
+) -> DataFrame:
+    """`cut_out` the spans that `find` locates in a batch of texts, given each text's distinct values of `lead`."""
     listed, result = unused_name(), unused_name()
-    span = F.when(F.col("start").isNotNull(), F.struct("start", "stop"))
-    by_document = spans.groupBy("doc", "version").agg(F.collect_set(span).alias(listed))
+    by_document = leads.groupBy("doc", "version").agg(F.collect_set("lead").alias(listed))
     remove = text_function(
-        partial(_remove, units),
+        lambda texts, their_leads: _remove(units, texts, find(texts, their_leads)),
         "n_units long, n_removed long, removed array<struct<start: long, stop: long>>, kept binary",
     )
     cleaned = attach(docs, stage(by_document), document_key()).withColumn(result, remove(text_bytes(), listed))
@@ -122,11 +134,13 @@ def _locate(
         candidates = stage(candidates.join(wanted, "anchor", "left_semi"))
     found = stage(_indexed(stage(_distinct_pieces(candidates, texts, cutting)), cutting, index))
 
-    found = project(found, "anchor", "digest", "first", "stop", "earliest", origin=F.struct(*_TEXT_KEY))
+    further = _further_columns(found)
+    found = project(found, "anchor", "digest", "first", "stop", "earliest", *further, origin=F.struct(*_TEXT_KEY))
     is_origin = F.struct("doc", "version", F.col("start").alias("base")) == F.col("origin")
     return project(
         candidates.join(found, ["anchor", "digest"]),
         *_TEXT_KEY,
+        *further,
         start=F.col("start") + F.col("first"),
         stop=F.col("start") + F.col("stretch") + F.col("stop"),
         earliest=F.col("earliest") & is_origin,
@@ -142,14 +156,21 @@ def _indexed(pieces: DataFrame, cutting: Cutting, index: Callable[[DataFrame], D
         return index(pieces)
     crowd = stage(pieces.join(crowded, "anchor", "left_semi"))
     located = _locate(crowd.select(*_TEXT_KEY, "copies", "text"), cutting.finer(), index)
+    outside = index(pieces.join(crowded, "anchor", "left_anti"))
     in_crowd = project(
         located.join(crowd.select(*PIECE_COLUMNS), _TEXT_KEY),
         *PIECE_COLUMNS,
         "earliest",
+        *_further_columns(outside),
         first=F.col("start") - F.col("base"),
         stop=F.col("stop") - F.col("base"),
     )
-    return index(pieces.join(crowded, "anchor", "left_anti")).unionByName(in_crowd)
+    return outside.unionByName(in_crowd)
+
+
+def _further_columns(found: DataFrame) -> list[str]:
+    """Those that an index gives beyond `PASSAGES`."""
+    return found.drop(*PIECE_COLUMNS, "first", "stop", "earliest").columns
 
 
 def _anchors_above(rows: DataFrame, weight: str, limit: int) -> DataFrame:
