@@ -3,11 +3,12 @@
 No piece reaches from a word into the spaces after it, so a text falls into pre-tokens that merge
 independently, and a batch has far fewer distinct ones than words. These lie end to end in one array
 of symbols. Each step merges the lowest-ranked pair of every pre-token at once, and what survives
-is counted.
+is counted. A step costs a sequence its whole length, so a long one goes in as overlapping windows.
 """
 
-import heapq
-from functools import lru_cache
+from bisect import bisect_left, bisect_right
+from collections.abc import Generator, Iterable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -25,10 +26,7 @@ from shelfshift.llm.text import flatten, text_function, unflatten
 _SPACE = "▁"
 _CHUNK_BYTES = 1 << 22
 _NO_RANK = 1 << 30
-
-# A step costs a sequence its whole length, so longer ones are merged with a heap, to the same result.
-_LONGEST_IN_STEP = 256
-_REMEMBERED_WINDOWS = 64
+_WINDOWS_AT_ONCE = 512
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
@@ -49,26 +47,26 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 class TokenCounter:
     """The merge rules of a serialised model. A symbol is a piece's place, or `none`, which merges with nothing.
 
-    A long run that no rule can part is merged about `window` symbols at a time.
+    A long run that no rule can part is merged in overlapping windows of `window` symbols.
     """
 
-    def __init__(self, model: bytes, window: int = 4096):
+    def __init__(self, model: bytes, window: int = 128):
         scores = _mergeable_pieces(model)
         symbols = {piece: symbol for symbol, piece in enumerate(scores)}
         self.none, self.window = len(symbols), window
         self.ranks = np.append(np.unique(-np.array(list(scores.values())), return_inverse=True)[1], _NO_RANK)
         self.of_character = np.full(0x110000, self.none, np.int32)
-        self.merges, neighbours = {}, set()
+        merges, neighbours = {}, set()
         for piece, symbol in symbols.items():
             if len(piece) == 1:
                 self.of_character[ord(piece)] = symbol
             for cut in range(1, len(piece)):
                 neighbours.add(self._pair(symbols[piece[cut - 1]], symbols[piece[cut]]))
                 if piece[:cut] in symbols and piece[cut:] in symbols:
-                    self.merges[self._pair(symbols[piece[:cut]], symbols[piece[cut:]])] = symbol
+                    merges[self._pair(symbols[piece[:cut]], symbols[piece[cut:]])] = symbol
         self.neighbours = pd.Index(list(neighbours), dtype=np.int64)
-        self.pairs = pd.Index(list(self.merges), dtype=np.int64)
-        self.results = np.array([*self.merges.values(), self.none])
+        self.pairs = pd.Index(list(merges), dtype=np.int64)
+        self.results = np.array([*merges.values(), self.none])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -89,22 +87,23 @@ class TokenCounter:
         sizes = np.diff(starts, append=len(symbols))
 
         tokens = np.zeros(len(symbols), np.int64)
-        short = sizes <= _LONGEST_IN_STEP
-        tokens[starts[short]] = self._merge_in_step(symbols[np.repeat(short, sizes)], sizes[short])
-        for start, size in zip(starts[~short], sizes[~short]):
-            tokens[start] = self._merge_in_windows(symbols[start : start + size], self.window)
+        short = sizes <= self.window
+        in_short = np.repeat(short, sizes)
+        tokens[in_short] = self._merge_in_step(symbols[in_short], sizes[short])
+        runs = [symbols[start : start + size] for start, size in zip(starts[~short], sizes[~short])]
+        tokens[starts[~short]] = self._merge_in_windows(runs)
         # A character without a piece is a token for each of its bytes.
         unknown = symbols == self.none
         tokens[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], characters[unknown], "right")
         return run_sums(tokens, bounds)
 
     def _merge_in_step(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The symbols that survive in each sequence. Of equal ranks the leftmost pair merges first."""
-        survivors, going = sizes.copy(), np.arange(len(sizes))
-        symbols = np.insert(symbols, np.cumsum(sizes), self.none)
+        """Whether each symbol of consecutive sequences survives. Of equal ranks the leftmost pair merges first."""
+        survives, ends = np.ones(len(symbols), bool), np.cumsum(sizes)
+        places = np.insert(np.arange(len(symbols)), ends, -1)
+        symbols, sizes = np.insert(symbols, ends, self.none), sizes + 1
         merged = self._merged(symbols, np.roll(symbols, -1))
-        while len(going):
-            sizes = survivors[going] + 1
+        while len(sizes):
             best = np.minimum.reduceat(self.ranks[merged] << 32 | np.arange(len(merged)), bounds_of(sizes)[:-1])
             merges = best >> 32 < _NO_RANK
             at = best[merges] & 0xFFFFFFFF
@@ -112,52 +111,30 @@ class TokenCounter:
             merged[at - 1] = self._merged(symbols[at - 1], symbols[at])
             merged[at] = self._merged(symbols[at], symbols[at + 2])
             stays = np.repeat(merges, sizes)
-            stays[at + 1] = False
-            symbols, merged, going = symbols[stays], merged[stays], going[merges]
-            survivors[going] -= 1
+            stays[at + 1] = survives[places[at + 1]] = False
+            symbols, merged, places, sizes = symbols[stays], merged[stays], places[stays], sizes[merges] - 1
+        return survives
+
+    def _merge_in_windows(self, runs: list[np.ndarray]) -> np.ndarray:
+        """The symbols that survive in each long run. The distinct windows of all runs are merged in step."""
+        survivors, token_bounds = np.zeros(len(runs), np.int64), {}
+        chains = {place: _chain_windows(run, self.window, token_bounds) for place, run in enumerate(runs)}
+        while chains:
+            wanted = set()
+            for place, chain in list(chains.items()):
+                try:
+                    wanted.update(window for window in next(chain) if window not in token_bounds)
+                except StopIteration as finished:
+                    survivors[place] = finished.value
+                    del chains[place]
+            for windows in batched(wanted, _WINDOWS_AT_ONCE):
+                sequences = [np.frombuffer(window, np.int32) for window in windows]
+                sizes = np.array(list(map(len, sequences)))
+                survives = self._merge_in_step(np.concatenate(sequences, dtype=np.int64), sizes)
+                for window, begins in zip(windows, np.split(survives, np.cumsum(sizes))):
+                    token_bounds[window] = [*np.flatnonzero(begins).tolist(), len(begins)]
         return survivors
 
-    def _merge_in_windows(self, symbols: np.ndarray, window: int) -> int:
-        """The symbols that survive in one long sequence.
-
-        Tokens are right if every two neighbours would come out the same on their own. So each window begins
-        with a late token of the one before, and must arrive at that token again; else the windows are doubled.
-        """
-        merge = lru_cache(_REMEMBERED_WINDOWS)(self._merge_by_heap)
-        survivors, start, bounds = 0, 0, merge(tuple(symbols[:window].tolist()))
-        while start + window < len(symbols):
-            late = (len(bounds) - 1) * 7 // 8
-            survivors, start, size = survivors + late, start + bounds[late], bounds[late + 1] - bounds[late]
-            bounds = merge(tuple(symbols[start : start + window].tolist()))
-            if not late or bounds[1] != size:
-                return self._merge_in_windows(symbols, 2 * window)
-        return survivors + len(bounds) - 1
-
-    def _merge_by_heap(self, sequence: tuple[int, ...]) -> list[int]:
-        """The bounds of the tokens of one sequence."""
-        symbols = [self.none, *sequence, self.none]
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        waiting = []
-
-        def merged(left: int) -> int | None:
-            return self.merges.get(self._pair(symbols[left], symbols[after[left]]))
-
-        def offer(left: int) -> None:
-            if (symbol := merged(left)) is not None:
-                heapq.heappush(waiting, (int(self.ranks[symbol]), left, symbol))
-
-        for left in range(1, len(sequence)):
-            offer(left)
-        while waiting:
-            _, left, symbol = heapq.heappop(waiting)
-            if merged(left) == symbol:
-                right = after[left]
-                symbols[left], symbols[right] = symbol, self.none
-                after[left], before[after[right]] = after[right], left
-                offer(before[left])
-                offer(left)
-        return [*(place for place, symbol in enumerate(symbols[1:]) if symbol != self.none), len(sequence)]
-
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.results[self.pairs.get_indexer(self._pair(left, right))]
 
@@ -165,6 +142,42 @@ class TokenCounter:
         return left * (self.none + 1) + right
 
 
+def _chain_windows(
+    run: np.ndarray, width: int, token_bounds: dict[bytes, list[int]]
+) -> Generator[Iterable[bytes], None, int]:
+    """Count a run's tokens from those of its windows. It yields the windows that it needs to find in `token_bounds`.
+
+    Tokens are right if every two neighbours would come out the same on their own, so the count may pass from one
+    window to the next at a token that both have. Where the next lacks it, as in a periodic run that is out of
+    phase, a window that begins with the token stands in. If even that one parts it otherwise, the width is doubled.
+    """
+    run, stride = run.astype(np.int32, copy=False), max(width * 5 // 8, 1)
+
+    def window(start: int) -> bytes:
+        return run[start : start + width].tobytes()
+
+    yield map(window, range(0, len(run), stride))
+    survivors, start, entered, bounds = 0, 0, 0, token_bounds[window(0)]
+    for following in range(stride, len(run), stride):
+        if start + width >= len(run):
+            break
+        # The token in the middle of the overlap is the furthest from both cuts.
+        shared = min(bisect_right(bounds, following + (width - stride) // 2 - start), len(bounds) - 1) - 1
+        survivors, first, stop = survivors + shared - entered, start + bounds[shared], start + bounds[shared + 1]
+        for start in (following, first):
+            if window(start) not in token_bounds:
+                yield [window(start)]
+            bounds = token_bounds[window(start)]
+            entered = bisect_left(bounds, first - start)
+            if bounds[entered : entered + 2] == [first - start, stop - start]:
+                break
+        else:
+            return (yield from _chain_windows(run, 2 * width, token_bounds))
+    if start + width < len(run):
+        return (yield from _chain_windows(run, 2 * width, token_bounds))
+    return survivors + len(bounds) - 1 - entered
+
+
 def _mergeable_pieces(model: bytes) -> dict[str, float]:
     """The score of each ordinary piece, spelled with plain spaces."""
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
