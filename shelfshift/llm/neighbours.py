@@ -2,8 +2,9 @@
 
 An index is a sorted array of the unit vectors for each of many random projections. A vector collides
 with a query in a projection if it lies in a window centred on the query. The windows grow with the
-search radius, which stands in for building an index per radius. Vectors that collide often enough
-are verified exactly, and the search ends once enough of them lie within the radius.
+search radius, which stands in for building an index per radius, and each round reads only the entries
+that they gain. Vectors that collide often enough are verified exactly, and the search ends once enough
+of them lie within the radius.
 
 The vectors are indexed in shards, which the queries visit in growing waves. The neighbours found so far
 set a query's radius for the next wave, so a later shard takes one round and returns only improvements.
@@ -11,6 +12,7 @@ set a query's radius for the next wave, so a later shard takes one round and ret
 
 import math
 from dataclasses import dataclass
+from itertools import batched
 from statistics import NormalDist
 
 import numpy as np
@@ -31,6 +33,9 @@ _WAVE_GROWTH = 16
 # Blocks shrink to keep all cores busy, but fewer points than this aren't worth another copy of a shard.
 _SMALLEST_BLOCK = 128
 
+# The entries of so many ranges are counted together, which keeps them in the processor's cache.
+_RANGES_AT_ONCE = 16
+
 # A window reaches this many radii to each side of the query.
 _REACH = 1.4
 
@@ -86,10 +91,14 @@ def nearest_neighbours(
 
 
 class CollisionIndex:
-    """One shard of vectors. `verified` counts the exact comparisons that its searches have made."""
+    """One shard of vectors.
+
+    `touched` counts the entries that searches have read from its sorted arrays, `verified` their exact comparisons.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: IndexSettings):
-        self.ids, self.vectors, self.norms, self.verified = ids, vectors, np.linalg.norm(vectors, axis=1), 0
+        self.ids, self.vectors, self.norms = ids, vectors, np.linalg.norm(vectors, axis=1)
+        self.touched = self.verified = 0
         self.directions = _directions(settings.projections, vectors.shape[1], settings.seed)
         projected = self.directions @ (vectors / self.norms[:, None]).T
         order = np.argsort(projected, axis=1)
@@ -97,8 +106,7 @@ class CollisionIndex:
         self.extent = np.linalg.norm(self.directions, axis=1).max() + 1
         self.shifts = 2 * self.extent * np.arange(settings.projections)
         self.keys = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
-        self.ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self.ranks, order, np.arange(len(ids)), axis=1)
+        self.entries = order.astype(np.min_scalar_type(len(ids))).ravel()
 
         chance = math.erf(_REACH / math.sqrt(2))
         expected = settings.projections * chance
@@ -108,11 +116,14 @@ class CollisionIndex:
         """The distinct ids and the cosines of the nearest vectors found, nearest first, with none below `floor`."""
         norm = np.linalg.norm(query)
         centres = self.directions @ (query / norm)
-        unseen = np.ones(len(self.ids), bool)
+        unseen, collisions = np.ones(len(self.ids), bool), np.zeros(len(self.ids), np.int64)
+        starts, stops = self._windows(centres, 0.0)
         ids, scores = np.empty(0, np.int64), np.empty(0)
         radius = _distance(floor) if floor > -math.inf else _FIRST_RADIUS
         while unseen.any():
-            collisions = self._collisions(centres, radius)
+            wider_starts, wider_stops = self._windows(centres, radius)
+            self._collide(collisions, [*zip(wider_starts, starts), *zip(stops, wider_stops)])
+            starts, stops = wider_starts, wider_stops
             rows = np.flatnonzero(unseen & (collisions >= self.threshold))
             unseen[rows] = False
             self.verified += len(rows)
@@ -130,19 +141,22 @@ class CollisionIndex:
             radius = min(radius * self._growth(collisions, count), _distance(floor))
         return ids, scores
 
-    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """In how many windows each vector lies. A window is a range of ranks, found by binary search."""
+    def _windows(self, centres: np.ndarray, radius: float) -> list[list[int]]:
+        """The starts and the stops of the windows among the `entries`, found by binary search."""
         edges = (centres[:, None] + (-_REACH * radius, _REACH * radius)).clip(-self.extent, self.extent)
-        places = np.searchsorted(self.keys, edges + self.shifts[:, None])
-        start, stop = (places.T - len(self.ids) * np.arange(len(centres))).astype(self.ranks.dtype)[..., None]
-        # Ranks have no sign, so those below the window wrap around to above it.
-        inside = self.ranks - start < stop - start
-        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
+        return np.searchsorted(self.keys, edges + self.shifts[:, None]).T.tolist()
+
+    def _collide(self, collisions: np.ndarray, gained: list[tuple[int, int]]) -> None:
+        """Count a collision for each entry in the ranges that the windows have gained."""
+        for ranges in batched(gained, _RANGES_AT_ONCE):
+            rows = np.concatenate([self.entries[start:stop] for start, stop in ranges], dtype=np.intp)
+            np.add.at(collisions, rows, 1)
+            self.touched += len(rows)
 
     def _growth(self, collisions: np.ndarray, count: int) -> float:
         """The factor by which the radius falls short of the last neighbour, judged by that one's collisions."""
         place = max(len(collisions) - count, 0)
-        share = (np.partition(collisions, place)[place] + 0.5) / (len(self.ranks) + 1)
+        share = (np.partition(collisions, place)[place] + 0.5) / (len(self.directions) + 1)
         return min(max(_REACH / NormalDist().inv_cdf((1 + share) / 2), _LEAST_GROWTH), _GREATEST_GROWTH)
 
 

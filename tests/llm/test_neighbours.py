@@ -92,3 +92,23 @@ def test_an_id_on_several_rows_is_listed_once_and_never_for_itself(spark):
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     some, none = spark.createDataFrame([(1, [1.0]), (2, [2.0])], SCHEMA), spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(some, none, 5).count() == nearest_neighbours(none, some, 5).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0.02, 3.0])
+def test_a_search_reads_each_entry_inside_its_last_windows_once_and_no_other(spread, monkeypatch):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(100, 32))[np.arange(3000) % 100] + spread * random.normal(size=(3000, 32))
+    index, radii = CollisionIndex(np.arange(3000), vectors, IndexSettings()), []
+    windows = index._windows
+
+    def recorded(centres, radius):
+        radii.append(radius)
+        return windows(centres, radius)
+
+    monkeypatch.setattr(index, "_windows", recorded)
+    projected = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ index.directions.T
+    for query in range(10):
+        before = index.touched
+        index.search(vectors[query], 6)
+        inside = np.abs(projected - projected[query]) < 1.4 * radii[-1]
+        assert index.touched - before == inside.sum() < inside.size
