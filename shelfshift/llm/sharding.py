@@ -32,18 +32,19 @@ def assign_shards(
     Equal texts share a shard, unless they outweigh both the largest document and 2% of a shard; then a
     median may part them. No shard differs from the mean by more than the larger of those two.
 
-    Numbers are ordered by value and other columns by a hash. Nulls and non-finite numbers come first,
-    and ties are broken by the text's hash. Every repeated row gets a slot. With very few documents,
-    some shards stay empty.
+    Numbers are measured by their values, and other columns by their rank among the distinct values. Nulls and
+    non-finite numbers come first, and ties are broken by the text's hash. Every repeated row gets a slot. With
+    very few documents, some shards stay empty.
     """
     if not dimensions or (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("Give at least one dimension, and either target_bytes or shards above 0.")
     row = unused_name()
     numbered = stage(measured.withColumn(row, F.monotonically_increasing_id()))
-    axes = {f"axis_{place}": _coordinate(numbered, name) for place, name in enumerate(dimensions)}
+    axes = {f"axis_{place}": F.col(name) for place, name in enumerate(dimensions)}
     members = project(numbered, "doc_id", "size", "text_hash", row=F.col(row), **axes)
+    placed = _with_coordinates(members, list(axes))
     groups = stage(
-        members.groupBy("text_hash").agg(
+        placed.groupBy("text_hash").agg(
             F.sum("size").alias("group_size"),
             F.max("size").alias("largest"),
             F.max("row").alias("last_row"),
@@ -71,11 +72,17 @@ def write_shards(docs: DataFrame, path: str, dimensions: Sequence[str], target_b
     assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _coordinate(rows: DataFrame, name: str) -> Column:
-    if isinstance(rows.select(name).schema[0].dataType, NumericType):
-        value = F.col(name).cast("double")
-        return F.when(F.abs(value) < math.inf, value)
-    return F.when(F.col(name).isNotNull(), F.xxhash64(name).cast("double"))
+def _with_coordinates(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Turn each of the columns `axes` into finite numbers and nulls."""
+    placed = rows
+    for axis in axes:
+        if isinstance(rows.schema[axis].dataType, NumericType):
+            value = F.col(axis).cast("double")
+            placed = placed.withColumn(axis, F.when(F.abs(value) < math.inf, value))
+        else:
+            ranks = running_totals(rows.select(axis).dropna().distinct(), [axis], rank=F.lit(1))
+            placed = placed.join(ranks, axis, "left").withColumn(axis, F.col("rank").cast("double")).drop("rank")
+    return placed
 
 
 def _width(axis: str) -> Column:
