@@ -10,13 +10,10 @@ one long unbroken part. So shorter windows, of that part's size, slide along as
 """
 
 import math
-import re
-import string
-import unicodedata
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,26 +24,17 @@ from pyspark.sql import functions as F
 from shelfshift.cluster import stage
 from shelfshift.llm.arrays import bounds_of, owners, slabs, sliding
 from shelfshift.llm.frames import attach, batch_maker, document_key, per_worker, project, running_totals, valid_text
+from shelfshift.llm.leak_routing import route, search_parts, telltales
 from shelfshift.llm.text import Words, chunks
+from shelfshift.llm.window_prints import LARGEST_WINDOW, plain_words, window_prints
 from shelfshift.operators.batches import ranges
 
 _LEAKS = "doc long, version long, doc_id long, item_id long, start long, stop long, similarity double"
 
-# Marks that part words: those of ASCII and Latin-1, general punctuation, and that of East Asian scripts.
-_ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_OTHER_MARKS = r"[¡«»¿\u2000-\u206f\u3000-\u303f]"
-
-# Scripts without spaces, whose every character counts as a word: Thai, Lao, Burmese, Khmer, kana and Chinese.
-_UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
-_WORD_BREAKS = re.compile(f"{_OTHER_MARKS[:-1]}{_UNSPACED[1:]}(?:(?<=({_UNSPACED})))?")
-
-# A word's vote weighs its bytes, up to this many; a window's votes then fit 16 bits.
-_HEAVIEST_WORD, _LARGEST_WINDOW = 8, 4096
-
 # An unbroken part of this many words is rare enough in other texts; a longer one holds it anyway.
 _LONGEST_PART = 9
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-_WORDS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 11, 1 << 16
+_PAIRS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -56,17 +44,22 @@ class LeakSettings:
     A passage must hold `min_similarity` of the weight of the item's shingles, where a shingle weighs its
     characters each time it occurs. Where a window is within `radius` bits of one of the item's, the passage
     compared reaches at least an item's length beyond both ends, which leaves room for inserted words.
-    The corpus is read once per `block_bytes` of items, which bounds what is broadcast; the index of a
-    block shrinks about eightfold for four bits less of radius.
+
+    A task indexes about `block_bytes` of items; that index shrinks about eightfold for four bits less of radius.
+    A benchmark that fits one block is broadcast. Of a larger one, each block meets the documents that could hold
+    one of its items, about `part_bytes` of them to a task. Either way the corpus is searched in one pass, and
+    neither size changes a result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 11
     block_bytes: int = 1 << 19
+    part_bytes: int = 1 << 23
 
     def __post_init__(self):
-        if min(self.shingle_words, self.block_bytes) < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
+        sizes = self.shingle_words, self.block_bytes, self.part_bytes
+        if min(sizes) < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"Not usable: {self}")
 
 
@@ -142,7 +135,7 @@ class _ItemIndex:
     """A block of benchmark items, ready to be looked for."""
 
     def __init__(self, texts: Sequence[str], settings: LeakSettings):
-        self.settings, self.words = settings, _plain_words(texts)
+        self.settings, self.words = settings, plain_words(texts)
         self.lengths = np.diff(self.words.bounds)
         self.widths = np.minimum(self.lengths, settings.shingle_words).tolist()
         shingled = list(map(partial(_shingles, self.words), self.words.bounds, self.words.bounds[1:], self.widths))
@@ -156,12 +149,12 @@ class _ItemIndex:
             for size in np.unique(sizes[sizes > 0]).tolist():
                 items = np.flatnonzero(sizes == size)
                 self.windows[size, radius] = ranges(self.words.bounds[items], self.lengths[items] - size + 1)
-        prints = _window_prints(self.words, {size for size, _ in self.windows})
+        prints = window_prints(self.words, {size for size, _ in self.windows})
         self.indexes = {key: HammingIndex(prints[key[0]][starts], key[1]) for key, starts in self.windows.items()}
 
     def leaks(self, texts: Sequence[str]) -> dict[tuple[int, int], _Match]:
         """The best passage, by the places of a text and an item in it."""
-        words, found = _plain_words(texts), {}
+        words, found = plain_words(texts), {}
         for text, item, begin in self._candidates(words):
             if match := self._verify(words, text, item, begin):
                 found[text, item] = min(found.get((text, item), match), match, key=_Match.rank)
@@ -169,7 +162,7 @@ class _ItemIndex:
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """Texts, items, and the word of the text at which the item would begin, rounded down to whole items."""
-        prints, candidates = _window_prints(words, {size for size, _ in self.windows}), set()
+        prints, candidates = window_prints(words, {size for size, _ in self.windows}), set()
         for (size, radius), index in self.indexes.items():
             for here, entry in index.search(prints[size]):
                 there = self.windows[size, radius][entry]
@@ -196,32 +189,45 @@ class _ItemIndex:
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     texts = project(docs, **document_key(), doc_id=F.col("doc_id").cast("long"), text=valid_text())
     items = project(benchmark, item_id=F.col("item_id").cast("long"), text=valid_text()).distinct()
-    items = running_totals(items, ["item_id", "text"], before=F.octet_length("text") + 1)
-    items = items.withColumn("block", F.floor(F.col("before") / settings.block_bytes))
-    found = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
-    for (block,) in items.select("block").distinct().collect():
-        found.append(stage(_search(texts, items.where(F.col("block") == block).toArrow(), settings)))
-    return reduce(DataFrame.unionByName, found)
+    size = F.octet_length("text") + 1
+    if (items.agg(F.sum(size)).first()[0] or 0) <= settings.block_bytes:
+        return stage(_search_broadcast(texts, items.toArrow(), settings).distinct())
+    items = running_totals(items, ["item_id", "text"], before=size)
+    items = project(items, "item_id", "text", block=F.floor(F.col("before") / settings.block_bytes))
+    return stage(_search_routed(texts, items, settings).distinct())
 
 
-def _search(texts: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFrame:
+def _search_broadcast(texts: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFrame:
+    if not len(items):
+        return texts.sparkSession.createDataFrame([], _LEAKS)
     make_batch, item_ids = batch_maker(_LEAKS), items["item_id"].combine_chunks()
     index = per_worker(texts.sparkSession, lambda block: _ItemIndex(block, settings), items["text"].to_pylist())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            if leaks := index().leaks(batch["text"].to_pylist()):
-                text, item = map(np.array, zip(*leaks))
-                start, stop, similarity = map(np.array, zip(*leaks.values()))
-                document = {name: batch[name].take(text) for name in ("doc", "version", "doc_id")}
-                yield make_batch(**document, item_id=item_ids.take(item), start=start, stop=stop, similarity=similarity)
+        yield from (make_batch(**found) for found in _found(index(), item_ids, batches))
+
+    return texts.mapInArrow(search, _LEAKS)
 
-    return texts.mapInArrow(search, _LEAKS).distinct()
 
+def _search_routed(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    make_batch = batch_maker(_LEAKS)
 
-def _plain_words(texts: Sequence[str]) -> Words:
-    folded = (_WORD_BREAKS.sub(r" \1 ", unicodedata.normalize("NFKC", text).casefold()) for text in texts)
-    return Words(pa.array([text.encode().translate(_ASCII_MARKS) for text in folded], pa.large_binary()))
+    def search(block: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _ItemIndex(block["text"].to_pylist(), settings)
+        yield from (make_batch(**found) for found in _found(index, block["item_id"].combine_chunks(), batches))
+
+    wanted = telltales(items, settings.shingle_words, settings.min_similarity)
+    return search_parts(*route(texts, wanted, settings.part_bytes), items, search, _LEAKS)
+
+
+def _found(index: _ItemIndex, item_ids: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+    """The columns of `_LEAKS`, for each chunk of texts that has any."""
+    for batch in chunks(batches):
+        if leaks := index.leaks(batch["text"].to_pylist()):
+            text, item = map(np.array, zip(*leaks))
+            document = {name: batch[name].take(text) for name in ("doc", "version", "doc_id")}
+            match = dict(zip(_Match._fields, map(np.array, zip(*leaks.values()))))
+            yield document | match | dict(item_id=item_ids.take(item))
 
 
 def _shingles(words: Words, start: int, stop: int, width: int) -> list[str]:
@@ -276,28 +282,10 @@ def _unbroken_part(shingles: list[str], width: int, share: float) -> int:
 def _window_size(length: int, step: float) -> int:
     """The largest window that fits `length` words. Sizes rise by the share `step`, so that items share few of them."""
     size = 0
-    while (larger := size + max(int(size * step), 1)) <= min(length, _LARGEST_WINDOW):
+    while (larger := size + max(int(size * step), 1)) <= min(length, LARGEST_WINDOW):
         size = larger
     return size
 
 
-def _window_prints(words: Words, sizes: set[int]) -> dict[int, np.ndarray]:
-    """By size, the fingerprint of the window at every word, also across texts: a difference of running votes."""
-    weights = np.minimum(words.lengths, _HEAVIEST_WORD).astype(np.uint16)
-    prints = {size: np.empty(max(len(weights) - size + 1, 0), np.uint64) for size in sizes}
-    for first in range(0, len(weights), _WORDS_AT_ONCE):
-        stop = first + _WORDS_AT_ONCE + max(sizes, default=0)
-        bits = np.unpackbits(words.codes(first, stop).view(np.uint8)).reshape(-1, 64)
-        # Four 16-bit counters are added as one number. What they carry into each other cancels in a difference.
-        running = np.zeros((len(bits) + 1, 16), np.uint64)
-        np.cumsum((bits * weights[first:stop, None]).view(np.uint64), axis=0, out=running[1:])
-        all_votes = bounds_of(weights[first:stop])
-        for size in sizes:
-            votes = (running[size:] - running[:-size])[:_WORDS_AT_ONCE].view(np.uint16)
-            half = ((all_votes[size:] - all_votes[:-size])[:_WORDS_AT_ONCE] // 2).astype(np.uint16)
-            prints[size][first : first + len(half)] = np.packbits(votes > half[:, None]).view(np.uint64)
-    return prints
-
-
 def _blocks(prints: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(prints.view(np.uint16).reshape(-1, _BLOCKS).T)
