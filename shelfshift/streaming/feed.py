@@ -25,10 +25,12 @@ class Feed(ABC):
 
     Spark's checkpoint fixes which rows make up a batch, and the table takes a batch's number only
     once. A batch that is replayed after a stop therefore neither gets lost nor counts twice.
-    Rows of `SOURCE` that the feed can't use go to the table `quarantine`.
+    Rows of `SOURCE` that the feed can't use go to the table `quarantine`. A `STATEFUL` feed
+    keeps running figures in Spark's state store, which is part of the checkpoint.
     """
 
     SOURCE: Table
+    STATEFUL = False
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
@@ -39,8 +41,11 @@ class Feed(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in what has arrived and then stop; with `every`, such as '5 minutes', keep running."""
         checkpoint = files.child(self.state_dir, "checkpoint")
-        if "batch-0" in self.table.labels() and not files.exists(self.spark, checkpoint):
-            raise RuntimeError(f"{checkpoint} is gone, so new batches can't be told from applied ones.")
+        if "batch-0" in self.table.labels():
+            if not files.exists(self.spark, checkpoint):
+                raise RuntimeError(f"{checkpoint} is gone, so new batches can't be told from applied ones.")
+            if self.STATEFUL and not files.exists(self.spark, files.child(checkpoint, "state")):
+                raise RuntimeError(f"{checkpoint} holds no running totals. Start afresh in another results folder.")
         trigger = dict(processingTime=every) if every else dict(availableNow=True)
         writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.functions import total
+from shelfshift.functions import columns, total
 from shelfshift.operators.sales import item_sales, latest, with_city_and_category, with_recency
-from shelfshift.sources.stored import AggregatedTable, KeyedTable, StoredTable
+from shelfshift.sources.stored import KeyedTable, StoredTable
 from shelfshift.sources.tables import ITEM, SALES
 from shelfshift.streaming.feed import Feed
 
@@ -12,7 +12,7 @@ from shelfshift.streaming.feed import Feed
 class SalesMetricsFeed(Feed):
     """Every item's sales metrics. Spark's state store holds the running sums, one row per item."""
 
-    SOURCE = SALES
+    SOURCE, STATEFUL = SALES, True
     _SCHEMA = """store_id BIGINT, product_id BIGINT, quantity_sum BIGINT, quantity_mean DOUBLE,
         quantity_std DOUBLE, quantity_count BIGINT, revenue_sum DOUBLE, revenue_mean DOUBLE,
         quantity_cv DOUBLE, last_sale_date DATE, sales_rows BIGINT"""
@@ -25,8 +25,7 @@ class SalesMetricsFeed(Feed):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if not self.table.update(label, batch):
-            # A replayed batch must still be computed, or the state store would miss its rows.
-            batch.write.format("noop").mode("overwrite").save()
+            _advance_state(batch)
 
     def current(self) -> DataFrame:
         """Recency is derived on reading, since any new sale can change it for all items."""
@@ -35,9 +34,14 @@ class SalesMetricsFeed(Feed):
 
 
 class DailyDemandFeed(Feed):
-    """Sales totals by day, city and category. Late rows correct their day; undated ones are quarantined."""
+    """Sales totals by day, city and category. Late rows correct their day; undated ones are quarantined.
 
-    SOURCE = SALES
+    Spark's state store holds the running totals, so a batch publishes the whole new figures of just the days that
+    it touches. Undated rows go round the aggregation, and take no room in the state.
+    """
+
+    SOURCE, STATEFUL = SALES, True
+    _DAY = ["sale_date", "city", "category"]
     _SCHEMA = "sale_date DATE, city STRING, category STRING, sales_rows BIGINT, units BIGINT, revenue DOUBLE"
 
     def __init__(self, spark: SparkSession, state_dir: str, stores: DataFrame, products: DataFrame):
@@ -45,9 +49,24 @@ class DailyDemandFeed(Feed):
         self.stores, self.products = stores, products
 
     def open_table(self, path: str) -> StoredTable:
-        sums = {name: total(name) for name in ("sales_rows", "units", "revenue")}
-        return AggregatedTable(self.spark, path, self._SCHEMA, ["sale_date", "city", "category"], **sums)
+        return KeyedTable(self.spark, path, self._SCHEMA, self._DAY)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        dated = with_city_and_category(stream.where("sale_date IS NOT NULL"), self.stores, self.products)
+        sums = columns(sales_rows="count(*)", units=total("quantity"), revenue=total("revenue"))
+        totals = dated.groupBy(*self._DAY).agg(*sums).selectExpr("struct(*) AS totals")
+        undated = stream.where("sale_date IS NULL").selectExpr("struct(*) AS undated")
+        return totals.unionByName(undated, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        dated = batch.where("sale_date IS NOT NULL").selectExpr("*", "1L AS sales_rows", "quantity AS units")
-        self._store(label, with_city_and_category(dated, self.stores, self.products), batch.where("sale_date IS NULL"))
+        try:
+            _advance_state(batch.persist())
+            kinds = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("totals", "undated"))
+            self._store(label, *kinds)
+        finally:
+            batch.unpersist()
+
+
+def _advance_state(batch: DataFrame) -> None:
+    """Compute a whole batch. Even a replayed one that no table takes needs this, or the state would miss its rows."""
+    batch.write.format("noop").mode("overwrite").save()

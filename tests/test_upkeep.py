@@ -104,6 +104,16 @@ def test_late_sales_correct_their_own_day(spark, small_folder, tmp_path, stopped
     expected = [(TODAY, "Harbour", "Home Goods", 3, 3, 16.0), (days_ago(400), None, "Home Goods", 2, 0, 0.0)]
     assert_same_rows(result.collect(), expected)
     assert quarantined(spark, tmp_path / "daily_demand", SALES) == [undated]
+    state = spark.read.format("statestore").load(str(tmp_path / "daily_demand" / "checkpoint"))
+    assert_same_rows(state.select("key.*").collect(), [row[:3] for row in expected])
+
+
+def test_a_batch_publishes_the_whole_totals_of_just_the_days_that_it_touches(spark, small_folder, tmp_path):
+    sale, earlier = (TODAY, 1, 5, 2, 10.0, 1.0), (days_ago(3), 1, 5, 7, 35.0, 1.0)
+    for batch in ([sale, earlier], [sale]):
+        upkeep.follow_daily_demand(spark, small_folder, deliver(tmp_path / "in", "sales_history", batch), str(tmp_path))
+    update = spark.read.parquet(Journal(spark, str(tmp_path / "daily_demand" / "table")).entries["batch-1"])
+    assert update.select("sale_date", "sales_rows", "units", "revenue").collect() == [(TODAY, 2, 4, 20.0)]
 
 
 def test_newest_count_wins_whenever_it_arrives(spark, tmp_path, stopped_once):
@@ -211,6 +221,9 @@ def test_a_feed_refuses_to_start_without_the_checkpoint_of_its_table(spark, smal
     inbox = deliver(tmp_path / "inbox", "sales_history", [])
     with pytest.raises(RuntimeError, match="checkpoint is gone"):
         upkeep.follow_daily_demand(spark, small_folder, inbox, str(tmp_path))
+    (tmp_path / "daily_demand" / "checkpoint").mkdir()
+    with pytest.raises(RuntimeError, match="holds no running totals"):
+        upkeep.follow_daily_demand(spark, small_folder, inbox, str(tmp_path))
 
 
 def test_a_running_feed_takes_in_files_as_they_arrive(spark, tmp_path):
