@@ -14,6 +14,9 @@ BROADCAST_ROWS = 50_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The pools of all calls of `run_together` that are under way.
+_busy_pools: set[ThreadPoolExecutor] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
@@ -53,15 +56,17 @@ def materialize_large(rows: DataFrame, compression: str | None = None) -> DataFr
 def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """`materialize_large` for a long chain of steps: the shuffle files behind the table are released at once.
 
-    That takes a setting of the session, so don't stage while other threads run queries in it.
+    That takes a setting of the whole session. It is left alone if whoever built the session has chosen it, as an
+    application with threads of its own should, and while a stream or `run_together` may be running other queries.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    spark = rows.sparkSession
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None or _busy_pools or spark.streams.active:
+        return materialize_large(rows, compression)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize_large(rows, compression)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.unset(_RELEASE_SHUFFLES)
 
 
 def materialize_small(rows: DataFrame) -> DataFrame:
@@ -88,6 +93,10 @@ def task_count(spark: SparkSession) -> int:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    _busy_pools.add(pool := ThreadPoolExecutor(max(len(actions), 1)))
+    try:
+        with pool:
+            running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+            return [action.result() for action in running]
+    finally:
+        _busy_pools.remove(pool)

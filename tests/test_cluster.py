@@ -36,6 +36,25 @@ def test_a_staged_table_lies_in_the_shared_folder_and_leaves_the_session_as_it_w
     assert all(cluster.shared_folder(spark) in path for path in staged.inputFiles())
 
 
+def test_staging_neither_overrides_a_chosen_setting_nor_changes_it_under_other_queries(spark, monkeypatch):
+    setting, own = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", spark.newSession()
+    monkeypatch.setattr(cluster, "materialize_large", lambda *_: own.conf.get(setting))
+
+    def while_staging():
+        return cluster.stage(own.range(1))
+
+    assert while_staging() == "true" and own.conf.get(setting, None) is None
+    assert cluster.run_together(own, while_staging, while_staging) == ["false", "false"]
+    stream = own.readStream.format("rate").load().writeStream.format("noop").trigger(processingTime="1 hour").start()
+    try:
+        assert while_staging() == "false"
+    finally:
+        stream.stop()
+    assert while_staging() == "true"
+    own.conf.set(setting, "false")
+    assert while_staging() == "false" and own.conf.get(setting, None) == "false"
+
+
 def test_a_failing_action_fails_the_job(spark):
     with pytest.raises(ZeroDivisionError):
         cluster.run_together(spark, lambda: 1, lambda: 1 / 0)
