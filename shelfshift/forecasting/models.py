@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfshift.cluster import task_count
 from shelfshift.forecasting import series
 from shelfshift.forecasting.fitting import DAYS_PER_YEAR
 from shelfshift.forecasting.seasonal import fitted_stacks, holiday_flags
@@ -75,36 +76,56 @@ def terms(models: DataFrame) -> DataFrame:
 
 
 def forecast(models: DataFrame, campaigns: DataFrame, holidays: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """`yhat` and its interval on the dates of each series' horizon. The trend goes on along its last stretch."""
+    """`yhat` and its interval on the dates of each series' horizon. The trend goes on along its last stretch.
+
+    A model is evaluated where it is read. Only a few numbers per date travel on to meet the campaigns.
+    """
     (regressors,) = models.select(F.map_keys("regressor_weights")).first() or [[]]
     if absent := sorted(set(regressors) - set(campaigns.columns)):
         raise InputError(f"The models need the regressor {', '.join(absent)}.")
+    tasks = task_count(models.sparkSession, models.count() * settings.horizon + campaigns.count())
     peaks = ", ".join(f"coalesce(max(`{name}`), 0)" for name in regressors)
-    planned = campaigns.groupBy(*DAY).agg(*columns(planned=f"CAST(array({peaks}) AS ARRAY<DOUBLE>)"))
-    effects = (
-        _summed("transform(holidays, name -> try_element_at(holiday_weights, name))"),
-        _summed("zip_with(planned, map_values(regressor_weights), (value, weight) -> value * weight)"),
-    )
+    by_day = campaigns.repartition(tasks, *DAY).groupBy(*DAY)
+    planned = by_day.agg(*columns(planned=f"CAST(array({peaks}) AS ARRAY<DOUBLE>)"))
+    of_holidays = _summed("transform(holidays, name -> try_element_at(holiday_weights, name))")
+    of_campaigns = _summed("zip_with(planned, weights, (value, weight) -> value * weight)")
     variance = "variances[0] + variances[1] * pow(ahead, 2) + variances[2] * pow(ahead, 3)"
-    margin = f"{settings.interval_deviations}D * sqrt({variance})"
+    evaluated = columns(
+        level=_level(),
+        effect=f"{_seasons()} + {of_holidays}",
+        weights="map_values(regressor_weights)",
+        margin=f"{settings.interval_deviations}D * sqrt({variance})",
+    )
     return (
         models.select("*", *columns(ds=f"explode({series.horizon_dates('element_at(knots, -1)', settings)})"))
-        .join(series.calendar(holidays), "ds", "left")
-        .join(planned, DAY, "left")
+        .join(F.broadcast(series.calendar(holidays)), "ds", "left")
         .select("*", *columns(ahead=_AHEAD))
-        .select("*", *columns(yhat=expected(*effects), margin=margin))
+        .select(*DAY, "multiplies", "floor", *evaluated)
+        .repartition(tasks, *DAY)
+        .join(planned, DAY, "left")
+        .select("*", *columns(yhat=_combined("level", f"effect + {of_campaigns}")))
         .select(*DAY, "yhat", *columns(yhat_lower="yhat - margin", yhat_upper="yhat + margin"))
     )
 
 
-def expected(*further_effects: str) -> str:
-    """A model's expected quantity on a date `ds` after its last sale, by trend, seasons and any further effects."""
-    angle = f"2 * pi() * (place + 1) * unix_date(ds) / {DAYS_PER_YEAR}"
-    yearly = _summed(f"transform(sines, (weight, place) -> weight * sin({angle}) + cosines[place] * cos({angle}))")
-    effect = " + ".join(["coalesce(get(weekdays, weekday(ds)), 0)", yearly, *further_effects])
+def expected() -> str:
+    """A model's expected quantity on a date `ds` after its last sale, by trend and seasons."""
+    return _combined(_level(), _seasons())
+
+
+def _level() -> str:
     rise = "element_at(trend, -1) - try_element_at(trend, -2)"
     slope = f"coalesce(({rise}) / datediff(element_at(knots, -1), try_element_at(knots, -2)), 0)"
-    level = f"(element_at(trend, -1) + {_AHEAD} * {slope})"
+    return f"(element_at(trend, -1) + {_AHEAD} * {slope})"
+
+
+def _seasons() -> str:
+    angle = f"2 * pi() * (place + 1) * unix_date(ds) / {DAYS_PER_YEAR}"
+    yearly = _summed(f"transform(sines, (weight, place) -> weight * sin({angle}) + cosines[place] * cos({angle}))")
+    return f"coalesce(get(weekdays, weekday(ds)), 0) + {yearly}"
+
+
+def _combined(level: str, effect: str) -> str:
     return f"greatest({level} + ({effect}) * IF(multiplies, {level}, 1), floor)"
 
 
