@@ -51,8 +51,9 @@ def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings())
         train_mean=f"try_divide(sum(quantity) {OVER_SERIES}, sum(observations) {OVER_SERIES})",
         is_tested=f"min(observations) {OVER_SERIES} = 0",
     )
+    tasks = series.tasks_for(sales, settings)
     days = (
-        series.by_series(marked.groupBy(*DAY).agg(*columns(**series.day_sums("IF(is_test, NULL, quantity)"))))
+        series.by_series(marked, tasks, series.day_sums("IF(is_test, NULL, quantity)"))
         .select("*", *training)
         .where(f"is_tested AND train_rows >= {settings.min_observations}")
     )

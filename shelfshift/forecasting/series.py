@@ -4,9 +4,10 @@ Every dated sales row is one observation, and days without rows aren't zeros. Ob
 per day before a series is brought together, so a series is never longer than the calendar.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfshift.cluster import task_count
 from shelfshift.functions import columns
@@ -34,9 +35,22 @@ def day_sums(quantity: str = "quantity") -> dict[str, str]:
     return dict(observations=f"count({quantity})", quantity=f"sum({quantity})", squares=f"sum(pow({quantity}, 2))")
 
 
-def by_series(days: DataFrame) -> DataFrame:
-    """Partition by series, once, for all later windows, aggregations and fits."""
-    return days.repartition(task_count(days.sparkSession), *SERIES)
+def tasks_for(sales: DataFrame, settings: ForecastSettings, campaigns: DataFrame | None = None) -> int:
+    """Enough tasks that the days of each fit in memory, however many series there are.
+
+    Parquet files know their number of rows, so counting them reads no data.
+    """
+    sold, planned = sales.count(), 0 if campaigns is None else campaigns.count()
+    most_series = sold // max(settings.min_observations, 1)
+    return task_count(sales.sparkSession, sold + planned + most_series * settings.horizon)
+
+
+def by_series(rows: DataFrame, tasks: int, sums: Mapping[str, str]) -> DataFrame:
+    """The `sums` of each item and day, partitioned by series, once, for all later windows, aggregations and fits.
+
+    Both shuffles name their `tasks`. Left to Spark, the sums would get the session's fixed number.
+    """
+    return rows.repartition(tasks, *DAY).groupBy(*DAY).agg(*columns(**sums)).repartition(tasks, *SERIES)
 
 
 def regressor_names(campaigns: DataFrame | None) -> list[str]:
@@ -62,18 +76,19 @@ def frame(
     settings: ForecastSettings = ForecastSettings(),
     campaigns: DataFrame | None = None,
     holidays: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each long enough series' observed days with their `day_sums`, and its horizon (`is_future`).
 
     With `campaigns`, each regressor is its greatest value that day, or 0. With `holidays`, column
-    `holidays` lists the day's names, or is null.
+    `holidays` lists the day's names, or is null. Series are spread over `tasks`, by default `tasks_for` them.
     """
     regressors = regressor_names(campaigns)
     peaks = {name: f"double(max(`{name}`))" for name in regressors}
     rows = observations(sales)
     if regressors:
         rows = rows.unionByName(campaigns, allowMissingColumns=True)
-    days = by_series(rows.groupBy(*DAY).agg(*columns(**day_sums(), **peaks)))
+    days = by_series(rows, tasks or tasks_for(sales, settings, campaigns), day_sums() | peaks)
     days = _with_horizon(days, regressors, settings)
     if regressors:
         # A planned campaign and its day of the horizon are still two rows.
@@ -82,7 +97,7 @@ def frame(
     days = days.select(*DAY, *columns(is_future="observations = 0"), *day_sums(), *regressors)
     if holidays is None:
         return days
-    return days.join(calendar(holidays), "ds", "left").select(*days.columns, "holidays")
+    return days.join(F.broadcast(calendar(holidays)), "ds", "left").select(*days.columns, "holidays")
 
 
 def _with_horizon(days: DataFrame, regressors: Sequence[str], settings: ForecastSettings) -> DataFrame:

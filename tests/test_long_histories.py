@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
+
 from shelfshift import cluster
 from shelfshift.jobs import forecasts
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, fetch
 
 
 def plan_of(rows, capsys):
@@ -17,6 +19,28 @@ def item_shuffles(plan):
     return [int(tasks) for tasks in re.findall(r"hashpartitioning\([^)]*product_id[^)]*, (\d+)\)", plan)]
 
 
+@pytest.fixture
+def small_tasks(odd_folder, monkeypatch):
+    """Call it to let a task hold only a third of the sales, which is less than its share in the test session."""
+    ((sold,),) = fetch(odd_folder, "SELECT count(*) FROM sales_history")
+    return lambda: monkeypatch.setattr(cluster, "TASK_ROWS", sold // 3)
+
+
+@pytest.fixture
+def assert_spreads(spark, odd_folder, small_tasks, capsys):
+    """A job's shuffles by item, which are so many, follow the number of sales. Its rows stay the same."""
+
+    def check(job, shuffles):
+        expected = job(spark, odd_folder).collect()
+        small_tasks()
+        spread = job(spark, odd_folder)
+        tasks = item_shuffles(plan_of(spread, capsys))
+        assert len(tasks) == shuffles and min(tasks) >= 3 > cluster.task_count(spark)
+        assert_same_rows(spread.collect(), expected)
+
+    return check
+
+
 def test_saved_models_are_not_shuffled_with_their_dates(
     spark, odd_folder, many_partitions, tmp_path, monkeypatch, capsys
 ):
@@ -28,3 +52,7 @@ def test_saved_models_are_not_shuffled_with_their_dates(
     assert "margin" in shuffled and not re.search("knots|trend|sines|holiday_weights", shuffled)
     assert min(item_shuffles(plan)) > cluster.task_count(spark)
     assert_same_rows(ahead.collect(), spark.read.parquet(str(tmp_path / "model_forecast.parquet")).collect())
+
+
+def test_the_frame_takes_tasks_by_the_number_of_sales(assert_spreads):
+    assert_spreads(forecasts.forecast_frame, shuffles=2)
