@@ -32,11 +32,12 @@ def forecast(
     effect for each of them, and for each name in `holidays`.
     """
     regressors = series.regressor_names(campaigns)
-    days = series.frame(sales, settings, campaigns, holidays)
+    tasks = series.tasks_for(sales, settings, campaigns)
+    days = series.frame(sales, settings, campaigns, holidays, tasks)
     shown = ["is_future", *regressors]
     if holidays is not None:
         days, shown = days.selectExpr("*", "holidays IS NOT NULL AS is_holiday"), [*shown, "is_holiday"]
-    return _predicted(days, shown, regressors, settings, history)
+    return _predicted(days, tasks, shown, regressors, settings, history)
 
 
 def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
@@ -57,7 +58,7 @@ def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings())
         .select("*", *training)
         .where(f"is_tested AND train_rows >= {settings.min_observations}")
     )
-    predictions = _predicted(days, ["train_rows", "train_mean"], [], settings, history=False)
+    predictions = _predicted(days, tasks, ["train_rows", "train_mean"], [], settings, history=False)
     actual = marked.where("is_test").groupBy(*DAY, "quantity").agg(*columns(repeats="count(*)"))
     return (
         predictions.join(actual, DAY)
@@ -99,7 +100,12 @@ def holiday_flags(days: pa.Table) -> tuple[list[str], np.ndarray]:
 
 
 def _predicted(
-    days: DataFrame, shown: Sequence[str], regressors: Sequence[str], settings: ForecastSettings, history: bool
+    days: DataFrame,
+    tasks: int,
+    shown: Sequence[str],
+    regressors: Sequence[str],
+    settings: ForecastSettings,
+    history: bool,
 ) -> DataFrame:
     """Fit each series to its observed days, and predict the others; with `history`, the observed ones too."""
     kept = days.select(*DAY, *shown).dtypes
@@ -115,7 +121,7 @@ def _predicted(
         yield described | {name: values[wanted] for name, values in interval.items()}
 
     schema = "".join(f"`{name}` {kind}, " for name, kind in kept) + "yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE"
-    return map_groups(days, SERIES, ["ds"], predict, schema)
+    return map_groups(days, SERIES, ["ds"], predict, schema, tasks=tasks)
 
 
 def _stacks(batch: Groups) -> Iterator[tuple[np.ndarray, np.ndarray]]:
