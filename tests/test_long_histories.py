@@ -65,3 +65,7 @@ def test_the_fit_with_campaigns_keeps_the_tasks_of_its_frame(assert_spreads):
 def test_series_are_never_shuffled_to_meet_the_holidays(spark, odd_folder, many_partitions, capsys):
     plan = plan_of(forecasts.promotion_holiday_forecast(spark, odd_folder), capsys)
     assert len(item_shuffles(plan)) == 2 and "SortMergeJoin" not in plan
+
+
+def test_the_plain_forecast_takes_tasks_by_the_number_of_sales(assert_spreads):
+    assert_spreads(forecasts.demand_forecast, shuffles=2)
