@@ -69,3 +69,7 @@ def test_series_are_never_shuffled_to_meet_the_holidays(spark, odd_folder, many_
 
 def test_the_plain_forecast_takes_tasks_by_the_number_of_sales(assert_spreads):
     assert_spreads(forecasts.demand_forecast, shuffles=2)
+
+
+def test_the_outlook_learns_its_models_in_tasks_by_the_number_of_sales(assert_spreads):
+    assert_spreads(forecasts.stockout_outlook, shuffles=2)
