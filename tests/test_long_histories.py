@@ -1,11 +1,13 @@
 """A longer sales history takes more tasks, not larger ones, and gives the same forecasts."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from shelfshift import cluster
-from shelfshift.jobs import forecasts
+from shelfshift.forecasting import demand
+from shelfshift.jobs import forecasts, rebalancing
 from tests.support import assert_same_rows, fetch
 
 
@@ -73,3 +75,12 @@ def test_the_plain_forecast_takes_tasks_by_the_number_of_sales(assert_spreads):
 
 def test_the_outlook_learns_its_models_in_tasks_by_the_number_of_sales(assert_spreads):
     assert_spreads(forecasts.stockout_outlook, shuffles=2)
+
+
+def test_rebalancing_forecasts_in_tasks_by_the_number_of_sales(spark, odd_folder, small_tasks, monkeypatch, capsys):
+    expected = demand.horizon_demand(forecasts.demand_forecast(spark, odd_folder).where("is_future")).collect()
+    small_tasks()
+    monkeypatch.setattr(demand, "horizon_demand", summed := Mock(wraps=demand.horizon_demand))
+    gaps = rebalancing.forecast_rebalancing(spark, odd_folder).collect()
+    assert min(item_shuffles(plan_of(summed.call_args.args[0], capsys))) >= 3 > cluster.task_count(spark)
+    assert_same_rows((row[:3] for row in gaps), expected)
