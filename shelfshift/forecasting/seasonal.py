@@ -59,9 +59,11 @@ def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings())
         .where(f"is_tested AND train_rows >= {settings.min_observations}")
     )
     predictions = _predicted(days, tasks, ["train_rows", "train_mean"], [], settings, history=False)
-    actual = marked.where("is_test").groupBy(*DAY, "quantity").agg(*columns(repeats="count(*)"))
+    tested = marked.where("is_test").repartition(tasks, *DAY)
+    actual = tested.groupBy(*DAY, "quantity").agg(*columns(repeats="count(*)"))
     return (
-        predictions.join(actual, DAY)
+        predictions.repartition(tasks, *DAY)
+        .join(actual, DAY)
         .groupBy(*ITEM, "train_rows")
         .agg(
             *columns(

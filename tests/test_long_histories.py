@@ -84,3 +84,12 @@ def test_rebalancing_forecasts_in_tasks_by_the_number_of_sales(spark, odd_folder
     gaps = rebalancing.forecast_rebalancing(spark, odd_folder).collect()
     assert min(item_shuffles(plan_of(summed.call_args.args[0], capsys))) >= 3 > cluster.task_count(spark)
     assert_same_rows((row[:3] for row in gaps), expected)
+
+
+def test_the_backtest_fits_and_compares_in_tasks_by_the_number_of_sales(spark, odd_folder, small_tasks, capsys):
+    expected = forecasts.forecast_backtest(spark, odd_folder).collect()
+    small_tasks()
+    spread = forecasts.forecast_backtest(spark, odd_folder)
+    *of_days, of_totals = item_shuffles(plan_of(spread, capsys))
+    assert len(of_days) == 4 and min(of_days) >= 3 > of_totals
+    assert_same_rows(spread.collect(), expected)
