@@ -14,8 +14,9 @@ import pyarrow as pa
 import pytest
 
 from shelfshift.jobs import network, sql
+from shelfshift.operators.batches import PIECE_BYTES
 from shelfshift.operators.ranking import with_offsets
-from shelfshift.sources import files, graphml, results
+from shelfshift.sources import files, graphml, records, results
 from shelfshift.sources.csv_files import read_csv
 from shelfshift.sources.documents import PieceWriter, write_pieces
 from shelfshift.sources.graphml import read_graphml
@@ -76,6 +77,23 @@ def test_long_documents_are_the_same_on_any_store(spark, odd_folder, by_one_task
         assert (max(len(call.args[1]) for call in join.call_args_list) > 1) == (store == "joining")
 
 
+def test_long_lines_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    monkeypatch.setattr(results, "TASK_DOCUMENT_BYTES", 1000)
+    monkeypatch.setattr(results, "write_pieces", sink := Mock(wraps=write_pieces))
+    texts = [f"<data>{'é🙂, x' * 150 * (n % 20)}</data>" for n in range(60)]
+    lines = session.createDataFrame([(1, *line) for line in enumerate(texts)], "plan_id LONG, n LONG, line_text STRING")
+    results.ResultsFolder(session, str(tmp_path)).write_documents("lists", lines, ["n"], "plan_id", "list.xml")
+    document = tmp_path / "lists" / "plan_id=1" / "list.xml"
+    assert document.read_text(encoding="utf-8").splitlines() == texts
+    assert sink.call_args.args[0].selectExpr("max(length(content))").first()[0] <= PIECE_BYTES
+
+    blocks = [bytes(row.text) for row in sorted(records._blocks(session, str(document), graphml.GRAPHML).collect())]
+    assert b"".join(blocks) == document.read_bytes() + b">" and all(block.endswith(b">") for block in blocks)
+    assert max(map(len, blocks)) <= 20 * PIECE_BYTES + len(texts[-1].encode())
+
+
 def test_tasks_report_only_sizes_and_a_retry_changes_nothing(tmp_path):
     writer, long = PieceWriter(tmp_path), b"x" * 100_000
     tasks = [pieces(("a/doc", 2, long), ("a/doc", 100_002, b"!"), ("b", 0, b"b")), pieces(("a/doc", 0, b"<>"))]
