forecast_frame: add the horizon without summing all days again

Symptom: The last stage held every day twice, in a sort and in a hash table, which left no room to merge the two shuffles before it.
Evidence: On 8.2 million sales that stage took 336 MB in a task. Its aggregation only merged planned campaigns with their dates of the horizon.
Fix: The last observed day and each planned day add just the dates before the series' next row, so no date arises twice and the aggregation is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 658 -> 500 s, shuffle 2.90 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.40 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 2975 -> 2121 s, shuffle 18.98 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 2.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 473 -> 651 s, shuffle 2.50 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.75 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 319 -> 168 MB.

@@ -89,11 +89,7 @@ def frame(
     if regressors:
         rows = rows.unionByName(campaigns, allowMissingColumns=True)
     days = by_series(rows, tasks or tasks_for(sales, settings, campaigns), day_sums() | peaks)
-    days = _with_horizon(days, regressors, settings)
-    if regressors:
-        # A planned campaign and its day of the horizon are still two rows.
-        sums = {name: f"sum({name})" for name in day_sums()}
-        days = days.groupBy(*DAY).agg(*columns(**sums, **peaks)).fillna(0, regressors)
+    days = _with_horizon(days, regressors, settings).fillna(0, regressors)
     days = days.select(*DAY, *columns(is_future="observations = 0"), *day_sums(), *regressors)
     if holidays is None:
         return days
@@ -101,17 +97,27 @@ def frame(
 
 
 def _with_horizon(days: DataFrame, regressors: Sequence[str], settings: ForecastSettings) -> DataFrame:
-    """Keep the days that matter of the series that are long enough; the last day spawns the horizon."""
+    """Keep the days that matter of the series that are long enough, and add the rest of their horizon.
+
+    The last observed day and each planned day after it spawn the horizon's dates before the series' next row.
+    No date arises twice, so the days need not be summed again.
+    """
+    in_order = f"PARTITION BY {', '.join(SERIES)} ORDER BY ds"
+    whole = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     extent = columns(
-        length=f"sum(observations) {OVER_SERIES}", last=f"max(IF(observations > 0, ds, NULL)) {OVER_SERIES}"
+        length=f"sum(observations) {whole}",
+        last=f"max(IF(observations > 0, ds, NULL)) {whole}",
+        _next_day=f"lead(ds) OVER ({in_order})",
     )
     blanked = {name: f"IF(step = 0, `{name}`, NULL)" for name in ("quantity", "squares", *regressors)}
     later, *horizon = (settings.calendar.later("last", str(step)) for step in ("step", *range(1, settings.horizon + 1)))
-    on_horizon = f"ds IN ({', '.join(horizon)})"
+    matters = f"observations > 0 OR ds IN ({', '.join(horizon)})"
+    is_missing = f"{later} > ds AND (_next_day IS NULL OR {later} < _next_day)"
     return (
         days.select("*", *extent)
-        .where(f"length >= {settings.min_observations} AND (observations > 0 OR {on_horizon})")
-        .selectExpr("*", f"explode(IF(ds = last, sequence(0, {settings.horizon}), array(0))) AS step")
+        .where(f"length >= {settings.min_observations} AND ds <= {horizon[-1]}")
+        .selectExpr("*", f"explode(IF(ds >= last, sequence(0, {settings.horizon}), array(0))) AS step")
+        .where(f"IF(step = 0, {matters}, {is_missing})")
         .select(
             *ITEM, *columns(ds=f"IF(step = 0, ds, {later})", observations="IF(step = 0, observations, 0)", **blanked)
         )
