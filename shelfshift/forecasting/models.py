@@ -50,7 +50,7 @@ def learn(sales: DataFrame, campaigns: DataFrame, holidays: DataFrame, settings:
 
     tasks = series.tasks_for(sales, settings, campaigns)
     days = series.frame(sales, settings, campaigns, holidays, tasks)
-    models = map_groups(days, SERIES, ["ds"], describe, _SCHEMA, tasks=tasks)
+    models = map_groups(days, SERIES, ["ds"], describe, _SCHEMA, tasks=tasks.number)
     learned = "coalesce(try_element_at(map_from_arrays(holiday_names, holiday_weights), name), 0D)"
     by_name = dict(
         holiday_weights=F.expr(f"map_from_arrays(all_names, transform(all_names, name -> {learned}))"),

@@ -37,7 +37,7 @@ def forecast(
     shown = ["is_future", *regressors]
     if holidays is not None:
         days, shown = days.selectExpr("*", "holidays IS NOT NULL AS is_holiday"), [*shown, "is_holiday"]
-    return _predicted(days, tasks, shown, regressors, settings, history)
+    return _predicted(days, tasks.number, shown, regressors, settings, history)
 
 
 def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
@@ -58,11 +58,11 @@ def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings())
         .select("*", *training)
         .where(f"is_tested AND train_rows >= {settings.min_observations}")
     )
-    predictions = _predicted(days, tasks, ["train_rows", "train_mean"], [], settings, history=False)
-    tested = marked.where("is_test").repartition(tasks, *DAY)
+    predictions = _predicted(days, tasks.number, ["train_rows", "train_mean"], [], settings, history=False)
+    tested = marked.where("is_test").repartition(tasks.number, *DAY)
     actual = tested.groupBy(*DAY, "quantity").agg(*columns(repeats="count(*)"))
     return (
-        predictions.repartition(tasks, *DAY)
+        predictions.repartition(tasks.number, *DAY)
         .join(actual, DAY)
         .groupBy(*ITEM, "train_rows")
         .agg(

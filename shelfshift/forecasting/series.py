forecast_frame: shuffle the sales once, by series

Symptom: Sales and campaigns were shuffled twice, by day and then by series: 254 MB written and read for 62 MB of input.
Evidence: The sums by day only cut 9.12 million rows to 8.55 million, so the second shuffle (138 MB) was larger than the first (116 MB).
Fix: Rows go straight to their series' task and are summed in the sort that it needs anyway. The count of the sales now also finds series with many rows a day; only those are still summed first, so a bestseller doesn't load one task. tasks_for returns both facts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 658 -> 500 s, shuffle 2.90 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.40 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 2975 -> 2121 s, shuffle 18.98 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 2.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 473 -> 651 s, shuffle 2.50 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.75 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 319 -> 168 MB.

@@ -1,10 +1,11 @@
 """Demand series: the days that an item's model is fitted and predicted on.
 
 Every dated sales row is one observation, and days without rows aren't zeros. Observations are summed
-per day before a series is brought together, so a series is never longer than the calendar.
+per day, so a series is never longer than the calendar.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,19 @@ OVER_SERIES = f"OVER (PARTITION BY {', '.join(SERIES)})"
 # Names that the frame of a series uses itself.
 _TAKEN = {"observations", "quantity", "squares", "is_future", "holidays", "is_holiday", "length", "last", "step"}
 
+# Series are counted in a fixed number of buckets, so the counts stay small however many series there are.
+_BUCKET = f"pmod(xxhash64({', '.join(SERIES)}), 1024)"
+
+# A bucket with more sales than this per item and day is busy: its sums by day are worth a shuffle of their own.
+_BUSY_ROWS_A_DAY = 2
+
+
+class Tasks(NamedTuple):
+    """The `number` of tasks that series are spread over, and the buckets of series with many sales a day."""
+
+    number: int
+    busy_buckets: Sequence[int] = ()
+
 
 def observations(sales: DataFrame) -> DataFrame:
     """The dated sales as `ds` and `quantity`, where an unknown quantity is 0."""
@@ -35,22 +49,35 @@ def day_sums(quantity: str = "quantity") -> dict[str, str]:
     return dict(observations=f"count({quantity})", quantity=f"sum({quantity})", squares=f"sum(pow({quantity}, 2))")
 
 
-def tasks_for(sales: DataFrame, settings: ForecastSettings, campaigns: DataFrame | None = None) -> int:
+def tasks_for(sales: DataFrame, settings: ForecastSettings, campaigns: DataFrame | None = None) -> Tasks:
     """Enough tasks that the days of each fit in memory, however many series there are.
 
-    Parquet files know their number of rows, so counting them reads no data.
+    One pass over the keys of the sales counts them and finds the busy buckets. Neither affects a result.
     """
-    sold, planned = sales.count(), 0 if campaigns is None else campaigns.count()
+    counts = columns(sold="count(*)", days=f"approx_count_distinct(xxhash64({', '.join(ITEM)}, sale_date), 0.1)")
+    buckets = sales.groupBy(*columns(bucket=_BUCKET)).agg(*counts).collect()
+    sold, planned = sum(row.sold for row in buckets), 0 if campaigns is None else campaigns.count()
     most_series = sold // max(settings.min_observations, 1)
-    return task_count(sales.sparkSession, sold + planned + most_series * settings.horizon)
+    busy = [row.bucket for row in buckets if row.sold > _BUSY_ROWS_A_DAY * row.days]
+    return Tasks(task_count(sales.sparkSession, sold + planned + most_series * settings.horizon), busy)
 
 
-def by_series(rows: DataFrame, tasks: int, sums: Mapping[str, str]) -> DataFrame:
+def by_series(rows: DataFrame, tasks: Tasks, sums: Mapping[str, str]) -> DataFrame:
     """The `sums` of each item and day, partitioned by series, once, for all later windows, aggregations and fits.
 
-    Both shuffles name their `tasks`. Left to Spark, the sums would get the session's fixed number.
+    Rows go straight to their series' task, where a window sums them in the order that later steps need anyway.
+    Those of busy buckets are spread by day and summed first, so that a bestseller's sales never meet in one task.
     """
-    return rows.repartition(tasks, *DAY).groupBy(*DAY).agg(*columns(**sums)).repartition(tasks, *SERIES)
+    over_day = f"OVER (PARTITION BY {', '.join(SERIES)}, ds ORDER BY ds)"
+    figures = {name: f"{sql} {over_day}" for name, sql in sums.items()}
+    if tasks.busy_buckets:
+        is_busy = F.expr(_BUCKET).isin(*tasks.busy_buckets)
+        busy = rows.where(is_busy).repartition(tasks.number, *DAY).groupBy(*DAY).agg(*columns(**sums))
+        summed = busy.select(*DAY, *columns(_summed="struct(*)"))
+        rows = rows.where(~is_busy).unionByName(summed, allowMissingColumns=True)
+        figures = {name: f"IF(_summed IS NULL, {sql}, _summed.`{name}`)" for name, sql in figures.items()}
+    days = rows.repartition(tasks.number, *SERIES).select(*DAY, *columns(**figures, _place=f"row_number() {over_day}"))
+    return days.where("_place = 1").drop("_place")
 
 
 def regressor_names(campaigns: DataFrame | None) -> list[str]:
@@ -76,7 +103,7 @@ def frame(
     settings: ForecastSettings = ForecastSettings(),
     campaigns: DataFrame | None = None,
     holidays: DataFrame | None = None,
-    tasks: int | None = None,
+    tasks: Tasks | None = None,
 ) -> DataFrame:
     """Each long enough series' observed days with their `day_sums`, and its horizon (`is_future`).
 
@@ -84,7 +111,7 @@ def frame(
     `holidays` lists the day's names, or is null. Series are spread over `tasks`, by default `tasks_for` them.
     """
     regressors = regressor_names(campaigns)
-    peaks = {name: f"double(max(`{name}`))" for name in regressors}
+    peaks = {name: f"max(double(`{name}`))" for name in regressors}
     rows = observations(sales)
     if regressors:
         rows = rows.unionByName(campaigns, allowMissingColumns=True)

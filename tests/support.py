@@ -4,7 +4,8 @@ import csv
 import json
 import math
 import os
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -97,6 +98,21 @@ def read_json(output: Path) -> dict:
     return json.loads("".join(part.read_text(encoding="utf-8") for part in output.glob("part-*")))
 
 
+def shuffled_rows(result: DataFrame) -> Counter[str]:
+    """Run a query, and count the rows that it shuffles by each list of keys."""
+    result.collect()
+    found, pending = Counter(), [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "Exchange":
+            keys = ", ".join(re.findall(r"(\w+)#\d+", step.outputPartitioning().toString()))
+            found[keys] += step.longMetric("shuffleRecordsWritten").value()
+        if step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        pending.extend(step.children().apply(place) for place in range(step.children().size()))
+    return found
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with floats equal up to rounding noise."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -1,12 +1,14 @@
 """The frame of the demand series: its rows on odd input, and what it costs to build."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 
+from shelfshift.forecasting import series
 from shelfshift.jobs import forecasts, sql
 from shelfshift.settings import ForecastSettings
-from tests.support import assert_matches_sql, write_folder
+from tests.support import assert_matches_sql, assert_same_rows, shuffled_rows, write_folder
 
 MONDAY = date(2025, 3, 3)
 
@@ -49,3 +51,47 @@ def test_campaigns_between_the_dates_of_a_horizon_are_left_out(spark, tmp_path,
     folder = write_folder(tmp_path, sales_history=[sale(0)] * 10, demand_regressors=planned)
     days = forecasts.forecast_frame(spark, folder, ForecastSettings(3, frequency=frequency)).where("is_future")
     assert sorted(days.select("ds", "promotion").collect()) == [(day(offset), offset == 4) for offset in ahead]
+
+
+def steady_sales():
+    return [sale(-back, store) for store in range(30) for back in range(12)]
+
+
+def test_sales_and_campaigns_are_shuffled_once(spark, tmp_path):
+    sold, planned = steady_sales(), [campaign(-1), campaign(3)]
+    days = forecasts.forecast_frame(spark, write_folder(tmp_path, sales_history=sold, demand_regressors=planned))
+    assert shuffled_rows(days) == {"product_id, store_id": len(sold) + len(planned)}
+
+
+def test_a_bestseller_reaches_its_task_as_one_row_a_day(spark, tmp_path):
+    steady, busy = steady_sales(), [sale(-back, product=2) for back in range(5)] * 40
+    folder = write_folder(tmp_path, sales_history=steady + busy)
+    days = forecasts.forecast_frame(spark, folder)
+    assert shuffled_rows(days) == {"store_id, product_id, ds": len(busy), "product_id, store_id": len(steady) + 5}
+    assert_matches_sql(days, folder, sql.statement("forecast_frame"))
+
+
+@pytest.mark.parametrize("rows_a_day", [0, 1000], ids=["all busy", "none busy"])
+def test_null_keys_and_repeated_rows_count_like_any_others(spark, tmp_path, monkeypatch, rows_a_day):
+    monkeypatch.setattr(series, "_BUSY_ROWS_A_DAY", rows_a_day)
+    items, sold, planned = [(1, 1), (None, 1), (1, None), (None, None)], [], []
+    for item in items:
+        sold += [sale(-3, *item)] * 8 + [sale(0, *item, quantity=None)] * 2 + [sale(None, *item)]
+        planned += [campaign(0, 1.0, None, *item), campaign(0, -1.0, float("nan"), *item)]
+        planned += [campaign(2, None, -0.5, *item), campaign(-1, 1.0, 1.0, *item), campaign(None, 1.0, 1.0, *item)] * 2
+    too_short, never_sold = [sale(0, store=2)] * 9 + [sale(None, store=2)], [campaign(1, store=3)] * 10
+    folder = write_folder(tmp_path, sales_history=sold + too_short, demand_regressors=planned + never_sold)
+    expected = [
+        (day(-3), False, 8, 16, 0.0, 0.0, None),
+        (day(0), False, 2, 0, 1.0, 0.0, None),
+        (day(1), True, 0, None, 0.0, 0.0, None),
+        (day(2), True, 0, None, 0.0, -0.5, None),
+    ]
+    days = forecasts.forecast_frame(spark, folder, ForecastSettings(horizon=2))
+    assert Counter(map(tuple, days.collect())) == Counter((*item, *row) for item in items for row in expected)
+
+
+def test_the_backtest_is_the_same_when_sales_are_summed_first(spark, odd_folder, monkeypatch):
+    expected = forecasts.forecast_backtest(spark, odd_folder).collect()
+    monkeypatch.setattr(series, "_BUSY_ROWS_A_DAY", 0)
+    assert_same_rows(forecasts.forecast_backtest(spark, odd_folder).collect(), expected)
