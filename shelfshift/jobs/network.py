@@ -113,9 +113,10 @@ def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graphs(data: DataFolder) -> list[DataFrame]:
-    drafts, names = data.drafts, network.name_ranges(data.products)
+    load, names = network.load_of(data.drafts), network.name_ranges(data.products)
+    drafts = network.named_early(data.drafts, names, store=True)
     return run_together(
         data.spark,
-        partial(materialize, network.described_nodes(drafts, data.stores, names)),
-        partial(materialize, network.described_edges(drafts, names)),
+        partial(materialize, network.described_nodes(drafts, data.stores, names, load)),
+        partial(materialize, network.described_edges(drafts, names, load)),
     )

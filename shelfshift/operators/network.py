@@ -4,9 +4,13 @@ Transfers are aggregated to edges or nodes first. A window over a plan's nodes t
 store, however large the plan is; figures over its edges are aggregated and joined back.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from shelfshift.cluster import materialize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfshift.cluster import BROADCAST_ROWS, materialize, materialize_large, task_count
 from shelfshift.functions import charts, columns, total
 from shelfshift.operators.ranking import top
 from shelfshift.sources.tables import ROUTE
@@ -20,6 +24,24 @@ TOP_EDGES = 15
 
 _OVER_PLAN = "OVER (PARTITION BY plan_id)"
 
+# Nodes are counted in a fixed number of buckets, so the counts stay small however many nodes there are.
+_BUCKETS = 1024
+
+# A row with a name is wide and is held by several sorts at once. In sizing tasks, it counts as so many narrow ones.
+_NAMED_ROW_WEIGHT = 8
+
+
+class Load(NamedTuple):
+    """The tasks that describe the edges and the nodes of some transfers, and the nodes that would overfill one."""
+
+    edge_tasks: int
+    node_tasks: int
+    busy_buckets: Sequence[int] = ()
+
+    def is_busy(self, store_id: str) -> Column:
+        """Whether that store of a row's plan is in one of the `busy_buckets`."""
+        return _bucket(store_id).isin(list(self.busy_buckets))
+
 
 def flows(transfers: DataFrame) -> DataFrame:
     """Edges with their `units_transferred` and `number_of_products`."""
@@ -31,22 +53,45 @@ def flows(transfers: DataFrame) -> DataFrame:
 def name_ranges(products: DataFrame) -> DataFrame:
     """Each product's name with its `name_range`, the number of a task-sized range of the sorted names.
 
-    Lists of names are deduplicated and sorted range by range, so that only the finished pieces of a busy
-    store's list meet in one task.
+    Lists of names are deduplicated and sorted range by range, so no set of names is larger than a range.
+    `copy` numbers the rows that are equal in id and name.
     """
     ranged = products.select("product_id", "product_name").repartitionByRange("product_name")
-    return materialize(ranged.selectExpr("*", "spark_partition_id() AS name_range"))
+    copy = "row_number() OVER (PARTITION BY product_name, product_id ORDER BY product_id)"
+    return materialize(ranged.select("*", *columns(name_range="spark_partition_id()", copy=copy)))
+
+
+def load_of(transfers: DataFrame) -> Load:
+    """Count the ends of the transfers. A bucket is busy if it exceeds the mean by half a task's share."""
+    sizes = dict(_ends(transfers).groupBy(_bucket("store_id")).count().collect())
+    spark, ends = transfers.sparkSession, sum(sizes.values())
+    edge_tasks, node_tasks = (task_count(spark, rows * _NAMED_ROW_WEIGHT) for rows in (ends // 2, ends))
+    most = ends / _BUCKETS + ends / node_tasks / 2
+    return Load(edge_tasks, node_tasks, [bucket for bucket, size in sizes.items() if size > most])
 
 
-def described_edges(transfers: DataFrame, names: DataFrame) -> DataFrame:
+def named_early(transfers: DataFrame, names: DataFrame, store: bool = False) -> DataFrame:
+    """The transfers with their `name_ranges` if those are many; few are better joined once transfers are gathered.
+
+    That join shuffles the transfers, so `store` its result if both nodes and edges are to be described.
+    """
+    if _is_named(transfers) or names.count() <= BROADCAST_ROWS:
+        return transfers
+    named = transfers.drop("transfer_id").join(names, "product_id", "left")
+    return materialize_large(named) if store else named
+
+
+def described_edges(transfers: DataFrame, names: DataFrame, load: Load | None = None) -> DataFrame:
     """Edges with units, products by count and by their `name_ranges`, cost and mean distance."""
-    sums = dict(units="sum(units)", cost="sum(transport_cost)", km="sum(distance_km)", trips="count(distance_km)")
+    load = load or load_of(transfers)
+    amounts = dict(units="units", cost="transport_cost", km="distance_km", trips="IF(distance_km IS NULL, 0, 1)")
+    transfers = named_early(transfers, names)
+    rows = transfers.select(*EDGE, *_product_columns(transfers, names), *columns(**amounts))
+    is_busy = load.is_busy("from_store_id") & load.is_busy("to_store_id")
     return (
-        transfers.groupBy(*EDGE, "product_id")
-        .agg(*columns(**sums))
-        .join(names, "product_id", "left")
+        _gathered(rows, EDGE, list(amounts), names, load.edge_tasks, is_busy)
         .groupBy(*EDGE, "name_range")
-        .agg(*columns(**_sums_of(*sums), products="count(*)", piece=_name_piece("product_name")))
+        .agg(*columns(**_sums_of(*amounts), products="count_if(is_first)", piece=_name_piece("product_name")))
         .groupBy(*EDGE)
         .agg(
             *columns(
@@ -61,18 +106,18 @@ def described_edges(transfers: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def described_nodes(transfers: DataFrame, stores: DataFrame, names: DataFrame) -> DataFrame:
+def described_nodes(transfers: DataFrame, stores: DataFrame, names: DataFrame, load: Load | None = None) -> DataFrame:
     """Nodes with their name, and the units and the products of `name_ranges` that they send and receive."""
+    load = load or load_of(transfers)
     figures = _unit_totals("units") | dict(
-        products_sent_count="count_if(sends)", products_received_count="count_if(NOT sends)"
+        products_sent_count="count_if(is_first AND sends)", products_received_count="count_if(is_first AND NOT sends)"
     )
     listed = dict(products_sent_list="sends", products_received_list="NOT sends")
     pieces = {name: _name_piece(f"IF({condition}, product_name, NULL)") for name, condition in listed.items()}
+    transfers = named_early(transfers, names)
+    ends = _ends(transfers, *_product_columns(transfers, names), "units")
     nodes = (
-        _ends(transfers, "product_id", "units")
-        .groupBy(*NODE, "product_id", "sends")
-        .agg(*columns(units="sum(units)"))
-        .join(names, "product_id", "left")
+        _gathered(ends, NODE, ["units"], names, load.node_tasks, load.is_busy("store_id"))
         .groupBy(*NODE, "name_range")
         .agg(*columns(**figures, **pieces))
         .groupBy(*NODE)
@@ -204,6 +249,37 @@ def _ends(rows: DataFrame, *carried: str) -> DataFrame:
     return rows.selectExpr("plan_id", *carried, ends)
 
 
+def _bucket(store_id: str) -> Column:
+    return F.expr(f"pmod(xxhash64(plan_id, {store_id}), {_BUCKETS})")
+
+
+def _is_named(rows: DataFrame) -> bool:
+    return "name_range" in rows.columns
+
+
+def _product_columns(transfers: DataFrame, names: DataFrame) -> list[str]:
+    return names.columns if _is_named(transfers) else ["product_id"]
+
+
+def _gathered(
+    rows: DataFrame, key: Sequence[str], amounts: Sequence[str], names: DataFrame, tasks: int, is_busy: Column
+) -> DataFrame:
+    """Rows with their `names`, partitioned by `key` for all later aggregations.
+
+    Of the rows that differ only in their `amounts`, one `is_first`. Busy ones are summed beforehand, so their
+    key's task gets no more rows than its lists have products.
+    """
+    alike = [column for column in rows.columns if column not in amounts]
+    summed = rows.where(is_busy).groupBy(*alike).agg(*columns(**_sums_of(*amounts)))
+    rows = rows.where(~is_busy).unionByName(summed).repartition(tasks, *key)
+    if not _is_named(rows):
+        # Spark drops this second shuffle if it chooses to broadcast the names. Only ids have travelled then.
+        rows = rows.join(names, "product_id", "left").repartition(tasks, *key)
+    # With the key first, the aggregations that follow find their rows in order.
+    product = ", ".join(dict.fromkeys([*key, *names.columns, *alike]))
+    return rows.select("*", *columns(is_first=f"row_number() OVER (PARTITION BY {product} ORDER BY copy) = 1"))
+
+
 def _unit_totals(units: str) -> dict[str, str]:
     return dict(
         total_units_in=f"sum(IF(sends, 0, {units}))",
