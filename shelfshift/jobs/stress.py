@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.cluster import materialize, run_together
+from shelfshift.cluster import materialize, run_together, task_count
 from shelfshift.functions import columns, cover, total
 from shelfshift.jobs._steps import with_routes
 from shelfshift.operators import imbalance
@@ -40,10 +40,9 @@ def rebalancing_stress_test(
     """
     data = DataFolder(spark, data_dir).require(SALES, DISTANCES, COSTS)
     results = ResultsFolder(spark, results_dir)
-    stressed = classify(stressed_stock(item_sales(data.sales), stress.scenarios, stress.seed), limits)
-    (items, routes), (today,) = run_together(
-        spark, partial(with_routes, data, stressed), data.sales.selectExpr("max(sale_date)").first
-    )
+    today, sales_rows = data.sales.selectExpr("max(sale_date)", "count(*)").first()
+    stressed = stressed_stock(item_sales(data.sales), stress.scenarios, stress.seed, task_count(spark, sales_rows))
+    items, routes = with_routes(data, classify(stressed, limits))
     runs = (partial(_run_scenario, name, items, routes, today, results) for name in stress.scenarios)
     moved = materialize(reduce(DataFrame.union, run_together(spark, *runs)))
 

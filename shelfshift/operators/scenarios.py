@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from shelfshift.cluster import task_count
 from shelfshift.functions import columns, cover, draws, literal, total
 from shelfshift.operators.ranking import numbered
 from shelfshift.operators.sales import item_sales
@@ -68,14 +69,18 @@ def draw_status_quotas(sales: DataFrame, percent: int = 20, seed: int = SEED) ->
     )
 
 
-def stressed_stock(sold: DataFrame, scenarios: Mapping[str, tuple[int, int]], seed: int = SEED) -> DataFrame:
+def stressed_stock(
+    sold: DataFrame, scenarios: Mapping[str, tuple[int, int]], seed: int = SEED, tasks: int | None = None
+) -> DataFrame:
     """Stock for each selling item of `item_sales` in each scenario, given by its percentages of excess and shortage.
 
     Per product, that share of the stores is drawn for each status, and at least one. Both quotas shrink in
     proportion if together they exceed `MOST_UNBALANCED`. An item's stock then covers a drawn number of days.
+    Products are spread over `tasks`, by default the session's `task_count`, before their items are copied per scenario.
     """
     listed = ", ".join(f"{literal(name)}, {excess}, {shortage}" for name, (excess, shortage) in scenarios.items())
-    items = sold.selectExpr("*", f"stack({len(scenarios)}, {listed}) AS (scenario, excess_percent, shortage_percent)")
+    spread = sold.repartition(tasks or task_count(sold.sparkSession), "product_id")
+    items = spread.selectExpr("*", f"stack({len(scenarios)}, {listed}) AS (scenario, excess_percent, shortage_percent)")
     both, most = f"({_quota('excess_percent')} + {_quota('shortage_percent')})", f"selling_stores * {MOST_UNBALANCED}D"
     quotas = {
         f"{side}_quota": f"greatest(1, floor({_quota(f'{side}_percent')} * least({most} / {both}, 1)))"
