@@ -42,7 +42,7 @@ def rebalancing_stress_test(
     results = ResultsFolder(spark, results_dir)
     today, sales_rows = data.sales.selectExpr("max(sale_date)", "count(*)").first()
     stressed = stressed_stock(item_sales(data.sales), stress.scenarios, stress.seed, task_count(spark, sales_rows))
-    items, routes = with_routes(data, classify(stressed, limits))
+    items, routes = with_routes(data, classify(stressed, limits).drop("days_of_inventory"))
     runs = (partial(_run_scenario, name, items, routes, today, results) for name in stress.scenarios)
     moved = materialize(reduce(DataFrame.union, run_together(spark, *runs)))
 
@@ -52,7 +52,7 @@ def rebalancing_stress_test(
     results.write_csv("stress_summary.csv", summary)
     for row in summary.collect():
         log.info("Stress test: %s", row.asDict())
-    return moved.drop("days_of_inventory", "inventory_status", "cost")
+    return moved.drop("inventory_status", "cost")
 
 
 def _run_scenario(name: str, items: DataFrame, routes: Routes, today: date | None, results: ResultsFolder) -> DataFrame:
@@ -67,5 +67,8 @@ def _run_scenario(name: str, items: DataFrame, routes: Routes, today: date | Non
     if readiness.too_few:
         log.warning("Scenario %s has only %d transferable products", name, readiness.transferable_products)
     results.write_unless_empty(f"{name}_transfers.csv", plan)
-    moved = items.join(movements(plan.selectExpr("*", "0L AS plan_id")), ITEM, "left")
+    # A plan never touches a balanced item, so those aren't shuffled to meet it.
+    is_balanced = items.inventory_status == "Balanced"
+    unbalanced = items.where(~is_balanced).join(movements(plan.selectExpr("*", "0L AS plan_id")), ITEM, "left")
+    moved = unbalanced.unionByName(items.where(is_balanced), allowMissingColumns=True)
     return moved.select(*items.columns, "units_in", "units_out", "cost").fillna(0, ["units_in", "units_out"])
