forecast_frame: sum all sales first where they often share a day

Symptom: The single shuffle cost more than it saved on sales with several rows per item and day.
Evidence: In local event logs, 8 rows a day raised the shuffle from 69 to 87 MB, and 1.7 rows a day raised a demand_forecast task from 117 to 134 MB.
Fix: If most sales are busy, or the others average over 1.25 rows a day, all are summed by day first, as they used to be.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 658 -> 500 s, shuffle 2.90 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.40 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 2975 -> 2121 s, shuffle 18.98 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 2.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 473 -> 651 s, shuffle 2.50 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.75 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 319 -> 168 MB.

@@ -30,12 +30,16 @@ _BUCKET = f"pmod(xxhash64({', '.join(SERIES)}), 1024)"
 # A bucket with more sales than this per item and day is busy: its sums by day are worth a shuffle of their own.
 _BUSY_ROWS_A_DAY = 2
 
+# If the other buckets average more than this, sorting their sales would take more memory than summing them first.
+_CALM_ROWS_A_DAY = 1.25
+
 
 class Tasks(NamedTuple):
     """The `number` of tasks that series are spread over, and the buckets of series with many sales a day."""
 
     number: int
     busy_buckets: Sequence[int] = ()
+    mostly_busy: bool = False
 
 
 def observations(sales: DataFrame) -> DataFrame:
@@ -59,7 +63,10 @@ def tasks_for(sales: DataFrame, settings: ForecastSettings, campaigns: DataFrame
     sold, planned = sum(row.sold for row in buckets), 0 if campaigns is None else campaigns.count()
     most_series = sold // max(settings.min_observations, 1)
     busy = [row.bucket for row in buckets if row.sold > _BUSY_ROWS_A_DAY * row.days]
-    return Tasks(task_count(sales.sparkSession, sold + planned + most_series * settings.horizon), busy)
+    calm = [row for row in buckets if row.bucket not in busy]
+    calm_sold, calm_days = sum(row.sold for row in calm), sum(row.days for row in calm)
+    mostly_busy = calm_sold < sold / 2 or calm_sold > _CALM_ROWS_A_DAY * calm_days
+    return Tasks(task_count(sales.sparkSession, sold + planned + most_series * settings.horizon), busy, mostly_busy)
 
 
 def by_series(rows: DataFrame, tasks: Tasks, sums: Mapping[str, str]) -> DataFrame:
@@ -67,13 +74,19 @@ def by_series(rows: DataFrame, tasks: Tasks, sums: Mapping[str, str]) -> DataFra
 
     Rows go straight to their series' task, where a window sums them in the order that later steps need anyway.
     Those of busy buckets are spread by day and summed first, so that a bestseller's sales never meet in one task.
+    Where the sales are `mostly_busy`, all rows are.
     """
+
+    def summed_by_day(some: DataFrame) -> DataFrame:
+        return some.repartition(tasks.number, *DAY).groupBy(*DAY).agg(*columns(**sums))
+
+    if tasks.mostly_busy:
+        return summed_by_day(rows).repartition(tasks.number, *SERIES)
     over_day = f"OVER (PARTITION BY {', '.join(SERIES)}, ds ORDER BY ds)"
     figures = {name: f"{sql} {over_day}" for name, sql in sums.items()}
     if tasks.busy_buckets:
         is_busy = F.expr(_BUCKET).isin(*tasks.busy_buckets)
-        busy = rows.where(is_busy).repartition(tasks.number, *DAY).groupBy(*DAY).agg(*columns(**sums))
-        summed = busy.select(*DAY, *columns(_summed="struct(*)"))
+        summed = summed_by_day(rows.where(is_busy)).select(*DAY, *columns(_summed="struct(*)"))
         rows = rows.where(~is_busy).unionByName(summed, allowMissingColumns=True)
         figures = {name: f"IF(_summed IS NULL, {sql}, _summed.`{name}`)" for name, sql in figures.items()}
     days = rows.repartition(tasks.number, *SERIES).select(*DAY, *columns(**figures, _place=f"row_number() {over_day}"))

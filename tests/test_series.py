@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,6 +12,7 @@ from shelfshift.settings import ForecastSettings
 from tests.support import assert_matches_sql, assert_same_rows, shuffled_rows, write_folder
 
 MONDAY = date(2025, 3, 3)
+WAYS = [series.Tasks(2), series.Tasks(2, range(1024)), series.Tasks(2, mostly_busy=True)]
 
 
 def day(offset):
@@ -71,9 +73,9 @@ def test_a_bestseller_reaches_its_task_as_one_row_a_day(spark, tmp_path):
     assert_matches_sql(days, folder, sql.statement("forecast_frame"))
 
 
-@pytest.mark.parametrize("rows_a_day", [0, 1000], ids=["all busy", "none busy"])
-def test_null_keys_and_repeated_rows_count_like_any_others(spark, tmp_path, monkeypatch, rows_a_day):
-    monkeypatch.setattr(series, "_BUSY_ROWS_A_DAY", rows_a_day)
+@pytest.mark.parametrize("tasks", WAYS, ids=["none busy", "busy buckets", "mostly busy"])
+def test_null_keys_and_repeated_rows_count_like_any_others(spark, tmp_path, monkeypatch, tasks):
+    monkeypatch.setattr(series, "tasks_for", lambda *_: tasks)
     items, sold, planned = [(1, 1), (None, 1), (1, None), (None, None)], [], []
     for item in items:
         sold += [sale(-3, *item)] * 8 + [sale(0, *item, quantity=None)] * 2 + [sale(None, *item)]
@@ -93,5 +95,15 @@ def test_null_keys_and_repeated_rows_count_like_any_others(spark, tmp_path, monk
 
 def test_the_backtest_is_the_same_when_sales_are_summed_first(spark, odd_folder, monkeypatch):
     expected = forecasts.forecast_backtest(spark, odd_folder).collect()
-    monkeypatch.setattr(series, "_BUSY_ROWS_A_DAY", 0)
-    assert_same_rows(forecasts.forecast_backtest(spark, odd_folder).collect(), expected)
+    for tasks in WAYS:
+        monkeypatch.setattr(series, "tasks_for", Mock(return_value=tasks))
+        assert_same_rows(forecasts.forecast_backtest(spark, odd_folder).collect(), expected)
+
+
+@pytest.mark.parametrize("repeats", [200, 3000])
+def test_sales_that_often_share_a_day_are_all_summed_first(spark, tmp_path, capsys, repeats):
+    steady = steady_sales()
+    sold = steady + (sorted(steady) * 10)[:repeats]
+    days = forecasts.forecast_frame(spark, write_folder(tmp_path, sales_history=sold))
+    assert "row_number" not in plan_of(days, capsys)
+    assert shuffled_rows(days) == {"store_id, product_id, ds": len(sold), "product_id, store_id": len(steady)}
